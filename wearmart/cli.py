@@ -1,0 +1,268 @@
+"""Run the reporting jobs from a shell or a scheduler."""
+
+import argparse
+import inspect
+import json
+from collections.abc import Callable, Sequence
+from contextlib import nullcontext
+from dataclasses import dataclass
+from datetime import UTC, datetime
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wearmart import schemas
+from wearmart.functions.claims import USER_CLAIM
+from wearmart.operators.documents import DEFAULT_FORMAT, FORMATS
+from wearmart.operators.intake import valid_messages
+from wearmart.operators.quality import reconcile_mart
+from wearmart.periods import HOUR, Period, to_utc
+from wearmart.plans import customers, erasure, intake, maintenance, reporting
+from wearmart.plans.attempts import exclusive_run
+from wearmart.plans.refresh import refresh_hour
+from wearmart.queries.catalog import all_queries
+from wearmart.scratch import scratch_scope
+from wearmart.session import build_session
+from wearmart.sources.databases import DatabaseSources, DatabaseTable
+from wearmart.sources.files import FileSources, Sources
+from wearmart.sources.time_table import GRAINS
+from wearmart.sources.warehouse import MART, Warehouse
+from wearmart.streaming import monitoring
+from wearmart.streaming.feeds import drain, read_feed
+from wearmart.streaming.intake import ingest_messages, maintain_customers
+from wearmart.streaming.mart import correct_mart, maintain_mart, stage_closed_hours
+from wearmart.streaming.requests import serve_requests
+
+
+@dataclass(frozen=True)
+class Run:
+    """One invocation: the session, the parsed options and what they describe."""
+
+    spark: SparkSession
+    options: argparse.Namespace
+
+    @property
+    def warehouse(self) -> Warehouse:
+        """The stored tables."""
+        return Warehouse(self.spark, self.options.warehouse, self.options.grain, self.options.mart)
+
+    @property
+    def files(self) -> FileSources:
+        """The source tables kept as files."""
+        return FileSources(self.spark, self.options.sources)
+
+    @property
+    def sources(self) -> Sources:
+        """Events and customers, from files or from the databases a ``.json`` file describes."""
+        if not self.options.sources.endswith(".json"):
+            return self.files
+        described = json.loads(Path(self.options.sources).read_text(encoding="utf-8"))
+        tables = (DatabaseTable(**described[name]) for name in ("events", "customers"))
+        return DatabaseSources(self.spark, *tables)
+
+    @property
+    def period(self) -> Period:
+        """The range between the two optional bounds."""
+        return Period(self.options.start, self.options.end)
+
+
+def refresh(run: Run) -> None:
+    """Run the hourly job for one hour, by default the last one that has ended."""
+    this_hour = datetime.now(UTC).replace(minute=0, second=0, microsecond=0)
+    refresh_hour(run.warehouse, run.sources, Period.hour(run.options.hour or this_hour - HOUR))
+
+
+def backfill(run: Run) -> None:
+    """Build or rebuild a range of hours in the mart, by default all."""
+    events = run.sources.events(run.period)
+    maintenance.backfill(run.warehouse.mart, events, run.sources.customers(), run.period)
+
+
+def catch_up(run: Run) -> None:
+    """Build the hours that have events but no successful run in the scheduler's log."""
+    files = run.files
+    maintenance.catch_up(run.warehouse.mart, files.events(), files.customers(), files.refresh_runs())
+
+
+def repair_late(run: Run) -> None:
+    """Rebuild the hours that uploaded readings fall in."""
+    late = valid_messages(run.files.inbox())
+    maintenance.repair_late_hours(run.warehouse.mart, run.files.events(), late, run.files.customers())
+
+
+def restate(run: Run) -> None:
+    """Carry current customer details into the stored mart."""
+    maintenance.restate_customers(run.warehouse.mart, run.sources.customers())
+
+
+def delete_window(run: Run) -> None:
+    """Remove the mart rows whose two bounds equal the given ones."""
+    maintenance.delete_window(run.warehouse.mart, run.period)
+
+
+def compact_mart(run: Run) -> None:
+    """Rewrite the mart into a monthly table that is quick to read per user."""
+    maintenance.compact_by_month(run.warehouse, run.options.into, run.period)
+
+
+def compact_staging(run: Run) -> None:
+    """Reduce customer staging to the latest version of each record."""
+    customers.compact_staging(run.warehouse)
+
+
+def erase_departed(run: Run) -> None:
+    """Erase the users who are no longer in the customer table."""
+    erasure.erase_departed_users(run.warehouse, run.sources.customers())
+
+
+def seed(run: Run) -> None:
+    """Start a new environment with the customers and sample events for their devices."""
+    customers.copy_customers(run.warehouse, run.sources.customers())
+    intake.seed_events(run.warehouse, run.warehouse.customers.read(), run.options.end)
+
+
+def load_inbox(run: Run) -> None:
+    """Append the uploaded readings to the stored event table."""
+    intake.load_inbox(run.warehouse, run.files.inbox())
+
+
+def import_archive(run: Run) -> None:
+    """Insert the events of the CSV exports into the stored event table."""
+    intake.import_archive(run.warehouse, run.files.archive())
+
+
+def apply_changes(run: Run) -> None:
+    """Upsert the waiting customer changes into the stored customer table."""
+    customers.apply_change_batches(run.warehouse, run.files.customer_changes())
+
+
+def reconcile(run: Run) -> None:
+    """Fail if the mart and the events disagree in some hour of a range."""
+    hours = reconcile_mart(run.warehouse.mart.read(run.period), run.sources.events(run.period))
+    faulty = run.warehouse.publish("mart_discrepancies", hours.where(~hours.consistent))
+    if count := faulty.count():
+        raise SystemExit(f"{count} hours differ; see {run.warehouse.location('mart_discrepancies')}")
+
+
+def report(run: Run) -> None:
+    """Write one user's report as a file and print its path."""
+    given = run.options
+    print(
+        reporting.export_report(
+            run.warehouse, given.user, given.out, given.start, given.end, given.format
+        )
+    )
+
+
+def documents(run: Run) -> None:
+    """Store every customer's report as a ready document."""
+    reporting.publish_documents(run.warehouse, run.sources.customers(), run.options.format)
+
+
+def stream(run: Run) -> None:
+    """Run a streaming job over the files that land in a folder."""
+    schema, job = _STREAMS[run.options.job]
+    writer = job(run, read_feed(run.spark, run.options.feed, schema))
+    if run.options.once:
+        drain(writer)
+    else:
+        writer.start().awaitTermination()
+
+
+def query(run: Run) -> None:
+    """Run a ready-made query over the source files and write its result as Parquet."""
+    result: DataFrame = all_queries()[run.options.name](run.spark, run.options.sources)
+    result.write.parquet(run.options.out)
+
+
+_STREAMS = {
+    "staging": (schemas.EVENTS, lambda run, feed: stage_closed_hours(run.warehouse, feed)),
+    "mart": (schemas.EVENTS, lambda run, feed: maintain_mart(run.warehouse, feed, run.sources)),
+    "corrections": (schemas.EVENTS, lambda run, feed: correct_mart(run.warehouse, feed, run.sources)),
+    "devices": (schemas.EVENTS, lambda run, feed: monitoring.track_devices(run.warehouse, feed)),
+    "silences": (schemas.EVENTS, lambda run, feed: monitoring.watch_silences(run.warehouse, feed)),
+    "batteries": (
+        schemas.EVENTS,
+        lambda run, feed: monitoring.watch_batteries(run.warehouse, feed, run.sources),
+    ),
+    "error-rates": (
+        schemas.EVENTS,
+        lambda run, feed: monitoring.watch_error_rates(run.warehouse, feed, run.sources.customers()),
+    ),
+    "inbox": (schemas.INBOX, lambda run, feed: ingest_messages(run.warehouse, feed)),
+    "customers": (schemas.CUSTOMER_CHANGES, lambda run, feed: maintain_customers(run.warehouse, feed)),
+    "requests": (
+        schemas.REPORT_REQUESTS,
+        lambda run, feed: serve_requests(run.warehouse, feed, run.options.claim),
+    ),
+}
+
+_OPTIONS = {
+    "--warehouse": {"required": True, "help": "folder of the stored tables"},
+    "--grain": {"choices": GRAINS, "default": "hour", "help": "partition size of new tables"},
+    "--mart": {"default": MART, "help": "name of the mart"},
+    "--sources": {"required": True, "help": "folder of source tables, or a .json file of databases"},
+    "--hour": {"type": to_utc, "help": "start of the hour"},
+    "--start": {"type": to_utc, "help": "ISO time, UTC unless it has an offset"},
+    "--end": {"type": to_utc, "help": "ISO time, UTC unless it has an offset"},
+    "--into": {"required": True, "help": "name of the table to write"},
+    "--user": {"required": True, "help": "verified id of the report's owner"},
+    "--format": {"choices": FORMATS, "default": DEFAULT_FORMAT},
+    "--out": {"required": True, "help": "folder to write to"},
+    "--feed": {"required": True, "help": "folder in which Parquet files land"},
+    "--once": {"action": "store_true", "help": "stop when the landed files are done"},
+    "--claim": {"default": USER_CLAIM, "help": "claim that holds the user id"},
+    "job": {"choices": _STREAMS},
+    "name": {"choices": all_queries(), "metavar": "NAME", "help": "one of: %(choices)s"},
+}
+
+_TABLES = ("--warehouse", "--grain", "--mart")
+_LOAD = (*_TABLES, "--sources")
+_RANGE = ("--start", "--end")
+
+# Commands that must be the warehouse's only writer. The hourly job sees to that itself.
+_EXCLUSIVE_COMMANDS = {
+    backfill: (*_LOAD, *_RANGE),
+    catch_up: _LOAD,
+    repair_late: _LOAD,
+    restate: _LOAD,
+    delete_window: (*_TABLES, *_RANGE),
+    compact_mart: (*_TABLES, "--into", *_RANGE),
+    compact_staging: _TABLES,
+    erase_departed: _LOAD,
+    seed: (*_LOAD, "--end"),
+    load_inbox: _LOAD,
+    import_archive: _LOAD,
+    apply_changes: _LOAD,
+}
+_COMMANDS: dict[Callable[[Run], None], Sequence[str]] = {
+    refresh: (*_LOAD, "--hour"),
+    **_EXCLUSIVE_COMMANDS,
+    reconcile: (*_LOAD, *_RANGE),
+    report: (*_TABLES, "--user", *_RANGE, "--format", "--out"),
+    documents: (*_LOAD, "--format"),
+    stream: ("job", *_LOAD, "--feed", "--once", "--claim"),
+    query: ("name", "--sources", "--out"),
+}
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser for all commands."""
+    parser = argparse.ArgumentParser(prog="wearmart", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    for command, options in _COMMANDS.items():
+        purpose = inspect.getdoc(command)
+        sub = commands.add_parser(command.__name__.replace("_", "-"), help=purpose, description=purpose)
+        sub.set_defaults(command=command)
+        for option in options:
+            sub.add_argument(option, **_OPTIONS[option])
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command, and clear away its scratch files afterwards."""
+    options = build_parser().parse_args(arguments)
+    run = Run(SparkSession.getActiveSession() or build_session(), options)
+    is_exclusive = options.command in _EXCLUSIVE_COMMANDS
+    with scratch_scope(run.spark), exclusive_run(run.warehouse) if is_exclusive else nullcontext():
+        options.command(run)

@@ -55,8 +55,12 @@ def fit_profiles(features: DataFrame, clusters: int = 4, seed: int = 0) -> DataF
         for name, (mean, spread) in zip(FEATURES, moments, strict=True)
     ]
     scaled = F.array(*((F.col(name) - mean) * scale for name, mean, scale in scaling))
-    kmeans = KMeans(k=clusters, seed=seed, initSteps=clusters, maxIter=100, tol=1e-2)
-    centres = kmeans.fit(features.select(array_to_vector(scaled).alias("features"))).clusterCenters()
+    # With no more distinct points than clusters, the points are the centres.
+    centres = [row[0] for row in features.select(scaled).distinct().take(clusters + 1)]
+    if len(centres) > clusters:
+        kmeans = KMeans(k=clusters, seed=seed, initSteps=clusters, maxIter=100, tol=1e-2)
+        points = features.select(array_to_vector(scaled).alias("features"))
+        centres = kmeans.fit(points).clusterCenters()
     rows = [
         (cluster_no, *feature, float(coordinate))
         for cluster_no, centre in enumerate(sorted(centres, key=tuple))

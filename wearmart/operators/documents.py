@@ -2,6 +2,9 @@
 
 Rows are rendered one by one wherever they are and then gathered per report. The report cap
 bounds how many lines any one group gathers.
+
+JSON has no number for a mean that is not finite, so such a mean is written as the text "NaN",
+"Infinity" or "-Infinity" and the document stays valid.
 """
 
 from collections.abc import Sequence

@@ -4,7 +4,7 @@ Accounts that share a key are each linked to the first of them, never to one ano
 work stays linear even if a third of all customers give the same address.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearmart.functions.names import name_similarity, plain_name, spelling_keys, without_vowels
@@ -12,6 +12,7 @@ from wearmart.functions.text import trimmed_lower, trimmed_upper
 from wearmart.operators.components import component_roots
 from wearmart.operators.skew import lookup, with_group_totals
 from wearmart.scratch import materialize
+from wearmart.session import shuffle_partitions
 
 # How strongly each shared detail, next to a similar name, speaks for one person.
 EVIDENCE_WEIGHTS = {"mailbox": 1.0, "prosthesis": 0.95, "country": 0.8, "name": 0.6}
@@ -44,41 +45,33 @@ def duplicate_registrations(customers: DataFrame, min_score: float = 0.5) -> Dat
 
     Two records match if their names differ by at most a slip of the pen, or, when they share a
     mailbox or a prosthesis, also in their vowels. An address or a device alone proves nothing:
-    families and clinics share them. ``score``, up to 1, is the names' similarity times the weight
-    of the best ``evidence``; weak evidence is divided among all namesakes.
+    families and clinics share them. Nor does a name alone, if the countries differ. ``score``, up
+    to 1, is the names' similarity times the weight of the best ``evidence``; weak evidence is
+    divided among all namesakes.
     """
-    named = customers.withColumns(
-        {"plain": plain_name(F.col("client_name")), "name_id": F.xxhash64("client_name")}
+    records = customers.select(
+        F.struct("user_id", "prosthesis_id").alias("record"),
+        "client_name",
+        plain_name(F.col("client_name")).alias("plain"),
+        F.substring_index(trimmed_lower(F.col("email")), "@", 1).alias("mailbox"),
+        F.nullif(trimmed_upper(F.col("country")), F.lit("")).alias("country"),
     )
-    named = materialize(named.where(F.col("plain") != ""), "named-customers")
-    record = F.struct("user_id", "name_id")
-    keys = _match_keys(named).groupBy("key", "evidence", "user_id").agg(F.min("name_id").alias("name_id"))
+    records = materialize(records, "customer-names").where(F.col("plain") != "")
+    details = records.select("record", F.struct("client_name", "plain", "country").alias("own"))
+    matches = materialize(_matches(records), "matches").join(details, "record")
+    matches = lookup(matches, details.toDF("first", "other"), ["first"], "inner")
 
-    weight = F.create_map(*(F.lit(item) for entry in EVIDENCE_WEIGHTS.items() for item in entry))
-    namesakes = F.when(F.col("evidence").isin(_WEAK_EVIDENCE), F.col("users") - 1).otherwise(1)
-    matches = (
-        with_group_totals(keys, ["key"], first=F.min(record), users=F.count("*"))
-        .where(F.col("user_id") != F.col("first.user_id"))
-        .groupBy(record.alias("record"), "first", "evidence")
-        .agg(F.min(weight[F.col("evidence")] / namesakes).alias("weight"))
-    )
-    names = named.select(record.alias("record"), F.struct("client_name", "plain").alias("name")).distinct()
-    with_names = lookup(
-        materialize(matches, "matches").join(names, "record"),
-        names.toDF("first", "first_name"),
-        ["first"],
-        "inner",
-    )
-    similarity = name_similarity(F.col("name.plain"), F.col("first_name.plain"))
+    live_apart = F.coalesce(F.col("own.country") != F.col("other.country"), F.lit(False))
     finding = F.struct(
         (F.col("weight") * F.col("name_similarity")).alias("score"),
         "evidence",
         "name_similarity",
-        "name.client_name",
-        F.col("first_name.client_name").alias("duplicate_client_name"),
+        "own.client_name",
+        F.col("other.client_name").alias("duplicate_client_name"),
     )
     return (
-        with_names.withColumn("name_similarity", similarity)
+        matches.where((F.col("evidence") != "name") | ~live_apart)
+        .withColumn("name_similarity", name_similarity(F.col("own.plain"), F.col("other.plain")))
         .groupBy("record.user_id", F.col("first.user_id").alias("duplicate_of"))
         .agg(F.max(finding).alias("best"))
         .select("user_id", "duplicate_of", "best.*")
@@ -86,23 +79,44 @@ def duplicate_registrations(customers: DataFrame, min_score: float = 0.5) -> Dat
     )
 
 
-def _match_keys(named: DataFrame) -> DataFrame:
-    """One row per record, kind of ``evidence`` and near spelling, with a ``key`` for all three."""
+def _matches(records: DataFrame) -> DataFrame:
+    """Each record with the ``first`` record of another user that has one of its match keys."""
+    holders = (
+        _match_keys(records)
+        .groupBy("key", "evidence", "record.user_id")
+        .agg(F.min("record.prosthesis_id").alias("prosthesis_id"))
+        .select("key", "evidence", F.struct("user_id", "prosthesis_id").alias("record"))
+    )
+    weights = F.create_map(*(F.lit(item) for entry in EVIDENCE_WEIGHTS.items() for item in entry))
+    namesakes = F.when(F.col("evidence").isin(_WEAK_EVIDENCE), F.col("users") - 1).otherwise(1)
+    return (
+        with_group_totals(
+            materialize(holders, "match-keys"), ["key"], first=F.min("record"), users=F.count("*")
+        )
+        .where(F.col("record") != F.col("first"))
+        .groupBy("record", "first", "evidence")
+        .agg(F.min(weights[F.col("evidence")] / namesakes).alias("weight"))
+    )
 
-    def clue(evidence: str, detail: Column, name: Column) -> Column:
-        return F.struct(F.lit(evidence).alias("evidence"), detail.alias("detail"), name.alias("name"))
 
+def _match_keys(records: DataFrame) -> DataFrame:
+    """One row per record, kind of ``evidence`` and near spelling, with a ``key`` for the match."""
     plain = F.col("plain")
-    mailbox = F.substring_index(trimmed_lower(F.col("email")), "@", 1)
-    clues = F.array(
-        clue("mailbox", mailbox, without_vowels(plain)),
-        clue("prosthesis", F.col("prosthesis_id"), without_vowels(plain)),
-        clue("country", trimmed_upper(F.col("country")), plain),
-        clue("name", F.lit("any"), plain),
+    clues = {
+        "mailbox": (F.col("mailbox"), without_vowels(plain)),
+        "prosthesis": (F.col("record.prosthesis_id"), without_vowels(plain)),
+        "country": (F.col("country"), plain),
+        "name": (F.lit("any"), plain),
+    }
+    clue_rows = (
+        F.struct(F.lit(evidence).alias("evidence"), detail.alias("detail"), name.alias("name"))
+        for evidence, (detail, name) in clues.items()
     )
     return (
-        named.select("user_id", "name_id", F.inline(clues))
+        # A record becomes some sixty rows, so a small input still needs all tasks.
+        records.repartition(shuffle_partitions(records.sparkSession), "record")
+        .select("record", F.inline(F.array(*clue_rows)))
         .where(F.col("detail") != "")
         .withColumn("spelling", F.explode(spelling_keys(F.col("name"))))
-        .select("user_id", "name_id", "evidence", F.xxhash64("evidence", "detail", "spelling").alias("key"))
+        .select("record", "evidence", F.xxhash64("evidence", "detail", "spelling").alias("key"))
     )

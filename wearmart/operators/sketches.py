@@ -87,6 +87,8 @@ def heavy_senders(events: DataFrame, share: float = 0.002) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(pair, {counters})").alias("sketch"),
             F.count("*").alias("events"),
         )
+        # Merging no sketches is an error, and grouping by a constant yields no row instead.
+        .groupBy(F.lit("fleet"))
         .agg(
             F.expr(f"approx_top_k_estimate({merged}, {most_reported})").alias("top"),
             F.sum("events").alias("total_events"),

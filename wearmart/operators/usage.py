@@ -74,8 +74,11 @@ def monthly_statements(events: DataFrame) -> DataFrame:
 def country_totals(events: DataFrame, customers: DataFrame) -> DataFrame:
     """Fleet usage per country and day, per country, per day and in total; see ``grain``."""
     grains = F.lit(["country_day", "country", "day", "total"])
+    # A row that adds nothing, so that there is a total even without events.
+    zero = events.sparkSession.range(0, 1, 1, 1).select(*(F.lit(0).alias(c) for c in PARTIAL_COLUMNS))
     return (
         with_country(daily_partials(events), customers)
+        .unionByName(zero, allowMissingColumns=True)
         .cube("country", "event_day")
         .agg(
             F.grouping_id().cast("int").alias("level"),
@@ -89,6 +92,7 @@ def country_totals(events: DataFrame, customers: DataFrame) -> DataFrame:
             "active_users",
             *finished_metrics(),
         )
+        .where((F.col("active_users") > 0) | (F.col("grain") == "total"))
     )
 
 

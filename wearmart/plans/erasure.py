@@ -1,5 +1,6 @@
 """Erase users from the stored events, staging and mart."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from wearmart.operators.frames import union_all
 from wearmart.scratch import materialize
 from wearmart.session import in_parallel
+from wearmart.sources.tables import Table
 from wearmart.sources.warehouse import Warehouse
 
 ERASURE_REPORT = "erasure_report"
@@ -27,8 +29,8 @@ def erase_departed_users(warehouse: Warehouse, customers: DataFrame) -> DataFram
 def erase_users(warehouse: Warehouse, users: DataFrame) -> DataFrame:
     """Remove all rows of the users, check that none is left, and return how many there were.
 
-    Customer staging goes last. It is how departed users are found, so a run that stopped
-    earlier finds them again and finishes the job.
+    Customer staging goes last, once the other tables are verified. It is how departed users are
+    found, so a run that stopped or failed earlier finds them again and finishes the job.
     """
     warehouse.events.create()
     warehouse.create_reporting_tables()
@@ -37,15 +39,18 @@ def erase_users(warehouse: Warehouse, users: DataFrame) -> DataFrame:
 
     usage_tables = [warehouse.events, warehouse.telemetry_staging, warehouse.mart]
     in_parallel(warehouse.spark, *(partial(table.erase, users) for table in usage_tables))
+    _verify_erased(usage_tables, users)
     warehouse.customer_staging.erase(users)
-
-    tables = [*usage_tables, *warehouse.customer_staging.all_versions()]
-    remaining = union_all(*(table.read().select("user_id") for table in tables)).distinct()
-    if not remaining.join(users, "user_id", "left_semi").isEmpty():
-        raise IncompleteErasure(f"rows of erased users remain below {warehouse.root}")
+    _verify_erased(warehouse.customer_staging.all_versions(), users)
     return report
 
 
+def _verify_erased(tables: Sequence[Table], users: DataFrame) -> None:
+    stored = union_all(*(table.read().select("user_id") for table in tables)).distinct()
+    if not stored.join(users, "user_id", "left_semi").isEmpty():
+        raise IncompleteErasure(f"erased users remain in {[table.path for table in tables]}")
+
+
 def _stored_rows(warehouse: Warehouse, users: DataFrame) -> DataFrame:
     """How many rows each user has in the events, customer staging and the mart."""
     tables = {

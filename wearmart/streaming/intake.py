@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from wearmart.operators.intake import valid_messages
 from wearmart.periods import HourSet
 from wearmart.plans.customers import apply_change_batches
-from wearmart.plans.intake import quarantine_messages
+from wearmart.plans.intake import inbox_quarantine, quarantine_messages
 from wearmart.schemas import INBOX
 from wearmart.session import in_parallel
 from wearmart.sources.time_table import TimeTable
@@ -33,6 +33,7 @@ def ingest_messages(warehouse: Warehouse, inbox: DataFrame) -> DataStreamWriter:
         in_parallel(warehouse.spark, accept, lambda: quarantine_messages(warehouse, batch))
 
     accepted.create()
+    inbox_quarantine(warehouse).create()
     return for_each_batch(inbox, warehouse, "ingest_messages", write)
 
 
