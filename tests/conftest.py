@@ -6,8 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests import odd_tables
-from tests.support import SOURCE_TABLES, write_table
-from wearmart.operators.skew import HOT_KEY_MIN_ROWS
+from tests.support import AS_IF_LARGE, SOURCE_TABLES, write_table
 from wearmart.session import build_session
 from wearmart.sources.warehouse import Warehouse
 
@@ -59,10 +58,12 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture
 def split_hot_keys(spark):
-    """Treat even a small key as hot once it exceeds a task's fair share."""
-    spark.conf.set(HOT_KEY_MIN_ROWS, "1")
+    """Plan small tables the way large ones are."""
+    for name, value in AS_IF_LARGE.items():
+        spark.conf.set(name, value)
     yield
-    spark.conf.unset(HOT_KEY_MIN_ROWS)
+    for name in AS_IF_LARGE:
+        spark.conf.unset(name)
 
 
 @pytest.fixture(params=["sample", "odd"])

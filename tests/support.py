@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from wearmart import schemas
 from wearmart.operators.frames import inline_rows
+from wearmart.operators.skew import HOT_KEY_MIN_ROWS
 
 SOURCE_TABLES = {
     "telemetry_events": schemas.EVENTS,
@@ -25,6 +26,9 @@ SOURCE_TABLES = {
     "refresh_runs": schemas.REFRESH_RUNS,
 }
 
+# Settings under which no table is small enough to broadcast, and even a small key can be hot.
+AS_IF_LARGE = {HOT_KEY_MIN_ROWS: "1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 _event_ids = count(1)
 
 
@@ -58,7 +62,7 @@ class ListSources:
         self.spark, self.event_rows, self.customer_rows = spark, list(events), list(customers)
 
     def events(self, period):
-        return events_of(self.spark, self.event_rows).where(period.holds(F.col("event_ts")))
+        return events_of(self.spark, self.event_rows).where(period.holds("event_ts"))
 
     def customers(self):
         return customers_of(self.spark, self.customer_rows)

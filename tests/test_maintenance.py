@@ -167,7 +167,7 @@ def test_erasure_reaches_every_file_and_spares_the_rest(spark, warehouse, remain
 def test_an_erasure_that_left_rows_fails_and_a_rerun_finishes_it(
     spark, warehouse, remaining, monkeypatch
 ):
-    monkeypatch.setattr(warehouse.mart, "erase", lambda users: None)
+    monkeypatch.setattr(warehouse.mart, "erase", lambda users, located: None)
     with pytest.raises(IncompleteErasure):
         erase_departed_users(warehouse, remaining)
     monkeypatch.undo()

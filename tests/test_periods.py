@@ -40,7 +40,7 @@ def test_alignment(period, whole_hours, clock_hour):
 def test_a_period_holds_its_start_but_not_its_end(spark):
     times = ["09:59:59.999999", "10:00", "10:59:59.999999", "11:00"]
     events = events_of(spark, [event(f"2024-01-01 {time}", user=time) for time in times])
-    inside = events.where(Period.hour("2024-01-01 10:00").holds(F.col("event_ts")))
+    inside = events.where(Period.hour("2024-01-01 10:00").holds("event_ts"))
     assert values(inside, "user_id") == times[1:3]
 
 
@@ -49,4 +49,4 @@ def test_an_hour_set_holds_exactly_its_hours_however_scattered(spark, offsets):
     first, half = at("2024-03-08"), timedelta(minutes=30)
     events = events_of(spark, [event(first + i * HOUR + half) for i in range(120)])
     hours = HourSet(tuple(first + i * HOUR for i in offsets))
-    assert HourSet.of(events.where(hours.holds(F.col("event_ts"))), "event_ts") == hours
+    assert HourSet.of(events.where(hours.holds("event_ts")), "event_ts") == hours

@@ -43,8 +43,10 @@ def test_customers_are_never_forced_into_a_broadcast(spark, sample_dir, plan_of)
 
 def test_a_report_prunes_partitions_and_never_sorts_the_history(spark, odd_dir, plan_of):
     warehouse = backfilled_warehouse(FileSources(spark, odd_dir))
-    plan = plan_of(read_report(warehouse, "u-2", "2024-02-29", "2024-03-02"))
-    assert re.search(r"PartitionFilters: .*>= 20240229.*<= 20240301", plan)
+    report = read_report(warehouse, "u-2", "2024-02-29", "2024-03-02")
+    listed_days = {re.search(r"period_day=(\d+)", file)[1] for file in report.inputFiles()}
+    assert listed_days == {"20240229", "20240301"}
+    plan = plan_of(report)
     assert re.search(r"PushedFilters: .*EqualTo\(user_id,u-2\)", plan)
     assert "TakeOrderedAndProject" in plan and shuffles(plan) == 0
 

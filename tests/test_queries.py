@@ -5,8 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_matches_sql
-from wearmart.operators.skew import HOT_KEY_MIN_ROWS
+from tests.support import AS_IF_LARGE, assert_matches_sql
 from wearmart.queries.catalog import all_queries
 
 QUERIES = all_queries()
@@ -26,13 +25,14 @@ def folders(sample_dir, odd_dir, empty_dir):
 def runs(request, spark, folders):
     """The selected queries, started several at a time since a small one leaves most cores idle.
 
-    Each has a session of its own, and on the odd tables that session splits even small hot keys.
+    Each has a session of its own, and on the odd tables it plans as it would for large ones.
     """
 
     def run(name, tables):
         session = spark.newSession()
         if tables == "odd":
-            session.conf.set(HOT_KEY_MIN_ROWS, "1")
+            for setting in AS_IF_LARGE.items():
+                session.conf.set(*setting)
         return QUERIES[name](session, folders[tables])
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]

@@ -1,5 +1,6 @@
 """The few file operations the tables need, on any file system Spark can write to."""
 
+from collections.abc import Iterator
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
@@ -26,11 +27,12 @@ class Folder:
         """Whether the entry exists."""
         return self._fs.exists(self._entry(name))
 
-    def names(self, below: str = "") -> list[str]:
-        """The sorted names in the folder or one of its subfolders; none if it is absent."""
-        if not self.has(below):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._entry(below)))
+    def names(self, below: str = "") -> Iterator[str]:
+        """The names in the folder or one of its subfolders, in any order; none if it is absent."""
+        if self.has(below):
+            entries = self._fs.listStatusIterator(self._entry(below))
+            while entries.hasNext():
+                yield entries.next().getPath().getName()
 
     def size(self, name: str) -> int:
         """The bytes in a file, or in everything below a folder; 0 if it is absent."""

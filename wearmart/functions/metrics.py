@@ -4,11 +4,13 @@ A mean cannot be combined with another mean, so the metrics also come as *partia
 sums that add up over any grouping and are turned into means at the very end.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wearmart.schemas import EVENT_ORDER
+
 # Event types the devices are meant to send. The column is free text and compared exactly.
 MOVEMENT, ERROR, OTHER = "movement", "error", "other"
 
@@ -55,6 +57,11 @@ def active_hours_of_day() -> Column:
     return F.bit_count(F.bit_or(F.expr("shiftleft(1, hour(event_ts))"))).cast("long")
 
 
+def latest_known(value: Column, order: Sequence[str] = EVENT_ORDER) -> Column:
+    """Aggregate for the last value that is not null, by default in the order of events."""
+    return F.max_by(value, F.when(value.isNotNull(), F.struct(*order)))
+
+
 def _partials(low_battery: int) -> dict[str, Column]:
     return {
         "telemetry_events_count": F.count("*"),

@@ -13,9 +13,13 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 
 
-def is_one_of(number: Column, values: Iterable[int]) -> Column:
-    """Membership in a set of 64-bit integers; false if the set is empty."""
-    return number.isin(sorted(set(values)))
+def is_one_of(number_sql: str, values: Iterable[int]) -> Column:
+    """True where a SQL expression gives one of the 64-bit integers, of which there must be some.
+
+    ``Column.isin`` would send thousands of values to the JVM one call at a time.
+    """
+    listed = ", ".join(f"{value:d}L" for value in sorted(set(values)))
+    return F.expr(f"{number_sql} IN ({listed})")
 
 
 def is_finite(value: Column) -> Column:

@@ -55,9 +55,14 @@ def week_start(ts: Column) -> Column:
     return F.trunc(day_of(ts), "week")
 
 
-def hour_number(ts: Column) -> Column:
+def hour_number(column: str) -> Column:
     """Whole hours since 1970, for range frames and set membership."""
-    return F.unix_date(day_of(ts)).cast("long") * 24 + F.hour(ts)
+    return F.expr(hour_number_sql(column))
+
+
+def hour_number_sql(column: str) -> str:
+    """The SQL text of :func:`hour_number`."""
+    return f"(unix_date(CAST({column} AS DATE)) * 24L + hour({column}))"
 
 
 def month_key(ts: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wearmart.functions.time import bucket_start, hour_number, time_literal
 from wearmart.operators.enrich import with_country
-from wearmart.periods import HOUR, Period
+from wearmart.periods import EPOCH, HOUR, Period
 from wearmart.schemas import PAIR
 from wearmart.scratch import materialize
 from wearmart.sources.warehouse import Warehouse
@@ -92,9 +92,9 @@ def forecast_errors(forecast: DataFrame) -> DataFrame:
 
 def _hourly_counts(events: DataFrame, customers: DataFrame, training: Period) -> DataFrame:
     """Events per country and ``hour``, counted from the start of training to a week past its end."""
-    hour = hour_number(F.col("period_start")) - hour_number(time_literal(training.start))
+    hour = hour_number("period_start") - (training.start - EPOCH) // HOUR
     per_pair = (
-        events.where(Period(training.start, training.end + _WEEK).holds(F.col("event_ts")))
+        events.where(Period(training.start, training.end + _WEEK).holds("event_ts"))
         .groupBy(bucket_start("event_ts").alias("period_start"), *PAIR)
         .count()
     )

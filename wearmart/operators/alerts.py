@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wearmart.functions.metrics import LOW_BATTERY
+from wearmart.functions.metrics import LOW_BATTERY, latest_known
 from wearmart.functions.time import bucket_start, hours
 from wearmart.operators.sequences import Sequences
 from wearmart.schemas import EVENT_ORDER, PAIR
@@ -17,7 +17,7 @@ def device_states(events: DataFrame) -> DataFrame:
     columns = ["event_type", "signal_level", "noise_level", "battery_level"]
     return events.groupBy(*PAIR).agg(
         F.max("event_ts").alias("last_event_ts"),
-        *(_latest(name).alias(f"last_{name}") for name in columns),
+        *(latest_known(F.col(name)).alias(f"last_{name}") for name in columns),
         F.count("*").alias("event_count"),
     )
 
@@ -61,9 +61,5 @@ def last_event_times(events: DataFrame, silence_hours: int = SILENCE_HOURS) -> D
     return last.where(F.col("event_ts") + hours(silence_hours) >= _newest_time(events))
 
 
-def _latest(column: str) -> Column:
-    return F.max_by(column, F.when(F.col(column).isNotNull(), F.struct(*EVENT_ORDER)))
-
-
 def _newest_time(events: DataFrame) -> Column:
     return events.agg(F.max("event_ts")).scalar()

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wearmart.functions.predicates import any_of
 from wearmart.operators.skew import lookup
 from wearmart.schemas import CUSTOMER_DETAILS, CUSTOMER_STAGING, PAIR, REQUIRED_CUSTOMER_COLUMNS
+from wearmart.scratch import materialize
 
 _RECORD = [*CUSTOMER_DETAILS, "updated_at"]
 
@@ -116,7 +117,8 @@ def _greatest_per_pair(rows: DataFrame, columns: Sequence[str], by: Sequence[str
 def _compared_with_neighbours(snapshots: DataFrame, compared: Sequence[str]) -> DataFrame:
     """Say of each row whether its pair is in the loads next to it, and whether it changed.
 
-    Both windows hold one row per load, however many customers there are.
+    Both windows hold one row per load, however many customers there are. The list of loads is
+    written out so that Spark sees how small it is and does not shuffle the snapshots by load.
     """
     loads = (
         snapshots.select("load_id")
@@ -125,7 +127,7 @@ def _compared_with_neighbours(snapshots: DataFrame, compared: Sequence[str]) ->
     )
     by_load = Window.partitionBy(*PAIR).orderBy("load_id")
     values = F.struct(*compared)
-    return snapshots.join(loads, "load_id").withColumns(
+    return snapshots.join(materialize(loads, "loads"), "load_id").withColumns(
         {
             "in_previous_load": F.lag("next_load_id").over(by_load).eqNullSafe(F.col("load_id")),
             "in_next_load": F.lead("load_id").over(by_load).eqNullSafe(F.col("next_load_id")),

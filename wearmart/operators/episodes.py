@@ -1,6 +1,6 @@
 """Cut each device's events into episodes: sessions, error bursts, battery cycles and stints."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,10 +9,18 @@ from wearmart.functions.metrics import (
     ERROR,
     LOW_BATTERY,
     finished_metrics,
+    latest_known,
     partial_metrics,
     summed_partials,
 )
-from wearmart.functions.time import MICROS_PER_HOUR, bucket_start, micros_between, minutes
+from wearmart.functions.time import (
+    MICROS_PER_HOUR,
+    bucket_start,
+    hour_start,
+    hours,
+    micros_between,
+    minutes,
+)
 from wearmart.operators.sequences import Sequences
 from wearmart.operators.skew import lookup
 from wearmart.schemas import EVENT_ORDER, PAIR
@@ -41,23 +49,15 @@ def bursts_of_errors(events: DataFrame, gap_minutes: int = 5, min_errors: int =
         _chains(errors, gap_minutes, lambda gap, limit: gap <= limit, counted)
         .groupBy(*PAIR, "chain_no")
         .agg(
-            F.min("first_ts").alias("event_ts"),
+            F.min("first_ts").alias("burst_start"),
             F.max("last_ts").alias("burst_end"),
             F.sum("errors").alias("errors_count"),
         )
         .where(F.col("errors_count") >= min_errors)
         .drop("chain_no")
     )
-    # A burst has no event id, so it sorts before the readings of its own first instant.
-    readings = events.select(*PAIR, *EVENT_ORDER, "battery_level", "noise_level")
-    timeline = readings.unionByName(materialize(bursts, "bursts"), allowMissingColumns=True)
-    return (
-        Sequences.of(timeline, PAIR, EVENT_ORDER)
-        .last_before(battery_before=F.col("battery_level"), noise_before=F.col("noise_level"))
-        .rows.where(F.col("errors_count").isNotNull())
-        .withColumnRenamed("event_ts", "burst_start")
-        .select(*PAIR, "burst_start", "burst_end", "errors_count", "battery_before", "noise_before")
-    )
+    readings = {"battery_before": "battery_level", "noise_before": "noise_level"}
+    return _with_readings_before(materialize(bursts, "bursts"), "burst_start", events, readings)
 
 
 def discharge_cycles(events: DataFrame) -> DataFrame:
@@ -106,6 +106,38 @@ def wearer_stints(events: DataFrame) -> DataFrame:
     )
 
 
+def _with_readings_before(
+    episodes: DataFrame, start: str, events: DataFrame, readings: Mapping[str, str]
+) -> DataFrame:
+    """Add to each episode its pair's last known ``readings`` from strictly before its start.
+
+    An event first matters at the next start within its hour, or else at the end of that hour.
+    Events are reduced to one row per such moment, so only those moments have to be ordered.
+    A pair's episodes start at least a minute apart, which bounds an hour's list of starts.
+    """
+    event_ts, pair_and_hour = F.col("event_ts"), [*PAIR, "hour"]
+    starts = (
+        episodes.withColumn("hour", hour_start(F.col(start)))
+        .groupBy(pair_and_hour)
+        .agg(F.collect_list(start).alias("starts"))
+    )
+    next_start = F.array_min(F.filter("starts", lambda moment: moment > event_ts))
+    known = (
+        events.withColumn("hour", bucket_start("event_ts"))
+        .join(starts, pair_and_hour, "left")
+        .groupBy(*PAIR, F.coalesce(next_start, F.col("hour") + hours(1)).alias(start))
+        .agg(*(latest_known(F.col(column)).alias(name) for name, column in readings.items()))
+    )
+    up_to_now = Window.partitionBy(*PAIR).orderBy(start)
+    return (
+        episodes.withColumn("is_episode", F.lit(True))
+        .unionByName(known, allowMissingColumns=True)
+        .withColumns({name: F.last(name, ignorenulls=True).over(up_to_now) for name in readings})
+        .where(F.col("is_episode"))
+        .drop("is_episode")
+    )
+
+
 def _chains(
     events: DataFrame,
     gap_minutes: int,

@@ -21,6 +21,12 @@ def inline_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(1).select(blanks).limit(0)
+
+
 def union_all(*tables: DataFrame) -> DataFrame:
     """Stack tables by column name, keeping repeated rows."""
     return reduce(lambda stacked, table: stacked.unionByName(table), tables)

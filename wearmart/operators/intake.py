@@ -83,11 +83,13 @@ def settle_archive(parsed: DataFrame, existing: DataFrame) -> DataFrame:
     The first sound line of an event id is loaded, unless an existing event has that id. The
     other sound lines are ``duplicate``.
     """
+    sound = parsed.where(F.col("fault").isNull())
+    # Ids rise with time, so their range lets the scan skip most of the existing events.
+    lowest, highest = sound.agg(F.min("event_id"), F.max("event_id")).first()
     loaded_lines = (
-        parsed.where(F.col("fault").isNull())
-        .groupBy("event_id")
+        sound.groupBy("event_id")
         .agg(F.min("line_id").alias("line_id"))
-        .join(existing, "event_id", "left_anti")
+        .join(existing.where(F.col("event_id").between(lowest, highest)), "event_id", "left_anti")
         .select("line_id", F.lit(True).alias("is_loaded"))
     )
     status = F.coalesce("fault", F.when(F.col("is_loaded"), "loaded").otherwise("duplicate"))
@@ -120,6 +122,8 @@ def generate_events(devices: DataFrame, anchor: datetime, above_id: int = 0) ->
     event_type = F.when(age % 17 == 0, ERROR).when(age % 3 == 0, MOVEMENT).otherwise(OTHER)
     return (
         with_unique_ids(devices.where(F.col("event_count") > 0), "device_no", PAIR)
+        # A device becomes about a hundred rows, so even a small input needs all tasks.
+        .repartition(shuffle_partitions(devices.sparkSession), *PAIR)
         .withColumn("age", F.explode(F.sequence(F.lit(1), F.col("event_count").cast("int"))))
         .select(
             ((F.col("device_no") - 1) * block + age + above_id).alias("event_id"),

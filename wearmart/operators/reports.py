@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wearmart.functions.time import time_literal
 from wearmart.operators.sequences import Sequences
 from wearmart.periods import ALL_TIME, Period
-from wearmart.schemas import MART
+from wearmart.schemas import ACTIVITY_COLUMNS, MART
 
 # The most rows one report holds.
 REPORT_LIMIT = 5000
@@ -19,6 +19,15 @@ def report_order() -> list[Column]:
     return [F.desc("period_start"), F.asc("prosthesis_id")]
 
 
+def wholly_within(mart: DataFrame, period: Period) -> DataFrame:
+    """The rows whose whole hour lies in the period; one that a bound cuts through is left out."""
+    if period.start is not None:
+        mart = mart.where(F.col("period_start") >= time_literal(period.start))
+    if period.end is not None:
+        mart = mart.where(F.col("period_end") <= time_literal(period.end))
+    return mart
+
+
 def report_for(
     mart: DataFrame, user_id: str, period: Period = ALL_TIME, limit: int = REPORT_LIMIT
 ) -> DataFrame:
@@ -28,19 +37,15 @@ def report_for(
     """
     if not user_id:
         raise ValueError("a report needs a user id")
-    rows = mart.where(F.col("user_id") == user_id)
-    if period.start is not None:
-        rows = rows.where(F.col("period_start") >= time_literal(period.start))
-    if period.end is not None:
-        rows = rows.where(F.col("period_end") <= time_literal(period.end))
+    rows = wholly_within(mart.where(F.col("user_id") == user_id), period)
     row_no = F.row_number().over(Window.partitionBy("user_id").orderBy(*report_order()))
     return rows.orderBy(*report_order()).limit(limit).select(row_no.alias("row_no"), *MART.names)
 
 
-def all_reports(mart: DataFrame, limit: int = REPORT_LIMIT) -> DataFrame:
+def all_reports(mart: DataFrame, period: Period = ALL_TIME, limit: int = REPORT_LIMIT) -> DataFrame:
     """Every user's report, each as :func:`report_for` gives it."""
     return (
-        with_positions(mart)
+        with_positions(wholly_within(mart, period))
         .where(F.col("position") <= limit)
         .select(F.col("position").cast("int").alias("row_no"), *MART.names)
     )
@@ -55,7 +60,7 @@ def page_index(usage: DataFrame, page_size: int = REPORT_LIMIT) -> DataFrame:
         for column in ("period_start", "prosthesis_id")
     ]
     return (
-        with_positions(usage.select("user_id", "period_start", "prosthesis_id", "telemetry_events_count"))
+        with_positions(usage.select(ACTIVITY_COLUMNS))
         .groupBy("user_id", page_no.alias("page_no"))
         .agg(
             F.count("*").alias("row_count"),

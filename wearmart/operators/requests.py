@@ -15,9 +15,8 @@ from wearmart.functions.time import hour_start
 from wearmart.operators.documents import DEFAULT_FORMAT, FORMATS
 from wearmart.operators.reports import REPORT_LIMIT, with_positions
 from wearmart.operators.sequences import Sequences
-from wearmart.operators.skew import lookup
 from wearmart.schemas import MART
-from wearmart.session import shuffle_partitions
+from wearmart.session import fits_broadcast, shuffle_partitions
 
 # HTTP statuses of a request.
 OK, NO_USER, BAD_FORMAT = 200, 401, 422
@@ -28,6 +27,9 @@ _BLOCK_ROWS = 128
 # The requests for one block are spread over up to this many tasks.
 _LANES = 32
 
+# Up to this many callers are looked up by a filter that the scan can use to skip data.
+_MAX_LISTED_CALLERS = 256
+
 
 def check_requests(requests: DataFrame, claim: str = USER_CLAIM) -> DataFrame:
     """Each request with its ``user_id``, taken from the claims alone, and its ``status``."""
@@ -57,6 +59,19 @@ def refusals(checked: DataFrame) -> DataFrame:
     )
 
 
+def narrow_to_callers(mart: DataFrame, checked: DataFrame) -> DataFrame:
+    """The mart without the rows of users who sent no request, if leaving them out is cheap.
+
+    Files are ordered by user, so a few callers cost a few lookups rather than a scan. With more
+    callers than can be broadcast, sorting out the others would cost more than it saves.
+    """
+    callers = checked.where(F.col("status") == OK).select("user_id").distinct()
+    listed = [row.user_id for row in callers.take(_MAX_LISTED_CALLERS + 1)]
+    if len(listed) <= _MAX_LISTED_CALLERS:
+        return mart.where(F.col("user_id").isin(listed))
+    return mart.join(callers, "user_id", "left_semi") if fits_broadcast(callers) else mart
+
+
 def locate_reports(checked: DataFrame, usage: DataFrame, limit: int = REPORT_LIMIT) -> DataFrame:
     """Add where each request's report lies among its user's hourly rows, in report order.
 
@@ -85,7 +100,7 @@ def locate_reports(checked: DataFrame, usage: DataFrame, limit: int = REPORT_LIM
         return F.max(F.when(F.col("end") == end, F.col("rows_since")))
 
     answers = (
-        Sequences.of(timeline, ["user_id"], order)
+        Sequences.of(timeline, ["user_id"], order, hot_among=questions)
         .running_sum(rows_since=F.col("rows"))
         .rows.where(F.col("request_id").isNotNull())
         .groupBy("request_id")
@@ -117,8 +132,7 @@ def fetch_reports(
         return F.floor(offset / _BLOCK_ROWS)
 
     skipped, returned = F.col("skipped_rows"), F.col("returned_rows")
-    answerable = located.where(returned > 0)
-    wanted = answerable.select(
+    wanted = located.where(returned > 0).select(
         *key,
         "user_id",
         skipped,
@@ -127,9 +141,8 @@ def fetch_reports(
         F.pmod(F.xxhash64(*key), F.lit(_LANES)).alias("lane"),
     )
     slot = ["user_id", "block", "lane"]
-    callers = answerable.select("user_id").distinct()
     offered = (
-        with_positions(lookup(mart, callers, ["user_id"], "left_semi"))
+        with_positions(mart)
         .withColumn("block", block_of(F.col("position") - 1))
         .join(wanted.select(slot).distinct(), ["user_id", "block"])
         # The next join multiplies rows, so its input must not be merged into few tasks by size.

@@ -7,10 +7,16 @@ floods the table adds one row per task and period, not one per event.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearmart.functions.metrics import LOW_BATTERY, partial_metrics, usage_metrics
+from wearmart.functions.metrics import (
+    LOW_BATTERY,
+    finished_metrics,
+    partial_metrics,
+    summed_partials,
+    usage_metrics,
+)
 from wearmart.functions.time import bucket_start, day_of, hours, time_literal
 from wearmart.periods import Period
-from wearmart.schemas import HOURLY_USAGE, PAIR
+from wearmart.schemas import HOURLY_KEY, HOURLY_USAGE, PAIR
 
 
 def rollup_period(events: DataFrame, period: Period, low_battery: int = LOW_BATTERY) -> DataFrame:
@@ -19,7 +25,7 @@ def rollup_period(events: DataFrame, period: Period, low_battery: int = LOW_BATT
         raise ValueError(f"a rollup needs both bounds, got {period}")
     bounds = {"period_start": time_literal(period.start), "period_end": time_literal(period.end)}
     return (
-        events.where(period.holds(F.col("event_ts")))
+        events.where(period.holds("event_ts"))
         .groupBy(*PAIR)
         .agg(*usage_metrics(low_battery))
         .withColumns(bounds)
@@ -43,6 +49,17 @@ def hourly_partials(events: DataFrame) -> DataFrame:
     return events.groupBy(hour, *PAIR).agg(*partial_metrics())
 
 
+def combine_partials(partials: DataFrame) -> DataFrame:
+    """The six metrics per clock hour and pair, from any number of hourly partials of each."""
+    return (
+        partials.groupBy(HOURLY_KEY)
+        .agg(*summed_partials())
+        .select(*HOURLY_KEY, *finished_metrics())
+        .transform(with_period_end)
+        .select(HOURLY_USAGE.names)
+    )
+
+
 def daily_partials(events: DataFrame) -> DataFrame:
     """Counts and sums per day and pair."""
     day = day_of(F.col("event_ts")).alias("event_day")

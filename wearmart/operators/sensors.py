@@ -85,7 +85,7 @@ def noise_trends(
     noise, ts = F.col("noise_level"), F.col("event_ts")
     days = micros_between(time_literal(since), ts) / MICROS_PER_DAY
     return (
-        events.where(is_finite(noise) & Period(since).holds(ts))
+        events.where(is_finite(noise) & Period(since).holds("event_ts"))
         .select(*PAIR, ts, noise, days.alias("days"))
         .groupBy(*PAIR)
         .agg(

@@ -7,6 +7,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wearmart.functions.metrics import latest_known
 from wearmart.operators.skew import hot_key_filter, totals_by_broadcast, totals_by_window
 from wearmart.scratch import materialize
 from wearmart.session import shuffle_partitions
@@ -18,7 +19,7 @@ class Sequences:
 
     Ordinary keys use plain window functions, which share one shuffle. The rows of a hot key are
     range-partitioned into consecutive slices. Each slice is windowed on its own and then
-    corrected with what the slices before it carry over. There are at most two slices per
+    corrected with what the slices before it carry over. There is at most one slice per
     shuffle partition plus one per hot key, so the carried values are always safe to broadcast.
     """
 
@@ -28,21 +29,28 @@ class Sequences:
     sliced: DataFrame | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> Self:
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[Column | str],
+        hot_among: DataFrame | None = None,
+    ) -> Self:
         """Order rows within their keys, or all together if there are no keys.
 
-        ``order`` must tell all rows of a key apart.
+        ``order`` must tell all rows of a key apart. If only a part of the rows can make a key
+        hot, passing it as ``hot_among`` saves computing the rest just for the sample.
         """
-        is_hot = hot_key_filter(rows, keys) if keys else F.lit(True)
+        sampled = rows if hot_among is None else hot_among
+        is_hot = hot_key_filter(sampled, keys) if keys else F.lit(True)
         if is_hot is None:
             return cls(keys, order, rows)
-        sliced = (
-            rows.where(is_hot)
-            .repartitionByRange(2 * shuffle_partitions(rows.sparkSession), *keys, *order)
-            .withColumn("_slice", F.spark_partition_id())
-        )
+        tasks = shuffle_partitions(rows.sparkSession)
+        ranges = rows.where(is_hot).repartitionByRange(tasks, *keys, *order)
         # Range bounds are drawn anew by each evaluation, so the slices are fixed by writing them.
-        return cls(keys, order, rows.where(~is_hot), materialize(sliced, "slices"))
+        sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()), "slices")
+        # Hashing the slices would put several in one task and none in the next.
+        return cls(keys, order, rows.where(~is_hot), sliced.repartitionById(tasks, "_slice"))
 
     @property
     def rows(self) -> DataFrame:
@@ -70,15 +78,11 @@ class Sequences:
 
         The order must be given as column names, all ascending.
         """
-
-        def latest(value: Column) -> Column:
-            return F.max_by(value, F.when(value.isNotNull(), F.struct(*self.order)))
-
         return self._scan(
             values,
             fold=lambda value: F.last(value, ignorenulls=True),
             last_row=-1,
-            of_slice=latest,
+            of_slice=lambda value: latest_known(value, self.order),
             combine=F.coalesce,
         )
 
@@ -147,4 +151,4 @@ def value_at_share(value: str, numerator: int, denominator: int) -> Column:
 
 def ranked(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
     """Give each row its ``rank`` within its key, and the key's ``size``."""
-    return Sequences.of(rows, keys, order).numbered("rank").totals(size=F.max("rank"))
+    return Sequences.of(rows, keys, order).numbered("rank").totals(size=F.count("*"))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearmart.functions.predicates import is_one_of
-from wearmart.session import shuffle_partitions
+from wearmart.session import estimated_bytes, fits_broadcast, shuffle_partitions
 
 # Session setting: a key with fewer rows than this is never worth splitting.
 HOT_KEY_MIN_ROWS = "spark.wearmart.hotKeyMinRows"
@@ -20,6 +20,9 @@ _DEFAULT_MIN_ROWS = 50_000
 # The sample is sized to catch about this many rows of the smallest hot key.
 _SAMPLED_ROWS_PER_HOT_KEY = 500
 
+# An input smaller than this many bytes per row of the smallest hot key is not even sampled.
+_SMALL_ROW_BYTES = 4
+
 
 def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A filter for the keys with more rows than one shuffle task's fair share, if there are any.
@@ -30,10 +33,12 @@ def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     spark = rows.sparkSession
     tasks = shuffle_partitions(spark)
     min_rows = int(spark.conf.get(HOT_KEY_MIN_ROWS, str(_DEFAULT_MIN_ROWS)))
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
-    fingerprint = F.xxhash64(*keys)
+    if estimated_bytes(rows) < _SMALL_ROW_BYTES * min_rows:
+        return None
 
-    sample = rows.select(fingerprint.alias("fingerprint")).sample(fraction, seed=0)
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
+    fingerprint = f"xxhash64({', '.join(keys)})"
+    sample = rows.sample(fraction, seed=0).select(F.expr(fingerprint).alias("fingerprint"))
     largest = sample.rollup("fingerprint").count().orderBy(F.desc("count")).limit(tasks + 1)
     counts = dict(largest.collect())
     threshold = max(counts.pop(None, 0) / tasks, min_rows * fraction)
@@ -44,11 +49,12 @@ def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a table that has at most one row per key.
 
-    The rows of hot keys are not shuffled at all: their few partners are broadcast to them.
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    Spark broadcasts a small table by itself. With a large one, the rows of hot keys are still not
+    shuffled: their few partners are broadcast to them. ``how`` is ``inner``, ``left``,
+    ``left_semi`` or ``left_anti``.
     """
     keys = list(keys)
-    is_hot = hot_key_filter(rows, keys)
+    is_hot = None if fits_broadcast(table) else hot_key_filter(rows, keys)
     if is_hot is None:
         return rows.join(table, keys, how)
     hot = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), keys, how)

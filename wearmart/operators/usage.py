@@ -123,7 +123,7 @@ def devices_with_most_errors(events: DataFrame, customers: DataFrame, top: int =
 
 def retention_by_week(events: DataFrame, since: datetime = EARLIEST_PLAUSIBLE) -> DataFrame:
     """Of the users who first moved in a week, the share who move in each later week."""
-    moving = (F.col("event_type") == MOVEMENT) & Period(since).holds(F.col("event_ts"))
+    moving = (F.col("event_type") == MOVEMENT) & Period(since).holds("event_ts")
     week_no = (F.datediff("week", "cohort_week") / 7).cast("int")
     # Everybody in a cohort is active in its first week, and no later week has more.
     cohort_users = F.max("active_users").over(Window.partitionBy("cohort_week"))
@@ -147,7 +147,7 @@ def wear_calendar(
         raise ValueError(f"the calendar ends on {last_day}, before it begins on {first_day}")
     period = Period(*(datetime.combine(day, time()) for day in (first_day, last_day + timedelta(1))))
     worn = (
-        events.where(period.holds(F.col("event_ts")))
+        events.where(period.holds("event_ts"))
         .groupBy(*PAIR, _event_day())
         .agg(F.struct(F.count("*").alias("event_count"), _active_hours()).alias("use"))
         .groupBy(*PAIR)
@@ -179,7 +179,7 @@ def wear_calendar(
 
 def trailing_day_usage(events: DataFrame) -> DataFrame:
     """Each active hour of a pair next to the metrics of the 24 clock hours that end with it."""
-    by_hour = Window.partitionBy(*PAIR).orderBy(hour_number(F.col("period_start")))
+    by_hour = Window.partitionBy(*PAIR).orderBy(hour_number("period_start"))
     trailing = by_hour.rangeBetween(-23, 0)
     key = ["period_start", *PAIR]
     return (

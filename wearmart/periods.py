@@ -1,6 +1,6 @@
 """The stretches of time a job works on: one period, or a scattered set of clock hours."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from itertools import pairwise
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearmart.functions.predicates import any_of, is_one_of
-from wearmart.functions.time import bucket_start, hour_number, time_literal
+from wearmart.functions.time import bucket_start, hour_number_sql, time_literal
 
 HOUR = timedelta(hours=1)
 EPOCH = datetime(1970, 1, 1)
@@ -22,6 +22,8 @@ EARLIEST_PLAUSIBLE = datetime(2024, 1, 1)
 _MAX_PUSHED_RANGES = 16
 
 Moment = datetime | str
+
+# Numbers the months, days or hours in rising order.
 CalendarKey = Callable[[datetime], int]
 
 
@@ -72,19 +74,26 @@ class Period:
         """Whether it is exactly one clock hour."""
         return self.is_bounded and self.is_whole_hours and self.end - self.start == HOUR
 
-    def holds(self, ts: Column) -> Column:
-        """True for the times inside. Scans push this filter down."""
+    def holds(self, column: str) -> Column:
+        """True where a time column lies inside. Scans push this filter down."""
+        ts = F.col(column)
         after = F.lit(True) if self.start is None else ts >= time_literal(self.start)
         before = F.lit(True) if self.end is None else ts < time_literal(self.end)
         return after & before
 
-    def touches(self, key: Column, key_of: CalendarKey) -> Column:
-        """True for the months, days or hours, numbered by ``key_of``, that it overlaps."""
-        after = F.lit(True) if self.start is None else key >= key_of(self.start)
-        if self.end is None:
-            return after
-        last_moment = max(self.end, datetime.min + timedelta.resolution) - timedelta.resolution
-        return after & (key <= key_of(last_moment))
+    def overlapped(self, keys: Iterable[int], key_of: CalendarKey) -> set[int]:
+        """Those of the numbered months, days or hours that hold some of its time."""
+        return {
+            key
+            for key in keys
+            if (self.start is None or key >= key_of(self.start))
+            and (self.end is None or key <= key_of(_just_before(self.end)))
+        }
+
+    def neighbours(self) -> list[datetime]:
+        """The moments that border on it from outside."""
+        before = [] if self.start is None else [_just_before(self.start)]
+        return before if self.end is None else [*before, self.end]
 
     def _is_made_of(self, unit: timedelta) -> bool:
         bounds = [bound for bound in (self.start, self.end) if bound is not None]
@@ -117,28 +126,41 @@ class HourSet:
     def __sub__(self, other: Self) -> Self:
         return type(self)(tuple(sorted(set(self.starts) - set(other.starts))))
 
-    def holds(self, ts: Column) -> Column:
-        """True for the times inside: a few ranges for the scan, then exact membership."""
+    def holds(self, column: str) -> Column:
+        """True where a time column lies inside: a few ranges for the scan, then membership."""
         ranges = self._covering_ranges()
-        covered = any_of(period.holds(ts) for period in ranges)
+        covered = any_of(period.holds(column) for period in ranges)
         if sum((period.end - period.start) // HOUR for period in ranges) == len(self):
             return covered
         numbers = ((start - EPOCH) // HOUR for start in self.starts)
-        return covered & is_one_of(hour_number(ts), numbers)
+        return covered & is_one_of(hour_number_sql(column), numbers)
 
-    def touches(self, key: Column, key_of: CalendarKey) -> Column:
-        """True for the months, days or hours, numbered by ``key_of``, that it overlaps."""
-        return is_one_of(key, map(key_of, self.starts))
+    def overlapped(self, keys: Iterable[int], key_of: CalendarKey) -> set[int]:
+        """Those of the numbered months, days or hours that hold some of its time."""
+        return set(keys) & set(map(key_of, self.starts))
+
+    def neighbours(self) -> list[datetime]:
+        """The moments that border on it from outside."""
+        return [moment for run in self._ranges_around(self._gaps()) for moment in run.neighbours()]
 
     def _covering_ranges(self) -> list[Period]:
         """A few periods that hold all the hours and leave out the widest gaps between them."""
+        by_width = sorted(self._gaps(), key=lambda gap: gap.end - gap.start)
+        return self._ranges_around(by_width[1 - _MAX_PUSHED_RANGES :])
+
+    def _gaps(self) -> list[Period]:
+        return [Period(a + HOUR, b) for a, b in pairwise(self.starts) if b - a > HOUR]
+
+    def _ranges_around(self, gaps: list[Period]) -> list[Period]:
         if not self.starts:
             return []
-        gaps = [(a + HOUR, b) for a, b in pairwise(self.starts) if b - a > HOUR]
-        widest = sorted(gaps, key=lambda gap: gap[1] - gap[0])[1 - _MAX_PUSHED_RANGES :]
-        starts = [self.starts[0], *sorted(end for _, end in widest)]
-        ends = [*sorted(start for start, _ in widest), self.starts[-1] + HOUR]
+        starts = [self.starts[0], *sorted(gap.end for gap in gaps)]
+        ends = [*sorted(gap.start for gap in gaps), self.starts[-1] + HOUR]
         return [Period(start, end) for start, end in zip(starts, ends, strict=True)]
 
 
 Times = Period | HourSet
+
+
+def _just_before(moment: datetime) -> datetime:
+    return moment if moment == datetime.min else moment - timedelta.resolution

@@ -1,14 +1,13 @@
 """Erase users from the stored events, staging and mart."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearmart.operators.frames import union_all
 from wearmart.scratch import materialize
-from wearmart.session import in_parallel
+from wearmart.session import for_each
 from wearmart.sources.tables import Table
 from wearmart.sources.warehouse import Warehouse
 
@@ -35,30 +34,35 @@ def erase_users(warehouse: Warehouse, users: DataFrame) -> DataFrame:
     warehouse.events.create()
     warehouse.create_reporting_tables()
     users = materialize(users.select("user_id").distinct(), "erased-users")
-    report = warehouse.publish(ERASURE_REPORT, _stored_rows(warehouse, users))
-
     usage_tables = [warehouse.events, warehouse.telemetry_staging, warehouse.mart]
-    in_parallel(warehouse.spark, *(partial(table.erase, users) for table in usage_tables))
-    _verify_erased(usage_tables, users)
-    warehouse.customer_staging.erase(users)
-    _verify_erased(warehouse.customer_staging.all_versions(), users)
+    staging_versions = warehouse.customer_staging.all_versions()
+
+    def locate(table: Table) -> tuple[str, DataFrame]:
+        return table.path, materialize(table.locate(users), "located-users")
+
+    def erase(tables: Sequence[Table]) -> None:
+        for_each(warehouse.spark, lambda table: table.erase(users, located[table.path]), tables)
+        if not union_all(*(table.locate(users).select("user_id") for table in tables)).isEmpty():
+            raise IncompleteErasure(f"erased users remain in {[table.path for table in tables]}")
+
+    located = dict(for_each(warehouse.spark, locate, usage_tables + staging_versions))
+    removed = _rows_per_user(
+        users,
+        events_removed=located[warehouse.events.path],
+        snapshot_rows_removed=located[warehouse.customer_staging.create().path],
+        mart_rows_removed=located[warehouse.mart.path],
+    )
+    report = warehouse.publish(ERASURE_REPORT, removed)
+    erase(usage_tables)
+    erase(staging_versions)
     return report
 
 
-def _verify_erased(tables: Sequence[Table], users: DataFrame) -> None:
-    stored = union_all(*(table.read().select("user_id") for table in tables)).distinct()
-    if not stored.join(users, "user_id", "left_semi").isEmpty():
-        raise IncompleteErasure(f"erased users remain in {[table.path for table in tables]}")
-
-
-def _stored_rows(warehouse: Warehouse, users: DataFrame) -> DataFrame:
-    """How many rows each user has in the events, customer staging and the mart."""
-    tables = {
-        "events_removed": warehouse.events,
-        "snapshot_rows_removed": warehouse.customer_staging,
-        "mart_rows_removed": warehouse.mart,
-    }
-    for column, table in tables.items():
-        counts = table.read().groupBy("user_id").agg(F.count("*").alias(column))
-        users = users.join(counts, "user_id", "left")
-    return users.fillna(0, list(tables))
+def _rows_per_user(users: DataFrame, **located: DataFrame) -> DataFrame:
+    """One column per table with the number of rows each user has in it."""
+    for column, found in located.items():
+        users = users.unionByName(
+            found.select("user_id", F.col("count").alias(column)), allowMissingColumns=True
+        )
+    totals = (F.coalesce(F.sum(column), F.lit(0)).alias(column) for column in located)
+    return users.groupBy("user_id").agg(*totals)

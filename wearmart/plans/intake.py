@@ -45,7 +45,7 @@ def seed_events(warehouse: Warehouse, customers: DataFrame, anchor: Moment | Non
     """
     anchor = to_utc(anchor or datetime.now(UTC))
     events = generate_events(seed_lengths(customers), anchor, _greatest_event_id(warehouse))
-    warehouse.events.append(_without_message(events))
+    warehouse.events.append(_without_message(events), shuffle=False)
 
 
 def load_inbox(warehouse: Warehouse, inbox: DataFrame) -> None:
@@ -99,11 +99,17 @@ def archive_quarantine(warehouse: Warehouse) -> Table:
     return Table(warehouse.spark, warehouse.location(ARCHIVE_QUARANTINE), schema)
 
 
-def drop_resent_events(warehouse: Warehouse, events: DataFrame) -> DataFrame:
-    """Store the events without those a device sent again, and return the ones left out."""
+def drop_resent_events(
+    warehouse: Warehouse, events: DataFrame, period: Period = ALL_TIME
+) -> DataFrame:
+    """Store a period's events without those a device sent again, and return the ones left out.
+
+    Copies share their time, so working period by period finds them all.
+    """
+    events = events.where(period.holds("event_ts"))
     resent = warehouse.publish(RESENT_EVENTS, resent_copies(events))
     kept = events.join(resent, "event_id", "left_anti")
-    warehouse.event_table(DISTINCT_EVENTS, EVENTS).replace(kept)
+    warehouse.event_table(DISTINCT_EVENTS, EVENTS).replace(kept, period)
     return resent
 
 
@@ -126,7 +132,7 @@ def audit_required_columns(
 def _greatest_event_id(warehouse: Warehouse) -> int:
     """The greatest stored event id, and at least 0."""
     warehouse.events.create()
-    return warehouse.events.read().agg(F.greatest(F.max("event_id"), F.lit(0))).first()[0]
+    return max(warehouse.events.greatest("event_id") or 0, 0)
 
 
 def _without_message(events: DataFrame) -> DataFrame:

@@ -57,7 +57,7 @@ def restore_from_run_log(
     """
     built = materialize(built_hours(runs), "built-hours")
     hours = HourSet.of(built, "period_start")
-    usage = rollup_hours(events.where(hours.holds(F.col("event_ts")))).join(built, "period_start")
+    usage = rollup_hours(events.where(hours.holds("event_ts"))).join(built, "period_start")
     mart.replace(with_customer_as_of(usage, snapshots, "built_at", "loaded_at"), hours)
     return mart.read().join(built, "period_start")
 
@@ -108,4 +108,4 @@ def compact_by_month(warehouse: Warehouse, name: str, period: Period = ALL_TIME)
 
 def _rebuild(mart: TimeTable, events: DataFrame, customers: DataFrame, times: Times) -> None:
     # Filtering before the rollup lets the scan skip the other hours.
-    mart.replace(build_mart(events.where(times.holds(F.col("event_ts"))), customers), times)
+    mart.replace(build_mart(events.where(times.holds("event_ts")), customers), times)

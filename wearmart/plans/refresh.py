@@ -3,15 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearmart.operators.customers import latest_versions, to_staging
+from wearmart.operators.customers import to_staging
 from wearmart.operators.enrich import to_mart
 from wearmart.operators.rollup import rollup_period
 from wearmart.periods import Period
 from wearmart.plans.attempts import DEFAULT_RETRY, RetryPolicy, exclusive_run
+from wearmart.plans.customers import compact_staging, current_staged_customers
 from wearmart.session import in_parallel
 from wearmart.sources.files import Sources
 from wearmart.sources.warehouse import Warehouse
 
+# With one load an hour, customer staging is compacted once a day.
+LOADS_PER_COMPACTION = 24
+
 
 def refresh_hour(
     warehouse: Warehouse, sources: Sources, hour: Period, retry: RetryPolicy = DEFAULT_RETRY
@@ -19,7 +23,8 @@ def refresh_hour(
     """Load both staging tables side by side, then build the hour in the mart.
 
     Each step is safe to repeat, so a failed one is simply tried again, and so can the whole run
-    be. Only one run works on a warehouse at a time.
+    be. Only one run works on a warehouse at a time. Now and then a run ends by compacting customer
+    staging, so that the next ones do not have to read ever more snapshots.
     """
     _require_clock_hour(hour)
 
@@ -33,6 +38,7 @@ def refresh_hour(
         retry.run("table creation", warehouse.create_reporting_tables)
         in_parallel(warehouse.spark, load_customers, load_telemetry)
         retry.run("mart build", lambda: build_mart_hour(warehouse, hour))
+        retry.run("staging compaction", lambda: _compact_staging_if_due(warehouse))
 
 
 def stage_customers(warehouse: Warehouse, customers: DataFrame, null_text: str = "") -> None:
@@ -42,8 +48,7 @@ def stage_customers(warehouse: Warehouse, customers: DataFrame, null_text: str =
     events. A repeated or half-written load does no harm, as readers take one version per pair.
     """
     staging = warehouse.customer_staging.create()
-    newest = staging.read().agg(F.max("load_id")).first()[0]
-    load_id = F.lit(1 if newest is None else newest + 1).cast("long")
+    load_id = F.lit((staging.greatest("load_id") or 0) + 1).cast("long")
     staging.append(to_staging(customers.withColumn("load_id", load_id), null_text))
 
 
@@ -57,8 +62,13 @@ def build_mart_hour(warehouse: Warehouse, hour: Period) -> None:
     """Replace one hour of the mart with its staged usage and the latest staged customers."""
     _require_clock_hour(hour)
     usage = warehouse.telemetry_staging.read(hour)
-    customers = latest_versions(warehouse.customer_staging.read())
-    warehouse.mart.replace(to_mart(usage, customers), hour)
+    warehouse.mart.replace(to_mart(usage, current_staged_customers(warehouse)), hour)
+
+
+def _compact_staging_if_due(warehouse: Warehouse) -> None:
+    newest = warehouse.customer_staging.create().greatest("load_id")
+    if newest and newest % LOADS_PER_COMPACTION == 0:
+        compact_staging(warehouse)
 
 
 def _require_clock_hour(period: Period) -> None:

@@ -10,8 +10,14 @@ from pyspark.sql import functions as F
 from wearmart.functions.claims import USER_CLAIM
 from wearmart.operators.documents import DEFAULT_FORMAT, render_documents, require_format
 from wearmart.operators.reports import all_reports, report_for
-from wearmart.operators.requests import check_requests, fetch_reports, locate_reports, refusals
-from wearmart.periods import Moment, Period
+from wearmart.operators.requests import (
+    check_requests,
+    fetch_reports,
+    locate_reports,
+    narrow_to_callers,
+    refusals,
+)
+from wearmart.periods import ALL_TIME, Moment, Period
 from wearmart.scratch import materialize
 from wearmart.sources.exports import write_document
 from wearmart.sources.warehouse import Warehouse
@@ -58,9 +64,9 @@ def export_report(
     return write_document(document, folder, f"report.{report_format}")
 
 
-def publish_all_reports(warehouse: Warehouse) -> DataFrame:
-    """Store every user's report as one table, and return it."""
-    return warehouse.publish(USER_REPORTS, all_reports(warehouse.mart.read()))
+def publish_all_reports(warehouse: Warehouse, period: Period = ALL_TIME) -> DataFrame:
+    """Store every user's report for a period as one table, and return it."""
+    return warehouse.publish(USER_REPORTS, all_reports(warehouse.mart.read(period), period))
 
 
 def publish_documents(warehouse: Warehouse, customers: DataFrame, report_format: str) -> DataFrame:
@@ -92,11 +98,13 @@ def fetch_document(warehouse: Warehouse, user_id: str, report_format: str) -> Da
     return in_bucket.where(F.col("user_id") == user_id).drop("user_bucket")
 
 
-def answer_requests(warehouse: Warehouse, requests: DataFrame, claim: str = USER_CLAIM) -> DataFrame:
+def answer_requests(
+    warehouse: Warehouse, requests: DataFrame, claim: str = USER_CLAIM
+) -> DataFrame:
     """The report rows of each acceptable request. The others are stored with their reason."""
-    mart = warehouse.mart.read()
     checked = materialize(check_requests(requests, claim), "checked-requests")
     warehouse.publish(REFUSED_REQUESTS, refusals(checked))
+    mart = narrow_to_callers(warehouse.mart.read(), checked)
     return fetch_reports(materialize(locate_reports(checked, mart), "located-requests"), mart)
 
 

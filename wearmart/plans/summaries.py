@@ -33,7 +33,7 @@ def refresh_user_summaries(
 def _events_of(events: DataFrame, days: Period) -> DataFrame:
     if not days.is_whole_days:
         raise ValueError(f"daily tables are refreshed by whole days, got {days}")
-    return events.where(days.holds(F.col("event_ts")))
+    return events.where(days.holds("event_ts"))
 
 
 def _replace_days(

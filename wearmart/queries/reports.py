@@ -9,6 +9,8 @@ from wearmart.operators.rollup import rollup_hours
 from wearmart.plans import reporting
 from wearmart.queries import sql_parts as sql
 from wearmart.queries.workspace import backfilled_warehouse
+from wearmart.schemas import ACTIVITY_COLUMNS
+from wearmart.scratch import materialize
 from wearmart.sources.exports import read_csv_report, read_json_report
 from wearmart.sources.files import FileSources
 
@@ -108,7 +110,7 @@ QUALIFY row_no <= 5000"""
 def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each report request, whether it is refused, gets an empty report or is cut off."""
     sources = FileSources(spark, data_dir)
-    checked = check_requests(sources.report_requests())
+    checked = materialize(check_requests(sources.report_requests()), "checked-requests")
     return outcomes(locate_reports(checked, rollup_hours(sources.events())))
 
 
@@ -121,7 +123,8 @@ GROUP BY request_id, caller, status"""
 
 def report_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's whole history as pages of report size, to fetch the rows beyond the cap."""
-    return page_index(rollup_hours(FileSources(spark, data_dir).events()))
+    activity = rollup_hours(FileSources(spark, data_dir).events()).select(ACTIVITY_COLUMNS)
+    return page_index(materialize(activity, "activity"))
 
 
 REPORT_PAGES_SQL = f"""

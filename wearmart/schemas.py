@@ -91,8 +91,19 @@ _METRIC_FIELDS = required(
 CRM_COLUMNS = [field.name for field in _CRM_FIELDS]
 METRIC_COLUMNS = [field.name for field in _METRIC_FIELDS]
 
+# All of an hourly row that is needed to count and page a user's report.
+ACTIVITY_COLUMNS = [*HOURLY_KEY, "telemetry_events_count"]
+
 HOURLY_USAGE = StructType(_HOUR_FIELDS + _METRIC_FIELDS)
 
+# Counts and sums, which unlike means can take in further events.
+HOURLY_PARTIALS = StructType(
+    required(period_start=TIME, user_id=TEXT, prosthesis_id=TEXT)
+    + [field for field in _METRIC_FIELDS if field.dataType == LONG]
+    + required(signal_readings=LONG, noise_readings=LONG)
+    + optional(signal_sum=DOUBLE, noise_sum=DOUBLE)
+)
+
 MART = StructType(_HOUR_FIELDS + _CRM_FIELDS + _METRIC_FIELDS)
 
 DEVICE_STATE = StructType(

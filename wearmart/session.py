@@ -1,12 +1,13 @@
 """The Spark session and its settings."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -21,6 +22,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_MAX_PARALLEL_STEPS = 8
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -38,11 +41,26 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size Spark expects of the rows, from the files and columns behind them. Runs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table is within the session's limit for broadcasting the side of a join."""
+    return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps at once, wait for all of them and return their results."""
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(_MAX_PARALLEL_STEPS) as pool:
         running = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
             for step in steps
         ]
     return [step.result() for step in running]
+
+
+def for_each(spark: SparkSession, step: Callable[[Any], Any], items: Iterable[Any]) -> list[Any]:
+    """Run one step on each of the items side by side, and return the results in their order."""
+    return in_parallel(spark, *(partial(step, item) for item in items))

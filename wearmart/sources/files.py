@@ -31,7 +31,7 @@ class FileSources:
 
     def events(self, period: Period = ALL_TIME) -> DataFrame:
         """The readings of a period."""
-        return self._read("telemetry_events", schemas.EVENTS).where(period.holds(F.col("event_ts")))
+        return self._read("telemetry_events", schemas.EVENTS).where(period.holds("event_ts"))
 
     def event_bytes(self) -> int:
         """The size of the event files."""

@@ -12,12 +12,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wearmart.folders import Folder
+from wearmart.operators.frames import no_rows
 from wearmart.operators.skew import lookup
 from wearmart.schemas import LONG, optional
+from wearmart.session import fits_broadcast
 
 _COMPLETE = "_COMPLETE"
 
 
+def partition_number(partition: str) -> int:
+    """The number that names a partition folder, or the innermost of nested ones."""
+    return int(partition.rpartition("=")[2])
+
+
 class Table:
     """A folder of Parquet files with a declared schema.
 
@@ -51,69 +58,94 @@ class Table:
         """All rows, in the declared columns."""
         return self.scan().select(self.schema.names)
 
-    def scan(self) -> DataFrame:
-        """All rows together with their partition columns, on which a filter prunes folders."""
+    def scan(self, partitions: Sequence[str] | None = None) -> DataFrame:
+        """The rows of some partition folders, by default all, with their partition columns."""
         derived = {name: LONG for name in self.partitions if name not in self.schema.names}
         schema = StructType(self.schema.fields + optional(**derived))
-        return self.spark.read.schema(schema).parquet(self.path)
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows as new files, leaving the existing ones alone."""
+        if partitions is None:
+            return self.spark.read.schema(schema).parquet(self.path)
+        if not partitions:
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*map(self.folder.child, partitions))
+
+    def greatest(self, column: str) -> int | None:
+        """The greatest value of an integer column, from folder names or file footers alone."""
+        if column == next(iter(self.partitions), None):
+            names = (name for name in self.folder.names() if name.startswith(f"{column}="))
+            return max(map(partition_number, names), default=None)
+        # Only the V2 reader can answer from statistics; the caller's session stays as it is.
+        session = self.spark.newSession()
+        session.conf.set("spark.sql.sources.useV1SourceList", "")
+        session.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+        stored = session.read.schema(self.schema).parquet(self.path)
+        return stored.agg(F.max(column)).first()[0]
+
+    def append(self, rows: DataFrame, shuffle: bool = True) -> None:
+        """Add rows as new files, leaving the existing ones alone.
+
+        Rows that are evenly spread over tasks, each with few partitions, need no ``shuffle``.
+        """
         self.create()
         # With the default attempt id, the commit would also publish whatever finished task
         # output an earlier, killed application left in the table's work folder.
         attempt = {"mapreduce.job.application.attempt.id": str(1 + secrets.randbelow(2**30))}
-        self._writer(rows).options(**attempt).mode("append").parquet(self.path)
+        self._writer(rows, shuffle).options(**attempt).mode("append").parquet(self.path)
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose key is not stored yet, so that a rerun adds nothing."""
         self.create()
         self.append(rows.join(self.read(), list(key), "left_anti"))
 
-    def overwrite_partitions(self, rows: DataFrame) -> None:
+    def overwrite_partitions(self, rows: DataFrame, shuffle: bool = True) -> None:
         """Replace the partitions that the rows fall in. Nothing changes unless all tasks finish."""
         if not self.partitions:
             raise ValueError(f"{self.path} has no partitions to overwrite")
         self.create()
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
+        writer = self._writer(rows, shuffle).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
 
-    def erase(self, keys: DataFrame) -> None:
-        """Remove all rows that match one of the distinct keys, rewriting only their partitions."""
-        matching = lookup(self._scan_with_files(), keys, keys.columns, "left_semi")
-        affected = self._partitions_of(matching)
+    def locate(self, keys: DataFrame) -> DataFrame:
+        """The ``count`` of rows that each of the keys has in each partition that holds any."""
+        counts = self.scan().groupBy(*keys.columns, *self.partitions).count()
+        return counts.join(keys, keys.columns, "left_semi")
+
+    def erase(self, keys: DataFrame, located: DataFrame) -> None:
+        """Remove the rows of the distinct keys from the partitions that :meth:`locate` found."""
+        affected = self._partitions_of(located)
         if affected:
-            reader = self.spark.read.schema(self.scan().schema).option("basePath", self.path)
-            stored = reader.parquet(*map(self.folder.child, affected))
-            self._rewrite(affected, lookup(stored, keys, keys.columns, "left_anti"))
+            remaining = lookup(self.scan(affected), keys, keys.columns, "left_anti")
+            # A broadcast join leaves the rows where they were read, already in their layout.
+            self._rewrite(affected, remaining, shuffle=not fits_broadcast(keys))
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, shuffle: bool) -> DataFrameWriter:
         rows = rows.select(self.schema.names).withColumns(self.partitions)
         if self.order:
             layout = [*self.partitions, *self.order]
-            rows = rows.repartitionByRange(*layout).sortWithinPartitions(*layout)
+            rows = rows.repartitionByRange(*layout) if shuffle else rows
+            rows = rows.sortWithinPartitions(*layout)
         return rows.write.options(**self.write_options).partitionBy(list(self.partitions))
 
-    def _scan_with_files(self) -> DataFrame:
-        return self.scan().withColumn("_file", F.col("_metadata.file_name"))
+    def _partitions_of(self, stored: DataFrame) -> list[str]:
+        """The partition folders that scanned rows come from."""
+        found = stored.select(*self.partitions).distinct().collect()
+        return ["/".join(f"{name}={row[name]}" for name in self.partitions) for row in found]
 
-    def _partitions_of(self, stored: DataFrame) -> dict[str, str]:
-        """The subfolders that hold the stored rows, each with the name of one of its files."""
-        if not any("=" in name for name in self.folder.names()):
-            return {}
-        found = stored.groupBy(*self.partitions).agg(F.min("_file").alias("file")).collect()
-        return {"/".join(f"{n}={row[n]}" for n in self.partitions): row.file for row in found}
-
-    def _rewrite(self, outdated: Mapping[str, str], rows: DataFrame) -> None:
+    def _rewrite(self, outdated: Sequence[str], rows: DataFrame, shuffle: bool = True) -> None:
         """Write the new content of the outdated partitions, some of which may now be empty."""
-        self.overwrite_partitions(rows)
+        old_files = {partition: self._any_file(partition) for partition in outdated}
+        self.overwrite_partitions(rows, shuffle)
         # A dynamic overwrite passes over partitions that get no rows. They still hold their old
         # files, and are emptied by a static overwrite.
-        nothing = rows.select(self.schema.names).drop(*self.partitions).limit(0)
-        for partition, old_file in outdated.items():
-            if self.folder.has(f"{partition}/{old_file}"):
+        for partition, old_file in old_files.items():
+            if old_file and self.folder.has(f"{partition}/{old_file}"):
+                nothing = no_rows(self.spark, self.schema).drop(*self.partitions)
                 nothing.write.mode("overwrite").parquet(self.folder.child(partition))
 
+    def _any_file(self, partition: str) -> str | None:
+        names = self.folder.names(partition)
+        return next((name for name in names if not name.startswith(("_", "."))), None)
+
 
 class BatchTable(Table):
     """A stream's output with one partition per micro-batch, which a replayed batch overwrites."""
@@ -133,10 +165,6 @@ class BatchTable(Table):
         """The rows of all batches."""
         return self.scan().drop("batch_no")
 
-    def read_batch(self, batch_no: int) -> DataFrame:
-        """The rows of one batch."""
-        return self.scan().where(F.col("batch_no") == batch_no).drop("batch_no")
-
     def write_batch(self, rows: DataFrame, batch_no: int) -> None:
         """Store the rows of one batch."""
         self.overwrite_partitions(rows.withColumn("batch_no", F.lit(batch_no)))
@@ -170,10 +198,7 @@ class VersionedTable:
     def read(self) -> DataFrame:
         """The rows of the current version; none before the first is written."""
         complete = self._complete()
-        if complete:
-            return self._table(complete[-1]).read()
-        blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-        return self.spark.range(1).select(blanks).limit(0)
+        return self._table(complete[-1]).read() if complete else no_rows(self.spark, self.schema)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make the rows the current version. They may be computed from the previous one."""
@@ -186,11 +211,6 @@ class VersionedTable:
         for name in filter(self.folder.made, self._complete()[:-2]):
             self.folder.discard(name)
 
-    def erase(self, keys: DataFrame) -> None:
-        """Remove the rows that match the keys from every version, superseded ones included."""
-        for table in self.all_versions():
-            table.erase(keys)
-
     def all_versions(self) -> list[Table]:
         """Every version still stored, oldest first, whether or not it was completed."""
         return [self._table(name) for name in self._names()]
@@ -204,7 +224,7 @@ class VersionedTable:
         return name
 
     def _names(self) -> list[str]:
-        return [name for name in self.folder.names() if name.startswith("version-")]
+        return sorted(name for name in self.folder.names() if name.startswith("version-"))
 
     def _complete(self) -> list[str]:
         return [name for name in self._names() if self.folder.has(f"{name}/{_COMPLETE}")]

@@ -9,8 +9,9 @@ from pyspark.sql.types import StructType
 
 from wearmart.folders import Folder
 from wearmart.functions.time import day_key, hour_key, month_key
+from wearmart.operators.frames import no_rows
 from wearmart.periods import ALL_TIME, CalendarKey, Times
-from wearmart.sources.tables import Table
+from wearmart.sources.tables import Table, partition_number
 
 Grain = Literal["month", "day", "hour"]
 
@@ -46,6 +47,9 @@ class TimeTable(Table):
     The grain is what a correction has to rewrite. ``hour`` suits volumes where an hour fills
     files of its own, ``day`` avoids tiny files below that, and ``month`` suits history that is
     only read. An existing table keeps the grain it was created with.
+
+    Work on some times lists only the folders of those times, so it costs the same however much
+    history the table holds.
     """
 
     def __init__(
@@ -59,11 +63,13 @@ class TimeTable(Table):
     ) -> None:
         if grain not in GRAINS:
             raise ValueError(f"grain must be one of {GRAINS}, got {grain!r}")
-        names = Folder(spark, path).names()
-        self.grain = next((stored for stored in GRAINS if _GRAIN_MARKER + stored in names), grain)
-        self._time = F.col(time_column).cast("timestamp_ntz")
-        levels = GRAINS[: GRAINS.index(self.grain) + 1]
-        partitions = {f"period_{level}": _LEVELS[level].of_column(self._time) for level in levels}
+        folder = Folder(spark, path)
+        self.grain = next((found for found in GRAINS if folder.has(_GRAIN_MARKER + found)), grain)
+        self.time_column = time_column
+        grains = GRAINS[: GRAINS.index(self.grain) + 1]
+        self._levels = {f"period_{level}": _LEVELS[level] for level in grains}
+        time = F.col(time_column).cast("timestamp_ntz")
+        partitions = {name: level.of_column(time) for name, level in self._levels.items()}
         super().__init__(spark, path, schema, partitions, order)
 
     def create(self) -> None:
@@ -72,9 +78,9 @@ class TimeTable(Table):
             self.folder.make_marker(_GRAIN_MARKER + self.grain)
 
     def read(self, within: Times = ALL_TIME) -> DataFrame:
-        """The rows whose time lies ``within``. Other partitions are not opened."""
-        nearby = self.scan().where(self._touched_by(within))
-        return nearby.where(within.holds(self._time)).select(self.schema.names)
+        """The rows whose time lies ``within``."""
+        nearby = self.scan(self.stored_partitions(within))
+        return nearby.where(within.holds(self.time_column)).select(self.schema.names)
 
     def replace(self, rows: DataFrame, within: Times = ALL_TIME) -> None:
         """Make the table hold exactly the given rows ``within``, even if that is none.
@@ -83,28 +89,47 @@ class TimeTable(Table):
         stored for these times yet, which is the usual case, no existing file is touched.
         """
         self.create()
-        inside = within.holds(self._time)
+        inside = within.holds(self.time_column)
         fresh = rows.where(inside).select(self.schema.names)
-        nearby = self._scan_with_files().where(self._touched_by(within))
-        outdated = self._partitions_of(nearby.where(inside))
+        outdated, cut = self._covered_and_cut(within)
+        if cut:
+            outdated += self._partitions_of(self.scan(cut).where(inside))
         if outdated:
-            self._rewrite(outdated, nearby.where(~inside).select(self.schema.names).union(fresh))
+            kept = self.scan(cut).where(~inside).select(self.schema.names)
+            self._rewrite(outdated, kept.union(fresh))
         else:
             self.append(fresh)
 
     def merge(self, rows: DataFrame, key: Sequence[str], within: Times) -> None:
-        """Insert rows that lie ``within``, each in place of any stored row with its key."""
+        """Insert the rows that lie ``within``, each in place of any stored row with its key."""
         self.create()
-        others = self.read(within).join(rows, list(key), "left_anti")
-        self.replace(others.unionByName(rows), within)
+        fresh = rows.where(within.holds(self.time_column)).select(self.schema.names)
+        others = self.scan(self.stored_partitions(within)).join(fresh, list(key), "left_anti")
+        self.overwrite_partitions(others.select(self.schema.names).union(fresh))
 
     def clear(self, within: Times) -> None:
         """Remove the rows whose time lies ``within``."""
-        nearby = self._scan_with_files().where(self._touched_by(within))
-        inside = within.holds(self._time)
-        outdated = self._partitions_of(nearby.where(inside))
-        if outdated:
-            self._rewrite(outdated, nearby.where(~inside))
-
-    def _touched_by(self, times: Times) -> Column:
-        return times.touches(F.col(f"period_{self.grain}"), _LEVELS[self.grain].of_time)
+        if self.stored_partitions(within):
+            self.replace(no_rows(self.spark, self.schema), within)
+
+    def stored_partitions(self, within: Times = ALL_TIME) -> list[str]:
+        """The partition folders that overlap the times, found level by level."""
+        if not self.folder.has(""):
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        parents = [""]
+        for column, level in self._levels.items():
+            children = {
+                partition_number(name): f"{parent}/{name}".lstrip("/")
+                for parent in parents
+                for name in self.folder.names(parent)
+                if name.startswith(f"{column}=")
+            }
+            parents = [children[key] for key in sorted(within.overlapped(children, level.of_time))]
+        return parents
+
+    def _covered_and_cut(self, times: Times) -> tuple[list[str], list[str]]:
+        """The stored partitions that lie wholly within the times, and those that do in part."""
+        cut_keys = set(map(_LEVELS[self.grain].of_time, times.neighbours()))
+        stored = self.stored_partitions(times)
+        cut = [partition for partition in stored if partition_number(partition) in cut_keys]
+        return sorted(set(stored) - set(cut)), cut

@@ -3,19 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from wearmart.functions.metrics import finished_metrics, summed_partials
 from wearmart.operators.enrich import to_mart
-from wearmart.operators.rollup import hourly_partials, with_period_end
+from wearmart.operators.rollup import combine_partials, hourly_partials
 from wearmart.periods import HourSet
-from wearmart.schemas import HOURLY_KEY
+from wearmart.schemas import HOURLY_KEY, HOURLY_PARTIALS, LONG, required
 from wearmart.scratch import materialize
+from wearmart.session import in_parallel
 from wearmart.sources.files import Sources
 from wearmart.sources.time_table import TimeTable
 from wearmart.sources.warehouse import Warehouse
 from wearmart.streaming.feeds import for_each_batch, progress_folder
 from wearmart.streaming.windows import DEFAULT_LATENESS, closed_hours
 
+_BATCH_PARTIALS = StructType(HOURLY_PARTIALS.fields + required(batch_no=LONG))
+
 
 def stage_closed_hours(
     warehouse: Warehouse, events: DataFrame, lateness: str = DEFAULT_LATENESS
@@ -58,26 +61,26 @@ def correct_mart(warehouse: Warehouse, events: DataFrame, sources: Sources) -> D
     """
     job = "correct_mart"
     path = f"{progress_folder(warehouse, job)}/partials"
+    grain = warehouse.mart.grain
+    partials = TimeTable(warehouse.spark, path, _BATCH_PARTIALS, "period_start", HOURLY_KEY, grain)
 
     def write(batch: DataFrame, batch_no: int) -> None:
         numbered = hourly_partials(batch).withColumn("batch_no", F.lit(batch_no).cast("long"))
-        partials = TimeTable(
-            warehouse.spark, path, numbered.schema, "period_start", HOURLY_KEY, warehouse.mart.grain
-        )
-        partials.create()
         added = materialize(numbered, "partials")
         hours = HourSet.of(added, "period_start")
-        replayed = partials.read(hours).where(F.col("batch_no") == batch_no)
-        partials.append(added.join(replayed, HOURLY_KEY, "left_anti"))
-        revised = (
-            partials.read(hours)
-            .join(added, HOURLY_KEY, "left_semi")
-            .groupBy(*HOURLY_KEY)
-            .agg(*summed_partials())
-            .select(*HOURLY_KEY, *finished_metrics())
-            .transform(with_period_end)
-        )
-        warehouse.mart.merge(to_mart(revised, sources.customers()), HOURLY_KEY, hours)
+        stored = partials.read(hours)
+        replayed = stored.where(F.col("batch_no") == batch_no)
+        earlier = stored.where(F.col("batch_no") < batch_no).join(added, HOURLY_KEY, "left_semi")
+
+        def record() -> None:
+            partials.append(added.join(replayed, HOURLY_KEY, "left_anti"))
+
+        def revise() -> None:
+            revised = to_mart(combine_partials(earlier.unionByName(added)), sources.customers())
+            warehouse.mart.merge(materialize(revised, "revised"), HOURLY_KEY, hours)
+
+        in_parallel(warehouse.spark, record, revise)
 
+    partials.create()
     warehouse.mart.create()
     return for_each_batch(events, warehouse, job, write)

@@ -7,11 +7,19 @@ from pyspark.sql.types import StructType
 
 from wearmart.functions.claims import USER_CLAIM
 from wearmart.operators.documents import render_documents
-from wearmart.operators.requests import OK, check_requests, fetch_reports, locate_reports, refusals
+from wearmart.operators.requests import (
+    OK,
+    check_requests,
+    fetch_reports,
+    locate_reports,
+    narrow_to_callers,
+    refusals,
+)
 from wearmart.operators.skew import lookup
 from wearmart.plans.reporting import DOCUMENT_FILE_OPTIONS
 from wearmart.schemas import INT, LONG, TEXT, TIME, optional, required
 from wearmart.scratch import materialize
+from wearmart.session import in_parallel
 from wearmart.sources.tables import BatchTable
 from wearmart.sources.warehouse import Warehouse
 from wearmart.streaming.feeds import for_each_batch
@@ -39,17 +47,12 @@ def serve_requests(
     """
 
     def write(batch: DataFrame, batch_no: int) -> None:
-        mart = warehouse.mart.read()
-        checked = check_requests(batch, claim)
-        refused_requests(warehouse).write_batch(refusals(checked), batch_no)
-
-        content = ["user_id", "report_format", "skipped_rows", "returned_rows"]
-        document_id = F.sha2(F.to_json(F.struct(F.lit(batch_no), *content)), 256)
-        located = locate_reports(checked.where(F.col("status") == OK), mart)
-        answers = materialize(located.withColumn("document_id", document_id), "answers")
-        wanted = answers.select("document_id", *content).distinct()
-        _documents(warehouse).write_batch(_render(wanted, mart), batch_no)
-        _answers(warehouse).write_batch(answers, batch_no)
+        checked = materialize(check_requests(batch, claim), "checked-requests")
+        in_parallel(
+            warehouse.spark,
+            lambda: _answer(warehouse, checked.where(F.col("status") == OK), batch_no),
+            lambda: refused_requests(warehouse).write_batch(refusals(checked), batch_no),
+        )
 
     for table in (_answers(warehouse), _documents(warehouse), refused_requests(warehouse)):
         table.create()
@@ -67,6 +70,17 @@ def refused_requests(warehouse: Warehouse) -> BatchTable:
     return BatchTable(warehouse.spark, warehouse.location("served_refusals"), _REFUSALS)
 
 
+def _answer(warehouse: Warehouse, accepted: DataFrame, batch_no: int) -> None:
+    mart = narrow_to_callers(warehouse.mart.read(), accepted)
+    content = ["user_id", "report_format", "skipped_rows", "returned_rows"]
+    document_id = F.sha2(F.to_json(F.struct(F.lit(batch_no), *content)), 256)
+    located = locate_reports(accepted, mart).withColumn("document_id", document_id)
+    answers = materialize(located, "answers")
+    wanted = answers.select("document_id", *content).distinct()
+    _documents(warehouse).write_batch(_render(wanted, mart), batch_no)
+    _answers(warehouse).write_batch(answers, batch_no)
+
+
 def _render(wanted: DataFrame, mart: DataFrame) -> DataFrame:
     key = ["document_id", "report_format"]
     return render_documents(
