@@ -74,6 +74,12 @@ def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture(autouse=True)
+def no_waiting_between_retries(monkeypatch):
+    """A step that fails by mistake fails its test at once, not after the default delays."""
+    monkeypatch.setattr("wearmart.plans.attempts.sleep", lambda seconds: None)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

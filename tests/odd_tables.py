@@ -80,7 +80,8 @@ def build(seed=0):
 
 
 def _time(rng):
-    return rng.choice(ANCHORS) + 5 * MINUTE * rng.randrange(25) + TICK * rng.choice([-1, 0, 0, 0, 1])
+    on_the_grid = rng.choice(ANCHORS) + 5 * MINUTE * rng.randrange(25)
+    return on_the_grid + TICK * rng.choice([-1, 0, 0, 0, 1])
 
 
 def _level(rng):
@@ -172,7 +173,9 @@ def _changes(rng):
     writes += [(1, *IDLE_PAIRS[0], "Twice", None, None, None)] * 2
     writes += [(2, *IDLE_PAIRS[1], "Undated", None, None, None)]
     rng.shuffle(writes)
-    return [(i, batch_id, NEWEST + batch_id * TICK, *rest) for i, (batch_id, *rest) in enumerate(writes)]
+    return [
+        (i, batch_id, NEWEST + batch_id * TICK, *rest) for i, (batch_id, *rest) in enumerate(writes)
+    ]
 
 
 def _requests(rng):
@@ -207,7 +210,14 @@ def _runs(rng):
             return moment.isoformat(rng.choice("T ")) + rng.choice(["", "Z"])
         return (moment + offset).replace(tzinfo=timezone(offset)).isoformat(rng.choice("T "))
 
-    unreadable = [None, "", "soon", "2024-02-30 00:00:00", "2024-03-01", "2024-03-01 00:00:00+25:00"]
+    unreadable = [
+        None,
+        "",
+        "soon",
+        "2024-02-30 00:00:00",
+        "2024-03-01",
+        "2024-03-01 00:00:00+25:00",
+    ]
     runs = []
     for run_id in range(90):
         start = _time(rng).replace(minute=rng.choice([0, 0, 0, 30]), second=0, microsecond=0)

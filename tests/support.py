@@ -104,7 +104,9 @@ def assert_matches_sql(result, statement, data_dir):
     assert actual.schema.types == expected.schema.types
     doubles = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     exact = [name for name in actual.column_names if name not in doubles]
-    actual, expected = (t.sort_by([(name, "ascending") for name in exact]) for t in (actual, expected))
+    actual, expected = (
+        t.sort_by([(name, "ascending") for name in exact]) for t in (actual, expected)
+    )
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
     for got, wanted in zip(*(t.select(exact).to_pylist() for t in (actual, expected)), strict=True):
         assert got == wanted, f"{got} is not {wanted}"

@@ -6,6 +6,8 @@ import pytest
 
 from wearmart.cli import build_parser, main
 from wearmart.plans.attempts import RunInProgress, exclusive_run
+from wearmart.plans.reporting import USER_REPORTS
+from wearmart.sources.warehouse import MART
 
 
 @pytest.fixture
@@ -22,7 +24,9 @@ def test_from_the_hourly_job_to_a_report(run, tmp_path, capsys):
     run("report", "--user", "u-2", "--out", tmp_path, sources=False)
     assert capsys.readouterr().out.strip() == str(tmp_path / "report.json")
     items = json.loads((tmp_path / "report.json").read_text())["items"]
-    assert [(item["user_id"], item["period_start"]) for item in items] == [("u-2", "2024-03-01T00:00:00")]
+    assert [(item["user_id"], item["period_start"]) for item in items] == [
+        ("u-2", "2024-03-01T00:00:00")
+    ]
 
 
 def test_reconciliation_fails_until_a_deleted_hour_is_rebuilt(run):
@@ -35,6 +39,41 @@ def test_reconciliation_fails_until_a_deleted_hour_is_rebuilt(run):
     run("reconcile")
 
 
+def test_a_seeded_environment_is_its_own_source(spark, run, tmp_path):
+    run("seed", "--anchor", "2024-01-01 12:00")
+    run("refresh", "--hour", "2024-01-01 11:00", sources=False)
+    statement = f"SELECT DISTINCT telemetry_events_count, errors_count FROM {MART}"
+    run("sql", statement, "--out", tmp_path / "result", sources=False)
+    assert spark.read.parquet(str(tmp_path / "result")).collect() == [(60, 3)]
+
+
+def test_loaded_uploads_and_archives_reach_the_mart(spark, run, warehouse, odd_dir):
+    for command in ("copy-sources", "load-inbox", "import-archive", "apply-changes"):
+        run(command)
+    for command in ("backfill", "reconcile"):
+        run(command, sources=False)
+    events = warehouse.events.read()
+    assert events.count() > spark.read.parquet(f"{odd_dir}/telemetry_events.parquet").count()
+    assert events.count() == events.select("event_id").distinct().count()
+
+
+def test_a_restored_mart_is_caught_up_and_put_to_use(spark, run, warehouse, tmp_path):
+    for command in ("restore", "catch-up", "restate", "reconcile", "refresh-daily", "documents"):
+        run(command)
+    run("all-reports", sources=False)
+    run("answer-requests", "--out", tmp_path / "answers")
+    answered = spark.read.parquet(str(tmp_path / "answers")).drop("request_id", "row_no")
+    reported = warehouse.published(USER_REPORTS).drop("row_no")
+    assert not answered.isEmpty() and answered.subtract(reported).isEmpty()
+
+
+def test_an_empty_or_absent_customer_table_erases_nobody(run, empty_dir):
+    with pytest.raises(SystemExit, match="every user"):
+        run("erase-departed", "--sources", empty_dir, sources=False)
+    with pytest.raises(FileNotFoundError):
+        run("erase-departed", sources=False)
+
+
 def test_a_writing_command_waits_for_no_other(run, warehouse):
     with exclusive_run(warehouse), pytest.raises(RunInProgress):
         run("backfill")
@@ -55,4 +94,6 @@ def test_a_ready_made_query_is_written_as_parquet(spark, odd_dir, tmp_path):
 @pytest.mark.parametrize("faulty", [["--format", "pdf"], ["--start", "soon"]])
 def test_faulty_options_are_refused(faulty):
     with pytest.raises(SystemExit):
-        build_parser().parse_args(["report", "--warehouse", "w", "--user", "u", "--out", "o", *faulty])
+        build_parser().parse_args(
+            ["report", "--warehouse", "w", "--user", "u", "--out", "o", *faulty]
+        )

@@ -47,7 +47,9 @@ def test_refused_batches_are_kept_once_with_their_reason(spark, warehouse):
     rows = [(i, batch_id, RECEIVED, *record) for i, (batch_id, record) in enumerate(writes)]
     for _ in range(2):
         customers.apply_change_batches(warehouse, inline_rows(spark, rows, CUSTOMER_CHANGES))
-        assert values(warehouse.customers.read(), "client_name", "updated_at") == [("Kept", RECEIVED)]
+        assert values(warehouse.customers.read(), "client_name", "updated_at") == [
+            ("Kept", RECEIVED)
+        ]
         refused = values(customers.refused_changes(warehouse).read(), "batch_id", "reason")
         assert refused == [(2, "missing_required_value")] * 2 + [(3, "repeated_key")] * 2
 

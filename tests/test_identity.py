@@ -13,7 +13,8 @@ def test_long_chains_and_a_shared_address_each_become_one_group(spark, split_hot
     rows = [customer(user, f"p{i + step}") for i, user in enumerate(chain) for step in (0, 1)]
     rows += [customer(f"desk-{i:03d}", f"d{i}", email="desk@example.com") for i in range(200)]
     groups = account_groups(customers_of(spark, [*rows, customer("alone", "own")]))
-    assert values(groups.groupBy("group_user_id", "group_size").count(), *groups.columns[1:], "count") == [
+    sizes = groups.groupBy("group_user_id", "group_size").count()
+    assert values(sizes, *sizes.columns) == [
         ("alone", 1, 1),
         ("chain-000", 120, 120),
         ("desk-000", 200, 200),
@@ -50,7 +51,10 @@ def test_relatives_namesakes_and_blank_names_are_not_matched(spark, split_hot_ke
         customer("two-devices", "t2", "Noor Hadad"),
         customer("here", "h1", "Priya Raman", "priya@example.com", "IN"),
         customer("there", "h2", "Priya Raman", "raman@example.com", "CA"),
-        *(customer(f"common-{i:02d}", f"c{i}", "Jo Smith", f"jo{i}@example.com", "US") for i in range(60)),
+        *(
+            customer(f"common-{i:02d}", f"c{i}", "Jo Smith", f"jo{i}@example.com", "US")
+            for i in range(60)
+        ),
         customer("common-again", "c-again", "Jo Smyth", "JO7@second.example"),
     ]
     found = duplicate_registrations(customers_of(spark, rows))

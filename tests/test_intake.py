@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, at, customer, customers_of, event, events_of, values
 from wearmart.operators.frames import inline_rows
-from wearmart.operators.intake import with_unique_ids
+from wearmart.operators.intake import generate_events, seed_lengths, with_unique_ids
 from wearmart.periods import to_utc
 from wearmart.plans import intake
 from wearmart.queries.intake import (
@@ -35,11 +35,18 @@ def test_seeded_events_follow_the_pattern_with_unique_ids(spark, data_dir):
 def test_seeding_ends_now_by_default_and_never_reuses_an_id(spark, warehouse):
     for anchor in (NOON, None):
         intake.seed_events(warehouse, customers_of(spark, [customer()]), anchor)
-    ids, newest = warehouse.events.read().agg(F.count_distinct("event_id"), F.max("event_ts")).first()
+    seeded = warehouse.events.read()
+    ids, newest = seeded.agg(F.count_distinct("event_id"), F.max("event_ts")).first()
     assert ids == 240
     assert timedelta(0) < to_utc(datetime.now(UTC)) - newest < timedelta(minutes=10)
 
 
+def test_seeding_is_spread_over_all_tasks(spark):
+    fleet = customers_of(spark, [customer(f"u{i}") for i in range(200)])
+    events = generate_events(seed_lengths(fleet), NOON)
+    assert max(values(events.groupBy(F.spark_partition_id()).count(), "count")) < 200 * 120 / 4
+
+
 def test_loaded_messages_get_ids_above_all_events(spark, data_dir):
     loaded = inbox_load(spark, data_dir)
     assert_matches_sql(loaded.drop("event_id"), LOADED_MESSAGES_SQL, data_dir)
@@ -77,7 +84,8 @@ def test_an_import_never_overwrites_and_a_rerun_adds_nothing(spark, warehouse):
         statuses = dict(values(intake.import_archive(warehouse, lines), "line_id", "status"))
         assert (statuses[0], statuses[1]) == ("duplicate", second_line)
         assert values(warehouse.events.read(), "user_id") == ["new, quoted", "stored"]
-        assert values(intake.archive_quarantine(warehouse).read(), "file_name", "raw_line", "reason") == [
+        quarantined = intake.archive_quarantine(warehouse).read()
+        assert values(quarantined, "file_name", "raw_line", "reason") == [
             ("day.csv", texts[2], "unreadable signal_level"),
             ("day.csv", texts[3], "missing user_id"),
             ("day.csv", texts[4], "not a record of 8 fields"),

@@ -57,7 +57,11 @@ def test_a_second_backfill_adds_no_copies(mart, events, customers):
 
 def test_rebuilding_a_range_clears_hours_that_lost_their_events(mart, events, customers):
     maintenance.backfill(mart, events.where("user_id = 'a'"), customers, Period(start=TEN))
-    assert values(mart.read(), "period_start", "user_id") == [(NINE, "a"), (NINE, "b"), (ELEVEN, "a")]
+    assert values(mart.read(), "period_start", "user_id") == [
+        (NINE, "a"),
+        (NINE, "b"),
+        (ELEVEN, "a"),
+    ]
 
 
 def test_a_backfill_refuses_part_of_an_hour(warehouse, events, customers):
@@ -65,7 +69,9 @@ def test_a_backfill_refuses_part_of_an_hour(warehouse, events, customers):
         maintenance.backfill(warehouse.mart, events, customers, Period.between("2024-01-31 09:30"))
 
 
-def test_late_readings_are_averaged_with_the_readings_not_their_mean(spark, mart, events, customers):
+def test_late_readings_are_averaged_with_the_readings_not_their_mean(
+    spark, mart, events, customers
+):
     files, late = data_files(mart.path), events_of(spark, [event(NINE, "a", signal=9.0)])
     for _ in range(2):
         assert maintenance.repair_late_hours(mart, events, late, customers) == HourSet((NINE,))
@@ -86,6 +92,12 @@ def test_catching_up_leaves_done_hours_alone(spark, mart, events, customers):
     assert rewritten_hours(mart, files) == [10, 11]
 
 
+def test_catching_up_can_be_limited_to_recent_hours(spark, warehouse, events, customers):
+    no_runs = inline_rows(spark, [], REFRESH_RUNS)
+    maintenance.catch_up(warehouse.mart, events, customers, no_runs, Period(start=ELEVEN))
+    assert values(warehouse.mart.read(), "period_start") == [ELEVEN]
+
+
 def test_restating_changes_details_only_and_only_once(spark, mart):
     files, renamed = data_files(mart.path), customers_of(spark, [customer("b", name="bo")])
     assert values(maintenance.restate_customers(mart, renamed), "period_start") == [NINE, TEN]
@@ -151,7 +163,12 @@ def remaining(warehouse, mart, events, customers):
 
 
 def users_on_disk(spark, warehouse):
-    tables = [warehouse.events, warehouse.telemetry_staging, warehouse.customer_staging, warehouse.mart]
+    tables = [
+        warehouse.events,
+        warehouse.telemetry_staging,
+        warehouse.customer_staging,
+        warehouse.mart,
+    ]
     reader = spark.read.schema("user_id string").option("recursiveFileLookup", "true")
     return values(reader.parquet(*(table.folder.path for table in tables)).distinct(), "user_id")
 
@@ -160,7 +177,9 @@ def test_erasure_reaches_every_file_and_spares_the_rest(spark, warehouse, remain
     files = data_files(warehouse.mart.path)
     assert erase_departed_users(warehouse, remaining).collect() == [("b", 2, 1, 2)]
     assert users_on_disk(spark, warehouse) == ["a"]
-    assert values(warehouse.events.read(), "event_id") == [row[0] for row in EVENTS if row[2] == "a"]
+    assert values(warehouse.events.read(), "event_id") == [
+        row[0] for row in EVENTS if row[2] == "a"
+    ]
     assert rewritten_hours(warehouse.mart, files) == [9, 10]
 
 

@@ -25,11 +25,13 @@ SELECT user_id, prosthesis_id, avg((event_type = 'movement')::INTEGER) AS moveme
     avg(signal_level) FILTER (isfinite(signal_level)) AS avg_signal_level,
     avg(noise_level) FILTER (isfinite(noise_level)) AS avg_noise_level
 FROM telemetry_events GROUP BY ALL
-HAVING least(count(*) FILTER (isfinite(signal_level)), count(*) FILTER (isfinite(noise_level))) >= 20"""
+HAVING count(*) FILTER (isfinite(signal_level)) >= 20
+    AND count(*) FILTER (isfinite(noise_level)) >= 20"""
 
 RISK_LABELS_SQL = """
 WITH days AS (
-    SELECT user_id, prosthesis_id, event_ts::DATE AS event_day, bool_or(event_type = 'error') AS failed
+    SELECT user_id, prosthesis_id, event_ts::DATE AS event_day,
+        bool_or(event_type = 'error') AS failed
     FROM telemetry_events GROUP BY ALL)
 SELECT user_id, prosthesis_id, event_day, coalesce(next_day.failed, false) AS error_next_day
 FROM days LEFT JOIN (SELECT * REPLACE (event_day - 1 AS event_day) FROM days) next_day
@@ -40,7 +42,9 @@ ACTUAL_LOAD_SQL = f"""
 WITH events AS (SELECT *, date_trunc('hour', event_ts) AS period_start FROM {EVENTS_WITH_COUNTRY}),
 week AS (
     SELECT country, TIMESTAMP '2024-03-04' + to_hours(unnest(range(168))) AS period_start
-    FROM (SELECT DISTINCT country FROM events WHERE event_ts >= '2024-02-12' AND event_ts < '2024-03-04'))
+    FROM (
+        SELECT DISTINCT country FROM events
+        WHERE event_ts >= '2024-02-12' AND event_ts < '2024-03-04'))
 SELECT country, period_start, count(event_id) AS actual_events
 FROM week LEFT JOIN events USING (country, period_start) GROUP BY ALL"""
 
@@ -76,13 +80,21 @@ def test_every_held_out_case_gets_its_label_and_a_probability(spark, data_dir):
 
 def test_risk_beats_the_base_rate_without_seeing_later_events(spark, warehouse, sample_dir):
     sources = FileSources(spark, sample_dir)
-    scored = error_risk.train_and_validate(warehouse, sources.events(), date(2024, 3, 2), date(2024, 3, 9))
+    scored = error_risk.train_and_validate(
+        warehouse, sources.events(), date(2024, 3, 2), date(2024, 3, 9)
+    )
     table = scored.toPandas()
-    failed, sound = (table.risk[table.error_next_day == label].to_numpy() for label in (True, False))
+    failed, sound = (
+        table.risk[table.error_next_day == label].to_numpy() for label in (True, False)
+    )
     quality = warehouse.published(error_risk.RISK_QUALITY).first()
     assert quality.auc == pytest.approx((failed[:, None] > sound).mean(), abs=0.01)
     assert quality.auc >= 0.6 and quality.squared_error < quality.baseline_squared_error
 
+    daily = error_risk.score_day(warehouse, sources, date(2024, 3, 5))
+    validated = values(scored.where("event_day = '2024-03-05'"), *PAIR, "risk")
+    assert values(daily, *PAIR, "risk") == [pytest.approx(row) for row in validated]
+
     past = sources.events(Period(end=at("2024-03-04")))
     then = error_risk.train_and_validate(warehouse, past, date(2024, 3, 2), date(2024, 3, 3))
     with_hindsight = values(scored.where("event_day = '2024-03-03'"), *PAIR, "risk")
@@ -98,10 +110,14 @@ def test_every_country_and_hour_gets_its_count_and_a_forecast(spark, data_dir):
 def test_the_forecast_beats_both_simple_ones_without_seeing_the_week(spark, warehouse, sample_dir):
     sources = FileSources(spark, sample_dir)
     columns = ["country", F.col("period_start").cast("string"), "forecast_events"]
-    full = load_forecast.forecast_and_validate(warehouse, sources.events(), sources.customers(), THREE_WEEKS)
+    full = load_forecast.forecast_and_validate(
+        warehouse, sources.events(), sources.customers(), THREE_WEEKS
+    )
     errors = dict(warehouse.published(load_forecast.FORECAST_ERRORS).collect())
     assert errors["forecast_events"] < min(errors["training_mean"], errors["week_earlier"])
-    blind = load_forecast.forecast_week(sources.events(THREE_WEEKS), sources.customers(), THREE_WEEKS)
+    blind = load_forecast.forecast_week(
+        sources.events(THREE_WEEKS), sources.customers(), THREE_WEEKS
+    )
     assert values(blind, *columns) == [pytest.approx(row) for row in values(full, *columns)]
 
 
@@ -136,7 +152,8 @@ def test_planted_anomalies_rank_first_with_their_cause(spark):
 
 def test_every_device_day_is_ranked_by_a_finite_score(spark, data_dir):
     ranking = devices.device_anomaly_ranking(spark, data_dir)
-    days = "SELECT DISTINCT user_id, prosthesis_id, event_ts::DATE AS event_day FROM telemetry_events"
+    days = """SELECT DISTINCT user_id, prosthesis_id, event_ts::DATE AS event_day
+        FROM telemetry_events"""
     assert_matches_sql(ranking.select(*PAIR, "event_day"), days, data_dir)
     ranks, scores = zip(*values(ranking, "rank_no", "anomaly_score"), strict=True)
     assert ranks == tuple(range(1, len(ranks) + 1))

@@ -3,7 +3,6 @@
 from datetime import timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import at, event, events_of, values
 from wearmart.periods import ALL_TIME, HOUR, HourSet, Period, to_utc
@@ -11,7 +10,12 @@ from wearmart.periods import ALL_TIME, HOUR, HourSet, Period, to_utc
 
 @pytest.mark.parametrize(
     "text",
-    ["2024-03-01 00:00", "2024-03-01T00:00:00Z", "2024-03-01T05:30+05:30", "2024-02-29 19:00-05:00"],
+    [
+        "2024-03-01 00:00",
+        "2024-03-01T00:00:00Z",
+        "2024-03-01T05:30+05:30",
+        "2024-02-29 19:00-05:00",
+    ],
 )
 def test_bounds_in_any_zone_become_naive_utc(text):
     assert to_utc(text) == at("2024-03-01")

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from wearmart.operators.enrich import build_mart
+from wearmart.operators.requests import check_requests, narrow_to_callers
 from wearmart.operators.rollup import rollup_period
 from wearmart.periods import Period
 from wearmart.plans.reporting import read_report
@@ -31,7 +32,9 @@ def shuffles(plan):
 
 
 def test_an_hours_rollup_reads_only_that_hour_and_shuffles_only_totals(spark, sample_dir, plan_of):
-    plan = plan_of(rollup_period(FileSources(spark, sample_dir).events(), Period.hour("2024-03-01")))
+    plan = plan_of(
+        rollup_period(FileSources(spark, sample_dir).events(), Period.hour("2024-03-01"))
+    )
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(event_ts.*LessThan\(event_ts", plan)
     assert "event_id" not in plan and "partial_count" in plan and shuffles(plan) == 1
 
@@ -42,7 +45,7 @@ def test_customers_are_never_forced_into_a_broadcast(spark, sample_dir, plan_of)
 
 
 def test_a_report_prunes_partitions_and_never_sorts_the_history(spark, odd_dir, plan_of):
-    warehouse = backfilled_warehouse(FileSources(spark, odd_dir))
+    warehouse = backfilled_warehouse(FileSources(spark, odd_dir), coarsest="day")
     report = read_report(warehouse, "u-2", "2024-02-29", "2024-03-02")
     listed_days = {re.search(r"period_day=(\d+)", file)[1] for file in report.inputFiles()}
     assert listed_days == {"20240229", "20240301"}
@@ -51,6 +54,13 @@ def test_a_report_prunes_partitions_and_never_sorts_the_history(spark, odd_dir,
     assert "TakeOrderedAndProject" in plan and shuffles(plan) == 0
 
 
+def test_a_few_callers_are_looked_up_by_the_scan(spark, odd_dir, plan_of):
+    sources = FileSources(spark, odd_dir)
+    mart, checked = backfilled_warehouse(sources).mart, check_requests(sources.report_requests())
+    plan = plan_of(narrow_to_callers(mart.read(), checked))
+    assert re.search(r"PushedFilters: .*In\(user_id", plan) and "Join" not in plan
+
+
 @pytest.mark.parametrize(
     ("name", "most_shuffles"),
     [
@@ -63,7 +73,8 @@ def test_a_report_prunes_partitions_and_never_sorts_the_history(spark, odd_dir,
         ("rolling_day_metrics", 2),
         ("noise_trend", 1),
         ("monthly_user_statement", 3),
-        ("report_pages", 2),
+        ("report_pages", 1),
+        ("sensor_dropouts", 2),
     ],
 )
 def test_work_stays_in_the_jvm_spread_out_and_within_its_shuffles(
@@ -75,4 +86,7 @@ def test_work_stays_in_the_jvm_spread_out_and_within_its_shuffles(
 
 
 def test_top_lists_are_trimmed_before_the_shuffle(spark, sample_dir, plan_of):
-    assert re.search(r"row_number\(\), 10, Partial", plan_of(all_queries()["top_error_devices"](spark, sample_dir)))
+    assert re.search(
+        r"row_number\(\), 10, Partial",
+        plan_of(all_queries()["top_error_devices"](spark, sample_dir)),
+    )

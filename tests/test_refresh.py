@@ -8,9 +8,12 @@ from pathlib import Path
 import pytest
 
 from tests.support import ListSources, at, customer, data_files, event, values
+from wearmart.operators.frames import inline_rows
 from wearmart.periods import Period
 from wearmart.plans.attempts import RetryPolicy, RunInProgress, exclusive_run
-from wearmart.plans.refresh import refresh_hour, stage_customers
+from wearmart.plans.customers import restore_staging
+from wearmart.plans.refresh import LOADS_PER_COMPACTION, refresh_hour, stage_customers
+from wearmart.schemas import CUSTOMER_STAGING
 from wearmart.sources.warehouse import MART, Warehouse
 
 JANUARY, FEBRUARY = Period.hour("2024-01-31 23:00"), Period.hour("2024-02-01 00:00")
@@ -58,6 +61,13 @@ def test_deleted_customers_still_match_and_an_empty_source_adds_no_load(warehous
     assert values(warehouse.customer_staging.read(), "load_id") == [1, 1]
 
 
+def test_staging_is_compacted_once_a_day_and_forgets_nobody(spark, warehouse, sources):
+    earlier = [(load, *customer("gone")) for load in range(1, LOADS_PER_COMPACTION)]
+    restore_staging(warehouse, inline_rows(spark, earlier, CUSTOMER_STAGING))
+    refresh_hour(warehouse, sources, JANUARY, AT_ONCE)
+    assert values(warehouse.customer_staging.read(), "user_id") == ["a", "b", "gone"]
+
+
 def test_a_retry_clears_half_written_rows(warehouse, sources, monkeypatch):
     def stop_halfway(rows, hour):
         monkeypatch.undo()
@@ -108,4 +118,6 @@ def test_only_clock_hours_are_refreshed(warehouse, sources, window):
 def test_a_table_can_lie_elsewhere(spark, sources, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "root"), locations={MART: str(tmp_path / "served")})
     refresh_hour(warehouse, sources, FEBRUARY, AT_ONCE)
-    assert values(spark.read.parquet(str(tmp_path / "served")), "period_start") == [at("2024-02-01")]
+    assert values(spark.read.parquet(str(tmp_path / "served")), "period_start") == [
+        at("2024-02-01")
+    ]

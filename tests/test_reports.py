@@ -16,7 +16,7 @@ from tests.support import at, customer, customers_of, event, events_of, run_sql,
 from wearmart.operators.frames import inline_rows
 from wearmart.operators.reports import REPORT_LIMIT, all_reports, page_index
 from wearmart.operators.requests import check_requests, locate_reports, outcomes
-from wearmart.periods import HOUR
+from wearmart.periods import HOUR, Period
 from wearmart.plans import reporting
 from wearmart.plans.maintenance import backfill
 from wearmart.queries.reports import ALL_USER_REPORTS_SQL, bulk_csv_reports, bulk_json_reports
@@ -103,6 +103,12 @@ def test_everybodys_reports_equal_each_one_alone(busy, split_hot_keys):
     assert sorted(all_reports(busy.mart.read()).collect()) == sorted(alone)
 
 
+def test_everybodys_reports_can_be_limited_to_a_period(busy):
+    period = Period.between("2024-01-01 00:30", "2024-01-01 03:30")
+    alone = reporting.read_report(busy, "a", period.start, period.end).collect()
+    assert sorted(reporting.publish_all_reports(busy, period).collect()) == alone
+
+
 def test_pages_go_on_where_the_report_ends(busy, split_hot_keys):
     pages = page_index(busy.mart.read())
     assert values(pages, "user_id", "page_no", "row_count", "first_period_start") == [
@@ -113,11 +119,20 @@ def test_pages_go_on_where_the_report_ends(busy, split_hot_keys):
 
 
 def test_each_request_gets_the_report_it_would_get_alone(spark, busy, split_hot_keys):
-    periods = [(None, None), (None, START + 2550.5 * HOUR), (START + 63.5 * HOUR, START + 200 * HOUR)]
+    periods = [
+        (None, None),
+        (None, START + 2550.5 * HOUR),
+        (START + 63.5 * HOUR, START + 200 * HOUR),
+    ]
     # Made-up claims, with the user id under a name of our own.
     calls = [('{"wearer.id": "a"}', *period, None) for period in periods]
-    calls += [('{"preferred_username": "a"}', None, None, None), ('{"wearer.id": "a"}', None, None, "")]
-    requests = inline_rows(spark, [(i, START, *call) for i, call in enumerate(calls)], REPORT_REQUESTS)
+    calls += [
+        ('{"preferred_username": "a"}', None, None, None),
+        ('{"wearer.id": "a"}', None, None, ""),
+    ]
+    requests = inline_rows(
+        spark, [(i, START, *call) for i, call in enumerate(calls)], REPORT_REQUESTS
+    )
 
     assert sorted(reporting.answer_requests(busy, requests, claim="wearer.id").collect()) == [
         (request_id, *row)
@@ -134,7 +149,10 @@ def test_empty_reports_are_still_documents(busy, tmp_path):
     for report_format in ("csv", "json"):
         reporting.export_report(busy, 'no "one"', str(tmp_path), report_format=report_format)
     assert (tmp_path / "report.csv").read_text() == ",".join(MART.names) + "\n"
-    assert json.loads((tmp_path / "report.json").read_text()) == {"user_id": 'no "one"', "items": []}
+    assert json.loads((tmp_path / "report.json").read_text()) == {
+        "user_id": 'no "one"',
+        "items": [],
+    }
 
 
 def test_an_export_never_replaces_a_file(busy, tmp_path):
@@ -145,11 +163,15 @@ def test_an_export_never_replaces_a_file(busy, tmp_path):
 
 
 @settings(max_examples=3, deadline=None, database=None, suppress_health_check=list(HealthCheck))
-@given(st.lists(st.text(' ,"\\\n\r\t#aЯ\U0001f9be', max_size=6), min_size=80, max_size=80, unique=True))
+@given(
+    st.lists(st.text(' ,"\\\n\r\t#aЯ\U0001f9be', max_size=6), min_size=80, max_size=80, unique=True)
+)
 def test_any_text_survives_both_exports(spark, warehouse, tmp_path_factory, names):
     warehouse = replace(warehouse, root=str(tmp_path_factory.mktemp("export")))
     devices = [f"p{i:02d}" for i in range(len(names))]
-    owned = customers_of(spark, [customer("a", *named) for named in zip(devices, names, strict=True)])
+    owned = customers_of(
+        spark, [customer("a", *named) for named in zip(devices, names, strict=True)]
+    )
     events = events_of(spark, [event("2024-03-10 02:30", "a", d, signal=1 / 3) for d in devices])
     backfill(warehouse.mart, events, owned)
     report = reporting.read_report(warehouse, "a").collect()
@@ -185,5 +207,12 @@ def test_bulk_documents_hold_exactly_each_customers_report(spark, data_dir, quer
 
 def test_one_document_can_be_fetched_alone(spark, busy):
     reporting.publish_documents(busy, customers_of(spark, [customer(u) for u in "abc"]), "json")
-    (document,) = reporting.fetch_document(busy, "b", "json").collect()
-    assert (json.loads(document.body)["user_id"], document.row_count) == ("b", 1)
+    # The reader's session need not be sized like the writer's.
+    reader = replace(busy, spark=spark.newSession())
+    reader.spark.conf.set("spark.sql.shuffle.partitions", "3")
+    for user, row_count in {"a": REPORT_LIMIT, "b": 1, "c": 0}.items():
+        fetched = reporting.fetch_document(reader, user, "json")
+        (document,) = fetched.collect()
+        assert (json.loads(document.body)["user_id"], document.row_count) == (user, row_count)
+        assert len(fetched.inputFiles()) == 1
+    assert reporting.fetch_document(reader, "nobody", "json").isEmpty()

@@ -1,4 +1,4 @@
-"""Smoothing and trends, against the plain calculation."""
+"""Smoothing, trends and dropouts, against the plain calculation."""
 
 import random
 from itertools import accumulate
@@ -6,7 +6,7 @@ from itertools import accumulate
 import pytest
 
 from tests.support import at, event, events_of, values
-from wearmart.operators.sensors import noise_trends, signal_baselines
+from wearmart.operators.sensors import dropouts, noise_trends, signal_baselines
 from wearmart.periods import HOUR
 
 START = at("2024-01-01")
@@ -36,3 +36,15 @@ def test_a_trend_needs_twenty_readings_a_day_apart(spark):
     )
     trends = values(noise_trends(events_of(spark, rows)), "user_id", "slope_per_day")
     assert trends == [("flat", 0.0), ("rising", pytest.approx(2.0))]
+
+
+def test_a_dropout_lasts_through_idle_hours_and_ends_with_a_reading(spark):
+    def hour(number, signal, count):
+        return [event(START + number * HOUR, signal=signal, noise=1.0, battery=50)] * count
+
+    rows = hour(0, None, 3) + hour(9, None, 2) + hour(10, 0.0, 1) + hour(10, None, 9)
+    rows += hour(11, None, 4) + hour(12, 7.0, 1) + hour(13, None, 5)
+    assert sorted(dropouts(events_of(spark, rows)).collect()) == [
+        ("a", "p1", "signal_level", START, START + 9 * HOUR, 2, 5, False),
+        ("a", "p1", "signal_level", START + 13 * HOUR, START + 13 * HOUR, 1, 5, True),
+    ]

@@ -35,7 +35,8 @@ def test_active_users(spark, data_dir):
 
 def test_signal_percentiles(spark, data_dir):
     exact = run_sql(
-        f"""SELECT country, event_ts::DATE AS day, list(signal_level ORDER BY signal_level) AS levels
+        f"""SELECT country, event_ts::DATE AS day,
+            list(signal_level ORDER BY signal_level) AS levels
         FROM {EVENTS_WITH_COUNTRY} WHERE isfinite(signal_level) GROUP BY ALL""",
         data_dir,
     )
@@ -61,12 +62,16 @@ def assert_heavy_senders(found, events):
 
 
 def test_heavy_senders(spark, data_dir):
-    assert_heavy_senders(approx_heavy_senders(spark, data_dir), FileSources(spark, data_dir).events())
+    assert_heavy_senders(
+        approx_heavy_senders(spark, data_dir), FileSources(spark, data_dir).events()
+    )
 
 
 def test_heavy_senders_among_far_more_pairs_than_counters(spark):
     # A long tail of 60,000 quiet users, and 400 whose counts run through both thresholds.
-    user = F.when(F.col("id") % 2 == 0, -F.col("id") % 120_000).otherwise(F.floor(F.sqrt("id") / 1.5))
+    user = F.when(F.col("id") % 2 == 0, -F.col("id") % 120_000).otherwise(
+        F.floor(F.sqrt("id") / 1.5)
+    )
     events = spark.range(0, 360_000, 1, 5).select(
         user.cast("string").alias("user_id"), F.lit("p").alias("prosthesis_id")
     )

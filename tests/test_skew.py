@@ -45,9 +45,10 @@ def test_by_default_a_key_must_also_be_large_to_be_hot(spark):
     assert large.where(hot_key_filter(large, ["key"])).count() == 200_000
 
 
-def test_no_slice_holds_much_of_a_hot_key(rows):
-    sizes = values(Sequences.of(rows, ["key"], ["step"]).sliced.groupBy("_slice").count(), "count")
-    assert max(sizes) < len(ROWS) / 8
+def test_no_slice_and_no_task_holds_much_of_a_hot_key(rows):
+    sliced = Sequences.of(rows, ["key"], ["step"]).numbered("position").sliced
+    for share in ("_slice", F.spark_partition_id()):
+        assert max(values(sliced.groupBy(share).count(), "count")) < len(ROWS) / 8
 
 
 def test_sequences_carry_values_across_slices(rows):
@@ -74,8 +75,12 @@ def test_rows_without_a_key_are_numbered_all_together(rows):
 
 
 def test_quantiles_are_exact_for_every_group_size(spark):
-    groups = inline_rows(spark, [(str(n), i, i) for n in range(1, 30) for i in range(1, n + 1)], SCHEMA)
-    found = ranked(groups, ["key"], ["step"]).rows.groupBy("size").agg(value_at_share("value", 9, 10))
+    groups = inline_rows(
+        spark, [(str(n), i, i) for n in range(1, 30) for i in range(1, n + 1)], SCHEMA
+    )
+    found = ranked(groups, ["key"], ["step"]).rows.groupBy("size").agg(
+        value_at_share("value", 9, 10)
+    )
     assert dict(found.collect()) == {n: -(-9 * n // 10) for n in range(1, 30)}
 
 
@@ -83,7 +88,9 @@ def test_quantiles_are_exact_for_every_group_size(spark):
 def test_a_lookup_equals_the_plain_join(spark, rows, how):
     table = inline_rows(spark, [("hot", 1), ("k1", 2)], StructType(optional(key=TEXT, found=INT)))
     plain = rows.join(table, ["key"], how)
-    assert values(lookup(rows, table, ["key"], how), *plain.columns) == values(plain, *plain.columns)
+    assert values(lookup(rows, table, ["key"], how), *plain.columns) == values(
+        plain, *plain.columns
+    )
 
 
 def test_group_totals_treat_null_keys_as_equal(rows):

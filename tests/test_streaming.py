@@ -73,7 +73,9 @@ def test_hours_are_written_when_they_close_with_the_customers_of_then(warehouse,
 
 def test_no_state_is_kept_for_closed_hours(spark, warehouse, tmp_path):
     landed = tmp_path / "landed"
-    events_of(spark, [event(f"2024-01-01 {hour:02d}:30") for hour in range(10)]).write.parquet(str(landed))
+    events_of(spark, [event(f"2024-01-01 {hour:02d}:30") for hour in range(10)]).write.parquet(
+        str(landed)
+    )
     writer = mart.stage_closed_hours(warehouse, read_feed(spark, str(landed), schemas.EVENTS))
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
@@ -87,7 +89,8 @@ def test_late_events_revise_their_row_and_no_other(warehouse, sources, deliver):
 
     deliver(job, [event(NOON, signal=1.0), event(NOON, signal=2.0), event(NOON, "b", signal=7.0)])
     deliver(job, [event(NOON, signal=9.0), event("2000-01-01", "c")])
-    assert values(warehouse.mart.read(), "user_id", "telemetry_events_count", "avg_signal_level") == [
+    revised = warehouse.mart.read()
+    assert values(revised, "user_id", "telemetry_events_count", "avg_signal_level") == [
         ("a", 3, 4.0),
         ("b", 1, 7.0),
         ("c", 1, 0.0),
@@ -109,8 +112,12 @@ def test_customer_writes_are_applied_once(warehouse, deliver):
     def job(feed):
         return intake.maintain_customers(warehouse, feed)
 
-    deliver(job, [(1, 1, NOON, *customer("a")), (2, 1, NOON, *customer("b"))], schemas.CUSTOMER_CHANGES)
-    deliver(job, [(3, 2, NOON, *customer("a")), (4, 3, NOON, *customer(None))], schemas.CUSTOMER_CHANGES)
+    deliver(
+        job, [(1, 1, NOON, *customer("a")), (2, 1, NOON, *customer("b"))], schemas.CUSTOMER_CHANGES
+    )
+    deliver(
+        job, [(3, 2, NOON, *customer("a")), (4, 3, NOON, *customer(None))], schemas.CUSTOMER_CHANGES
+    )
     assert values(warehouse.customers.read(), "user_id", "last_change_id") == [("a", 3), ("b", 2)]
     assert values(refused_changes(warehouse).read(), "change_id") == [4]
 
@@ -162,7 +169,11 @@ def test_each_request_is_answered_once_in_its_format(spark, warehouse, sources,
     # Made-up claims.
     claims = '{"preferred_username": "a"}'
     formats = [None, "json", "csv", "pdf"]
-    deliver(job, [(i, NOON, claims, None, None, f) for i, f in enumerate(formats)], schemas.REPORT_REQUESTS)
+    deliver(
+        job,
+        [(i, NOON, claims, None, None, f) for i, f in enumerate(formats)],
+        schemas.REPORT_REQUESTS,
+    )
     served = values(requests.served_reports(warehouse), "request_id", F.substring("body", 1, 12))
     assert served == [(0, '{"user_id":"'), (1, '{"user_id":"'), (2, "period_start")]
     refused = requests.refused_requests(warehouse).read()

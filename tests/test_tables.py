@@ -16,7 +16,7 @@ from wearmart.periods import HOUR, HourSet, Period
 from wearmart.schemas import CUSTOMERS, HOURLY_KEY, HOURLY_USAGE, PAIR
 from wearmart.scratch import CHECKPOINT_DIR, materialize, scratch_path, scratch_scope
 from wearmart.sources.tables import BatchTable, Table, VersionedTable
-from wearmart.sources.time_table import GRAINS
+from wearmart.sources.time_table import GRAINS, grain_for
 
 TASK_FAILURE = (PySparkException, Py4JJavaError)
 TEN, ELEVEN, NEXT_MONTH = at("2024-01-31 10:00"), at("2024-01-31 11:00"), at("2024-02-01 00:00")
@@ -61,6 +61,41 @@ def test_merging_keeps_the_other_rows_of_an_hour(spark, table):
     assert counts == [("a", 2), ("b", 1), ("c", 1)]
 
 
+def test_scattered_hours_are_replaced_and_those_between_them_stay(spark, table):
+    table.replace(usage(spark, (TEN, "c"), (ELEVEN, "stray")), HourSet((TEN, NEXT_MONTH)))
+    assert stored(table) == [(TEN, "c"), (ELEVEN, "a")]
+
+
+def test_work_on_one_hour_does_not_even_list_other_months(spark, table):
+    # A folder that breaks the layout on purpose, so that listing February fails.
+    stray = Path(table.path) / "period_month=202402/stray=1/part.parquet"
+    stray.parent.mkdir()
+    stray.write_text("not Parquet")
+    table.replace(usage(spark, (TEN, "c")), Period.hour(TEN))
+    assert values(table.read(Period.hour(TEN)), "user_id") == ["c"]
+    with pytest.raises(TASK_FAILURE):
+        table.scan()
+
+
+def test_an_absent_table_is_an_error_and_not_an_empty_one(warehouse):
+    with pytest.raises(FileNotFoundError):
+        warehouse.mart.read()
+
+
+@pytest.mark.parametrize(
+    ("event_bytes", "coarsest", "grain"),
+    [(0, "month", "month"), (0, "day", "day"), (1 << 33, "month", "day"), (1 << 46, "day", "hour")],
+)
+def test_the_grain_follows_the_volume(event_bytes, coarsest, grain):
+    assert grain_for(event_bytes, coarsest) == grain
+
+
+def test_the_greatest_value_is_found_next_to_emptied_partitions(spark, table):
+    table.append(usage(spark, *[(ELEVEN, "b")] * 3, *[(NEXT_MONTH, "b")] * 7))
+    table.clear(Period.hour(NEXT_MONTH))
+    assert table.greatest("telemetry_events_count") == 3
+
+
 def test_a_failed_replacement_changes_nothing(spark, table):
     before = stored(table)
     with pytest.raises(TASK_FAILURE):
@@ -82,8 +117,9 @@ def test_files_are_sorted_and_hold_disjoint_users(spark, warehouse):
         table.replace(usage(spark, *rows))
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    order = [*PAIR, "period_start"]
     files = sorted(
-        [tuple(row.values()) for row in pq.read_table(file, columns=[*PAIR, "period_start"]).to_pylist()]
+        [tuple(row.values()) for row in pq.read_table(file, columns=order).to_pylist()]
         for file in Path(table.path).rglob("*.parquet")
     )
     assert len(files) > 1 and all(keys == sorted(keys) for keys in files)
@@ -123,7 +159,11 @@ def test_a_run_tidies_up_its_own_versions_only(spark, tmp_path):
     table = VersionedTable(spark, tmp_path, CUSTOMERS)
     for user in "abcd":
         table.replace(customers_of(spark, [customer(user)]))
-    assert [values(v.read(), "user_id") for v in table.all_versions()] == [["earlier"], ["c"], ["d"]]
+    assert [values(v.read(), "user_id") for v in table.all_versions()] == [
+        ["earlier"],
+        ["c"],
+        ["d"],
+    ]
 
 
 def test_a_folder_never_discards_what_it_found(spark, tmp_path):
@@ -137,7 +177,9 @@ def test_a_folder_never_discards_what_it_found(spark, tmp_path):
 
 def test_scratch_lies_in_the_shared_folder(spark):
     path = scratch_path(spark, "test")
-    assert path.startswith(spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir())
+    assert path.startswith(
+        spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
+    )
 
 
 def test_a_scratch_scope_removes_its_files(spark):

@@ -41,8 +41,8 @@ class Folder:
     def modified_times(self) -> dict[str, datetime]:
         """When each entry was last written."""
         return {
-            entry.getPath().getName(): datetime.fromtimestamp(entry.getModificationTime() / 1e3, UTC)
-            for entry in self._fs.listStatus(self._entry(""))
+            file.getPath().getName(): datetime.fromtimestamp(file.getModificationTime() / 1e3, UTC)
+            for file in self._fs.listStatus(self._entry(""))
         }
 
     def create(self) -> None:

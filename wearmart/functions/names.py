@@ -45,7 +45,8 @@ def spelling_keys(plain: Column) -> Column:
         others = whole.bitwiseXOR(F.xxhash64(word))
         places = F.sequence(F.lit(1), F.length(word) + 1)
         return F.transform(
-            places, lambda place: others.bitwiseXOR(F.xxhash64(F.overlay(word, F.lit(""), place, 1)))
+            places,
+            lambda place: others.bitwiseXOR(F.xxhash64(F.overlay(word, F.lit(""), place, 1))),
         )
 
     return F.aggregate(

@@ -14,12 +14,12 @@ def any_of(conditions: Iterable[Column]) -> Column:
 
 
 def is_one_of(number_sql: str, values: Iterable[int]) -> Column:
-    """True where a SQL expression gives one of the 64-bit integers, of which there must be some.
+    """True where a SQL expression gives one of the 64-bit integers; false if there are none.
 
     ``Column.isin`` would send thousands of values to the JVM one call at a time.
     """
     listed = ", ".join(f"{value:d}L" for value in sorted(set(values)))
-    return F.expr(f"{number_sql} IN ({listed})")
+    return F.expr(f"{number_sql} IN ({listed})") if listed else F.lit(False)
 
 
 def is_finite(value: Column) -> Column:

@@ -90,5 +90,6 @@ def parse_utc(text: Column) -> Column:
     readable = text.rlike(rf"\A{DATE_PATTERN}[T ]{CLOCK_PATTERN}(?:{_ZONE_PATTERN})?\z")
     local = F.substring(text, 1, 19).try_cast("timestamp_ntz")
     sign = F.when(F.substring(text, 20, 1) == "-", -1).otherwise(1)
-    offset = F.substring(text, 21, 2).try_cast("int") * 60 + F.substring(text, 24, 2).try_cast("int")
-    return F.when(readable, local - minutes(sign * F.coalesce(offset, F.lit(0))))
+    zone_hours, zone_minutes = (F.substring(text, at, 2).try_cast("int") for at in (21, 24))
+    offset = F.coalesce(zone_hours * 60 + zone_minutes, F.lit(0))
+    return F.when(readable, local - minutes(sign * offset))

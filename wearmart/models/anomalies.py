@@ -62,7 +62,8 @@ def rank_device_days(events: DataFrame) -> DataFrame:
         *_FEATURES,
     )
     order = [F.desc("anomaly_score"), *PAIR, "event_day"]
-    return Sequences.of(scored, [], order).numbered("rank_no").rows.select("rank_no", *scored.columns)
+    ranking = Sequences.of(scored, [], order).numbered("rank_no")
+    return ranking.rows.select("rank_no", *scored.columns)
 
 
 def _device_days(events: DataFrame) -> DataFrame:

@@ -14,8 +14,10 @@ from wearmart.functions.metrics import ERROR, LOW_BATTERY
 from wearmart.functions.predicates import if_finite
 from wearmart.functions.time import day_of
 from wearmart.operators.frames import inline_rows
+from wearmart.periods import DAY, Period
 from wearmart.schemas import DOUBLE, LONG, PAIR, TEXT, optional, required
 from wearmart.scratch import materialize
+from wearmart.sources.files import Sources
 from wearmart.sources.warehouse import Warehouse
 
 RISK_MODEL = "error_risk_model"
@@ -57,6 +59,16 @@ def train_and_validate(
     return scored
 
 
+def score_day(warehouse: Warehouse, sources: Sources, day: date) -> DataFrame:
+    """The ``risk`` of each pair that was active on a day, by the stored model.
+
+    Only the days that the features look back on are read.
+    """
+    history = Period.days(day - (_HISTORY_DAYS - 1) * DAY, day)
+    cases = risk_cases(sources.events(history)).where(F.col("event_day") == day)
+    return score_risk(cases, warehouse.published(RISK_MODEL)).drop("error_next_day")
+
+
 def risk_cases(events: DataFrame) -> DataFrame:
     """One case per pair and active day: features known by its end, and ``error_next_day``."""
     days = events.groupBy(*PAIR, day_of(F.col("event_ts")).alias("event_day")).agg(

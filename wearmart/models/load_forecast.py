@@ -46,26 +46,27 @@ def forecast_week(events: DataFrame, customers: DataFrame, training: Period) ->
     Next to ``forecast_events`` stand the ``actual_events`` known so far and two simple forecasts:
     the ``training_mean`` per hour and the count a ``week_earlier``.
     """
-    if not (training.is_bounded and training.is_whole_days) or training.end - training.start < _WEEK:
+    training_hours = (training.end - training.start) // HOUR if training.is_bounded else 0
+    if training_hours < _WEEK_HOURS or not training.is_whole_days:
         raise ValueError(f"training needs at least a week of whole days, got {training}")
-    training_hours = (training.end - training.start) // HOUR
     hour, volume = F.col("hour"), F.col("events")
     counts = materialize(_hourly_counts(events, customers, training), "hourly-load")
     history = counts.where(hour < training_hours)
     kept_share, fleet_shares, day_factors = _fleet_pattern(history, training_hours)
 
     usual = volume * kept_share[hour]
+    by_hour = (F.sum(F.when(hour % 24 == of_day, usual).otherwise(0)) for of_day in range(24))
     countries = history.groupBy("country").agg(
         (F.sum(volume) / training_hours).alias("training_mean"),
         F.sum(usual).alias("usual"),
-        F.array(*(F.sum(F.when(hour % 24 == h, usual).otherwise(0)) for h in range(24))).alias("by_hour"),
+        F.array(*by_hour).alias("by_hour"),
     )
     hour_share = (F.col("by_hour")[hour % 24] + _PRIOR_EVENTS * fleet_shares[hour % 24]) / (
         F.col("usual") + _PRIOR_EVENTS
     )
     per_day = F.col("usual") / (training_hours / 24) * day_factors[F.floor(hour / 24) % 7]
     key = ["country", "hour"]
-    earlier = counts.select("country", (hour + _WEEK_HOURS).alias("hour"), volume.alias("week_earlier"))
+    earlier = counts.select("country", hour + _WEEK_HOURS, volume).toDF(*key, "week_earlier")
     week = F.sequence(F.lit(training_hours), F.lit(training_hours + _WEEK_HOURS - 1))
     return (
         countries.withColumn("hour", F.explode(week))
@@ -91,7 +92,7 @@ def forecast_errors(forecast: DataFrame) -> DataFrame:
 
 
 def _hourly_counts(events: DataFrame, customers: DataFrame, training: Period) -> DataFrame:
-    """Events per country and ``hour``, counted from the start of training to a week past its end."""
+    """Events per country and ``hour``, counted from the start of training, up to a week after."""
     hour = hour_number("period_start") - (training.start - EPOCH) // HOUR
     per_pair = (
         events.where(Period(training.start, training.end + _WEEK).holds("event_ts"))

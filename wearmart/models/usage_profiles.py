@@ -18,13 +18,16 @@ PROFILE_MODEL = "usage_profile_model"
 FEATURES = ["movement_share", "error_share", "avg_signal_level", "avg_noise_level"]
 
 # One row per cluster and feature. Centres are in scaled units: (value - mean) * scale.
-_MODEL = StructType(required(cluster_no=INT, feature=TEXT, mean=DOUBLE, scale=DOUBLE, centre=DOUBLE))
+_MODEL = StructType(
+    required(cluster_no=INT, feature=TEXT, mean=DOUBLE, scale=DOUBLE, centre=DOUBLE)
+)
 
 
 def cluster_devices(warehouse: Warehouse, events: DataFrame, clusters: int = 4) -> DataFrame:
     """Fit the profiles, store their scaling and centres, and return each pair's profile."""
     features = materialize(device_features(events), "device-features")
-    return assign_profiles(features, warehouse.publish(PROFILE_MODEL, fit_profiles(features, clusters)))
+    model = warehouse.publish(PROFILE_MODEL, fit_profiles(features, clusters))
+    return assign_profiles(features, model)
 
 
 def device_features(events: DataFrame, min_readings: int = 20) -> DataFrame:
@@ -77,5 +80,5 @@ def assign_profiles(features: DataFrame, model: DataFrame) -> DataFrame:
         distances[row.cluster_no] = distances.get(row.cluster_no, F.lit(0.0)) + offset * offset
     if not distances:
         return features.withColumn("cluster_no", F.lit(None).cast("int"))
-    choices = (F.struct(far.alias("distance"), F.lit(no).alias("no")) for no, far in distances.items())
+    choices = (F.struct(distance, F.lit(no).alias("no")) for no, distance in distances.items())
     return features.withColumn("cluster_no", F.array_min(F.array(*choices))["no"])

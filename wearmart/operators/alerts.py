@@ -56,7 +56,7 @@ def silences(events: DataFrame, silence_hours: int = SILENCE_HOURS) -> DataFrame
 
 
 def last_event_times(events: DataFrame, silence_hours: int = SILENCE_HOURS) -> DataFrame:
-    """The last event of each pair that is not yet overdue: all :func:`silences` needs of the past."""
+    """The last event of each pair not yet overdue: all that :func:`silences` needs of the past."""
     last = events.groupBy(*PAIR).agg(F.max("event_ts").alias("event_ts"))
     return last.where(F.col("event_ts") + hours(silence_hours) >= _newest_time(events))
 

@@ -21,6 +21,11 @@ def inline_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def one_row(spark: SparkSession, **values: str | int) -> DataFrame:
+    """A single row of constants, computed by a single task."""
+    return spark.range(0, 1, 1, 1).select([F.lit(v).alias(name) for name, v in values.items()])
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]

@@ -29,7 +29,8 @@ def account_groups(customers: DataFrame) -> DataFrame:
         F.lit("email"),
         F.nullif(trimmed_lower(F.col("email")), F.lit("")),
     )
-    holders = customers.select(F.col("user_id").alias("node"), F.explode(ties)).dropna(subset="value")
+    holders = customers.select(F.col("user_id").alias("node"), F.explode(ties))
+    holders = holders.where(F.col("value").isNotNull())
     roots = component_roots(with_group_totals(holders, ["key", "value"], other=F.min("node")))
     members = (
         customers.select("user_id")

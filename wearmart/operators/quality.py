@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from wearmart.functions.metrics import ERROR, MOVEMENT, OTHER
 from wearmart.functions.predicates import any_of
 from wearmart.functions.text import trimmed_lower
-from wearmart.functions.time import day_of
+from wearmart.functions.time import day_of, micros_between, minutes, time_literal
 from wearmart.operators.rollup import rollup_hours
 from wearmart.operators.skew import with_group_totals
-from wearmart.schemas import HOURLY_KEY, PAIR, READING_COLUMNS
+from wearmart.periods import EARLIEST_PLAUSIBLE
+from wearmart.schemas import CUSTOMER_DETAILS, HOURLY_KEY, PAIR, READING_COLUMNS
 
 
 def incomplete_rows(rows: DataFrame, required: Sequence[str]) -> DataFrame:
@@ -81,6 +82,56 @@ def resent_copies(events: DataFrame) -> DataFrame:
     )
 
 
+def clock_faults(messages: DataFrame, tolerance_minutes: int = 1) -> DataFrame:
+    """The pairs whose clock put some of their valid, distinct messages into the wrong time.
+
+    A clock is ahead if a reading is stamped more than the tolerance after it arrived, and reset
+    if it shows a time before any device was in use. It ``is_still_wrong`` if no message arrived
+    after the last faulty one.
+    """
+    event_ts, received_at = F.col("event_ts"), F.col("received_at")
+    ahead = event_ts - received_at > minutes(tolerance_minutes)
+    reset = event_ts < time_literal(EARLIEST_PLAUSIBLE)
+    fault_at = F.when(ahead | reset, received_at)
+    return (
+        messages.groupBy(*PAIR)
+        .agg(
+            F.count("*").alias("message_count"),
+            F.count_if(ahead).alias("ahead_count"),
+            F.max(F.when(ahead, micros_between(received_at, event_ts))).alias("greatest_lead_us"),
+            F.count_if(reset).alias("reset_count"),
+            F.min(fault_at).alias("first_fault_at"),
+            F.max(fault_at).alias("last_fault_at"),
+            (F.max(fault_at) == F.max(received_at)).alias("is_still_wrong"),
+        )
+        .where(F.col("last_fault_at").isNotNull())
+    )
+
+
+def conflicting_details(customers: DataFrame) -> DataFrame:
+    """The users whose devices' records disagree in a ``detail``, so that one report shows both.
+
+    Blank values, outer spaces and the case of ASCII letters are no disagreement. The record
+    updated last gives the ``latest_value``, ties going to the greatest prosthesis id, and
+    ``differing_records`` counts those that would have to be corrected to agree with it.
+    """
+    record = F.struct("updated_at", "prosthesis_id", "value")
+    return (
+        customers.unpivot([*PAIR, "updated_at"], CUSTOMER_DETAILS, "detail", "value")
+        .withColumn("variant", trimmed_lower(F.col("value")))
+        .where(F.col("variant") != "")
+        .groupBy("user_id", "detail", "variant")
+        .agg(F.count("*").alias("records"), F.max(record).alias("latest"))
+        .groupBy("user_id", "detail")
+        .agg(
+            F.count("*").alias("variants"),
+            F.max("latest")["value"].alias("latest_value"),
+            (F.sum("records") - F.max_by("records", "latest")).alias("differing_records"),
+        )
+        .where(F.col("variants") > 1)
+    )
+
+
 def customer_coverage(events: DataFrame, customers: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Say of every reporting or registered pair whether events and a customer record meet.
 
@@ -116,7 +167,9 @@ def reconcile_mart(mart: DataFrame, events: DataFrame) -> DataFrame:
     """Compare any mart with its events hour by hour, to find lost and multiplied rows."""
     count = F.col("telemetry_events_count")
     expected = rollup_hours(events).select(*HOURLY_KEY, count.alias("expected"))
-    stored = mart.groupBy(*HOURLY_KEY).agg(F.sum(count).alias("stored"), F.count("*").alias("copies"))
+    stored = mart.groupBy(*HOURLY_KEY).agg(
+        F.sum(count).alias("stored"), F.count("*").alias("copies")
+    )
     consistent = (
         (F.col("missing_keys") == 0)
         & (F.col("repeated_keys") == 0)

@@ -118,9 +118,8 @@ def locate_reports(checked: DataFrame, usage: DataFrame, limit: int = REPORT_LIM
 def outcomes(located: DataFrame) -> DataFrame:
     """For each located request, whether it was refused, empty or cut off."""
     truncated = F.col("matching_rows") > F.col("returned_rows")
-    return located.select(
-        "request_id", "user_id", "status", "matching_rows", "returned_rows", truncated.alias("truncated")
-    )
+    counted = located.select("request_id", "user_id", "status", "matching_rows", "returned_rows")
+    return counted.withColumn("truncated", truncated)
 
 
 def fetch_reports(

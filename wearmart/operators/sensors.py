@@ -1,4 +1,4 @@
-"""The health of each device's sensors: outliers, a smoothed baseline and drift."""
+"""The health of each device's sensors: dropouts, outliers, a smoothed baseline and drift."""
 
 from datetime import datetime
 
@@ -17,10 +17,53 @@ from wearmart.operators.sequences import ranked, value_at_share
 from wearmart.periods import EARLIEST_PLAUSIBLE, Period
 from wearmart.schemas import PAIR
 
+SENSORS = ["signal_level", "noise_level", "battery_level"]
+
 # Rows per block of the smoothing. Weights over this many rows stay well within a double's range.
 _SMOOTHING_BLOCK = 128
 
 
+def dropouts(events: DataFrame, min_events: int = 5) -> DataFrame:
+    """Stretches in which a pair kept sending events but one ``sensor`` gave no reading.
+
+    The mart shows such hours with a mean of 0, just like a true zero. A dropout is a longest run
+    of the pair's active hours without a reading, and ``is_ongoing`` if no active hour follows.
+    Single readings go missing all the time, so a run needs ``min_events`` to count.
+    """
+    by_time = Window.partitionBy(*PAIR).orderBy("first_ts")
+    # The number of readings so far stays the same throughout a dropout, and so tells them apart.
+    states = [
+        F.struct(
+            F.lit(sensor).alias("sensor"),
+            F.col(sensor).alias("readings"),
+            F.sum(sensor).over(by_time).alias("readings_so_far"),
+        )
+        for sensor in SENSORS
+    ]
+    return (
+        events.groupBy(*PAIR, bucket_start("event_ts").alias("hour"))
+        .agg(
+            F.min("event_ts").alias("first_ts"),
+            F.max("event_ts").alias("last_ts"),
+            F.count("*").alias("events"),
+            *(F.count(sensor).alias(sensor) for sensor in SENSORS),
+        )
+        .withColumns({"states": F.array(*states), "is_last": F.lead("hour").over(by_time).isNull()})
+        .select(*PAIR, "first_ts", "last_ts", "events", "is_last", F.inline("states"))
+        .where(F.col("readings") == 0)
+        .groupBy(*PAIR, "sensor", "readings_so_far")
+        .agg(
+            F.min("first_ts").alias("dropout_start"),
+            F.max("last_ts").alias("dropout_end"),
+            F.count("*").alias("hour_count"),
+            F.sum("events").alias("event_count"),
+            F.bool_or("is_last").alias("is_ongoing"),
+        )
+        .where(F.col("event_count") >= min_events)
+        .drop("readings_so_far")
+    )
+
+
 def outlying_signals(events: DataFrame, min_readings: int = 20, fence: float = 3.0) -> DataFrame:
     """Signal readings more than ``fence`` interquartile ranges outside their pair's quartiles."""
     signal, q1, q3 = F.col("signal_level"), F.col("q1"), F.col("q3")
@@ -56,6 +99,7 @@ def signal_baselines(events: DataFrame, weight: float = 0.2) -> DataFrame:
     steps_done = F.col("step") % _SMOOTHING_BLOCK + 1
     steps_left = _SMOOTHING_BLOCK - steps_done
     term = F.when(F.col("step") == 0, mean).otherwise(weight * mean)
+    block_total = F.when(steps_left == 0, F.col("at_block_end"))
     inherited = F.aggregate(
         "block_totals", F.lit(0.0), lambda total, next_: total * decay(_SMOOTHING_BLOCK) + next_
     )
@@ -66,9 +110,7 @@ def signal_baselines(events: DataFrame, weight: float = 0.2) -> DataFrame:
         .agg(F.avg("signal_level").alias("avg_signal_level"))
         .withColumn("step", F.row_number().over(by_hour) - 1)
         .withColumn("at_block_end", F.sum(term * decay(steps_left)).over(in_block))
-        .withColumn(
-            "block_totals", F.collect_list(F.when(steps_left == 0, F.col("at_block_end"))).over(before)
-        )
+        .withColumn("block_totals", F.collect_list(block_total).over(before))
         .select(
             "period_start",
             *PAIR,

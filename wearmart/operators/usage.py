@@ -4,7 +4,7 @@ Events are first reduced to one row per pair and hour or day. Whatever follows w
 that the calendar bounds, and means come from summed partials, never from other means.
 """
 
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,8 +20,9 @@ from wearmart.functions.metrics import (
 )
 from wearmart.functions.time import day_of, hour_number, month_key, week_start
 from wearmart.operators.enrich import with_country, with_customer
+from wearmart.operators.frames import one_row
 from wearmart.operators.rollup import daily_partials, hourly_partials
-from wearmart.periods import EARLIEST_PLAUSIBLE, Period
+from wearmart.periods import DAY, EARLIEST_PLAUSIBLE, Period
 from wearmart.schemas import CRM_COLUMNS, PAIR
 
 
@@ -66,7 +67,12 @@ def monthly_statements(events: DataFrame) -> DataFrame:
             busiest.alias("busiest_hour"),
         )
         .select(
-            *month, *finished_metrics(), "device_count", "active_days", "active_hours", "busiest_hour"
+            *month,
+            *finished_metrics(),
+            "device_count",
+            "active_days",
+            "active_hours",
+            "busiest_hour",
         )
     )
 
@@ -75,7 +81,7 @@ def country_totals(events: DataFrame, customers: DataFrame) -> DataFrame:
     """Fleet usage per country and day, per country, per day and in total; see ``grain``."""
     grains = F.lit(["country_day", "country", "day", "total"])
     # A row that adds nothing, so that there is a total even without events.
-    zero = events.sparkSession.range(0, 1, 1, 1).select(*(F.lit(0).alias(c) for c in PARTIAL_COLUMNS))
+    zero = one_row(events.sparkSession, **dict.fromkeys(PARTIAL_COLUMNS, 0))
     return (
         with_country(daily_partials(events), customers)
         .unionByName(zero, allowMissingColumns=True)
@@ -145,9 +151,8 @@ def wear_calendar(
     """Every day of every registered pair, idle ones too, with the streak that each day ends."""
     if last_day < first_day:
         raise ValueError(f"the calendar ends on {last_day}, before it begins on {first_day}")
-    period = Period(*(datetime.combine(day, time()) for day in (first_day, last_day + timedelta(1))))
     worn = (
-        events.where(period.holds("event_ts"))
+        events.where(Period.days(first_day, last_day).holds("event_ts"))
         .groupBy(*PAIR, _event_day())
         .agg(F.struct(F.count("*").alias("event_count"), _active_hours()).alias("use"))
         .groupBy(*PAIR)
@@ -160,7 +165,7 @@ def wear_calendar(
 
     def days_since(breaks_streak: Column) -> Column:
         last_break = F.max(F.when(breaks_streak, day)).over(Window.partitionBy(*PAIR).orderBy(day))
-        return F.datediff(day, F.coalesce(last_break, F.lit(first_day - timedelta(1))))
+        return F.datediff(day, F.coalesce(last_break, F.lit(first_day - DAY)))
 
     all_days = F.explode(F.sequence(F.lit(first_day), F.lit(last_day)))
     return (

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, time, timedelta
 from itertools import pairwise
 from typing import Self
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wearmart.functions.predicates import any_of, is_one_of
 from wearmart.functions.time import bucket_start, hour_number_sql, time_literal
 
-HOUR = timedelta(hours=1)
+HOUR, DAY = timedelta(hours=1), timedelta(days=1)
 EPOCH = datetime(1970, 1, 1)
 
 # Times before this come from devices whose clock was reset.
@@ -54,6 +54,11 @@ class Period:
         """The hour that begins at ``start``."""
         return cls(to_utc(start), to_utc(start) + HOUR)
 
+    @classmethod
+    def days(cls, first: date, last: date) -> Self:
+        """The days from the first to the last, both included."""
+        return cls(datetime.combine(first, time()), datetime.combine(last, time()) + DAY)
+
     @property
     def is_bounded(self) -> bool:
         """Whether both bounds are given."""
@@ -67,7 +72,7 @@ class Period:
     @property
     def is_whole_days(self) -> bool:
         """Whether it runs forward and no bound cuts through a day."""
-        return self._is_made_of(timedelta(days=1))
+        return self._is_made_of(DAY)
 
     @property
     def is_clock_hour(self) -> bool:
@@ -81,6 +86,10 @@ class Period:
         before = F.lit(True) if self.end is None else ts < time_literal(self.end)
         return after & before
 
+    def holds_computed(self, column: str) -> Column:
+        """Like :meth:`holds`, for a column that is computed rather than scanned."""
+        return self.holds(column)
+
     def overlapped(self, keys: Iterable[int], key_of: CalendarKey) -> set[int]:
         """Those of the numbered months, days or hours that hold some of its time."""
         return {
@@ -132,8 +141,16 @@ class HourSet:
         covered = any_of(period.holds(column) for period in ranges)
         if sum((period.end - period.start) // HOUR for period in ranges) == len(self):
             return covered
+        return covered & self.holds_computed(column)
+
+    def holds_computed(self, column: str) -> Column:
+        """Like :meth:`holds`, for a column that is computed rather than scanned.
+
+        Spark would repeat the computation for each bound of each range, and the generated code
+        would grow too large for the JVM to compile.
+        """
         numbers = ((start - EPOCH) // HOUR for start in self.starts)
-        return covered & is_one_of(hour_number_sql(column), numbers)
+        return is_one_of(hour_number_sql(column), numbers)
 
     def overlapped(self, keys: Iterable[int], key_of: CalendarKey) -> set[int]:
         """Those of the numbered months, days or hours that hold some of its time."""

@@ -1,12 +1,13 @@
 """Retries, and keeping two writers from running at once."""
 
 import logging
-import time
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
+from itertools import count
+from time import monotonic, sleep
 
 from wearmart.folders import Folder
 from wearmart.sources.warehouse import Warehouse
@@ -27,14 +28,18 @@ class RetryPolicy:
 
     def run(self, name: str, step: Callable[[], object]) -> None:
         """Run a step that is safe to repeat. The failure of its last attempt is raised."""
-        for attempt in range(1, self.retries + 1):
+        for attempt in count(1):
+            started = monotonic()
             try:
                 step()
-                return
             except Exception as error:
+                if attempt > self.retries:
+                    raise
                 logger.warning("%s failed on attempt %d: %s", name, attempt, error)
-                time.sleep(self.delay.total_seconds())
-        step()
+                sleep(self.delay.total_seconds())
+            else:
+                logger.info("%s took %.1f s", name, monotonic() - started)
+                return
 
 
 DEFAULT_RETRY = RetryPolicy()

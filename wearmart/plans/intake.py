@@ -24,6 +24,7 @@ from wearmart.schemas import ARCHIVE, EVENTS, INBOX, TEXT, required
 from wearmart.scratch import materialize
 from wearmart.session import in_parallel
 from wearmart.sources.tables import Table
+from wearmart.sources.time_table import TimeTable
 from wearmart.sources.warehouse import Warehouse
 
 INBOX_QUARANTINE = "telemetry_inbox_quarantine"
@@ -61,19 +62,23 @@ def load_inbox(warehouse: Warehouse, inbox: DataFrame) -> None:
         fresh = valid_messages(inbox).join(loaded, "message_id", "left_anti")
         warehouse.events.append(with_unique_ids(fresh, "event_id", ["message_id"], greatest_id))
 
-    in_parallel(warehouse.spark, accept, lambda: quarantine_messages(warehouse, inbox))
+    def quarantine() -> None:
+        quarantine_messages(warehouse, inbox, HourSet.of(inbox, "received_at"))
 
+    in_parallel(warehouse.spark, accept, quarantine)
 
-def quarantine_messages(warehouse: Warehouse, inbox: DataFrame) -> None:
-    """Add the messages that lack a required value to the quarantine, each once."""
+
+def quarantine_messages(warehouse: Warehouse, inbox: DataFrame, received: HourSet) -> None:
+    """Quarantine, each once, the messages ``received`` in some hours that lack a required value."""
     bad = check_messages(inbox).where(F.col("missing_column").isNotNull())
-    inbox_quarantine(warehouse).append_new(bad, ["message_id"])
+    inbox_quarantine(warehouse).append_new(bad, ["message_id"], received)
 
 
-def inbox_quarantine(warehouse: Warehouse) -> Table:
+def inbox_quarantine(warehouse: Warehouse) -> TimeTable:
     """Uploaded messages that lack a required value, with the ``missing_column``."""
     schema = StructType(INBOX.fields + required(missing_column=TEXT))
-    return Table(warehouse.spark, warehouse.location(INBOX_QUARANTINE), schema)
+    path = warehouse.location(INBOX_QUARANTINE)
+    return TimeTable(warehouse.spark, path, schema, "received_at", order=[], grain="month")
 
 
 def import_archive(warehouse: Warehouse, lines: DataFrame) -> DataFrame:

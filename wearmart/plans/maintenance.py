@@ -22,8 +22,7 @@ def backfill(
     mart: TimeTable, events: DataFrame, customers: DataFrame, period: Period = ALL_TIME
 ) -> None:
     """Build or rebuild a range of hours. Stored hours in it that have no events are cleared."""
-    if not period.is_whole_hours:
-        raise ValueError(f"a backfill covers whole clock hours, got {period}")
+    _require_whole_hours(period)
     _rebuild(mart, events, customers, period)
 
 
@@ -41,9 +40,17 @@ def repair_late_hours(
     return hours
 
 
-def catch_up(mart: TimeTable, events: DataFrame, customers: DataFrame, runs: DataFrame) -> HourSet:
-    """Build the hours that have events but no successful run, and return those hours."""
-    missed = HourSet.of(events, "event_ts") - HourSet.of(built_hours(runs), "period_start")
+def catch_up(
+    mart: TimeTable,
+    events: DataFrame,
+    customers: DataFrame,
+    runs: DataFrame,
+    period: Period = ALL_TIME,
+) -> HourSet:
+    """Build the period's hours that have events but no successful run, and return those hours."""
+    _require_whole_hours(period)
+    with_events = HourSet.of(events.where(period.holds("event_ts")), "event_ts")
+    missed = with_events - HourSet.of(built_hours(runs), "period_start")
     _rebuild(mart, events, customers, missed)
     return missed
 
@@ -106,6 +113,11 @@ def compact_by_month(warehouse: Warehouse, name: str, period: Period = ALL_TIME)
     return monthly
 
 
+def _require_whole_hours(period: Period) -> None:
+    if not period.is_whole_hours:
+        raise ValueError(f"the mart is built by whole clock hours, got {period}")
+
+
 def _rebuild(mart: TimeTable, events: DataFrame, customers: DataFrame, times: Times) -> None:
     # Filtering before the rollup lets the scan skip the other hours.
     mart.replace(build_mart(events.where(times.holds("event_ts")), customers), times)

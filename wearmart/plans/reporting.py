@@ -6,9 +6,11 @@ is a filter, not an access control: whoever holds the session can read the whole
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wearmart.functions.claims import USER_CLAIM
 from wearmart.operators.documents import DEFAULT_FORMAT, render_documents, require_format
+from wearmart.operators.frames import one_row
 from wearmart.operators.reports import all_reports, report_for
 from wearmart.operators.requests import (
     check_requests,
@@ -18,8 +20,11 @@ from wearmart.operators.requests import (
     refusals,
 )
 from wearmart.periods import ALL_TIME, Moment, Period
+from wearmart.schemas import LONG, TEXT, required
 from wearmart.scratch import materialize
+from wearmart.session import shuffle_partitions
 from wearmart.sources.exports import write_document
+from wearmart.sources.tables import VersionedTable
 from wearmart.sources.warehouse import Warehouse
 
 USER_REPORTS = "user_reports"
@@ -33,7 +38,7 @@ DOCUMENT_FILE_OPTIONS = {
     "parquet.enable.dictionary#body": "false",
 }
 
-_DOCUMENT_BUCKETS = 32
+_DOCUMENTS = StructType(required(user_id=TEXT, row_count=LONG, body=TEXT))
 
 
 def read_report(
@@ -56,10 +61,10 @@ def export_report(
     end: Moment | None = None,
     report_format: str = DEFAULT_FORMAT,
 ) -> str:
-    """Write one user's report into a folder as ``report.json`` or ``report.csv``; return its path."""
+    """Write a user's report to a folder as ``report.json`` or ``report.csv``; return its path."""
     require_format(report_format)
     rows = read_report(warehouse, user_id, start, end)
-    owner = warehouse.spark.range(0, 1, 1, 1).select(F.lit(user_id).alias("user_id"))
+    owner = one_row(warehouse.spark, user_id=user_id)
     document = render_documents(owner, rows, ["user_id"], F.lit(report_format))
     return write_document(document, folder, f"report.{report_format}")
 
@@ -74,28 +79,23 @@ def publish_documents(warehouse: Warehouse, customers: DataFrame, report_format:
     require_format(report_format)
     owners = customers.select("user_id").where(F.col("user_id") != "").distinct()
     rows = all_reports(warehouse.mart.read())
-    bucket = {"user_bucket": _user_bucket(F.col("user_id"))}
-    # Ordering by range would render every document twice, once only to sample it.
-    documents = (
-        render_documents(owners, rows, ["user_id"], F.lit(report_format))
-        .withColumns(bucket)
-        .hint("rebalance", "user_bucket")
-        .sortWithinPartitions("user_bucket", "user_id")
-    )
-    return warehouse.publish(
-        _documents_table(report_format),
-        documents,
-        partitions={"user_bucket": F.col("user_bucket")},
-        write_options=DOCUMENT_FILE_OPTIONS,
-    ).drop("user_bucket")
+    table = _document_table(warehouse, report_format)
+    table.replace(render_documents(owners, rows, ["user_id"], F.lit(report_format)), shuffle=False)
+    return table.read()
 
 
 def fetch_document(warehouse: Warehouse, user_id: str, report_format: str) -> DataFrame:
-    """One customer's published document, read from their bucket alone."""
+    """One customer's published document, for which only their bucket is listed and read."""
     require_format(report_format)
-    documents = warehouse.published(_documents_table(report_format))
-    in_bucket = documents.where(F.col("user_bucket") == _user_bucket(F.lit(user_id)))
-    return in_bucket.where(F.col("user_id") == user_id).drop("user_bucket")
+    table = _document_table(warehouse, report_format)
+    if table.version() is None:
+        raise FileNotFoundError(f"no {report_format} documents are published")
+    current = table.create()
+    buckets = current.greatest("bucket_count") or 1
+    (bucket,) = one_row(warehouse.spark, user_id=user_id).select(_user_bucket(buckets)).first()
+    folder = f"bucket_count={buckets}/user_bucket={bucket}"
+    documents = current.scan([folder] if current.folder.has(folder) else [])
+    return documents.where(F.col("user_id") == user_id).select(_DOCUMENTS.names)
 
 
 def answer_requests(
@@ -108,9 +108,18 @@ def answer_requests(
     return fetch_reports(materialize(locate_reports(checked, mart), "located-requests"), mart)
 
 
-def _documents_table(report_format: str) -> str:
-    return f"report_documents_{report_format}"
+def _document_table(warehouse: Warehouse, report_format: str) -> VersionedTable:
+    """The buckets are the partitions that gathered the documents, so these are never shuffled."""
+    buckets = shuffle_partitions(warehouse.spark)
+    return VersionedTable(
+        warehouse.spark,
+        warehouse.location(f"report_documents_{report_format}"),
+        _DOCUMENTS,
+        partitions={"bucket_count": F.lit(buckets), "user_bucket": _user_bucket(buckets)},
+        order=["user_id"],
+        write_options=DOCUMENT_FILE_OPTIONS,
+    )
 
 
-def _user_bucket(user_id: Column) -> Column:
-    return F.pmod(F.xxhash64(user_id), F.lit(_DOCUMENT_BUCKETS))
+def _user_bucket(buckets: int) -> Column:
+    return F.pmod(F.hash("user_id"), F.lit(buckets))

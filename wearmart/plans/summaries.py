@@ -1,7 +1,6 @@
 """Daily tables kept next to the hourly mart."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wearmart.operators.sketches import daily_user_summaries
 from wearmart.operators.usage import daily_usage

@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from wearmart.operators.frames import union_all
 from wearmart.operators.intake import arrival_delays, valid_messages
-from wearmart.operators.quality import customer_coverage, repeated_keys, unintended_values
+from wearmart.operators.quality import (
+    clock_faults,
+    conflicting_details,
+    customer_coverage,
+    repeated_keys,
+    unintended_values,
+)
 from wearmart.operators.run_log import check_windows, hours_needing_rerun
 from wearmart.plans.intake import audit_required_columns
 from wearmart.queries import sql_parts as sql
@@ -60,7 +66,8 @@ KEY_VIOLATIONS_SQL = f"""
 SELECT 'telemetry_inbox' AS table_name, message_id AS key_id, '' AS user_id, '' AS prosthesis_id,
     row_count, variants
 FROM (
-    SELECT message_id, count(*) AS row_count, count(DISTINCT (received_at, {sql.READING})) AS variants
+    SELECT message_id, count(*) AS row_count,
+        count(DISTINCT (received_at, {sql.READING})) AS variants
     FROM telemetry_inbox GROUP BY message_id HAVING count(*) > 1)
 UNION ALL
 SELECT 'crm_changes', batch_id, user_id, prosthesis_id,
@@ -88,6 +95,47 @@ SELECT event_ts::DATE AS event_day, count(*) AS event_count,
 FROM telemetry_events GROUP BY ALL"""
 
 
+def device_clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The devices whose clock runs ahead or was reset, so that usage lands in the wrong hours."""
+    return clock_faults(valid_messages(FileSources(spark, data_dir).inbox()))
+
+
+DEVICE_CLOCK_FAULTS_SQL = f"""
+WITH marked AS (
+    SELECT *, event_ts > received_at + INTERVAL 1 MINUTE AS is_ahead,
+        event_ts < '2024-01-01' AS is_reset, is_ahead OR is_reset AS is_wrong,
+        rank() OVER (PARTITION BY user_id, prosthesis_id ORDER BY received_at DESC) = 1 AS is_last
+    FROM {sql.VALID_MESSAGES})
+SELECT user_id, prosthesis_id, count(*) AS message_count, count(*) FILTER (is_ahead) AS ahead_count,
+    max(epoch_us(event_ts) - epoch_us(received_at)) FILTER (is_ahead) AS greatest_lead_us,
+    count(*) FILTER (is_reset) AS reset_count,
+    min(received_at) FILTER (is_wrong) AS first_fault_at,
+    max(received_at) FILTER (is_wrong) AS last_fault_at,
+    bool_or(is_wrong AND is_last) AS is_still_wrong
+FROM marked GROUP BY ALL HAVING bool_or(is_wrong)"""
+
+
+def crm_detail_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users whose records disagree on their name, email or country, with the latest value."""
+    return conflicting_details(FileSources(spark, data_dir).customers())
+
+
+CRM_DETAIL_CONFLICTS_SQL = f"""
+WITH details AS (
+    SELECT *, unnest(['client_name', 'email', 'country']) AS detail,
+        unnest([client_name, email, country]) AS typed
+    FROM crm_users),
+compared AS (
+    SELECT *, {sql.lowered("typed")} AS spelling,
+        first_value(typed) OVER (
+            PARTITION BY user_id, detail ORDER BY updated_at DESC, prosthesis_id DESC)
+        AS latest_value
+    FROM details WHERE trim(typed, ' ') <> '')
+SELECT user_id, detail, count(DISTINCT spelling) AS variants, latest_value,
+    count(*) FILTER (spelling <> {sql.lowered("latest_value")}) AS differing_records
+FROM compared GROUP BY ALL HAVING variants > 1"""
+
+
 def crm_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which devices report without a customer record, and which customers' devices never do."""
     sources = FileSources(spark, data_dir)
@@ -105,7 +153,8 @@ SELECT user_id, prosthesis_id,
     CASE WHEN events IS NULL THEN 'idle'
         WHEN client_name IS NOT NULL THEN 'matched'
         WHEN EXISTS (FROM crm_snapshots s
-            WHERE s.user_id = pairs.user_id AND s.prosthesis_id = pairs.prosthesis_id) THEN 'deleted'
+            WHERE s.user_id = pairs.user_id AND s.prosthesis_id = pairs.prosthesis_id)
+            THEN 'deleted'
         WHEN prosthesis_id IN (SELECT prosthesis_id FROM crm_users) THEN 'other_owner'
         ELSE 'unknown' END AS status,
     coalesce(events, 0) AS event_count, first_event_ts, last_event_ts

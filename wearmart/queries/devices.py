@@ -99,6 +99,34 @@ SELECT prosthesis_id, stint_no, user_id,
 FROM assigned GROUP BY ALL"""
 
 
+def sensor_dropouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches in which a device reported but one sensor was dead, which the mart shows as 0."""
+    return sensors.dropouts(FileSources(spark, data_dir).events())
+
+
+SENSOR_DROPOUTS_SQL = """
+WITH readings AS (
+    SELECT *, unnest(['signal_level', 'noise_level', 'battery_level']) AS sensor,
+        unnest([signal_level, noise_level, battery_level]) AS reading
+    FROM telemetry_events),
+hours AS (
+    SELECT user_id, prosthesis_id, sensor, date_trunc('hour', event_ts) AS period_start,
+        min(event_ts) AS first_ts, max(event_ts) AS last_ts, count(*) AS events,
+        count(reading) = 0 AS is_dead
+    FROM readings GROUP BY ALL),
+islands AS (
+    SELECT *,
+        row_number() OVER (PARTITION BY user_id, prosthesis_id, sensor ORDER BY period_start DESC)
+        - row_number() OVER (
+            PARTITION BY user_id, prosthesis_id, sensor, is_dead ORDER BY period_start DESC)
+        AS island
+    FROM hours)
+SELECT user_id, prosthesis_id, sensor, min(first_ts) AS dropout_start, max(last_ts) AS dropout_end,
+    count(*) AS hour_count, sum(events)::BIGINT AS event_count, island = 0 AS is_ongoing
+FROM islands WHERE is_dead
+GROUP BY user_id, prosthesis_id, sensor, island HAVING event_count >= 5"""
+
+
 def signal_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signal readings far outside their own device's range, which distort the reported means."""
     return sensors.outlying_signals(FileSources(spark, data_dir).events())

@@ -66,7 +66,8 @@ parsed AS (
     SELECT *,
         try_cast(regexp_extract(f[1], '^[+-]?\d+$') AS BIGINT) AS event_id,
         try_cast(regexp_extract(if(f[2] LIKE '0000%', '', f[2]),
-            '^\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?$') AS TIMESTAMP) AS event_ts,
+            '^\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?$') AS TIMESTAMP)
+            AS event_ts,
         f[3] AS user_id, f[4] AS prosthesis_id, f[5] AS event_type,
         try_cast(regexp_extract(f[6], '^[+-]?(\d+\.?\d*|\.\d+)$') AS DOUBLE) AS signal_level,
         try_cast(regexp_extract(f[7], '^[+-]?(\d+\.?\d*|\.\d+)$') AS DOUBLE) AS noise_level,
@@ -75,9 +76,9 @@ parsed AS (
 checked AS (
     SELECT *, CASE
         WHEN starts_with(raw_line, 'event_id,') THEN 'header'
-        WHEN NOT has_eight OR [v IS NULL FOR v IN [f[1], f[2], f[6], f[7], f[8]]] <> [event_id IS NULL,
-            event_ts IS NULL, signal_level IS NULL, noise_level IS NULL, battery_level IS NULL]
-            THEN 'malformed'
+        WHEN NOT has_eight OR [v IS NULL FOR v IN [f[1], f[2], f[6], f[7], f[8]]] <> [
+            event_id IS NULL, event_ts IS NULL, signal_level IS NULL, noise_level IS NULL,
+            battery_level IS NULL] THEN 'malformed'
         WHEN list_count(f[1:5]) < 5 THEN 'incomplete' END AS fault
     FROM parsed),
 loaded AS (

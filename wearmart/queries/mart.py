@@ -23,7 +23,7 @@ FIRST_HOUR_OF_MARCH = Period.hour("2024-03-01 00:00")
 def hourly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the hourly job for the two hours around a month's end, and return the stored mart."""
     sources = FileSources(spark, data_dir)
-    warehouse = new_warehouse(sources, grain="hour")
+    warehouse = new_warehouse(sources, coarsest="hour")
     restore_staging(warehouse, sources.customer_snapshots())
     for hour in (LAST_HOUR_OF_FEBRUARY, FIRST_HOUR_OF_MARCH):
         refresh.refresh_hour(warehouse, sources, hour)
@@ -42,7 +42,7 @@ WHERE period_start IN ('2024-02-29 23:00:00', '2024-03-01 00:00:00')"""
 def telemetry_stage_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage an hour, the next one and the first again, and return telemetry staging."""
     sources = FileSources(spark, data_dir)
-    warehouse = new_warehouse(sources, grain="hour")
+    warehouse = new_warehouse(sources, coarsest="hour")
     for hour in (LAST_HOUR_OF_FEBRUARY, FIRST_HOUR_OF_MARCH, LAST_HOUR_OF_FEBRUARY):
         refresh.stage_telemetry(warehouse, sources.events(hour), hour)
     return warehouse.telemetry_staging.read()
@@ -131,7 +131,7 @@ QUALIFY row_number() OVER (
 def mart_late_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold the uploaded readings into a complete mart, and return the repaired mart."""
     sources = FileSources(spark, data_dir)
-    mart = backfilled_warehouse(sources).mart
+    mart = backfilled_warehouse(sources, coarsest="day").mart
     late = valid_messages(sources.inbox())
     maintenance.repair_late_hours(mart, sources.events(), late, sources.customers())
     return mart.read()
@@ -144,7 +144,7 @@ FROM {sql.mart(events="readings")}"""
 
 def mart_window_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete an hour twice, then a window that no row has, and return each stored hour's size."""
-    mart = backfilled_warehouse(FileSources(spark, data_dir)).mart
+    mart = backfilled_warehouse(FileSources(spark, data_dir), coarsest="day").mart
     two_hours = Period.between("2024-03-01 00:00", "2024-03-01 02:00")
     for window in (LAST_HOUR_OF_FEBRUARY, LAST_HOUR_OF_FEBRUARY, two_hours):
         maintenance.delete_window(mart, window)
@@ -164,8 +164,8 @@ FROM {sql.HOURLY} WHERE period_start <> '2024-02-29 23:00:00' GROUP BY ALL"""
 def missed_hours_catchup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the hours that the scheduler skipped or never finished, and return their rows."""
     sources = FileSources(spark, data_dir)
-    mart = new_warehouse(sources).mart
-    missed = maintenance.catch_up(mart, sources.events(), sources.customers(), sources.refresh_runs())
+    mart, runs = new_warehouse(sources).mart, sources.refresh_runs()
+    missed = maintenance.catch_up(mart, sources.events(), sources.customers(), runs)
     return mart.read(missed)
 
 

@@ -19,7 +19,8 @@ EXAMPLE_USER = "u-0000001"
 
 def _reports_sql(condition: str) -> str:
     return f"""
-    SELECT row_number() OVER (PARTITION BY user_id ORDER BY {sql.REPORT_ORDER})::INTEGER AS row_no, *
+    SELECT row_number() OVER (PARTITION BY user_id ORDER BY {sql.REPORT_ORDER})::INTEGER
+        AS row_no, *
     FROM {sql.MART} WHERE {condition} QUALIFY row_no <= 5000"""
 
 
@@ -133,6 +134,8 @@ WITH numbered AS (
     FROM {sql.HOURLY} WHERE user_id <> '')
 SELECT user_id, ((n - 1) // 5000 + 1)::INTEGER AS page_no,
     count(*) AS row_count, sum(telemetry_events_count)::BIGINT AS event_count,
-    arg_min(period_start, n) AS first_period_start, arg_min(prosthesis_id, n) AS first_prosthesis_id,
-    arg_max(period_start, n) AS last_period_start, arg_max(prosthesis_id, n) AS last_prosthesis_id
+    arg_min(period_start, n) AS first_period_start,
+    arg_min(prosthesis_id, n) AS first_prosthesis_id,
+    arg_max(period_start, n) AS last_period_start,
+    arg_max(prosthesis_id, n) AS last_prosthesis_id
 FROM numbered GROUP BY ALL"""

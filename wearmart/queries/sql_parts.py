@@ -1,5 +1,7 @@
 """Pieces that the queries' SQL statements share."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 METRICS = """
     count(*) AS telemetry_events_count,
     count(*) FILTER (event_type = 'movement') AS movements_count,
@@ -39,15 +41,15 @@ def mart(events: str = "telemetry_events", customers: str = "crm_users") -> str:
 
 def lowered(text: str) -> str:
     """Text without outer spaces and with ASCII letters lowered."""
-    return f"translate(trim({text}, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+    return f"translate(trim({text}, ' '), '{ascii_uppercase}', '{ascii_lowercase}')"
 
 
 def _utc(text: str) -> str:
     return rf"""CASE WHEN {text} NOT LIKE '0000%' AND regexp_full_match({text},
             '\d{{4}}-\d\d-\d\d[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?')
         THEN try_cast({text}[1:19] AS TIMESTAMP) - to_minutes(coalesce(
-            try_cast({text}[20:22] AS INTEGER) * 60 + try_cast({text}[20] || {text}[24:25] AS INTEGER),
-            0)) END"""
+            try_cast({text}[20:22] AS INTEGER) * 60
+            + try_cast({text}[20] || {text}[24:25] AS INTEGER), 0)) END"""
 
 
 HOURLY = hourly()
@@ -80,7 +82,8 @@ BUILT_HOURS = f"""(
 UPSERTED_CUSTOMERS = """(
     WITH accepted AS (
         SELECT batch_id FROM crm_changes GROUP BY ALL
-        HAVING bool_and(user_id IS NOT NULL AND prosthesis_id IS NOT NULL AND client_name IS NOT NULL)
+        HAVING bool_and(user_id IS NOT NULL AND prosthesis_id IS NOT NULL)
+            AND bool_and(client_name IS NOT NULL)
             AND count(*) = count(DISTINCT (user_id, prosthesis_id))),
     writes AS (
         SELECT user_id, prosthesis_id, client_name, email, country,
@@ -93,7 +96,8 @@ UPSERTED_CUSTOMERS = """(
 
 CHECKED_REQUESTS = """(
     WITH claimed AS (
-        SELECT *, json_extract(if(json_valid(claims), claims, NULL), '$.preferred_username') AS claim
+        SELECT *,
+            json_extract(if(json_valid(claims), claims, NULL), '$.preferred_username') AS claim
         FROM report_requests)
     SELECT request_id, from_ts, to_ts, coalesce(report_format, 'json') AS report_format,
         CASE WHEN claim::VARCHAR NOT IN ('null', 'false', '0', '0.0', '""', '[]', '{}')
@@ -103,4 +107,5 @@ CHECKED_REQUESTS = """(
     FROM claimed)"""
 
 ROW_IS_REQUESTED = """status = 200 AND caller = user_id
-    AND period_start >= coalesce(from_ts, period_start) AND period_end <= coalesce(to_ts, period_end)"""
+    AND period_start >= coalesce(from_ts, period_start)
+    AND period_end <= coalesce(to_ts, period_end)"""

@@ -38,7 +38,7 @@ STREAM_MART_UPKEEP_SQL = f"FROM {sql.MART} WHERE period_end <= {_WATERMARK}"
 def stream_late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the events as they arrived, out of time order, and return the revised mart."""
     sources = FileSources(spark, data_dir)
-    warehouse = new_warehouse(sources)
+    warehouse = new_warehouse(sources, coarsest="day")
     replay(sources.events(), "event_id", lambda feed: mart.correct_mart(warehouse, feed, sources))
     return warehouse.mart.read()
 
@@ -117,8 +117,11 @@ def stream_sliding_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the events in time order, and return each country's error rate per sliding hour."""
     sources = FileSources(spark, data_dir)
     warehouse = new_warehouse(sources)
-    events, customers = sources.events(), sources.customers()
-    replay(events, "event_ts", lambda feed: monitoring.watch_error_rates(warehouse, feed, customers))
+    replay(
+        sources.events(),
+        "event_ts",
+        lambda feed: monitoring.watch_error_rates(warehouse, feed, sources.customers()),
+    )
     return monitoring.error_rates(warehouse)
 
 

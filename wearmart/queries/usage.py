@@ -115,7 +115,8 @@ SELECT * EXCLUDE (island),
     if(event_count > 0, row_number() OVER streak, 0)::INTEGER AS active_streak,
     if(event_count = 0, row_number() OVER streak, 0)::INTEGER AS idle_streak
 FROM islands
-WINDOW streak AS (PARTITION BY user_id, prosthesis_id, event_count > 0, island ORDER BY event_day)"""
+WINDOW streak AS (
+    PARTITION BY user_id, prosthesis_id, event_count > 0, island ORDER BY event_day)"""
 
 
 def rolling_day_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

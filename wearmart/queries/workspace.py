@@ -7,14 +7,17 @@ from wearmart.sources.time_table import Grain, grain_for
 from wearmart.sources.warehouse import Warehouse
 
 
-def new_warehouse(sources: FileSources, grain: Grain | None = None) -> Warehouse:
-    """An empty warehouse in shared scratch space, by default at the grain that suits the events."""
+def new_warehouse(sources: FileSources, coarsest: Grain = "month") -> Warehouse:
+    """An empty warehouse in shared scratch space, at the grain that suits the volume of events.
+
+    A query that corrects stored rows asks for a finer grain, so that it rewrites little else.
+    """
     root = scratch_path(sources.spark, "warehouse")
-    return Warehouse(sources.spark, root, grain or grain_for(sources.event_bytes()))
+    return Warehouse(sources.spark, root, grain_for(sources.event_bytes(), coarsest))
 
 
-def backfilled_warehouse(sources: FileSources) -> Warehouse:
+def backfilled_warehouse(sources: FileSources, coarsest: Grain = "month") -> Warehouse:
     """A new warehouse whose mart covers all events."""
-    warehouse = new_warehouse(sources)
+    warehouse = new_warehouse(sources, coarsest)
     backfill(warehouse.mart, sources.events(), sources.customers())
     return warehouse

@@ -4,7 +4,6 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wearmart import schemas
@@ -13,9 +12,9 @@ from wearmart.periods import ALL_TIME, Period
 
 
 class Sources(Protocol):
-    """What the hourly job reads, from files or from databases."""
+    """What the hourly job reads, from files, databases or the warehouse's own tables."""
 
-    def events(self, period: Period) -> DataFrame:
+    def events(self, period: Period = ALL_TIME) -> DataFrame:
         """The readings of a period."""
 
     def customers(self) -> DataFrame:

@@ -50,6 +50,10 @@ class Table:
         self.order = list(order)
         self.write_options = dict(write_options or {})
 
+    def exists(self) -> bool:
+        """Whether the table has been created."""
+        return self.folder.has("")
+
     def create(self) -> None:
         """Create the table, empty, if it is absent."""
         self.folder.create()
@@ -186,48 +190,47 @@ class VersionedTable:
 
     def create(self) -> Table:
         """Create the table, empty, if it is absent, and return its current version."""
-        complete = self._complete()
-        name = complete[-1] if complete else self._add_version(None, 0)
-        return self._table(name)
+        return self._table(self._current() or self._add_version(None, 0))
 
     def version(self) -> int | None:
         """The number of the current version, if there is one."""
-        complete = self._complete()
-        return int(complete[-1].split("-")[1]) if complete else None
+        current = self._current()
+        return int(current.split("-")[1]) if current else None
 
     def read(self) -> DataFrame:
         """The rows of the current version; none before the first is written."""
-        complete = self._complete()
-        return self._table(complete[-1]).read() if complete else no_rows(self.spark, self.schema)
+        current = self._current()
+        return self._table(current).read() if current else no_rows(self.spark, self.schema)
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> None:
+    def replace(self, rows: DataFrame, version: int | None = None, shuffle: bool = True) -> None:
         """Make the rows the current version. They may be computed from the previous one."""
-        current = self.version()
+        superseded, current = self._current(), self.version()
         following = 0 if current is None else current + 1
         if version is not None and version < following:
             raise ValueError(f"version {version} is not after the current version {current}")
-        self._add_version(rows, following if version is None else version)
+        added = self._add_version(rows, following if version is None else version, shuffle)
         # A long-running job tidies up after itself, sparing the version readers may still hold.
-        for name in filter(self.folder.made, self._complete()[:-2]):
+        for name in filter(self.folder.made, set(self._names()) - {superseded, added}):
             self.folder.discard(name)
 
     def all_versions(self) -> list[Table]:
         """Every version still stored, oldest first, whether or not it was completed."""
         return [self._table(name) for name in self._names()]
 
-    def _add_version(self, rows: DataFrame | None, number: int) -> str:
+    def _add_version(self, rows: DataFrame | None, number: int, shuffle: bool = True) -> str:
         name = f"version-{number:012d}-{secrets.token_hex(4)}"
         self.folder.make_folder(name)
         if rows is not None:
-            self._table(name).append(rows)
+            self._table(name).append(rows, shuffle)
         self.folder.make_marker(f"{name}/{_COMPLETE}")
         return name
 
     def _names(self) -> list[str]:
         return sorted(name for name in self.folder.names() if name.startswith("version-"))
 
-    def _complete(self) -> list[str]:
-        return [name for name in self._names() if self.folder.has(f"{name}/{_COMPLETE}")]
+    def _current(self) -> str | None:
+        newest_first = reversed(self._names())
+        return next((name for name in newest_first if self.folder.has(f"{name}/{_COMPLETE}")), None)
 
     def _table(self, name: str) -> Table:
         return Table(self.spark, self.folder.child(name), self.schema, **self._layout)

@@ -32,13 +32,14 @@ _LEVELS: dict[Grain, _Level] = {
 }
 GRAINS = list(_LEVELS)
 
-# From this much event data on, an hour of a month's rollup fills a file of useful size.
-_HOUR_GRAIN_BYTES = 64 << 30
+# From this much event data on, a partition of a month's rollup fills a file of useful size.
+_MIN_EVENT_BYTES: dict[Grain, int] = {"month": 0, "day": 2 << 30, "hour": 64 << 30}
 
 
-def grain_for(event_bytes: int) -> Grain:
+def grain_for(event_bytes: int, coarsest: Grain = "month") -> Grain:
     """The finest grain that does not scatter this much event data over tiny files."""
-    return "hour" if event_bytes >= _HOUR_GRAIN_BYTES else "day"
+    filled = [grain for grain in GRAINS if event_bytes >= _MIN_EVENT_BYTES[grain]]
+    return max(coarsest, *filled, key=GRAINS.index)
 
 
 class TimeTable(Table):
@@ -82,6 +83,11 @@ class TimeTable(Table):
         nearby = self.scan(self.stored_partitions(within))
         return nearby.where(within.holds(self.time_column)).select(self.schema.names)
 
+    def append_new(self, rows: DataFrame, key: Sequence[str], within: Times = ALL_TIME) -> None:
+        """Append the rows whose key is not stored yet. Stored copies must lie ``within``."""
+        self.create()
+        self.append(rows.join(self.read(within), list(key), "left_anti"))
+
     def replace(self, rows: DataFrame, within: Times = ALL_TIME) -> None:
         """Make the table hold exactly the given rows ``within``, even if that is none.
 
@@ -90,7 +96,7 @@ class TimeTable(Table):
         """
         self.create()
         inside = within.holds(self.time_column)
-        fresh = rows.where(inside).select(self.schema.names)
+        fresh = self._those_within(rows, within)
         outdated, cut = self._covered_and_cut(within)
         if cut:
             outdated += self._partitions_of(self.scan(cut).where(inside))
@@ -103,7 +109,7 @@ class TimeTable(Table):
     def merge(self, rows: DataFrame, key: Sequence[str], within: Times) -> None:
         """Insert the rows that lie ``within``, each in place of any stored row with its key."""
         self.create()
-        fresh = rows.where(within.holds(self.time_column)).select(self.schema.names)
+        fresh = self._those_within(rows, within)
         others = self.scan(self.stored_partitions(within)).join(fresh, list(key), "left_anti")
         self.overwrite_partitions(others.select(self.schema.names).union(fresh))
 
@@ -114,7 +120,7 @@ class TimeTable(Table):
 
     def stored_partitions(self, within: Times = ALL_TIME) -> list[str]:
         """The partition folders that overlap the times, found level by level."""
-        if not self.folder.has(""):
+        if not self.exists():
             raise FileNotFoundError(f"there is no table at {self.path}")
         parents = [""]
         for column, level in self._levels.items():
@@ -127,6 +133,9 @@ class TimeTable(Table):
             parents = [children[key] for key in sorted(within.overlapped(children, level.of_time))]
         return parents
 
+    def _those_within(self, rows: DataFrame, times: Times) -> DataFrame:
+        return rows.where(times.holds_computed(self.time_column)).select(self.schema.names)
+
     def _covered_and_cut(self, times: Times) -> tuple[list[str], list[str]]:
         """The stored partitions that lie wholly within the times, and those that do in part."""
         cut_keys = set(map(_LEVELS[self.grain].of_time, times.neighbours()))

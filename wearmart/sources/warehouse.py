@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wearmart import schemas
+from wearmart.periods import ALL_TIME, Period
 from wearmart.schemas import PAIR
 from wearmart.sources.tables import VersionedTable
 from wearmart.sources.time_table import Grain, TimeTable
@@ -97,3 +98,21 @@ class Warehouse:
         if table.version() is None:
             raise FileNotFoundError(f"nothing is published at {self.location(name)}")
         return self.spark.read.parquet(table.create().path)
+
+
+@dataclass(frozen=True)
+class StoredSources:
+    """The warehouse's own event and customer tables, as the sources of the hourly job."""
+
+    warehouse: Warehouse
+
+    def events(self, period: Period = ALL_TIME) -> DataFrame:
+        """The readings of a period."""
+        return self.warehouse.events.read(period).select(schemas.EVENTS.names)
+
+    def customers(self) -> DataFrame:
+        """The whole customer table as it is now."""
+        # An absent table must not pass for an empty one, in which every user has departed.
+        if self.warehouse.customers.version() is None:
+            raise FileNotFoundError(f"there is no table at {self.warehouse.location(CUSTOMERS)}")
+        return self.warehouse.customers.read().select(schemas.CUSTOMERS.names)

@@ -2,19 +2,32 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from wearmart.folders import Folder
 from wearmart.scratch import scratch_path, scratch_scope
+from wearmart.session import estimated_bytes
 from wearmart.sources.warehouse import Warehouse
 
+# A replay cuts a large table into pieces of this size, which bounds the state a batch builds up.
+_PIECE_BYTES = 1 << 39
+_MIN_PIECES = 3
 
-def read_feed(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """A stream of the Parquet files that land anywhere below a folder."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
+
+def read_feed(
+    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
+) -> DataFrame:
+    """A stream of the Parquet files that land anywhere below a folder.
+
+    With ``files_per_batch``, a backlog is worked off in several batches, oldest files first.
+    """
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
 def progress_folder(warehouse: Warehouse, job: str) -> str:
@@ -45,25 +58,30 @@ def drain(job: DataStreamWriter) -> None:
     job.trigger(availableNow=True).start().awaitTermination()
 
 
-def replay(
-    rows: DataFrame, order_by: str, job: Callable[[DataFrame], DataStreamWriter], pieces: int = 3
-) -> None:
+def replay(rows: DataFrame, order_by: str, job: Callable[[DataFrame], DataStreamWriter]) -> None:
     """Feed a table through a streaming job in consecutive pieces of about equal size.
 
     Rows equal in ``order_by`` stay in one piece. The job is stopped after each piece and started
     again from its checkpoint for the next, as a scheduler would run it.
     """
     spark = rows.sparkSession
-    shares = [piece / pieces for piece in range(1, pieces + 1)]
-    cuts = rows.agg(F.percentile_approx(order_by, shares, 100).cast("array<string>")).first()[0]
-    data_type = rows.schema[order_by].dataType
-    passed = (F.col(order_by) > F.lit(cut).cast(data_type) for cut in (cuts or [])[:-1])
-    piece_no = sum((beyond.cast("int") for beyond in passed), F.lit(0))
-
+    pieces = max(_MIN_PIECES, estimated_bytes(rows) // _PIECE_BYTES)
     feed = Folder(spark, scratch_path(spark, "replay"))
-    rows.withColumn("piece", piece_no).write.partitionBy("piece").parquet(feed.child("waiting"))
+    divided = rows.withColumn("piece", _piece_number(rows, order_by, pieces))
+    divided.write.partitionBy("piece").parquet(feed.child("waiting"))
     stream = read_feed(spark, feed.make_folder("landed"), rows.schema)
     for piece in range(pieces):
         if feed.has(f"waiting/piece={piece}"):
             feed.move(f"waiting/piece={piece}", f"landed/{piece}")
         drain(job(stream))
+
+
+def _piece_number(rows: DataFrame, order_by: str, pieces: int) -> Column:
+    shares = [piece / pieces for piece in range(1, pieces)]
+    (cuts,) = rows.agg(F.percentile_approx(order_by, shares, 1000).cast("array<string>")).first()
+    data_type = rows.schema[order_by].dataType
+    up_to_a_cut = (
+        F.when(F.col(order_by) <= F.lit(cut).cast(data_type), piece)
+        for piece, cut in enumerate(cuts or [])
+    )
+    return F.coalesce(*up_to_a_cut, F.lit(pieces - 1))

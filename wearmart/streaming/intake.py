@@ -26,11 +26,12 @@ def ingest_messages(warehouse: Warehouse, inbox: DataFrame) -> DataStreamWriter:
     accepted = accepted_messages(warehouse)
 
     def write(batch: DataFrame, _: int) -> None:
-        def accept() -> None:
-            stored = accepted.read(HourSet.of(batch, "received_at"))
-            accepted.append(valid_messages(batch).join(stored, "message_id", "left_anti"))
-
-        in_parallel(warehouse.spark, accept, lambda: quarantine_messages(warehouse, batch))
+        received = HourSet.of(batch, "received_at")
+        in_parallel(
+            warehouse.spark,
+            lambda: accepted.append_new(valid_messages(batch), ["message_id"], received),
+            lambda: quarantine_messages(warehouse, batch, received),
+        )
 
     accepted.create()
     inbox_quarantine(warehouse).create()

@@ -64,14 +64,14 @@ def error_rates(warehouse: Warehouse) -> DataFrame:
 
 
 def watch_batteries(warehouse: Warehouse, events: DataFrame, sources: Sources) -> DataStreamWriter:
-    """Alert, with the wearer's email, each time a battery becomes low. Needs events in time order."""
+    """Alert, with the wearer's email, each time a battery gets low. Needs events in time order."""
 
     def find_alerts(readings: DataFrame) -> DataFrame:
         return with_customer(battery_drops(readings).where(~F.col("seen")), sources.customers())
 
     readings = events.select(*PAIR, "event_ts", "event_id", "battery_level")
-    alerts = low_battery_alerts(warehouse)
-    return _watch(warehouse, "watch_batteries", readings, find_alerts, last_battery_readings, alerts)
+    job, alerts = "watch_batteries", low_battery_alerts(warehouse)
+    return _watch(warehouse, job, readings, find_alerts, last_battery_readings, alerts)
 
 
 def low_battery_alerts(warehouse: Warehouse) -> BatchTable:
@@ -94,7 +94,8 @@ def watch_silences(
         return last_event_times(times, silence_hours)
 
     times = events.select(*PAIR, "event_ts")
-    return _watch(warehouse, "watch_silences", times, find_alerts, remember, silence_alerts(warehouse))
+    job, alerts = "watch_silences", silence_alerts(warehouse)
+    return _watch(warehouse, job, times, find_alerts, remember, alerts)
 
 
 def silence_alerts(warehouse: Warehouse) -> BatchTable:
