@@ -98,6 +98,14 @@ def test_only_one_run_at_a_time(warehouse, sources):
         refresh_hour(warehouse, sources, JANUARY, AT_ONCE)
 
 
+def test_a_run_may_last_longer_than_its_lease(warehouse):
+    lease = timedelta(seconds=2)
+    with exclusive_run(warehouse, lease):
+        time.sleep(2.5)
+        with pytest.raises(RunInProgress), exclusive_run(warehouse, lease):
+            pass
+
+
 def test_the_marker_of_a_killed_run_expires_but_is_left_alone(warehouse):
     marker = Path(warehouse.location("_running")) / "run-killed"
     marker.parent.mkdir(parents=True)

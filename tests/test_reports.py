@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.support import at, customer, customers_of, event, events_of, run_sql, values
 from wearmart.operators.frames import inline_rows
-from wearmart.operators.reports import REPORT_LIMIT, all_reports, page_index
+from wearmart.operators.reports import REPORT_LIMIT, all_reports, page_index, report_for
 from wearmart.operators.requests import check_requests, locate_reports, outcomes
 from wearmart.periods import HOUR, Period
 from wearmart.plans import reporting
@@ -103,6 +103,15 @@ def test_everybodys_reports_equal_each_one_alone(busy, split_hot_keys):
     assert sorted(all_reports(busy.mart.read()).collect()) == sorted(alone)
 
 
+@pytest.mark.parametrize("limit", [1, 4, 5])
+def test_cutting_old_hours_first_never_costs_a_row(busy, split_hot_keys, limit):
+    newest = [(n + 1, START + (HOURS - 1 - n // 2) * HOUR, f"p{n % 2 + 1}") for n in range(limit)]
+    mart = busy.mart.read()
+    for report in (report_for(mart, "a", limit=limit), all_reports(mart, limit=limit)):
+        own = report.where("user_id = 'a'")
+        assert values(own, "row_no", "period_start", "prosthesis_id") == newest
+
+
 def test_everybodys_reports_can_be_limited_to_a_period(busy):
     period = Period.between("2024-01-01 00:30", "2024-01-01 03:30")
     alone = reporting.read_report(busy, "a", period.start, period.end).collect()

@@ -61,6 +61,11 @@ class Folder:
         self._fs.create(self._entry(name), False).close()
         self._made.add(name)
 
+    def renew_marker(self, name: str) -> None:
+        """Bring the time of a marker that this object made up to date."""
+        self._require_own(name)
+        self._fs.create(self._entry(name), True).close()
+
     def move(self, name: str, new_name: str) -> None:
         """Rename an entry, never over an existing one."""
         self._require_absent(new_name)
@@ -73,11 +78,14 @@ class Folder:
 
     def discard(self, name: str) -> None:
         """Remove an entry that this object made."""
-        if not self.made(name):
-            raise PermissionError(f"{self.child(name)} was not made by this run")
+        self._require_own(name)
         self._fs.delete(self._entry(name), True)
         self._made.remove(name)
 
+    def _require_own(self, name: str) -> None:
+        if not self.made(name):
+            raise PermissionError(f"{self.child(name)} was not made by this run")
+
     def _require_absent(self, name: str) -> None:
         if self.has(name):
             raise FileExistsError(self.child(name))

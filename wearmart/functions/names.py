@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # Latin and Cyrillic vowels.
 _VOWELS = "aeiouyаеиоуыэюя"
 
+_FEW_EDITS = 16
+
 # Latin, Greek and Cyrillic letters with an accent built in, each with its plain letter.
 _PLAIN_LETTERS = {
     letter: decomposed[0]
@@ -63,5 +65,11 @@ def name_similarity(plain: Column, other: Column) -> Column:
     def in_order(name: Column) -> Column:
         return F.array_join(F.sort_array(F.split(name, " ")), " ")
 
-    edits = F.least(F.levenshtein(plain, other), F.levenshtein(in_order(plain), in_order(other)))
+    forms = [(plain, other), (in_order(plain), in_order(other))]
+    # Counting up to a few edits takes linear time; the full count, quadratic, is the fallback.
+    few = (F.levenshtein(*pair, threshold=_FEW_EDITS) for pair in forms)
+    edits = F.coalesce(
+        F.array_min(F.array_remove(F.array(*few), -1)),
+        F.least(*(F.levenshtein(*pair) for pair in forms)),
+    )
     return 1 - edits / F.greatest(F.length(plain), F.length(other))

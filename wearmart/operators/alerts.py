@@ -40,26 +40,32 @@ def last_battery_readings(events: DataFrame) -> DataFrame:
     return readings.groupBy(*PAIR).agg(F.max(reading).alias("last")).select(*PAIR, "last.*")
 
 
-def silences(events: DataFrame, silence_hours: int = SILENCE_HOURS) -> DataFrame:
-    """Each time a pair sent nothing for longer than allowed, as of the newest event of any pair.
-
-    No silence fits inside a bucket of its own length, so only the buckets' edges are compared.
-    """
-    next_event = F.lead("first_event_ts").over(Window.partitionBy(*PAIR).orderBy("first_event_ts"))
+def activity_spans(events: DataFrame, silence_hours: int = SILENCE_HOURS) -> DataFrame:
+    """Each pair's first and last event in buckets so short that no silence fits inside one."""
     return (
         events.groupBy(*PAIR, bucket_start("event_ts", f"{silence_hours:d} hours").alias("bucket"))
         .agg(F.min("event_ts").alias("first_event_ts"), F.max("event_ts").alias("last_event_ts"))
-        .withColumns({"due_at": F.col("last_event_ts") + hours(silence_hours), "next": next_event})
-        .where(F.coalesce("next", _newest_time(events)) > F.col("due_at"))
+        .drop("bucket")
+    )
+
+
+def silences(spans: DataFrame, silence_hours: int = SILENCE_HOURS) -> DataFrame:
+    """Each time a pair sent nothing for longer than allowed, as of the newest event of any pair."""
+    by_time = Window.partitionBy(*PAIR).orderBy("first_event_ts", "last_event_ts")
+    due_at = F.col("last_event_ts") + hours(silence_hours)
+    return (
+        spans.withColumns({"due_at": due_at, "next": F.lead("first_event_ts").over(by_time)})
+        .where(F.coalesce("next", _newest_time(spans)) > F.col("due_at"))
         .select(*PAIR, "last_event_ts", "due_at")
     )
 
 
-def last_event_times(events: DataFrame, silence_hours: int = SILENCE_HOURS) -> DataFrame:
-    """The last event of each pair not yet overdue: all that :func:`silences` needs of the past."""
-    last = events.groupBy(*PAIR).agg(F.max("event_ts").alias("event_ts"))
-    return last.where(F.col("event_ts") + hours(silence_hours) >= _newest_time(events))
+def open_spans(spans: DataFrame, silence_hours: int = SILENCE_HOURS) -> DataFrame:
+    """The last span of each pair not yet overdue: all that :func:`silences` needs of the past."""
+    edges = (F.max(edge).alias(edge) for edge in ("first_event_ts", "last_event_ts"))
+    not_overdue = F.col("last_event_ts") + hours(silence_hours) >= _newest_time(spans)
+    return spans.where(not_overdue).groupBy(*PAIR).agg(*edges)
 
 
-def _newest_time(events: DataFrame) -> Column:
-    return events.agg(F.max("event_ts")).scalar()
+def _newest_time(spans: DataFrame) -> Column:
+    return spans.agg(F.max("last_event_ts")).scalar()

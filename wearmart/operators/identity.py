@@ -11,6 +11,7 @@ from wearmart.functions.names import name_similarity, plain_name, spelling_keys,
 from wearmart.functions.text import trimmed_lower, trimmed_upper
 from wearmart.operators.components import component_roots
 from wearmart.operators.skew import lookup, with_group_totals
+from wearmart.schemas import PAIR
 from wearmart.scratch import materialize
 from wearmart.session import shuffle_partitions
 
@@ -50,16 +51,9 @@ def duplicate_registrations(customers: DataFrame, min_score: float = 0.5) -> Dat
     to 1, is the names' similarity times the weight of the best ``evidence``; weak evidence is
     divided among all namesakes.
     """
-    records = customers.select(
-        F.struct("user_id", "prosthesis_id").alias("record"),
-        "client_name",
-        plain_name(F.col("client_name")).alias("plain"),
-        F.substring_index(trimmed_lower(F.col("email")), "@", 1).alias("mailbox"),
-        F.nullif(trimmed_upper(F.col("country")), F.lit("")).alias("country"),
-    )
-    records = materialize(records, "customer-names").where(F.col("plain") != "")
-    details = records.select("record", F.struct("client_name", "plain", "country").alias("own"))
-    matches = materialize(_matches(records), "matches").join(details, "record")
+    records = _numbered_records(customers)
+    details = records.select("record", F.struct("user_id", "client_name", "plain", "country"))
+    matches = materialize(_matches(records), "matches")
     matches = lookup(matches, details.toDF("first", "other"), ["first"], "inner")
 
     live_apart = F.coalesce(F.col("own.country") != F.col("other.country"), F.lit(False))
@@ -71,53 +65,71 @@ def duplicate_registrations(customers: DataFrame, min_score: float = 0.5) -> Dat
         F.col("other.client_name").alias("duplicate_client_name"),
     )
     return (
-        matches.where((F.col("evidence") != "name") | ~live_apart)
+        matches.join(details.toDF("record", "own"), "record")
+        .where((F.col("evidence") != "name") | ~live_apart)
         .withColumn("name_similarity", name_similarity(F.col("own.plain"), F.col("other.plain")))
-        .groupBy("record.user_id", F.col("first.user_id").alias("duplicate_of"))
+        .groupBy("own.user_id", F.col("other.user_id").alias("duplicate_of"))
         .agg(F.max(finding).alias("best"))
         .select("user_id", "duplicate_of", "best.*")
         .where(F.col("score") >= min_score)
     )
 
 
+def _numbered_records(customers: DataFrame) -> DataFrame:
+    """The records that have a name, in comparable form, each with a ``record`` number.
+
+    The numbers rise with the ids and stand in for them among the many match keys. They come from
+    a total order, so a task that is run again gives its rows the same ones.
+    """
+    tasks = shuffle_partitions(customers.sparkSession)
+    in_order = customers.repartitionByRange(tasks, *PAIR).sortWithinPartitions(*PAIR)
+    records = in_order.select(
+        F.monotonically_increasing_id().alias("record"),
+        *PAIR,
+        "client_name",
+        plain_name(F.col("client_name")).alias("plain"),
+        F.substring_index(trimmed_lower(F.col("email")), "@", 1).alias("mailbox"),
+        F.nullif(trimmed_upper(F.col("country")), F.lit("")).alias("country"),
+    )
+    return materialize(records, "customer-names").where(F.col("plain") != "")
+
+
 def _matches(records: DataFrame) -> DataFrame:
     """Each record with the ``first`` record of another user that has one of its match keys."""
-    holders = (
-        _match_keys(records)
-        .groupBy("key", "evidence", "record.user_id")
-        .agg(F.min("record.prosthesis_id").alias("prosthesis_id"))
-        .select("key", "evidence", F.struct("user_id", "prosthesis_id").alias("record"))
-    )
-    weights = F.create_map(*(F.lit(item) for entry in EVIDENCE_WEIGHTS.items() for item in entry))
-    namesakes = F.when(F.col("evidence").isin(_WEAK_EVIDENCE), F.col("users") - 1).otherwise(1)
+    holders = materialize(_match_keys(records), "match-keys")
+    evidence = F.lit(list(EVIDENCE_WEIGHTS))[F.col("clue")]
+    weight = F.lit(list(EVIDENCE_WEIGHTS.values()))[F.col("clue")]
+    namesakes = F.when(evidence.isin(_WEAK_EVIDENCE), F.col("users") - 1).otherwise(1)
     return (
-        with_group_totals(
-            materialize(holders, "match-keys"), ["key"], first=F.min("record"), users=F.count("*")
-        )
+        with_group_totals(holders, ["key"], first=F.min("record"), users=F.count("*"))
         .where(F.col("record") != F.col("first"))
-        .groupBy("record", "first", "evidence")
-        .agg(F.min(weights[F.col("evidence")] / namesakes).alias("weight"))
+        .groupBy("record", "first", "clue")
+        .agg(F.min("users").alias("users"))
+        .select("record", "first", evidence.alias("evidence"), (weight / namesakes).alias("weight"))
     )
 
 
 def _match_keys(records: DataFrame) -> DataFrame:
-    """One row per record, kind of ``evidence`` and near spelling, with a ``key`` for the match."""
+    """Each ``key`` of each user once, with the kind of ``clue`` and the user's first record of it.
+
+    A key stands for a detail together with a near spelling of the name.
+    """
     plain = F.col("plain")
     clues = {
         "mailbox": (F.col("mailbox"), without_vowels(plain)),
-        "prosthesis": (F.col("record.prosthesis_id"), without_vowels(plain)),
+        "prosthesis": (F.col("prosthesis_id"), without_vowels(plain)),
         "country": (F.col("country"), plain),
         "name": (F.lit("any"), plain),
     }
     clue_rows = (
-        F.struct(F.lit(evidence).alias("evidence"), detail.alias("detail"), name.alias("name"))
-        for evidence, (detail, name) in clues.items()
+        F.struct(F.lit(clue).alias("clue"), detail.alias("detail"), name.alias("name"))
+        for clue, (detail, name) in enumerate(clues[evidence] for evidence in EVIDENCE_WEIGHTS)
     )
     return (
-        # A record becomes some sixty rows, so a small input still needs all tasks.
-        records.repartition(shuffle_partitions(records.sparkSession), "record")
-        .select("record", F.inline(F.array(*clue_rows)))
+        records.select("record", F.xxhash64("user_id").alias("user"), F.inline(F.array(*clue_rows)))
         .where(F.col("detail") != "")
         .withColumn("spelling", F.explode(spelling_keys(F.col("name"))))
-        .select("record", "evidence", F.xxhash64("evidence", "detail", "spelling").alias("key"))
+        .groupBy(F.xxhash64("clue", "detail", "spelling").alias("key"), "clue", "user")
+        .agg(F.min("record").alias("record"))
+        .drop("user")
     )

@@ -143,19 +143,21 @@ def arrival_delays(inbox: DataFrame, percentiles: Sequence[int] = (50, 90, 99))
     The percentiles are exact.
     """
     event_ts, received_at = F.col("event_ts"), F.col("received_at")
+    received_day = day_of(received_at).alias("received_day")
     messages = (
         inbox.where(event_ts.isNotNull())
         .select("message_id", event_ts, received_at)
         .distinct()
         .select(
             "message_id",
-            day_of(received_at).alias("received_day"),
+            received_day,
             micros_between(event_ts, received_at).alias("delay"),
             (received_at - hour_start(event_ts) - hours(1)).alias("since_hour_end"),
         )
     )
-    by_delay = ranked(messages, ["received_day"], ["delay", "message_id"]).rows
-    return by_delay.groupBy("received_day").agg(
+    deliveries = inbox.select(received_day)
+    by_delay = ranked(messages, ["received_day"], ["delay", "message_id"], hot_among=deliveries)
+    return by_delay.rows.groupBy("received_day").agg(
         F.count("*").alias("message_count"),
         *(value_at_share("delay", p, 100).alias(f"delay_p{p}_us") for p in percentiles),
         F.count_if(F.col("since_hour_end") >= hours(0)).alias("after_hour_end"),

@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from wearmart.functions.time import time_literal
 from wearmart.operators.sequences import Sequences
+from wearmart.operators.skew import hot_key_filter, min_hot_rows
 from wearmart.periods import ALL_TIME, Period
 from wearmart.schemas import ACTIVITY_COLUMNS, MART
+from wearmart.scratch import materialize
+from wearmart.session import scan_tasks
 
 # The most rows one report holds.
 REPORT_LIMIT = 5000
 
-REPORT_COLUMNS = ["row_no", *MART.names]
-
 
 def report_order() -> list[Column]:
     """Newest hour first. The device breaks ties, so the cap always cuts at the same row."""
@@ -34,21 +35,32 @@ def report_for(
     """One user's report of the hours that lie wholly within the period, numbered by ``row_no``.
 
     Each task keeps only its best ``limit`` rows, so the user's history is never sorted whole.
+    Where so many tasks read the mart that even those rows would add up, old hours are cut first.
     """
     if not user_id:
         raise ValueError("a report needs a user id")
     rows = wholly_within(mart.where(F.col("user_id") == user_id), period)
+    if scan_tasks(mart) * limit > min_hot_rows(mart.sparkSession):
+        rows = _newest_hours(rows, limit)
     row_no = F.row_number().over(Window.partitionBy("user_id").orderBy(*report_order()))
     return rows.orderBy(*report_order()).limit(limit).select(row_no.alias("row_no"), *MART.names)
 
 
 def all_reports(mart: DataFrame, period: Period = ALL_TIME, limit: int = REPORT_LIMIT) -> DataFrame:
-    """Every user's report, each as :func:`report_for` gives it."""
-    return (
-        with_positions(wholly_within(mart, period))
-        .where(F.col("position") <= limit)
-        .select(F.col("position").cast("int").alias("row_no"), *MART.names)
-    )
+    """Every user's report, each as :func:`report_for` gives it.
+
+    A user who holds much of the mart is cut down to their newest hours before any row is shuffled.
+    """
+    rows = wholly_within(_owned(mart), period)
+    position = F.row_number().over(Window.partitionBy("user_id").orderBy(*report_order()))
+    is_hot = hot_key_filter(rows, ["user_id"])
+    if is_hot is None:
+        numbered = rows.withColumn("position", position)
+    else:
+        newest = with_positions(materialize(_newest_hours(rows.where(is_hot), limit), "newest"))
+        numbered = rows.where(~is_hot).withColumn("position", position).unionByName(newest)
+    row_no = F.col("position").cast("int").alias("row_no")
+    return numbered.where(F.col("position") <= limit).select(row_no, *MART.names)
 
 
 def page_index(usage: DataFrame, page_size: int = REPORT_LIMIT) -> DataFrame:
@@ -71,6 +83,28 @@ def page_index(usage: DataFrame, page_size: int = REPORT_LIMIT) -> DataFrame:
 
 
 def with_positions(usage: DataFrame) -> DataFrame:
-    """Number each user's hourly rows in report order. The empty id is nobody's and left out."""
-    owned = usage.where(F.col("user_id") != "")
-    return Sequences.of(owned, ["user_id"], report_order()).numbered("position").rows
+    """Number each user's hourly rows in report order."""
+    return Sequences.of(_owned(usage), ["user_id"], report_order()).numbered("position").rows
+
+
+def _owned(usage: DataFrame) -> DataFrame:
+    """The empty id is nobody's, so its rows are in no report."""
+    return usage.where(F.col("user_id") != "")
+
+
+def _newest_hours(rows: DataFrame, limit: int) -> DataFrame:
+    """The rows of just enough of each user's newest hours to fill a report.
+
+    One row per user is broadcast, so this is for a single user or for the hot ones.
+    """
+    newest_first = Window.partitionBy("user_id").orderBy(F.desc("period_start"))
+    oldest_needed = (
+        rows.groupBy("user_id", "period_start")
+        .count()
+        .withColumn("newer_rows", F.sum("count").over(newest_first) - F.col("count"))
+        .where(F.col("newer_rows") < limit)
+        .groupBy("user_id")
+        .agg(F.min("period_start").alias("oldest_needed"))
+    )
+    marked = rows.join(F.broadcast(oldest_needed), "user_id")
+    return marked.where(F.col("period_start") >= F.col("oldest_needed")).select(rows.columns)

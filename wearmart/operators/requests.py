@@ -15,6 +15,7 @@ from wearmart.functions.time import hour_start
 from wearmart.operators.documents import DEFAULT_FORMAT, FORMATS
 from wearmart.operators.reports import REPORT_LIMIT, with_positions
 from wearmart.operators.sequences import Sequences
+from wearmart.operators.skew import hot_key_filter
 from wearmart.schemas import MART
 from wearmart.session import fits_broadcast, shuffle_partitions
 
@@ -24,9 +25,6 @@ OK, NO_USER, BAD_FORMAT = 200, 401, 422
 # Rows are fetched in blocks of this many positions; a request wastes under two blocks.
 _BLOCK_ROWS = 128
 
-# The requests for one block are spread over up to this many tasks.
-_LANES = 32
-
 # Up to this many callers are looked up by a filter that the scan can use to skip data.
 _MAX_LISTED_CALLERS = 256
 
@@ -65,8 +63,8 @@ def narrow_to_callers(mart: DataFrame, checked: DataFrame) -> DataFrame:
     Files are ordered by user, so a few callers cost a few lookups rather than a scan. With more
     callers than can be broadcast, sorting out the others would cost more than it saves.
     """
-    callers = checked.where(F.col("status") == OK).select("user_id").distinct()
-    listed = [row.user_id for row in callers.take(_MAX_LISTED_CALLERS + 1)]
+    callers = checked.where(F.col("status") == OK).select("user_id")
+    listed = [row.user_id for row in callers.distinct().take(_MAX_LISTED_CALLERS + 1)]
     if len(listed) <= _MAX_LISTED_CALLERS:
         return mart.where(F.col("user_id").isin(listed))
     return mart.join(callers, "user_id", "left_semi") if fits_broadcast(callers) else mart
@@ -137,19 +135,21 @@ def fetch_reports(
         skipped,
         returned,
         F.explode(F.sequence(block_of(skipped), block_of(skipped + returned - 1))).alias("block"),
-        F.pmod(F.xxhash64(*key), F.lit(_LANES)).alias("lane"),
-    )
-    slot = ["user_id", "block", "lane"]
-    offered = (
-        with_positions(mart)
-        .withColumn("block", block_of(F.col("position") - 1))
-        .join(wanted.select(slot).distinct(), ["user_id", "block"])
-        # The next join multiplies rows, so its input must not be merged into few tasks by size.
-        .repartition(shuffle_partitions(mart.sparkSession), *slot)
     )
+    offered = with_positions(mart).withColumn("block", block_of(F.col("position") - 1))
+    slot, tasks = ["user_id", "block"], shuffle_partitions(mart.sparkSession)
+    if (is_hot := hot_key_filter(wanted, ["user_id"])) is not None:
+        # A busy caller's requests are spread over lanes, each with its own copy of a block.
+        lane = F.when(is_hot, F.pmod(F.xxhash64(*key), F.lit(tasks))).otherwise(0)
+        wanted = wanted.withColumn("lane", lane)
+        offered = offered.join(wanted.select(*slot, "lane").distinct(), slot)
+        slot = [*slot, "lane"]
+
     row_no = F.col("position") - skipped
     return (
-        offered.join(wanted, slot)
+        # The join multiplies rows, so its input must not be merged into few tasks by size.
+        offered.repartition(tasks, *slot)
+        .join(wanted, slot)
         .where(row_no.between(1, returned))
         .select(*key, row_no.cast("int").alias("row_no"), *MART.names)
     )

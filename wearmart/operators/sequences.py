@@ -149,6 +149,8 @@ def value_at_share(value: str, numerator: int, denominator: int) -> Column:
     return F.max(F.when((reached >= 0) & (reached < denominator), F.col(value)))
 
 
-def ranked(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
+def ranked(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot_among: DataFrame | None = None
+) -> Sequences:
     """Give each row its ``rank`` within its key, and the key's ``size``."""
-    return Sequences.of(rows, keys, order).numbered("rank").totals(size=F.count("*"))
+    return Sequences.of(rows, keys, order, hot_among).numbered("rank").totals(size=F.count("*"))

@@ -7,7 +7,7 @@ every row is processed on one route or the other, so results never depend on it.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wearmart.functions.predicates import is_one_of
@@ -24,26 +24,28 @@ _SAMPLED_ROWS_PER_HOT_KEY = 500
 _SMALL_ROW_BYTES = 4
 
 
+def min_hot_rows(spark: SparkSession) -> int:
+    """How many rows of one key a single task may always be given."""
+    return int(spark.conf.get(HOT_KEY_MIN_ROWS, str(_DEFAULT_MIN_ROWS)))
+
+
 def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A filter for the keys with more rows than one shuffle task's fair share, if there are any.
 
     There are fewer such keys than shuffle partitions. Anything with one row per hot key is
     therefore small enough to broadcast, however large the data.
     """
-    spark = rows.sparkSession
-    tasks = shuffle_partitions(spark)
-    min_rows = int(spark.conf.get(HOT_KEY_MIN_ROWS, str(_DEFAULT_MIN_ROWS)))
+    min_rows = min_hot_rows(rows.sparkSession)
     if estimated_bytes(rows) < _SMALL_ROW_BYTES * min_rows:
         return None
 
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
     fingerprint = f"xxhash64({', '.join(keys)})"
-    sample = rows.sample(fraction, seed=0).select(F.expr(fingerprint).alias("fingerprint"))
-    largest = sample.rollup("fingerprint").count().orderBy(F.desc("count")).limit(tasks + 1)
-    counts = dict(largest.collect())
-    threshold = max(counts.pop(None, 0) / tasks, min_rows * fraction)
-    hot = [key for key, count in counts.items() if count > threshold]
-    return is_one_of(fingerprint, hot) if hot else None
+    counts = rows.sample(fraction, seed=0).groupBy(F.expr(fingerprint)).count()
+    fair_share = counts.agg(F.sum("count")).scalar() / shuffle_partitions(rows.sparkSession)
+    hot = counts.where(F.col("count") > F.greatest(fair_share, F.lit(min_rows * fraction)))
+    fingerprints = [found for found, _ in hot.collect()]
+    return is_one_of(fingerprint, fingerprints) if fingerprints else None
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -154,31 +154,39 @@ def wear_calendar(
     worn = (
         events.where(Period.days(first_day, last_day).holds("event_ts"))
         .groupBy(*PAIR, _event_day())
-        .agg(F.struct(F.count("*").alias("event_count"), _active_hours()).alias("use"))
-        .groupBy(*PAIR)
-        .agg(F.map_from_entries(F.collect_list(F.struct("event_day", "use"))).alias("use_by_day"))
+        .agg(F.count("*").alias("event_count"), _active_hours())
     )
-    day = F.col("event_day")
+    # Each registered pair starts with a row on the calendar's eve. Only these rows and the active
+    # days are ordered; each then yields the idle days up to the next.
+    eve = first_day - DAY
+    registered = customers.select(*PAIR, F.lit(eve).alias("event_day"))
+    day, by_day = F.col("event_day"), Window.partitionBy(*PAIR).orderBy("event_day")
+    begins_streak = (day == first_day) | (F.datediff(day, F.lag(day).over(by_day)) > 1)
+    streak_start = F.max(F.when(F.col("begins_streak"), day)).over(by_day)
+    next_active_day = F.coalesce(F.lead(day).over(by_day), F.lit(last_day + DAY))
+
+    def if_active(name: str) -> Column:
+        return F.when(F.col("idle_streak") == 0, F.col(name)).otherwise(0).alias(name)
 
-    def use(name: str) -> Column:
-        return F.coalesce(F.col("use_by_day")[day][name], F.lit(0)).alias(name)
-
-    def days_since(breaks_streak: Column) -> Column:
-        last_break = F.max(F.when(breaks_streak, day)).over(Window.partitionBy(*PAIR).orderBy(day))
-        return F.datediff(day, F.coalesce(last_break, F.lit(first_day - DAY)))
-
-    all_days = F.explode(F.sequence(F.lit(first_day), F.lit(last_day)))
     return (
-        customers.select(*PAIR)
-        .join(worn, PAIR, "left")
-        .withColumn("event_day", all_days)
-        .select(*PAIR, day, use("event_count"), use("active_hours"))
+        worn.unionByName(registered, allowMissingColumns=True)
         .withColumns(
             {
-                "active_streak": days_since(F.col("event_count") == 0),
-                "idle_streak": days_since(F.col("event_count") > 0),
+                "is_registered": F.first(day).over(by_day) == eve,
+                "begins_streak": begins_streak,
+                "idle_days": F.datediff(next_active_day, day) - 1,
             }
         )
+        .where(F.col("is_registered"))
+        .withColumn("active_streak", F.datediff(day, streak_start) + 1)
+        .withColumn("idle_streak", F.explode(F.sequence(F.lit(0), "idle_days")))
+        .select(
+            *PAIR,
+            F.date_add(day, "idle_streak").alias("event_day"),
+            *map(if_active, ["event_count", "active_hours", "active_streak"]),
+            "idle_streak",
+        )
+        .where(day != eve)
     )
 
 

@@ -7,13 +7,18 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 from itertools import count
+from threading import Event, Thread
 from time import monotonic, sleep
 
+from py4j.protocol import Py4JError
+
 from wearmart.folders import Folder
 from wearmart.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+_RENEWALS_PER_LEASE = 5
+
 
 class RunInProgress(RuntimeError):
     """Another run is writing to the warehouse."""
@@ -46,22 +51,34 @@ DEFAULT_RETRY = RetryPolicy()
 
 
 @contextmanager
-def exclusive_run(warehouse: Warehouse, lease: timedelta = timedelta(hours=6)) -> Iterator[None]:
+def exclusive_run(warehouse: Warehouse, lease: timedelta = timedelta(minutes=10)) -> Iterator[None]:
     """Be the warehouse's only writer for a block, or raise :class:`RunInProgress`.
 
     A run announces itself with a marker file and then looks for others, so of two runs that
-    start together at least one sees the other. The marker of a run that was killed stops
-    counting after ``lease``, which must be longer than any run.
+    start together at least one sees the other. It renews the marker for as long as it lives;
+    that of a run that was killed stops counting after ``lease``.
     """
     runs = Folder(warehouse.spark, warehouse.location("_running"))
-    own = f"run-{uuid.uuid4().hex}"
+    own, finished = f"run-{uuid.uuid4().hex}", Event()
+
+    def renew() -> None:
+        while not finished.wait(lease.total_seconds() / _RENEWALS_PER_LEASE):
+            try:
+                runs.renew_marker(own)
+            except Py4JError as error:
+                logger.warning("could not renew %s: %s", runs.child(own), error)
+
     runs.make_marker(own)
+    renewer = Thread(target=renew, daemon=True)
+    renewer.start()
     try:
-        started = runs.modified_times()
-        now = started.pop(own)
-        for other, since in started.items():
-            if now - since < lease:
-                raise RunInProgress(f"{runs.child(other)} has been running since {since}")
+        renewed = runs.modified_times()
+        now = renewed.pop(own)
+        for other, last_seen in renewed.items():
+            if now - last_seen < lease:
+                raise RunInProgress(f"{runs.child(other)} was still running at {last_seen}")
         yield
     finally:
+        finished.set()
+        renewer.join()
         runs.discard(own)

@@ -55,7 +55,8 @@ def stage_customers(warehouse: Warehouse, customers: DataFrame, null_text: str =
 def stage_telemetry(warehouse: Warehouse, events: DataFrame, hour: Period) -> None:
     """Roll up one hour of events and replace that hour in staging, even with nothing."""
     _require_clock_hour(hour)
-    warehouse.telemetry_staging.replace(rollup_period(events, hour), hour)
+    # The rollup leaves the pairs evenly spread, and nobody looks up single users in staging.
+    warehouse.telemetry_staging.replace(rollup_period(events, hour), hour, shuffle=False)
 
 
 def build_mart_hour(warehouse: Warehouse, hour: Period) -> None:

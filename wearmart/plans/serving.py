@@ -2,7 +2,7 @@
 
 from wearmart.periods import Period
 from wearmart.plans.attempts import DEFAULT_RETRY, RetryPolicy
-from wearmart.sources.databases import DatabaseTable
+from wearmart.sources.databases import DatabaseTable, period_condition
 from wearmart.sources.warehouse import Warehouse
 
 
@@ -25,12 +25,12 @@ def copy_to_database(
     if not (period.is_bounded and period.is_whole_hours):
         raise ValueError(f"a copy covers whole clock hours between two bounds, got {period}")
     spark, rows = warehouse.spark, warehouse.mart.read(period)
-    expected = rows.count()
+    expected, in_period = rows.count(), period_condition(period, "period_start")
 
     def replace() -> None:
-        target.delete(spark, "period_start", period)
+        target.delete(spark, in_period)
         target.append(rows, connections)
-        if (stored := target.count(spark, "period_start", period)) != expected:
+        if (stored := target.count(spark, in_period)) != expected:
             raise IncompleteCopy(f"{target.name} holds {stored} rows of {period}, not {expected}")
 
     retry.run("database copy", replace)

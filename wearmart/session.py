@@ -1,5 +1,6 @@
 """The Spark session and its settings."""
 
+import math
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -16,6 +17,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A job runs dozens of plans, again and again; the default cache would recompile them each time.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Each start of a stream would otherwise get a class loader of its own, and miss that cache.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -46,6 +49,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def scan_tasks(rows: DataFrame) -> int:
+    """About how many tasks it takes to read the rows."""
+    return math.ceil(estimated_bytes(rows) / rows.sparkSession._jconf.filesMaxPartitionBytes())
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table is within the session's limit for broadcasting the side of a join."""
     return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()

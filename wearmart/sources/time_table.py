@@ -88,7 +88,7 @@ class TimeTable(Table):
         self.create()
         self.append(rows.join(self.read(within), list(key), "left_anti"))
 
-    def replace(self, rows: DataFrame, within: Times = ALL_TIME) -> None:
+    def replace(self, rows: DataFrame, within: Times = ALL_TIME, shuffle: bool = True) -> None:
         """Make the table hold exactly the given rows ``within``, even if that is none.
 
         Rows at other times are ignored, and stored rows at other times stay. If nothing is
@@ -102,9 +102,9 @@ class TimeTable(Table):
             outdated += self._partitions_of(self.scan(cut).where(inside))
         if outdated:
             kept = self.scan(cut).where(~inside).select(self.schema.names)
-            self._rewrite(outdated, kept.union(fresh))
+            self._rewrite(outdated, kept.union(fresh), shuffle)
         else:
-            self.append(fresh)
+            self.append(fresh, shuffle)
 
     def merge(self, rows: DataFrame, key: Sequence[str], within: Times) -> None:
         """Insert the rows that lie ``within``, each in place of any stored row with its key."""

@@ -16,6 +16,9 @@ from wearmart.sources.warehouse import Warehouse
 _PIECE_BYTES = 1 << 39
 _MIN_PIECES = 3
 
+# This much of the table is enough to choose where to cut it.
+_SAMPLE_BYTES = 1 << 26
+
 
 def read_feed(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
@@ -78,7 +81,8 @@ def replay(rows: DataFrame, order_by: str, job: Callable[[DataFrame], DataStream
 
 def _piece_number(rows: DataFrame, order_by: str, pieces: int) -> Column:
     shares = [piece / pieces for piece in range(1, pieces)]
-    (cuts,) = rows.agg(F.percentile_approx(order_by, shares, 1000).cast("array<string>")).first()
+    sample = rows.sample(_SAMPLE_BYTES / max(estimated_bytes(rows), _SAMPLE_BYTES), seed=0)
+    (cuts,) = sample.agg(F.percentile_approx(order_by, shares, 1000).cast("array<string>")).first()
     data_type = rows.schema[order_by].dataType
     up_to_a_cut = (
         F.when(F.col(order_by) <= F.lit(cut).cast(data_type), piece)

@@ -1,23 +1,26 @@
 """Watch the fleet as events arrive: device state, error rates and alerts."""
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from wearmart import schemas
 from wearmart.operators.alerts import (
     SILENCE_HOURS,
+    activity_spans,
     battery_drops,
     device_states,
     last_battery_readings,
-    last_event_times,
+    open_spans,
     silences,
 )
 from wearmart.operators.customers import upsert
 from wearmart.operators.enrich import with_customer
-from wearmart.schemas import LOW_BATTERY_ALERTS, PAIR, SILENCE_ALERTS
+from wearmart.schemas import LOW_BATTERY_ALERTS, PAIR, SILENCE_ALERTS, TEXT, TIME, required
 from wearmart.scratch import materialize
 from wearmart.sources.files import Sources
 from wearmart.sources.tables import BatchTable, VersionedTable
@@ -28,6 +31,17 @@ from wearmart.streaming.windows import DEFAULT_LATENESS, sliding_error_rates
 DEVICE_STATE = "device_state"
 ERROR_RATES = "error_rates"
 
+_SPANS = StructType(
+    required(user_id=TEXT, prosthesis_id=TEXT, first_event_ts=TIME, last_event_ts=TIME)
+)
+
+
+class _Findings(NamedTuple):
+    """A batch's alerts, and the rows that the next batch needs to know of the past."""
+
+    alerts: DataFrame
+    memory: DataFrame
+
 
 def track_devices(warehouse: Warehouse, events: DataFrame) -> DataStreamWriter:
     """Keep each pair's latest known state, in whatever order events arrive.
@@ -66,12 +80,15 @@ def error_rates(warehouse: Warehouse) -> DataFrame:
 def watch_batteries(warehouse: Warehouse, events: DataFrame, sources: Sources) -> DataStreamWriter:
     """Alert, with the wearer's email, each time a battery gets low. Needs events in time order."""
 
-    def find_alerts(readings: DataFrame) -> DataFrame:
-        return with_customer(battery_drops(readings).where(~F.col("seen")), sources.customers())
+    def examine(batch: DataFrame, memory: DataFrame) -> _Findings:
+        fresh = batch.withColumn("is_new", F.lit(True))
+        known = fresh.unionByName(memory, allowMissingColumns=True)
+        drops = battery_drops(known).where(F.col("is_new"))
+        return _Findings(with_customer(drops, sources.customers()), last_battery_readings(known))
 
     readings = events.select(*PAIR, "event_ts", "event_id", "battery_level")
-    job, alerts = "watch_batteries", low_battery_alerts(warehouse)
-    return _watch(warehouse, job, readings, find_alerts, last_battery_readings, alerts)
+    alerts = low_battery_alerts(warehouse)
+    return _watch(warehouse, "watch_batteries", readings, examine, readings.schema, alerts)
 
 
 def low_battery_alerts(warehouse: Warehouse) -> BatchTable:
@@ -87,15 +104,11 @@ def watch_silences(
     The clock is the newest event of any device, so the alert does not wait for the silent one.
     """
 
-    def find_alerts(times: DataFrame) -> DataFrame:
-        return silences(times, silence_hours)
-
-    def remember(times: DataFrame) -> DataFrame:
-        return last_event_times(times, silence_hours)
+    def examine(batch: DataFrame, memory: DataFrame) -> _Findings:
+        spans = materialize(activity_spans(batch, silence_hours), "spans").unionByName(memory)
+        return _Findings(silences(spans, silence_hours), open_spans(spans, silence_hours))
 
-    times = events.select(*PAIR, "event_ts")
-    job, alerts = "watch_silences", silence_alerts(warehouse)
-    return _watch(warehouse, job, times, find_alerts, remember, alerts)
+    return _watch(warehouse, "watch_silences", events, examine, _SPANS, silence_alerts(warehouse))
 
 
 def silence_alerts(warehouse: Warehouse) -> BatchTable:
@@ -107,26 +120,25 @@ def _watch(
     warehouse: Warehouse,
     job: str,
     stream: DataFrame,
-    find_alerts: Callable[[DataFrame], DataFrame],
-    remember: Callable[[DataFrame], DataFrame],
+    examine: Callable[[DataFrame, DataFrame], _Findings],
+    memory_schema: StructType,
     alerts: BatchTable,
 ) -> DataStreamWriter:
     """Look for alerts in each batch together with the rows remembered from the one before.
 
     The memory is a table with at most one row per pair, versioned by batch. Per-key state in
     Python would send all events of a flooding device through one function call; this way they
-    are aggregated or split like those of any batch job. Remembered rows are marked ``seen``.
+    are aggregated or split like those of any batch job.
     """
     path = f"{progress_folder(warehouse, job)}/memory"
-    memory = VersionedTable(warehouse.spark, path, stream.schema)
+    memory = VersionedTable(warehouse.spark, path, memory_schema)
 
     def write(batch: DataFrame, batch_no: int) -> None:
         # The memory is written last, so a batch that has its version was handled in full.
         if memory.version() != batch_no:
-            earlier = memory.read().withColumn("seen", F.lit(True))
-            rows = batch.withColumn("seen", F.lit(False)).unionByName(earlier)
-            alerts.write_batch(find_alerts(rows), batch_no)
-            memory.replace(remember(rows), batch_no)
+            findings = examine(batch, memory.read())
+            alerts.write_batch(findings.alerts, batch_no)
+            memory.replace(findings.memory, batch_no)
 
     alerts.create()
     return for_each_batch(stream, warehouse, job, write)
