@@ -4,9 +4,14 @@ import json
 
 import pytest
 
+from tests.support import values
+from wearmart import schemas
 from wearmart.cli import build_parser, main
 from wearmart.plans.attempts import RunInProgress, exclusive_run
+from wearmart.plans.customers import restore_staging
 from wearmart.plans.reporting import USER_REPORTS
+from wearmart.plans.summaries import daily_mart
+from wearmart.sources.files import FileSources
 from wearmart.sources.warehouse import MART
 
 
@@ -67,6 +72,18 @@ def test_a_restored_mart_is_caught_up_and_put_to_use(spark, run, warehouse, tmp_
     assert not answered.isEmpty() and answered.subtract(reported).isEmpty()
 
 
+def test_erasure_reaches_the_tables_derived_from_the_mart(run, warehouse, odd_dir):
+    restore_staging(warehouse, FileSources(warehouse.spark, odd_dir).customer_snapshots())
+    run("backfill")
+    run("refresh-daily")
+    run("compact-mart", "--into", "monthly", sources=False)
+    derived = [daily_mart(warehouse), warehouse.hourly_table("monthly", schemas.MART)]
+    users_before = [set(values(table.read(), "user_id")) for table in derived]
+    run("erase-departed", "--other-marts", "monthly")
+    for table, users in zip(derived, users_before, strict=True):
+        assert users - set(values(table.read(), "user_id")) == {"u-gone", "7"}
+
+
 def test_an_empty_or_absent_customer_table_erases_nobody(run, empty_dir):
     with pytest.raises(SystemExit, match="every user"):
         run("erase-departed", "--sources", empty_dir, sources=False)

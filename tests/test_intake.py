@@ -97,7 +97,7 @@ def test_resent_and_kept_events_add_up_to_the_input(spark, warehouse):
     ids = [row[0] for row in rows]
     resent = intake.drop_resent_events(warehouse, events_of(spark, rows))
     assert values(resent, "event_id", "kept_event_id") == [(ids[1], ids[0]), (ids[2], ids[0])]
-    kept = warehouse.event_table(intake.DISTINCT_EVENTS, EVENTS).read()
+    kept = intake.distinct_events(warehouse).read()
     assert values(kept, *EVENTS.names) == [rows[0], rows[3]]
 
 

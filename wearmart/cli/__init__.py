@@ -7,7 +7,7 @@ from contextlib import nullcontext
 
 from pyspark.sql import SparkSession
 
-from wearmart.cli import analysis, intake, mart, reports, streams
+from wearmart.cli import analysis, erasure, intake, mart, reports, streams
 from wearmart.cli.commands import Run
 from wearmart.plans.attempts import exclusive_run
 from wearmart.scratch import scratch_scope
@@ -18,7 +18,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
     parser = argparse.ArgumentParser(prog="wearmart", description=__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
-    for group in (mart, intake, reports, streams, analysis):
+    for group in (mart, intake, erasure, reports, streams, analysis):
         for command in group.commands:
             purpose = command.purpose
             subparser = subparsers.add_parser(command.name, help=purpose, description=purpose)

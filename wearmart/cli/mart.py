@@ -15,7 +15,7 @@ from wearmart.cli.commands import (
 )
 from wearmart.operators.intake import valid_messages
 from wearmart.operators.quality import reconcile_mart
-from wearmart.plans import erasure, maintenance, serving, summaries
+from wearmart.plans import maintenance, serving, summaries
 from wearmart.plans.refresh import refresh_hour
 
 commands = Commands()
@@ -104,12 +104,3 @@ def copy_to_database(run: Run) -> None:
     """Replace a range of hours in the database table that reports are served from."""
     target = database_table(run.options.databases, "mart")
     serving.copy_to_database(run.warehouse, target, run.period)
-
-
-@commands.add(*WAREHOUSE, SOURCES, exclusive=True)
-def erase_departed(run: Run) -> None:
-    """Erase the users who are no longer in the customer table."""
-    current = run.sources.customers()
-    if current.isEmpty():
-        raise SystemExit("the customer table is empty, so every user would be erased")
-    erasure.erase_departed_users(run.warehouse, current)

@@ -13,7 +13,7 @@ from wearmart.operators.components import component_roots
 from wearmart.operators.skew import lookup, with_group_totals
 from wearmart.schemas import PAIR
 from wearmart.scratch import materialize
-from wearmart.session import shuffle_partitions
+from wearmart.session import estimated_bytes, tasks_for
 
 # How strongly each shared detail, next to a similar name, speaks for one person.
 EVIDENCE_WEIGHTS = {"mailbox": 1.0, "prosthesis": 0.95, "country": 0.8, "name": 0.6}
@@ -21,6 +21,9 @@ EVIDENCE_WEIGHTS = {"mailbox": 1.0, "prosthesis": 0.95, "country": 0.8, "name":
 # Details that many strangers share. They count only as far as the name is rare.
 _WEAK_EVIDENCE = ["country", "name"]
 
+# About how many match keys a record becomes.
+_KEYS_PER_RECORD = 60
+
 
 def account_groups(customers: DataFrame) -> DataFrame:
     """Group the users joined by any chain of shared prostheses or email addresses."""
@@ -81,7 +84,7 @@ def _numbered_records(customers: DataFrame) -> DataFrame:
     The numbers rise with the ids and stand in for them among the many match keys. They come from
     a total order, so a task that is run again gives its rows the same ones.
     """
-    tasks = shuffle_partitions(customers.sparkSession)
+    tasks = tasks_for(customers.sparkSession, _KEYS_PER_RECORD * estimated_bytes(customers))
     in_order = customers.repartitionByRange(tasks, *PAIR).sortWithinPartitions(*PAIR)
     records = in_order.select(
         F.monotonically_increasing_id().alias("record"),

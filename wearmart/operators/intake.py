@@ -11,11 +11,14 @@ from wearmart.functions.metrics import ERROR, MOVEMENT, OTHER
 from wearmart.functions.time import day_of, hour_start, hours, micros_between, minutes, time_literal
 from wearmart.operators.sequences import ranked, value_at_share
 from wearmart.schemas import EVENTS, PAIR, REQUIRED_READING_COLUMNS
-from wearmart.session import shuffle_partitions
+from wearmart.session import shuffle_partitions, tasks_for
 
 # Minutes of seed events for a user's first, second and any further device.
 SEED_MINUTES = (120, 90, 60)
 
+# About what one stored event takes.
+_EVENT_BYTES = 16
+
 
 def check_messages(inbox: DataFrame) -> DataFrame:
     """Each message once, with ``missing_column``: the first required column it lacks, or null.
@@ -115,15 +118,15 @@ def generate_events(devices: DataFrame, anchor: datetime, above_id: int = 0) ->
     ``devices`` has one row per pair with the ``event_count`` wanted for it.
     """
     # Each device gets a block of ids, so the generated rows themselves are never shuffled for it.
-    block = devices.agg(F.max("event_count")).first()[0] or 0
+    block, total = devices.agg(F.max("event_count"), F.sum("event_count")).fillna(0).first()
     age = F.col("age")
     # The sample pattern: every 17th minute an error, every other 3rd a movement, and readings
     # that cycle from 50, 10 and 100 with periods of 20, 7 and 30 minutes.
     event_type = F.when(age % 17 == 0, ERROR).when(age % 3 == 0, MOVEMENT).otherwise(OTHER)
     return (
         with_unique_ids(devices.where(F.col("event_count") > 0), "device_no", PAIR)
-        # A device becomes about a hundred rows, so even a small input needs all tasks.
-        .repartition(shuffle_partitions(devices.sparkSession), *PAIR)
+        # A device becomes about a hundred rows, so the tasks are sized by their output.
+        .repartition(tasks_for(devices.sparkSession, total * _EVENT_BYTES), *PAIR)
         .withColumn("age", F.explode(F.sequence(F.lit(1), F.col("event_count").cast("int"))))
         .select(
             ((F.col("device_no") - 1) * block + age + above_id).alias("event_id"),

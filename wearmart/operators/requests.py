@@ -17,7 +17,7 @@ from wearmart.operators.reports import REPORT_LIMIT, with_positions
 from wearmart.operators.sequences import Sequences
 from wearmart.operators.skew import hot_key_filter
 from wearmart.schemas import MART
-from wearmart.session import fits_broadcast, shuffle_partitions
+from wearmart.session import estimated_bytes, fits_broadcast, tasks_for
 
 # HTTP statuses of a request.
 OK, NO_USER, BAD_FORMAT = 200, 401, 422
@@ -137,7 +137,10 @@ def fetch_reports(
         F.explode(F.sequence(block_of(skipped), block_of(skipped + returned - 1))).alias("block"),
     )
     offered = with_positions(mart).withColumn("block", block_of(F.col("position") - 1))
-    slot, tasks = ["user_id", "block"], shuffle_partitions(mart.sparkSession)
+    tasks = tasks_for(
+        mart.sparkSession, estimated_bytes(mart) + _BLOCK_ROWS * estimated_bytes(located)
+    )
+    slot = ["user_id", "block"]
     if (is_hot := hot_key_filter(wanted, ["user_id"])) is not None:
         # A busy caller's requests are spread over lanes, each with its own copy of a block.
         lane = F.when(is_hot, F.pmod(F.xxhash64(*key), F.lit(tasks))).otherwise(0)

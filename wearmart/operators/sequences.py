@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wearmart.functions.metrics import latest_known
 from wearmart.operators.skew import hot_key_filter, totals_by_broadcast, totals_by_window
 from wearmart.scratch import materialize
-from wearmart.session import shuffle_partitions
+from wearmart.session import estimated_bytes, tasks_for
 
 
 @dataclass(frozen=True)
@@ -45,7 +45,7 @@ class Sequences:
         is_hot = hot_key_filter(sampled, keys) if keys else F.lit(True)
         if is_hot is None:
             return cls(keys, order, rows)
-        tasks = shuffle_partitions(rows.sparkSession)
+        tasks = tasks_for(rows.sparkSession, estimated_bytes(rows))
         ranges = rows.where(is_hot).repartitionByRange(tasks, *keys, *order)
         # Range bounds are drawn anew by each evaluation, so the slices are fixed by writing them.
         sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()), "slices")

@@ -18,23 +18,28 @@ class IncompleteErasure(RuntimeError):
     """Rows of an erased user are still stored."""
 
 
-def erase_departed_users(warehouse: Warehouse, customers: DataFrame) -> DataFrame:
+def erase_departed_users(
+    warehouse: Warehouse, customers: DataFrame, other_tables: Sequence[Table] = ()
+) -> DataFrame:
     """Erase the users who are in customer staging but no longer in the customer table."""
     staged = warehouse.customer_staging.read().select("user_id").distinct()
     current = customers.select("user_id").distinct()
-    return erase_users(warehouse, staged.join(current, "user_id", "left_anti"))
+    return erase_users(warehouse, staged.join(current, "user_id", "left_anti"), other_tables)
 
 
-def erase_users(warehouse: Warehouse, users: DataFrame) -> DataFrame:
+def erase_users(
+    warehouse: Warehouse, users: DataFrame, other_tables: Sequence[Table] = ()
+) -> DataFrame:
     """Remove all rows of the users, check that none is left, and return how many there were.
 
+    That covers the events, both staging tables, the mart and any partitioned ``other_tables``.
     Customer staging goes last, once the other tables are verified. It is how departed users are
     found, so a run that stopped or failed earlier finds them again and finishes the job.
     """
     warehouse.events.create()
     warehouse.create_reporting_tables()
     users = materialize(users.select("user_id").distinct(), "erased-users")
-    usage_tables = [warehouse.events, warehouse.telemetry_staging, warehouse.mart]
+    usage_tables = [warehouse.events, warehouse.telemetry_staging, warehouse.mart, *other_tables]
     staging_versions = warehouse.customer_staging.all_versions()
 
     def locate(table: Table) -> tuple[str, DataFrame]:

@@ -114,10 +114,15 @@ def drop_resent_events(
     events = events.where(period.holds("event_ts"))
     resent = warehouse.publish(RESENT_EVENTS, resent_copies(events))
     kept = events.join(resent, "event_id", "left_anti")
-    warehouse.event_table(DISTINCT_EVENTS, EVENTS).replace(kept, period)
+    distinct_events(warehouse).replace(kept, period)
     return resent
 
 
+def distinct_events(warehouse: Warehouse) -> TimeTable:
+    """The events that :func:`drop_resent_events` kept."""
+    return warehouse.event_table(DISTINCT_EVENTS, EVENTS)
+
+
 def audit_required_columns(
     warehouse: Warehouse, tables: Mapping[str, tuple[DataFrame, Sequence[str]]]
 ) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from wearmart import schemas
 from wearmart.operators.sketches import daily_user_summaries
 from wearmart.operators.usage import daily_usage
 from wearmart.periods import ALL_TIME, Period
@@ -17,28 +18,33 @@ def refresh_daily_mart(
     warehouse: Warehouse, events: DataFrame, customers: DataFrame, days: Period = ALL_TIME
 ) -> TimeTable:
     """Replace whole days in the daily mart, and return that table."""
-    rows = daily_usage(_events_of(events, days), customers)
-    return _replace_days(warehouse, DAILY_MART, rows, [*PAIR, "event_day"], days)
+    table = daily_mart(warehouse)
+    table.replace(daily_usage(_events_of(events, days), customers), days)
+    return table
+
+
+def daily_mart(warehouse: Warehouse) -> TimeTable:
+    """Usage per day and pair, with customer details."""
+    path, order = warehouse.location(DAILY_MART), [*PAIR, "event_day"]
+    return TimeTable(warehouse.spark, path, schemas.DAILY_MART, "event_day", order, "month")
 
 
 def refresh_user_summaries(
     warehouse: Warehouse, events: DataFrame, days: Period = ALL_TIME
 ) -> TimeTable:
     """Replace whole days in the table of combinable user sketches, and return that table."""
-    rows = daily_user_summaries(_events_of(events, days))
-    return _replace_days(warehouse, USER_SUMMARIES, rows, [], days)
+    table = user_summaries(warehouse)
+    table.replace(daily_user_summaries(_events_of(events, days)), days)
+    return table
+
+
+def user_summaries(warehouse: Warehouse) -> TimeTable:
+    """Each day's event count and a sketch of its users."""
+    path = warehouse.location(USER_SUMMARIES)
+    return TimeTable(warehouse.spark, path, schemas.USER_SUMMARIES, "event_day", [], "month")
 
 
 def _events_of(events: DataFrame, days: Period) -> DataFrame:
     if not days.is_whole_days:
         raise ValueError(f"daily tables are refreshed by whole days, got {days}")
     return events.where(days.holds("event_ts"))
-
-
-def _replace_days(
-    warehouse: Warehouse, name: str, rows: DataFrame, order: list[str], days: Period
-) -> TimeTable:
-    path = warehouse.location(name)
-    table = TimeTable(warehouse.spark, path, rows.schema, "event_day", order, grain="month")
-    table.replace(rows, days)
-    return table

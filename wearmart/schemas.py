@@ -1,7 +1,9 @@
 """Declared schemas of the source, staging and mart tables. All times are UTC without a zone."""
 
 from pyspark.sql.types import (
+    BinaryType,
     DataType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -106,6 +108,15 @@ HOURLY_PARTIALS = StructType(
 
 MART = StructType(_HOUR_FIELDS + _CRM_FIELDS + _METRIC_FIELDS)
 
+DAILY_MART = StructType(
+    required(event_day=DateType(), user_id=TEXT, prosthesis_id=TEXT)
+    + _CRM_FIELDS
+    + _METRIC_FIELDS
+    + required(signal_readings=LONG, noise_readings=LONG, active_hours=LONG)
+)
+
+USER_SUMMARIES = StructType(required(event_day=DateType(), event_count=LONG, users=BinaryType()))
+
 DEVICE_STATE = StructType(
     required(user_id=TEXT, prosthesis_id=TEXT, last_event_ts=TIME, last_event_type=TEXT)
     + optional(last_signal_level=DOUBLE, last_noise_level=DOUBLE, last_battery_level=INT)

@@ -9,6 +9,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from wearmart.folders import Folder
+from wearmart.session import is_local
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -50,7 +51,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         # The executors of a cluster could not see a temporary folder on this machine.
-        if not spark.sparkContext.master.startswith("local"):
+        if not is_local(spark):
             raise ValueError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="wearmart-")
         spark.sparkContext.setCheckpointDir(root)

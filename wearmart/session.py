@@ -25,6 +25,11 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# A task's share of compressed files, which take about ten times that in memory.
+_TASK_BYTES = 16 << 20
+
 _MAX_PARALLEL_STEPS = 8
 
 
@@ -35,13 +40,38 @@ def build_session(
     builder = SparkSession.builder.appName("wearmart")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of the session with some settings changed. The caller's session stays as it is."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
+        copy.conf.set(name, value)
+    return copy
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks a shuffle is spread over before adaptive execution merges any."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(initial or spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+def tasks_for(spark: SparkSession, size_bytes: int) -> int:
+    """How many tasks to spread data over where adaptive execution cannot be left to choose.
+
+    That is one per core for small data, and up to all shuffle partitions for large data.
+    """
+    wanted = max(spark.sparkContext.defaultParallelism, size_bytes // _TASK_BYTES)
+    return min(wanted, shuffle_partitions(spark))
 
 
 def estimated_bytes(rows: DataFrame) -> int:

@@ -15,10 +15,16 @@ from wearmart.folders import Folder
 from wearmart.operators.frames import no_rows
 from wearmart.operators.skew import lookup
 from wearmart.schemas import LONG, optional
-from wearmart.session import fits_broadcast
+from wearmart.session import fits_broadcast, session_with
 
 _COMPLETE = "_COMPLETE"
 
+# Only the V2 Parquet reader can take a minimum or maximum from the files' statistics.
+_ANSWER_FROM_FOOTERS = {
+    "spark.sql.sources.useV1SourceList": "",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
+
 
 def partition_number(partition: str) -> int:
     """The number that names a partition folder, or the innermost of nested ones."""
@@ -78,10 +84,7 @@ class Table:
         if column == next(iter(self.partitions), None):
             names = (name for name in self.folder.names() if name.startswith(f"{column}="))
             return max(map(partition_number, names), default=None)
-        # Only the V2 reader can answer from statistics; the caller's session stays as it is.
-        session = self.spark.newSession()
-        session.conf.set("spark.sql.sources.useV1SourceList", "")
-        session.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+        session = session_with(self.spark, _ANSWER_FROM_FOOTERS)
         stored = session.read.schema(self.schema).parquet(self.path)
         return stored.agg(F.max(column)).first()[0]
 

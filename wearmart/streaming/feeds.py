@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from wearmart.folders import Folder
 from wearmart.scratch import scratch_path, scratch_scope
-from wearmart.session import estimated_bytes
+from wearmart.session import SHUFFLE_PARTITIONS, estimated_bytes, session_with, tasks_for
 from wearmart.sources.warehouse import Warehouse
 
 # A replay cuts a large table into pieces of this size, which bounds the state a batch builds up.
@@ -62,13 +62,16 @@ def drain(job: DataStreamWriter) -> None:
 
 
 def replay(rows: DataFrame, order_by: str, job: Callable[[DataFrame], DataStreamWriter]) -> None:
-    """Feed a table through a streaming job in consecutive pieces of about equal size.
+    """Feed a stored table through a streaming job in consecutive pieces of about equal size.
 
     Rows equal in ``order_by`` stay in one piece. The job is stopped after each piece and started
     again from its checkpoint for the next, as a scheduler would run it.
     """
-    spark = rows.sparkSession
-    pieces = max(_MIN_PIECES, estimated_bytes(rows) // _PIECE_BYTES)
+    size = estimated_bytes(rows)
+    pieces = max(_MIN_PIECES, size // _PIECE_BYTES)
+    # Every shuffle partition keeps a state store, and saves it after every batch even if empty.
+    tasks = tasks_for(rows.sparkSession, size // pieces)
+    spark = session_with(rows.sparkSession, {SHUFFLE_PARTITIONS: str(tasks)})
     feed = Folder(spark, scratch_path(spark, "replay"))
     divided = rows.withColumn("piece", _piece_number(rows, order_by, pieces))
     divided.write.partitionBy("piece").parquet(feed.child("waiting"))
