@@ -53,10 +53,11 @@ def test_a_seeded_environment_is_its_own_source(spark, run, tmp_path):
 
 
 def test_loaded_uploads_and_archives_reach_the_mart(spark, run, warehouse, odd_dir):
-    for command in ("copy-sources", "load-inbox", "import-archive", "apply-changes"):
+    for command in ("copy-sources", "import-archive", "apply-changes"):
         run(command)
-    for command in ("backfill", "reconcile"):
-        run(command, sources=False)
+    run("backfill", sources=False)
+    run("load-inbox", "--repair")
+    run("reconcile", sources=False)
     events = warehouse.events.read()
     assert events.count() > spark.read.parquet(f"{odd_dir}/telemetry_events.parquet").count()
     assert events.count() == events.select("event_id").distinct().count()

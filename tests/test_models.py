@@ -150,6 +150,12 @@ def test_planted_anomalies_rank_first_with_their_cause(spark):
     ]
 
 
+def test_no_single_feature_fills_the_top_of_the_ranking(spark, sample_dir):
+    top = devices.device_anomaly_ranking(spark, sample_dir).where("rank_no <= 50")
+    causes = values(top.groupBy("main_cause").count(), "count")
+    assert len(causes) >= 4 and max(causes) <= 30
+
+
 def test_every_device_day_is_ranked_by_a_finite_score(spark, data_dir):
     ranking = devices.device_anomaly_ranking(spark, data_dir)
     days = """SELECT DISTINCT user_id, prosthesis_id, event_ts::DATE AS event_day

@@ -15,6 +15,8 @@ from wearmart.cli.commands import (
 )
 from wearmart.plans import customers, intake
 from wearmart.plans.extract import extract_customers, extract_events
+from wearmart.plans.maintenance import rebuild_hours
+from wearmart.sources.warehouse import StoredSources
 
 commands = Commands()
 
@@ -22,6 +24,7 @@ _OUTSIDE_SOURCES = Option(
     "--sources", required=True, help="folder of source tables, or .json file of databases"
 )
 _ANCHOR = time_option("--anchor", "when the sample events end, by default now")
+_REPAIR = Option("--repair", action="store_true", help="also rebuild their hours in the mart")
 
 
 @commands.add(*WAREHOUSE, _OUTSIDE_SOURCES, _ANCHOR, exclusive=True)
@@ -46,10 +49,14 @@ def extract(run: Run) -> None:
     extract_events(run.warehouse, database_table(described, "events"), run.period)
 
 
-@commands.add(*WAREHOUSE, SOURCE_FILES, exclusive=True)
+@commands.add(*WAREHOUSE, SOURCE_FILES, _REPAIR, exclusive=True)
 def load_inbox(run: Run) -> None:
     """Append the uploaded readings to the stored event table."""
-    intake.load_inbox(run.warehouse, run.files.inbox())
+    warehouse = run.warehouse
+    hours = intake.load_inbox(warehouse, run.files.inbox())
+    if run.options.repair:
+        stored_customers = StoredSources(warehouse).customers()
+        rebuild_hours(warehouse.mart, warehouse.events.read(hours), stored_customers, hours)
 
 
 @commands.add(*WAREHOUSE, SOURCE_FILES, exclusive=True)

@@ -4,8 +4,6 @@ The score is the Mahalanobis distance from the fleet's usual day. It allows for
 move together, so a day with many errors and little noise stands out more than one with both.
 """
 
-from typing import NamedTuple
-
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,35 +27,22 @@ _FEATURES = {
 # A feature that rests on this many readings counts half, so that sparse days do not top the list.
 _HALF_TRUST_READINGS = 5
 
-# Days scoring above this are left out when the usual day is estimated the second time.
-_OUTLIER_SCORE = 5.0
-
-
-class _UsualDay(NamedTuple):
-    """The fleet's mean of each feature's deviation, and their covariance."""
+# This share of a normal distribution lies within this many standard deviations of its mean.
+_USUAL_SHARE, _USUAL_REACH = 0.99, 2.576
 
-    means: np.ndarray
-    covariance: np.ndarray
+_QUANTILE_ACCURACY = 1000
 
 
 def rank_device_days(events: DataFrame) -> DataFrame:
-    """Every device-day with its features, ``anomaly_score``, ``rank_no`` and ``main_cause``.
-
-    The usual day is estimated twice, the second time without the outliers, which would otherwise
-    widen it and hide one another.
-    """
+    """Every device-day with its features, ``anomaly_score``, ``rank_no`` and ``main_cause``."""
     days = materialize(_device_days(events), "device-days")
-    days = days.withColumn("deviations", _deviations(days))
-    rough = _usual_day(days)
-    usual = _usual_day(days.where(_score(rough) <= _OUTLIER_SCORE))
-    # If only outliers vary in a feature, a trace of the rough spread keeps them measurable.
-    usual = usual._replace(covariance=usual.covariance + 1e-3 * rough.covariance)
-
+    days = days.withColumn("deviations", _from_fleet_mean(days))
+    days = days.withColumn("deviations", _on_one_scale(days))
     scored = days.select(
         *PAIR,
         "event_day",
-        _score(usual).alias("anomaly_score"),
-        _main_cause(usual).alias("main_cause"),
+        _distance(days).alias("anomaly_score"),
+        _main_cause().alias("main_cause"),
         "event_count",
         *_FEATURES,
     )
@@ -82,7 +67,7 @@ def _device_days(events: DataFrame) -> DataFrame:
     )
 
 
-def _deviations(days: DataFrame) -> Column:
+def _from_fleet_mean(days: DataFrame) -> Column:
     """Each feature's distance from the fleet's mean, weighted by trust; 0 without readings.
 
     Features are compared by their square roots, which evens out their long upper tails.
@@ -96,37 +81,46 @@ def _deviations(days: DataFrame) -> Column:
     return F.array(*deviations)
 
 
-def _usual_day(days: DataFrame) -> _UsualDay:
-    deviations = [F.col("deviations")[i] for i in range(len(_FEATURES))]
-    moments = days.agg(
-        F.array(*map(F.avg, deviations)),
-        F.array(*(F.array(*(F.covar_pop(a, b) for b in deviations)) for a in deviations)),
-    ).first()
-    return _UsualDay(*(np.nan_to_num(np.array(moment, dtype=float)) for moment in moments))
-
-
-def _standardized(usual: _UsualDay) -> tuple[list[Column], np.ndarray]:
-    """The deviations in units of their spread, and their correlation. A constant one is 0."""
-    spreads = np.sqrt(np.diag(usual.covariance))
-    scales = np.divide(1, spreads, out=np.zeros_like(spreads), where=spreads > 1e-9)
-    values = [
-        (F.col("deviations")[i] - float(mean)) * float(scale)
-        for i, (mean, scale) in enumerate(zip(usual.means, scales, strict=True))
-    ]
-    return values, usual.covariance * np.outer(scales, scales)
+def _on_one_scale(days: DataFrame) -> Column:
+    """The deviations, each scaled so that its usual days reach as far as a normal variable's.
 
+    Scaling by the standard deviation would let a feature that is mostly 0, like the share of low
+    battery readings, fill the top of the list with days that are not rare at all. A constant
+    feature becomes 0.
+    """
 
-def _score(usual: _UsualDay) -> Column:
-    values, correlation = _standardized(usual)
-    whitening = np.linalg.inv(np.linalg.cholesky(correlation + 1e-6 * np.eye(len(values))))
-    independent = (sum(v * float(w) for v, w in zip(values, row, strict=True)) for row in whitening)
-    return F.sqrt(sum(part * part for part in independent))
+    def reach(deviation: Column) -> Column:
+        usual = F.percentile_approx(F.abs(deviation), _USUAL_SHARE, _QUANTILE_ACCURACY)
+        return F.greatest(usual, F.stddev_pop(deviation), F.lit(0.0))
+
+    reaches = days.agg(*map(reach, _deviations())).first()
+    scales = [_USUAL_REACH / found if found > 1e-9 else 0.0 for found in reaches]
+    return F.array(*(value * scale for value, scale in zip(_deviations(), scales, strict=True)))
+
+
+def _distance(days: DataFrame) -> Column:
+    """The Mahalanobis distance of the scaled deviations."""
+    # Outliers are pulled in for the estimate, or they would make their own pattern look usual.
+    limit = F.lit(_USUAL_REACH)
+    usual = [F.greatest(-limit, F.least(deviation, limit)) for deviation in _deviations()]
+    moments = days.agg(*(F.array(*(F.covar_pop(a, b) for b in usual)) for a in usual)).first()
+    covariance = np.nan_to_num(np.array(moments, dtype=float)) + 1e-3 * np.eye(len(usual))
+    spreads = np.sqrt(np.diag(covariance))
+    whitening = np.linalg.inv(np.linalg.cholesky(covariance / np.outer(spreads, spreads)))
+    independent = (
+        sum(value * weight for value, weight in zip(_deviations(), weights, strict=True))
+        for weights in whitening.tolist()
+    )
+    return F.sqrt(sum(part**2 for part in independent))
 
 
-def _main_cause(usual: _UsualDay) -> Column:
-    values, _ = _standardized(usual)
+def _main_cause() -> Column:
     causes = (
-        F.struct(F.abs(value).alias("size"), F.lit(name).alias("name"))
-        for value, name in zip(values, _FEATURES, strict=True)
+        F.struct(F.abs(deviation).alias("size"), F.lit(name).alias("name"))
+        for deviation, name in zip(_deviations(), _FEATURES, strict=True)
     )
     return F.greatest(*causes)["name"]
+
+
+def _deviations() -> list[Column]:
+    return [F.col("deviations")[i] for i in range(len(_FEATURES))]

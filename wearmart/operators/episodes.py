@@ -123,8 +123,7 @@ def _with_readings_before(
     )
     next_start = F.array_min(F.filter("starts", lambda moment: moment > event_ts))
     known = (
-        events.withColumn("hour", bucket_start("event_ts"))
-        .join(starts, pair_and_hour, "left")
+        lookup(events.withColumn("hour", bucket_start("event_ts")), starts, pair_and_hour)
         .groupBy(*PAIR, F.coalesce(next_start, F.col("hour") + hours(1)).alias(start))
         .agg(*(latest_known(F.col(column)).alias(name) for name, column in readings.items()))
     )

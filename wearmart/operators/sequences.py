@@ -27,6 +27,8 @@ class Sequences:
     order: Sequence[Column | str]
     ordinary: DataFrame
     sliced: DataFrame | None = None
+    # The tasks that the slices are still to be sent to; None once a window has put them there.
+    tasks: int | None = None
 
     @classmethod
     def of(
@@ -49,8 +51,7 @@ class Sequences:
         ranges = rows.where(is_hot).repartitionByRange(tasks, *keys, *order)
         # Range bounds are drawn anew by each evaluation, so the slices are fixed by writing them.
         sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()), "slices")
-        # Hashing the slices would put several in one task and none in the next.
-        return cls(keys, order, rows.where(~is_hot), sliced.repartitionById(tasks, "_slice"))
+        return cls(keys, order, rows.where(~is_hot), sliced, tasks)
 
     @property
     def rows(self) -> DataFrame:
@@ -88,7 +89,10 @@ class Sequences:
 
     def totals(self, **aggregates: Column) -> Self:
         """Add aggregates over all rows of the key."""
-        ordinary = totals_by_window(self.ordinary, self.keys, aggregates)
+        # Keeping the order lets this window share its sort with the others.
+        ordered = Window.partitionBy(*self.keys).orderBy(*self.order)
+        whole_key = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        ordinary = totals_by_window(self.ordinary, whole_key, aggregates)
         if self.sliced is None:
             return replace(self, ordinary=ordinary)
         sliced = totals_by_broadcast(self.sliced, self.keys, aggregates)
@@ -130,14 +134,16 @@ class Sequences:
             .agg(*(of_slice(value).alias(name) for name, value in values.items()))
             .select(F.struct(*part).alias("_part"), F.struct(*carried_values).alias("_carried"))
         )
+        # Hashing the slices would put several in one task and none in the next.
+        placed = self.sliced.repartitionById(self.tasks, "_slice") if self.tasks else self.sliced
         sliced = (
-            self.sliced.withColumns({name: so_far(value, *part) for name, value in values.items()})
+            placed.withColumns({name: so_far(value, *part) for name, value in values.items()})
             .withColumn("_part", F.struct(*part))
             .join(F.broadcast(carried), "_part")
             .withColumns({name: combine(F.col(name), F.col("_carried")[name]) for name in values})
             .drop("_part", "_carried")
         )
-        return replace(self, ordinary=ordinary, sliced=sliced)
+        return replace(self, ordinary=ordinary, sliced=sliced, tasks=None)
 
 
 def value_at_share(value: str, numerator: int, denominator: int) -> Column:
@@ -153,4 +159,4 @@ def ranked(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot_among: DataFrame | None = None
 ) -> Sequences:
     """Give each row its ``rank`` within its key, and the key's ``size``."""
-    return Sequences.of(rows, keys, order, hot_among).numbered("rank").totals(size=F.count("*"))
+    return Sequences.of(rows, keys, order, hot_among).totals(size=F.count("*")).numbered("rank")

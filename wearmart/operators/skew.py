@@ -7,7 +7,7 @@ every row is processed on one route or the other, so results never depend on it.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wearmart.functions.predicates import is_one_of
@@ -40,7 +40,7 @@ def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:
         return None
 
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
-    fingerprint = f"xxhash64({', '.join(keys)})"
+    fingerprint = f"xxhash64(`{'`, `'.join(keys)}`)"
     counts = rows.sample(fraction, seed=0).groupBy(F.expr(fingerprint)).count()
     fair_share = counts.agg(F.sum("count")).scalar() / shuffle_partitions(rows.sparkSession)
     hot = counts.where(F.col("count") > F.greatest(fair_share, F.lit(min_rows * fraction)))
@@ -65,18 +65,17 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """Add aggregates over each row's whole group. Null keys equal each other."""
-    is_hot = hot_key_filter(rows, keys)
+    group, is_hot = Window.partitionBy(*keys), hot_key_filter(rows, keys)
     if is_hot is None:
-        return totals_by_window(rows, keys, aggregates)
+        return totals_by_window(rows, group, aggregates)
     hot = totals_by_broadcast(rows.where(is_hot), keys, aggregates)
-    return totals_by_window(rows.where(~is_hot), keys, aggregates).unionByName(hot)
+    return totals_by_window(rows.where(~is_hot), group, aggregates).unionByName(hot)
 
 
 def totals_by_window(
-    ordinary: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column]
+    ordinary: DataFrame, group: WindowSpec, aggregates: Mapping[str, Column]
 ) -> DataFrame:
     """Group totals for rows whose groups each fit a task."""
-    group = Window.partitionBy(*keys)
     return ordinary.withColumns({name: total.over(group) for name, total in aggregates.items()})
 
 

@@ -49,23 +49,25 @@ def seed_events(warehouse: Warehouse, customers: DataFrame, anchor: Moment | Non
     warehouse.events.append(_without_message(events), shuffle=False)
 
 
-def load_inbox(warehouse: Warehouse, inbox: DataFrame) -> None:
+def load_inbox(warehouse: Warehouse, inbox: DataFrame) -> HourSet:
     """Append each valid uploaded message to the event table once, and quarantine the rest.
 
     Stored events remember their message. A rerun, even after a half-finished one, therefore
     appends only what is missing, and needs only the hours of the messages to find that out.
+    Those hours, which the mart now has to rebuild, are returned.
     """
 
-    def accept() -> None:
-        greatest_id = _greatest_event_id(warehouse)
-        loaded = warehouse.events.read(HourSet.of(inbox, "event_ts"))
-        fresh = valid_messages(inbox).join(loaded, "message_id", "left_anti")
+    def accept() -> HourSet:
+        greatest_id, hours = _greatest_event_id(warehouse), HourSet.of(inbox, "event_ts")
+        fresh = valid_messages(inbox).join(warehouse.events.read(hours), "message_id", "left_anti")
         warehouse.events.append(with_unique_ids(fresh, "event_id", ["message_id"], greatest_id))
+        return hours
 
     def quarantine() -> None:
         quarantine_messages(warehouse, inbox, HourSet.of(inbox, "received_at"))
 
-    in_parallel(warehouse.spark, accept, quarantine)
+    hours, _ = in_parallel(warehouse.spark, accept, quarantine)
+    return hours
 
 
 def quarantine_messages(warehouse: Warehouse, inbox: DataFrame, received: HourSet) -> None:

@@ -18,12 +18,18 @@ from wearmart.sources.time_table import TimeTable
 from wearmart.sources.warehouse import Warehouse
 
 
+def rebuild_hours(mart: TimeTable, events: DataFrame, customers: DataFrame, hours: Times) -> None:
+    """Replace whole hours of the mart with the rollup of their events."""
+    # Filtering before the rollup lets the scan skip the other hours.
+    mart.replace(build_mart(events.where(hours.holds("event_ts")), customers), hours)
+
+
 def backfill(
     mart: TimeTable, events: DataFrame, customers: DataFrame, period: Period = ALL_TIME
 ) -> None:
     """Build or rebuild a range of hours. Stored hours in it that have no events are cleared."""
     _require_whole_hours(period)
-    _rebuild(mart, events, customers, period)
+    rebuild_hours(mart, events, customers, period)
 
 
 def repair_late_hours(
@@ -36,7 +42,7 @@ def repair_late_hours(
     """
     hours = HourSet.of(late, "event_ts")
     readings = union_all(events.select(READING_COLUMNS), late.select(READING_COLUMNS))
-    _rebuild(mart, readings, customers, hours)
+    rebuild_hours(mart, readings, customers, hours)
     return hours
 
 
@@ -51,7 +57,7 @@ def catch_up(
     _require_whole_hours(period)
     with_events = HourSet.of(events.where(period.holds("event_ts")), "event_ts")
     missed = with_events - HourSet.of(built_hours(runs), "period_start")
-    _rebuild(mart, events, customers, missed)
+    rebuild_hours(mart, events, customers, missed)
     return missed
 
 
@@ -116,8 +122,3 @@ def compact_by_month(warehouse: Warehouse, name: str, period: Period = ALL_TIME)
 def _require_whole_hours(period: Period) -> None:
     if not period.is_whole_hours:
         raise ValueError(f"the mart is built by whole clock hours, got {period}")
-
-
-def _rebuild(mart: TimeTable, events: DataFrame, customers: DataFrame, times: Times) -> None:
-    # Filtering before the rollup lets the scan skip the other hours.
-    mart.replace(build_mart(events.where(times.holds("event_ts")), customers), times)

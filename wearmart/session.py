@@ -15,6 +15,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 partitions Spark averages the sizes of shuffle blocks, which would hide skew.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # A job runs dozens of plans, again and again; the default cache would recompile them each time.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Each start of a stream would otherwise get a class loader of its own, and miss that cache.

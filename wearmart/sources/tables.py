@@ -15,7 +15,7 @@ from wearmart.folders import Folder
 from wearmart.operators.frames import no_rows
 from wearmart.operators.skew import lookup
 from wearmart.schemas import LONG, optional
-from wearmart.session import fits_broadcast, session_with
+from wearmart.session import fits_broadcast, for_each, session_with
 
 _COMPLETE = "_COMPLETE"
 
@@ -144,10 +144,16 @@ class Table:
         self.overwrite_partitions(rows, shuffle)
         # A dynamic overwrite passes over partitions that get no rows. They still hold their old
         # files, and are emptied by a static overwrite.
-        for partition, old_file in old_files.items():
-            if old_file and self.folder.has(f"{partition}/{old_file}"):
-                nothing = no_rows(self.spark, self.schema).drop(*self.partitions)
-                nothing.write.mode("overwrite").parquet(self.folder.child(partition))
+        passed_over = [
+            partition
+            for partition, old_file in old_files.items()
+            if old_file and self.folder.has(f"{partition}/{old_file}")
+        ]
+        for_each(self.spark, self._empty, passed_over)
+
+    def _empty(self, partition: str) -> None:
+        nothing = no_rows(self.spark, self.schema).drop(*self.partitions)
+        nothing.write.mode("overwrite").parquet(self.folder.child(partition))
 
     def _any_file(self, partition: str) -> str | None:
         names = self.folder.names(partition)
