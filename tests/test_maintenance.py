@@ -17,6 +17,7 @@ from wearmart.plans.refresh import stage_customers, stage_telemetry
 from wearmart.plans.reporting import read_report
 from wearmart.plans.summaries import refresh_daily_mart
 from wearmart.schemas import REFRESH_RUNS
+from wearmart.sources.tables import Table
 
 NINE, TEN, ELEVEN = (at(f"2024-01-31 {hour:02d}:00") for hour in (9, 10, 11))
 EVENTS = [
@@ -192,3 +193,19 @@ def test_an_erasure_that_left_rows_fails_and_a_rerun_finishes_it(
     monkeypatch.undo()
     assert erase_departed_users(warehouse, remaining).collect() == [("b", 0, 1, 2)]
     assert users_on_disk(spark, warehouse) == ["a"]
+
+
+def test_a_rerun_also_finishes_superseded_staging(spark, warehouse, remaining, monkeypatch):
+    erase, superseded = Table.erase, warehouse.customer_staging.all_versions()[0]
+
+    def stop_at_superseded(table, users, located):
+        if table.path == superseded.path:
+            raise InterruptedError
+        erase(table, users, located)
+
+    monkeypatch.setattr(Table, "erase", stop_at_superseded)
+    with pytest.raises(InterruptedError):
+        erase_departed_users(warehouse, remaining)
+    monkeypatch.undo()
+    erase_departed_users(warehouse, remaining)
+    assert users_on_disk(spark, warehouse) == ["a"]

@@ -48,9 +48,10 @@ def test_a_period_holds_its_start_but_not_its_end(spark):
     assert values(inside, "user_id") == times[1:3]
 
 
-@pytest.mark.parametrize("offsets", [[], [5], [0, 1, 2, 50, 51], range(0, 120, 3)])
+@pytest.mark.parametrize("offsets", [[], [5], [0, 1, 2, 50, 51], [1, 3, 5], range(0, 120, 3)])
 def test_an_hour_set_holds_exactly_its_hours_however_scattered(spark, offsets):
     first, half = at("2024-03-08"), timedelta(minutes=30)
     events = events_of(spark, [event(first + i * HOUR + half) for i in range(120)])
     hours = HourSet(tuple(first + i * HOUR for i in offsets))
-    assert HourSet.of(events.where(hours.holds("event_ts")), "event_ts") == hours
+    for scanned in (events, events.where(hours.may_hold("event_ts"))):
+        assert HourSet.of(scanned.where(hours.holds("event_ts")), "event_ts") == hours

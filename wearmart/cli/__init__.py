@@ -20,8 +20,12 @@ def build_parser() -> argparse.ArgumentParser:
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for group in (mart, intake, erasure, reports, streams, analysis):
         for command in group.commands:
-            purpose = command.purpose
-            subparser = subparsers.add_parser(command.name, help=purpose, description=purpose)
+            subparser = subparsers.add_parser(
+                command.name,
+                help=command.purpose,
+                description=command.purpose,
+                formatter_class=argparse.RawTextHelpFormatter,
+            )
             subparser.set_defaults(command=command)
             for option in command.options:
                 subparser.add_argument(option.flag, **option.settings)

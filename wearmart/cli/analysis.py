@@ -1,5 +1,6 @@
 """Commands that analyse the fleet: SQL, ready-made queries and the risk model."""
 
+import inspect
 from datetime import date
 
 from wearmart.cli.commands import (
@@ -19,6 +20,11 @@ from wearmart.queries.catalog import all_queries
 commands = Commands()
 
 
+def _query_option() -> Option:
+    purposes = (f"{name}\n    {inspect.getdoc(query)}" for name, query in all_queries().items())
+    return Option("name", choices=all_queries(), metavar="NAME", help="\n".join(purposes))
+
+
 def _day_option(flag: str, meaning: str) -> Option:
     return Option(flag, type=date.fromisoformat, required=True, metavar="DAY", help=meaning)
 
@@ -30,11 +36,7 @@ def sql(run: Run) -> None:
     run.spark.sql(run.options.statement).write.parquet(run.options.out)
 
 
-@commands.add(
-    Option("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s"),
-    SOURCE_FILES,
-    OUT,
-)
+@commands.add(_query_option(), SOURCE_FILES, OUT)
 def query(run: Run) -> None:
     """Run a ready-made query over the source files and write its result as Parquet."""
     all_queries()[run.options.name](run.spark, run.options.sources).write.parquet(run.options.out)

@@ -21,6 +21,10 @@ EARLIEST_PLAUSIBLE = datetime(2024, 1, 1)
 # File and database scans evaluate this many time ranges cheaply.
 _MAX_PUSHED_RANGES = 16
 
+# Spark recomputes a derived column for every bound it is compared with. Beyond a few ranges, the
+# generated code grows too large for the JVM to compile, and a set lookup is far quicker.
+_MAX_COMPARED_RANGES = 2
+
 Moment = datetime | str
 
 # Numbers the months, days or hours in rising order.
@@ -86,8 +90,8 @@ class Period:
         before = F.lit(True) if self.end is None else ts < time_literal(self.end)
         return after & before
 
-    def holds_computed(self, column: str) -> Column:
-        """Like :meth:`holds`, for a column that is computed rather than scanned."""
+    def may_hold(self, column: str) -> Column:
+        """A filter that lets a scan skip other times; for a period it is exact."""
         return self.holds(column)
 
     def overlapped(self, keys: Iterable[int], key_of: CalendarKey) -> set[int]:
@@ -136,22 +140,18 @@ class HourSet:
         return type(self)(tuple(sorted(set(self.starts) - set(other.starts))))
 
     def holds(self, column: str) -> Column:
-        """True where a time column lies inside: a few ranges for the scan, then membership."""
-        ranges = self._covering_ranges()
-        covered = any_of(period.holds(column) for period in ranges)
-        if sum((period.end - period.start) // HOUR for period in ranges) == len(self):
-            return covered
-        return covered & self.holds_computed(column)
-
-    def holds_computed(self, column: str) -> Column:
-        """Like :meth:`holds`, for a column that is computed rather than scanned.
-
-        Spark would repeat the computation for each bound of each range, and the generated code
-        would grow too large for the JVM to compile.
-        """
+        """True where a time column lies inside."""
+        if len(self._gaps()) < _MAX_COMPARED_RANGES:
+            return self.may_hold(column)
         numbers = ((start - EPOCH) // HOUR for start in self.starts)
         return is_one_of(hour_number_sql(column), numbers)
 
+    def may_hold(self, column: str) -> Column:
+        """A filter that lets a scan skip other times: a few ranges, around the widest gaps."""
+        by_width = sorted(self._gaps(), key=lambda gap: gap.end - gap.start)
+        ranges = self._ranges_around(by_width[1 - _MAX_PUSHED_RANGES :])
+        return any_of(period.holds(column) for period in ranges)
+
     def overlapped(self, keys: Iterable[int], key_of: CalendarKey) -> set[int]:
         """Those of the numbered months, days or hours that hold some of its time."""
         return set(keys) & set(map(key_of, self.starts))
@@ -160,11 +160,6 @@ class HourSet:
         """The moments that border on it from outside."""
         return [moment for run in self._ranges_around(self._gaps()) for moment in run.neighbours()]
 
-    def _covering_ranges(self) -> list[Period]:
-        """A few periods that hold all the hours and leave out the widest gaps between them."""
-        by_width = sorted(self._gaps(), key=lambda gap: gap.end - gap.start)
-        return self._ranges_around(by_width[1 - _MAX_PUSHED_RANGES :])
-
     def _gaps(self) -> list[Period]:
         return [Period(a + HOUR, b) for a, b in pairwise(self.starts) if b - a > HOUR]
 

@@ -33,14 +33,15 @@ def erase_users(
     """Remove all rows of the users, check that none is left, and return how many there were.
 
     That covers the events, both staging tables, the mart and any partitioned ``other_tables``.
-    Customer staging goes last, once the other tables are verified. It is how departed users are
-    found, so a run that stopped or failed earlier finds them again and finishes the job.
+    The current version of customer staging goes last, once all else is verified. It is how
+    departed users are found, so after a stop or a failure a rerun finds them again and finishes.
     """
     warehouse.events.create()
     warehouse.create_reporting_tables()
     users = materialize(users.select("user_id").distinct(), "erased-users")
-    usage_tables = [warehouse.events, warehouse.telemetry_staging, warehouse.mart, *other_tables]
-    staging_versions = warehouse.customer_staging.all_versions()
+    staging = warehouse.customer_staging.create()
+    all_else = [warehouse.events, warehouse.telemetry_staging, warehouse.mart, *other_tables]
+    all_else += [v for v in warehouse.customer_staging.all_versions() if v.path != staging.path]
 
     def locate(table: Table) -> tuple[str, DataFrame]:
         return table.path, materialize(table.locate(users), "located-users")
@@ -50,16 +51,16 @@ def erase_users(
         if not union_all(*(table.locate(users).select("user_id") for table in tables)).isEmpty():
             raise IncompleteErasure(f"erased users remain in {[table.path for table in tables]}")
 
-    located = dict(for_each(warehouse.spark, locate, usage_tables + staging_versions))
+    located = dict(for_each(warehouse.spark, locate, [*all_else, staging]))
     removed = _rows_per_user(
         users,
         events_removed=located[warehouse.events.path],
-        snapshot_rows_removed=located[warehouse.customer_staging.create().path],
+        snapshot_rows_removed=located[staging.path],
         mart_rows_removed=located[warehouse.mart.path],
     )
     report = warehouse.publish(ERASURE_REPORT, removed)
-    erase(usage_tables)
-    erase(staging_versions)
+    erase(all_else)
+    erase([staging])
     return report
 
 

@@ -14,14 +14,14 @@ from wearmart.operators.run_log import built_hours
 from wearmart.periods import ALL_TIME, HourSet, Period, Times
 from wearmart.schemas import CRM_COLUMNS, HOURLY_KEY, MART, PAIR, READING_COLUMNS
 from wearmart.scratch import materialize
+from wearmart.session import fits_broadcast
 from wearmart.sources.time_table import TimeTable
 from wearmart.sources.warehouse import Warehouse
 
 
 def rebuild_hours(mart: TimeTable, events: DataFrame, customers: DataFrame, hours: Times) -> None:
     """Replace whole hours of the mart with the rollup of their events."""
-    # Filtering before the rollup lets the scan skip the other hours.
-    mart.replace(build_mart(events.where(hours.holds("event_ts")), customers), hours)
+    mart.replace(build_mart(events.where(hours.may_hold("event_ts")), customers), hours)
 
 
 def backfill(
@@ -70,7 +70,7 @@ def restore_from_run_log(
     """
     built = materialize(built_hours(runs), "built-hours")
     hours = HourSet.of(built, "period_start")
-    usage = rollup_hours(events.where(hours.holds("event_ts"))).join(built, "period_start")
+    usage = rollup_hours(events.where(hours.may_hold("event_ts"))).join(built, "period_start")
     mart.replace(with_customer_as_of(usage, snapshots, "built_at", "loaded_at"), hours)
     return mart.read().join(built, "period_start")
 
@@ -82,18 +82,19 @@ def restate_customers(mart: TimeTable, customers: DataFrame) -> DataFrame:
     """
     details = F.struct(*CRM_COLUMNS)
     current = mart_details(customers).select(*PAIR, details.alias("current"))
-    restated = (
-        mart.read()
-        .join(current, PAIR)
-        .where(details != F.col("current"))
-        .withColumns({name: F.col("current")[name] for name in CRM_COLUMNS})
-        .select(MART.names)
-    )
-    restated = materialize(restated, "restated")
-    hours = HourSet.of(restated, "period_start")
+    outdated = mart.read().join(current, PAIR).where(details != F.col("current"))
+    outdated = materialize(outdated.select(HOURLY_KEY), "outdated-rows")
+    hours = HourSet.of(outdated, "period_start")
     if hours:
-        mart.merge(restated, HOURLY_KEY, hours)
-    return mart.read(hours).join(restated, HOURLY_KEY, "left_semi").select(MART.names)
+        changed = materialize(current.join(outdated.select(PAIR).distinct(), PAIR), "changed")
+        restated = (
+            mart.scan(mart.stored_partitions(hours))
+            .join(changed, PAIR, "left")
+            .withColumns({name: F.coalesce(f"current.{name}", name) for name in CRM_COLUMNS})
+        )
+        # A broadcast join leaves the rows where they were read, already in their layout.
+        mart.overwrite_partitions(restated, shuffle=not fits_broadcast(changed))
+    return mart.read(hours).join(outdated, HOURLY_KEY, "left_semi").select(MART.names)
 
 
 def delete_window(table: TimeTable, window: Period) -> None:

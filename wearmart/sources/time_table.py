@@ -80,7 +80,7 @@ class TimeTable(Table):
 
     def read(self, within: Times = ALL_TIME) -> DataFrame:
         """The rows whose time lies ``within``."""
-        nearby = self.scan(self.stored_partitions(within))
+        nearby = self.scan(self.stored_partitions(within)).where(within.may_hold(self.time_column))
         return nearby.where(within.holds(self.time_column)).select(self.schema.names)
 
     def append_new(self, rows: DataFrame, key: Sequence[str], within: Times = ALL_TIME) -> None:
@@ -134,7 +134,7 @@ class TimeTable(Table):
         return parents
 
     def _those_within(self, rows: DataFrame, times: Times) -> DataFrame:
-        return rows.where(times.holds_computed(self.time_column)).select(self.schema.names)
+        return rows.where(times.holds(self.time_column)).select(self.schema.names)
 
     def _covered_and_cut(self, times: Times) -> tuple[list[str], list[str]]:
         """The stored partitions that lie wholly within the times, and those that do in part."""
