@@ -1,18 +1,23 @@
 """The command line, from source files to a report on disk."""
 
 import json
+from itertools import pairwise
 
 import pytest
 
-from tests.support import values
+from tests.support import event, values, write_table
 from wearmart import schemas
 from wearmart.cli import build_parser, main
+from wearmart.cli.streams import FEEDS
+from wearmart.periods import Period
 from wearmart.plans.attempts import RunInProgress, exclusive_run
 from wearmart.plans.customers import restore_staging
+from wearmart.plans.intake import distinct_events
 from wearmart.plans.reporting import USER_REPORTS
 from wearmart.plans.summaries import daily_mart
 from wearmart.sources.files import FileSources
 from wearmart.sources.warehouse import MART
+from wearmart.streaming.monitoring import device_state
 
 
 @pytest.fixture
@@ -104,6 +109,35 @@ def test_a_stream_can_run_once_over_what_has_landed(spark, run, warehouse, odd_d
     assert not warehouse.customers.read().isEmpty()
 
 
+@pytest.mark.parametrize("job", FEEDS)
+def test_every_stream_starts_before_anything_has_landed(run, tmp_path, job):
+    (tmp_path / "feed").mkdir()
+    run("stream", job, "--feed", tmp_path / "feed", "--once")
+
+
+def test_a_backlog_is_worked_off_in_batches(run, warehouse, tmp_path):
+    (tmp_path / "feed").mkdir()
+    for day in (1, 2):
+        write_table(tmp_path / f"feed/{day}.parquet", [event(f"2024-01-0{day}")], schemas.EVENTS)
+    run("stream", "devices", "--feed", tmp_path / "feed", "--files-per-batch", 1, "--once")
+    states = device_state(warehouse).all_versions()
+    assert [values(state.read(), "event_count") for state in states] == [[1], [2]]
+
+
+def test_a_trained_model_scores_a_later_day(spark, run, tmp_path):
+    run("train-risk", "--train-until", "2024-03-01", "--validate-until", "2024-03-04")
+    run("score-risk", "--day", "2024-03-10", "--out", tmp_path / "risk")
+    risks = values(spark.read.parquet(str(tmp_path / "risk")), "risk")
+    assert risks and all(0 < risk < 1 for risk in risks)
+
+
+def test_resent_events_are_dropped_day_by_day(spark, run, warehouse, odd_dir):
+    for start, end in pairwise(["2024-02-29", "2024-03-01", "2024-03-02"]):
+        run("drop-resent", "--start", start, "--end", end)
+    sent = FileSources(spark, odd_dir).events(Period.between("2024-02-29", "2024-03-02"))
+    assert distinct_events(warehouse).read().count() == sent.drop("event_id").distinct().count()
+
+
 def test_a_ready_made_query_is_written_as_parquet(spark, odd_dir, tmp_path):
     main(["query", "null_violations", "--sources", odd_dir, "--out", str(tmp_path / "result")])
     assert spark.read.parquet(str(tmp_path / "result")).count() == 7

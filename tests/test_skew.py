@@ -93,6 +93,11 @@ def test_a_lookup_equals_the_plain_join(spark, rows, how):
     )
 
 
+def test_a_lookup_refuses_keys_of_different_types(spark, rows):
+    with pytest.raises(TypeError):
+        lookup(rows, spark.range(3).toDF("step"), ["step"])
+
+
 def test_group_totals_treat_null_keys_as_equal(rows):
     first = {key: step for key, step, _ in reversed(ROWS)}
     totals = with_group_totals(rows, ["key"], first=F.min("step"))

@@ -12,7 +12,7 @@ from wearmart.streaming.windows import DEFAULT_LATENESS
 commands = Commands()
 
 # Each job with the schema of the files it takes.
-_FEEDS = {
+FEEDS = {
     "staging": schemas.EVENTS,
     "mart": schemas.EVENTS,
     "corrections": schemas.EVENTS,
@@ -27,7 +27,7 @@ _FEEDS = {
 
 
 @commands.add(
-    Option("job", choices=_FEEDS),
+    Option("job", choices=FEEDS),
     *WAREHOUSE,
     SOURCES,
     Option("--feed", required=True, help="folder in which Parquet files land"),
@@ -39,7 +39,7 @@ _FEEDS = {
 def stream(run: Run) -> None:
     """Run a streaming job over the files that land in a folder."""
     given = run.options
-    feed = read_feed(run.spark, given.feed, _FEEDS[given.job], given.files_per_batch)
+    feed = read_feed(run.spark, given.feed, FEEDS[given.job], given.files_per_batch)
     if given.once:
         drain(_job(run, feed))
     else:

@@ -56,6 +56,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     ``left_semi`` or ``left_anti``.
     """
     keys = list(keys)
+    # Equal values of different types have different hashes, and would take different routes.
+    if any(rows.schema[key].dataType != table.schema[key].dataType for key in keys):
+        raise TypeError(f"{keys} must have the same types on both sides")
     is_hot = None if fits_broadcast(table) else hot_key_filter(rows, keys)
     if is_hot is None:
         return rows.join(table, keys, how)
