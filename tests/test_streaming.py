@@ -1,6 +1,8 @@
 """Streaming jobs: what they emit when, and that a replayed micro-batch changes nothing."""
 
+from functools import partial
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,8 +14,9 @@ from wearmart import schemas
 from wearmart.plans.customers import refused_changes
 from wearmart.plans.intake import inbox_quarantine
 from wearmart.plans.maintenance import backfill
+from wearmart.session import SHUFFLE_PARTITIONS, session_with
 from wearmart.streaming import intake, mart, monitoring, requests
-from wearmart.streaming.feeds import drain, read_feed
+from wearmart.streaming.feeds import drain, progress_folder, read_feed, replay
 
 NOON = at("2024-01-01 12:00")
 
@@ -83,6 +86,16 @@ def test_no_state_is_kept_for_closed_hours(spark, warehouse, tmp_path):
     assert warehouse.telemetry_staging.read().count() == 7
 
 
+def test_a_replay_comes_in_several_batches_with_state_sized_for_them(spark, warehouse):
+    cluster = session_with(spark, {SHUFFLE_PARTITIONS: "5000"})
+    events = events_of(cluster, [event(NOON) for _ in range(9)])
+    replay(events, "event_id", partial(monitoring.track_devices, warehouse), has_state=True)
+    checkpoint = Path(progress_folder(warehouse, "track_devices")) / "checkpoint"
+    assert len(list(checkpoint.glob("commits/[0-9]*"))) == 3
+    assert len(list(checkpoint.glob("state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
+    assert cluster.conf.get(SHUFFLE_PARTITIONS) == "5000"
+
+
 def test_late_events_revise_their_row_and_no_other(warehouse, sources, deliver):
     def job(feed):
         return mart.correct_mart(warehouse, feed, sources)

@@ -1,5 +1,7 @@
 """The streaming jobs, each fed a source table in several pieces and restarted between them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wearmart.plans.customers import copy_customers
@@ -17,7 +19,8 @@ def stream_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the events in time order, and return the hourly rows of the hours that closed."""
     sources = FileSources(spark, data_dir)
     warehouse = new_warehouse(sources)
-    replay(sources.events(), "event_ts", lambda feed: mart.stage_closed_hours(warehouse, feed))
+    job = partial(mart.stage_closed_hours, warehouse)
+    replay(sources.events(), "event_ts", job, has_state=True)
     return warehouse.telemetry_staging.read()
 
 
@@ -28,7 +31,8 @@ def stream_mart_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the events in time order, and return the mart of the hours that closed."""
     sources = FileSources(spark, data_dir)
     warehouse = new_warehouse(sources)
-    replay(sources.events(), "event_ts", lambda feed: mart.maintain_mart(warehouse, feed, sources))
+    job = partial(mart.maintain_mart, warehouse, sources=sources)
+    replay(sources.events(), "event_ts", job, has_state=True)
     return warehouse.mart.read()
 
 
@@ -39,7 +43,7 @@ def stream_late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the events as they arrived, out of time order, and return the revised mart."""
     sources = FileSources(spark, data_dir)
     warehouse = new_warehouse(sources, coarsest="day")
-    replay(sources.events(), "event_id", lambda feed: mart.correct_mart(warehouse, feed, sources))
+    replay(sources.events(), "event_id", partial(mart.correct_mart, warehouse, sources=sources))
     return warehouse.mart.read()
 
 
@@ -50,7 +54,7 @@ def stream_inbox_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the uploads, and return the accepted and the quarantined messages together."""
     sources = FileSources(spark, data_dir)
     warehouse = new_warehouse(sources)
-    replay(sources.inbox(), "received_at", lambda feed: intake.ingest_messages(warehouse, feed))
+    replay(sources.inbox(), "received_at", partial(intake.ingest_messages, warehouse))
     accepted, quarantined = intake.accepted_messages(warehouse), inbox_quarantine(warehouse)
     return accepted.read().unionByName(quarantined.read(), allowMissingColumns=True)
 
@@ -68,8 +72,7 @@ def stream_crm_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = FileSources(spark, data_dir)
     warehouse = new_warehouse(sources)
     copy_customers(warehouse, sources.customers())
-    changes = sources.customer_changes()
-    replay(changes, "batch_id", lambda feed: intake.maintain_customers(warehouse, feed))
+    replay(sources.customer_changes(), "batch_id", partial(intake.maintain_customers, warehouse))
     return warehouse.customers.read()
 
 
@@ -80,7 +83,8 @@ def stream_device_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the events as they arrived, and return each device's latest known state."""
     sources = FileSources(spark, data_dir)
     warehouse = new_warehouse(sources)
-    replay(sources.events(), "event_id", lambda feed: monitoring.track_devices(warehouse, feed))
+    job = partial(monitoring.track_devices, warehouse)
+    replay(sources.events(), "event_id", job, has_state=True)
     return monitoring.device_state(warehouse).read()
 
 
@@ -98,8 +102,8 @@ def stream_low_battery_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the events in time order, and return an alert for each battery that became low."""
     sources = FileSources(spark, data_dir)
     warehouse = new_warehouse(sources)
-    events = sources.events()
-    replay(events, "event_ts", lambda feed: monitoring.watch_batteries(warehouse, feed, sources))
+    job = partial(monitoring.watch_batteries, warehouse, sources=sources)
+    replay(sources.events(), "event_ts", job)
     return monitoring.low_battery_alerts(warehouse).read()
 
 
@@ -117,11 +121,8 @@ def stream_sliding_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the events in time order, and return each country's error rate per sliding hour."""
     sources = FileSources(spark, data_dir)
     warehouse = new_warehouse(sources)
-    replay(
-        sources.events(),
-        "event_ts",
-        lambda feed: monitoring.watch_error_rates(warehouse, feed, sources.customers()),
-    )
+    job = partial(monitoring.watch_error_rates, warehouse, customers=sources.customers())
+    replay(sources.events(), "event_ts", job, has_state=True)
     return monitoring.error_rates(warehouse)
 
 
@@ -140,7 +141,7 @@ def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the events in time order, and return an alert for each silence of over two days."""
     sources = FileSources(spark, data_dir)
     warehouse = new_warehouse(sources)
-    replay(sources.events(), "event_ts", lambda feed: monitoring.watch_silences(warehouse, feed))
+    replay(sources.events(), "event_ts", partial(monitoring.watch_silences, warehouse))
     return monitoring.silence_alerts(warehouse).read()
 
 
@@ -156,8 +157,7 @@ def stream_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the report requests against a complete mart, and summarise each report served."""
     sources = FileSources(spark, data_dir)
     warehouse = backfilled_warehouse(sources)
-    calls = sources.report_requests()
-    replay(calls, "requested_at", lambda feed: requests.serve_requests(warehouse, feed))
+    replay(sources.report_requests(), "requested_at", partial(requests.serve_requests, warehouse))
     return requests.served_reports(warehouse).drop("body")
 
 

@@ -1,6 +1,7 @@
 """Streams of files, and replaying a stored table as such a stream."""
 
 from collections.abc import Callable
+from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from wearmart.folders import Folder
 from wearmart.scratch import scratch_path, scratch_scope
-from wearmart.session import SHUFFLE_PARTITIONS, estimated_bytes, session_with, tasks_for
+from wearmart.session import estimated_bytes, shuffling_into, tasks_for
 from wearmart.sources.warehouse import Warehouse
 
 # A replay cuts a large table into pieces of this size, which bounds the state a batch builds up.
@@ -61,25 +62,29 @@ def drain(job: DataStreamWriter) -> None:
     job.trigger(availableNow=True).start().awaitTermination()
 
 
-def replay(rows: DataFrame, order_by: str, job: Callable[[DataFrame], DataStreamWriter]) -> None:
+def replay(
+    rows: DataFrame,
+    order_by: str,
+    job: Callable[[DataFrame], DataStreamWriter],
+    has_state: bool = False,
+) -> None:
     """Feed a stored table through a streaming job in consecutive pieces of about equal size.
 
     Rows equal in ``order_by`` stay in one piece. The job is stopped after each piece and started
-    again from its checkpoint for the next, as a scheduler would run it.
+    again from its checkpoint for the next, as a scheduler would run it. A job that ``has_state``
+    gets no more state stores than a piece needs, as each is saved after every batch.
     """
-    size = estimated_bytes(rows)
+    spark, size = rows.sparkSession, estimated_bytes(rows)
     pieces = max(_MIN_PIECES, size // _PIECE_BYTES)
-    # Every shuffle partition keeps a state store, and saves it after every batch even if empty.
-    tasks = tasks_for(rows.sparkSession, size // pieces)
-    spark = session_with(rows.sparkSession, {SHUFFLE_PARTITIONS: str(tasks)})
     feed = Folder(spark, scratch_path(spark, "replay"))
     divided = rows.withColumn("piece", _piece_number(rows, order_by, pieces))
     divided.write.partitionBy("piece").parquet(feed.child("waiting"))
     stream = read_feed(spark, feed.make_folder("landed"), rows.schema)
-    for piece in range(pieces):
-        if feed.has(f"waiting/piece={piece}"):
-            feed.move(f"waiting/piece={piece}", f"landed/{piece}")
-        drain(job(stream))
+    with shuffling_into(spark, tasks_for(spark, size // pieces)) if has_state else nullcontext():
+        for piece in range(pieces):
+            if feed.has(f"waiting/piece={piece}"):
+                feed.move(f"waiting/piece={piece}", f"landed/{piece}")
+            drain(job(stream))
 
 
 def _piece_number(rows: DataFrame, order_by: str, pieces: int) -> Column:
