@@ -1,13 +1,14 @@
 """Connected components by alternating large-star and small-star passes.
 
 The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Links
-never multiply, and a chain of n nodes takes about log n passes rather than n.
+never multiply, and a chain of n nodes takes about log n passes rather than n. A node's neighbours
+are reduced to their least before any shuffle, so a hub's links never meet in one task.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearmart.operators.skew import with_group_totals
+from wearmart.operators.skew import lookup
 from wearmart.scratch import materialize
 
 
@@ -21,8 +22,8 @@ def component_roots(links: DataFrame) -> DataFrame:
     )
     # Every pass is written out, which cuts the lineage and survives the loss of executors.
     links = materialize(downward.distinct(), "links")
-    while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)), "links")
+    while not _are_stars(neighbours := _neighbours(_both_ways(links))):
+        links = materialize(_small_star(_large_star(links, neighbours)), "links")
     return links.withColumnRenamed("other", "root")
 
 
@@ -30,20 +31,22 @@ def _both_ways(links: DataFrame) -> DataFrame:
     return links.union(links.select("other", "node"))
 
 
-def _are_stars(links: DataFrame) -> bool:
+def _neighbours(links: DataFrame) -> DataFrame:
+    """How many others each node points to, and the least of them."""
+    summary = links.groupBy("node").agg(F.count("*").alias("degree"), F.min("other").alias("least"))
+    return materialize(summary, "neighbours")
+
+
+def _are_stars(neighbours: DataFrame) -> bool:
     """Whether every node that points to a lesser one has no other link at all."""
-    degrees = _both_ways(links).groupBy("node").agg(
-        F.count("*").alias("degree"), F.min("other").alias("least")
-    )
-    return degrees.where((F.col("least") < F.col("node")) & (F.col("degree") > 1)).isEmpty()
+    return neighbours.where((F.col("least") < F.col("node")) & (F.col("degree") > 1)).isEmpty()
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, neighbours: DataFrame) -> DataFrame:
     """Point each node's greater neighbours to the least of the node and its neighbours."""
-    return (
-        with_group_totals(_both_ways(links), ["node"], least=F.min("other"))
-        .where(F.col("other") > F.col("node"))
-        .select(F.col("other").alias("node"), F.least("node", "least").alias("other"))
+    upward = links.select(F.col("other").alias("node"), F.col("node").alias("other"))
+    return lookup(upward, neighbours, ["node"], "inner").select(
+        F.col("other").alias("node"), F.least("node", "least").alias("other")
     )
 
 
@@ -51,7 +54,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Point each node and its lesser neighbours to the least of them."""
     moved = F.when(F.col("other") == F.col("least"), F.col("node")).otherwise(F.col("other"))
     return (
-        with_group_totals(links, ["node"], least=F.min("other"))
+        lookup(links, _neighbours(links), ["node"], "inner")
         .select(moved.alias("node"), F.col("least").alias("other"))
         .distinct()
     )

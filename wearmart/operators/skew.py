@@ -23,27 +23,37 @@ _SAMPLED_ROWS_PER_HOT_KEY = 500
 # An input smaller than this many bytes per row of the smallest hot key is not even sampled.
 _SMALL_ROW_BYTES = 4
 
+_LEAST_FAIR_SHARE = 100
+
 
 def min_hot_rows(spark: SparkSession) -> int:
     """How many rows of one key a single task may always be given."""
     return int(spark.conf.get(HOT_KEY_MIN_ROWS, str(_DEFAULT_MIN_ROWS)))
 
 
-def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def fair_share(rows: DataFrame) -> int:
+    """The rows of one shuffle task if all got the same. Counts them, so they should be stored."""
+    return max(_LEAST_FAIR_SHARE, rows.count() // shuffle_partitions(rows.sparkSession))
+
+
+def hot_key_filter(
+    rows: DataFrame, keys: Sequence[str], min_rows: int | None = None
+) -> Column | None:
     """A filter for the keys with more rows than one shuffle task's fair share, if there are any.
 
     There are fewer such keys than shuffle partitions. Anything with one row per hot key is
-    therefore small enough to broadcast, however large the data.
+    therefore small enough to broadcast, however large the data. A key with under ``min_rows``,
+    by default the session's setting, is never hot.
     """
-    min_rows = min_hot_rows(rows.sparkSession)
+    min_rows = min_rows or min_hot_rows(rows.sparkSession)
     if estimated_bytes(rows) < _SMALL_ROW_BYTES * min_rows:
         return None
 
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
     fingerprint = f"xxhash64(`{'`, `'.join(keys)}`)"
     counts = rows.sample(fraction, seed=0).groupBy(F.expr(fingerprint)).count()
-    fair_share = counts.agg(F.sum("count")).scalar() / shuffle_partitions(rows.sparkSession)
-    hot = counts.where(F.col("count") > F.greatest(fair_share, F.lit(min_rows * fraction)))
+    per_task = counts.agg(F.sum("count")).scalar() / shuffle_partitions(rows.sparkSession)
+    hot = counts.where(F.col("count") > F.greatest(per_task, F.lit(min_rows * fraction)))
     fingerprints = [found for found, _ in hot.collect()]
     return is_one_of(fingerprint, fingerprints) if fingerprints else None
 
@@ -66,9 +76,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.where(~is_hot).join(table, keys, how).unionByName(hot)
 
 
-def with_group_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
+def with_group_totals(
+    rows: DataFrame, keys: Sequence[str], min_rows: int | None = None, /, **aggregates: Column
+) -> DataFrame:
     """Add aggregates over each row's whole group. Null keys equal each other."""
-    group, is_hot = Window.partitionBy(*keys), hot_key_filter(rows, keys)
+    group, is_hot = Window.partitionBy(*keys), hot_key_filter(rows, keys, min_rows)
     if is_hot is None:
         return totals_by_window(rows, group, aggregates)
     hot = totals_by_broadcast(rows.where(is_hot), keys, aggregates)

@@ -9,10 +9,12 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from wearmart.folders import Folder
-from wearmart.session import is_local
+from wearmart.session import is_local, run_with
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _scoped_root: ContextVar[str | None] = ContextVar("scoped_root", default=None)
 
 
@@ -21,14 +23,15 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_scoped_root.get() or _shared_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, free_shuffles: bool = False) -> DataFrame:
     """Write rows to scratch space and read them back.
 
     The result is computed once, is fixed whatever happens to its inputs or to executors, and
-    has a known size by which Spark chooses how to join it.
+    has a known size by which Spark chooses how to join it. With ``free_shuffles``, executors drop
+    the step's shuffle files as soon as it ends, rather than at some later garbage collection.
     """
     path = scratch_path(rows.sparkSession, label)
-    rows.write.parquet(path)
+    (run_with(rows, _FREE_SHUFFLE_FILES) if free_shuffles else rows).write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -1,6 +1,7 @@
 """The Spark session and its settings."""
 
 import math
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -62,6 +63,16 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     return copy
 
 
+def run_with(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same rows, to be computed under settings that no other job of the session sees."""
+    view = f"rows_{uuid.uuid4().hex}"
+    rows.createTempView(view)
+    try:
+        return session_with(rows.sparkSession, settings).table(view)
+    finally:
+        rows.sparkSession.catalog.dropTempView(view)
+
+
 @contextmanager
 def shuffling_into(spark: SparkSession, partitions: int) -> Iterator[None]:
     """Change the session's shuffle partitions for a block."""
