@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from wearmart.llm.batches import in_slices, map_rows
 from wearmart.llm.corpus import or_empty, unpack, utf8
-from wearmart.llm.hashing import hash_each
+from wearmart.llm.hashing import distinct, hash_each
 
 # With 256 hashes, the standard error of a similarity is at most 0.032.
 SIGNATURE_SIZE = 256
@@ -88,8 +88,7 @@ def phrases(text: str) -> set[str]:
 
 def _signature(text: bytes, size: int) -> str:
     hashes = hash_each(list(map(str.encode, phrases(text.decode(errors="replace")))))
-    ordered = np.sort(hashes.astype(np.uint32))
-    return ordered[_starts_run(ordered)][:size].astype(_HASH).tobytes().hex()
+    return distinct(hashes.astype(np.uint32))[:size].astype(_HASH).tobytes().hex()
 
 
 def _likenesses(own: list[str], others: list[str | None], size: int) -> pa.Array:
@@ -100,15 +99,6 @@ def _likenesses(own: list[str], others: list[str | None], size: int) -> pa.Array
 
 def _shared_share(left: str, right: str, size: int) -> float:
     """Of the least hashes of the union, which are a fair sample of it, the share in both sets."""
-    merged = np.sort(np.frombuffer(bytes.fromhex(left + right), _HASH).astype(np.uint32))
-    if not len(merged):
-        return 1.0
-    bounds = np.append(np.flatnonzero(_starts_run(merged)), len(merged))[: size + 1]
-    sampled = len(bounds) - 1
-    return (bounds[-1] - sampled) / sampled
-
-
-def _starts_run(ordered: np.ndarray) -> np.ndarray:
-    starts = np.ones(len(ordered), bool)
-    starts[1:] = ordered[1:] != ordered[:-1]
-    return starts
+    both = np.frombuffer(bytes.fromhex(left + right), _HASH).astype(np.uint32)
+    sample = distinct(both)[:size]
+    return np.count_nonzero(both <= sample[-1]) / len(sample) - 1 if len(sample) else 1.0

@@ -31,3 +31,9 @@ def hash_windows(hashes: np.ndarray, width: int) -> np.ndarray:
     """The hash of each run of ``width`` consecutive items; none if there are fewer."""
     count = max(len(hashes) - width + 1, 0)
     return hash_together(*(hashes[offset : offset + count] for offset in range(width)))
+
+
+def distinct(hashes: np.ndarray) -> np.ndarray:
+    """Each value once, in rising order. On short arrays this is far quicker than ``np.unique``."""
+    ordered = np.sort(hashes)
+    return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])

@@ -14,9 +14,11 @@ from wearmart.llm.quality import assess_quality
 from wearmart.llm.repeats import remove_repeats
 from wearmart.llm.sharding import assign_shards
 from wearmart.llm.simhash import near_duplicates
+from wearmart.llm.toxicity import fit_toxicity, score_toxicity
 from wearmart.scratch import scratch_path
 
 SHARDS = 16
+FOLDS = 5
 
 
 def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -109,5 +111,13 @@ def shuffled_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     return assign_shards(manifest, SHARDS).withColumn("grown_shard", F.lit(None).cast("int"))
 
 
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that never saw the labels of the held-out fifth."""
+    docs, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0, F.lit(False))
+    scored = score_toxicity(docs, fit_toxicity(docs, labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def _digest_of_ids(ids: np.ndarray) -> str:
     return hashlib.sha256(ids.astype("<u4").tobytes()).hexdigest()

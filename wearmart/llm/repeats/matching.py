@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from wearmart.llm.batches import map_rows
 from wearmart.llm.corpus import document_key, utf8
 from wearmart.llm.forest import LINKS, Forest
+from wearmart.llm.hashing import distinct
 from wearmart.llm.repeats.units import RepeatSettings, shingle_hashes
 from wearmart.operators.skew import fair_share, lookup, with_group_totals
 from wearmart.scratch import materialize
@@ -75,7 +76,7 @@ def similar_paragraphs(buckets: DataFrame, shingles: DataFrame, similarity: floa
 def _shingle_sets(settings: RepeatSettings, text: bytes, places: list[dict]) -> list[tuple]:
     words = text.lower().split()
     hashes = (shingle_hashes(words[place["first"] : place["end"]], settings) for place in places)
-    sets = (np.unique(found).view(np.int64) for found in hashes)
+    sets = (distinct(found).view(np.int64) for found in hashes)
     return [(place["unit"], found) for place, found in zip(places, sets, strict=True)]
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from wearmart.llm.batches import in_slices
 from wearmart.llm.corpus import document_key, utf8
-from wearmart.llm.hashing import hash_each, hash_together, hash_windows
+from wearmart.llm.hashing import distinct, hash_each, hash_together, hash_windows
 
 
 @dataclass(frozen=True)
@@ -130,7 +130,7 @@ class _Cutter:
         needed |= words_left[chosen] % choices == 0
         long_enough = np.diff(doc_bounds) >= width
         ends = [doc_bounds[:-1][long_enough], doc_bounds[1:][long_enough] - width]
-        return np.unique(np.concatenate([chosen[needed], *ends]))
+        return distinct(np.concatenate([chosen[needed], *ends]))
 
 
 def _sliding(values: np.ndarray, width: int, extreme: np.ufunc) -> np.ndarray:
