@@ -23,11 +23,12 @@ class PieceSplitter:
     """
 
     def __init__(self) -> None:
-        listed = {name: "".join(regex.findall(kind, _COMMON)) for name, kind in _CLASSES.items()}
+        self._as_signs = dict.fromkeys(map(ord, _newer_characters()), "\N{REPLACEMENT CHARACTER}")
+        common = _COMMON.translate(self._as_signs)
+        listed = {name: "".join(regex.findall(kind, common)) for name, kind in _CLASSES.items()}
         self._for_common = re.compile(_PATTERN.format(**listed))
         self._uncommon = re.compile(f"[^{re.escape(_COMMON)}]")
         self._for_any = regex.compile(_PATTERN.format(**_CLASSES))
-        self._as_signs = dict.fromkeys(map(ord, _newer_characters()), "\N{REPLACEMENT CHARACTER}")
 
     def split(self, text: str) -> list[str]:
         """The pieces, which together spell the text."""
