@@ -95,9 +95,9 @@ def mix_sources(
     document's ``block`` in that epoch, and ``progress``, by which to sort for a stream that holds
     the weights throughout. A source meets its part of the budget to within half a document.
 
-    The null source is a source like any other. A document without tokens goes with its block,
-    and a source without any has weight 0 and is left out. Rows equal in id and text are drawn
-    together, as one document. The result does not depend on how the input is partitioned.
+    The null source is a source like any other. A document without tokens is drawn in whole epochs
+    only, and a source without any has weight 0 and is left out. Rows equal in id and text are
+    drawn together, as one document. The result does not depend on how the input is partitioned.
     """
     size = F.regexp_count("text", F.lit(WORD)) if tokens is None else tokens
     rows = pack(
@@ -186,4 +186,5 @@ def _drawn(planned: DataFrame, seed: int) -> DataFrame:
         planned.withColumn("epoch", F.explode(F.sequence(F.lit(0).cast("long"), "last_epoch")))
         .withColumn("place", _place_of_block("epoch", seed))
         .where(own < last + F.when(F.col("draw") <= F.col("last_draw"), 1).otherwise(0))
+        .where((F.col("tokens") > 0) | (F.col("epoch") < F.col("last_epoch")))
     )
