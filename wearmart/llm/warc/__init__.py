@@ -23,15 +23,21 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(WarcSource)
 
 
-def read_warc(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
-    """A row per record of an archive, or of all ``.warc`` and ``.warc.gz`` files below a folder.
-
-    Filters on any column but the two maps and the payload are tested on the headers, and the
-    payloads of other records are skipped. A damaged file fails the job, with its name.
+def read_warc(
+    spark: SparkSession, path: str, where: Column | str = "true", payloads: bool = True
+) -> DataFrame:
+    """The records of an archive, or of all ``.warc`` and ``.warc.gz`` files below a folder.
+
+    The parts of ``where`` that compare a column other than the two maps and the payload are tested
+    on the headers, and the payloads of the records they rule out are skipped. A damaged file fails
+    the job, with its name.
     """
     register(spark)
     options = {"payloads": payloads, "partitionBytes": spark._jconf.filesMaxPartitionBytes()}
-    return spark.read.format("warc").options(**options).load(path)
+    records = spark.read.format("warc").options(**options).load(path).where(where)
+    # Spark keeps one reader per loaded table, so a filter pushed for one use would hold for all.
+    # Nothing is pushed past this condition, which is always true but not deterministic.
+    return records.where(F.spark_partition_id() >= 0)
 
 
 def write_pages(
@@ -70,7 +76,7 @@ def list_pages(spark: SparkSession, path: str) -> DataFrame:
     headers, is_revisit = F.col("headers"), F.col("record_type") == "revisit"
     stated_bytes = F.col("http_headers")["content-length"].cast("long")
     stated_digest = F.substring_index("payload_digest", ":", -1)
-    records = read_warc(spark, path).where(F.col("record_type").isin("response", "revisit"))
+    records = read_warc(spark, path, F.col("record_type").isin("response", "revisit"))
     return records.select(
         headers["page-id"].cast("long").alias("page_id"),
         F.when(is_revisit, stated_bytes).otherwise(F.length("payload")).alias("payload_bytes"),

@@ -64,12 +64,19 @@ def read_records(file: io.BufferedIOBase) -> Iterator[Record]:
     while (head := file.read(_MEMBER_HEAD_BYTES)).startswith(_MEMBER_START):
         yield _next_record(io.BufferedReader(_Inflater(file), _INFLATE_STEP))
         start += max(int.from_bytes(head.removeprefix(_MEMBER_START), "little"), len(head))
-        file.seek(start)
+        _skip(file, start - file.tell())
     file.seek(start)
     stream = gzip.GzipFile(fileobj=file, mode="rb") if head.startswith(_GZIP_MAGIC) else file
     while record := _next_record(stream):
         yield record
-        stream.seek(record.unread, io.SEEK_CUR)
+        _skip(stream, record.unread + len(_LINE_END))
+
+
+def _skip(stream: io.BufferedIOBase, distance: int) -> None:
+    """Move on, and make sure that the last byte passed over is there."""
+    stream.seek(distance - 1, io.SEEK_CUR)
+    if not stream.read(1):
+        raise EOFError("the file ends inside a record")
 
 
 def _next_record(stream: io.BufferedIOBase) -> Record | None:

@@ -63,6 +63,7 @@ class WarcSource(ds.DataSource):
 
     Read options: ``payloads`` (``false`` leaves them null and unread) and ``partitionBytes``.
     Write options: ``fileBytes``, after which a task starts a new file, and ``compressionLevel``.
+    Load it anew for each different filter, or use ``read_warc``, whose result is safe to reuse.
     """
 
     @classmethod
