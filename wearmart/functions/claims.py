@@ -1,5 +1,7 @@
 """Read the caller's identity from the claims of an already verified token."""
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType, VariantType
@@ -10,17 +12,28 @@ USER_CLAIM = "preferred_username"
 # JSON values that name nobody.
 _BLANK_VALUES = ["null", "false", "0", "0.0", "-0.0", '""', "[]", "{}"]
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def claim_value(claims: Column, name: str) -> Column:
     """A top-level claim as a variant; null if it is absent or the text is not one JSON object."""
-    # Spark stops reading at the end of the first object. Inside brackets it has to read on, and
-    # so notices anything that follows.
+    # Spark stops reading at the end of the first value. So the text goes into a list that ends with
+    # its own digest, which it cannot contain, and counts only if that digest is read next.
     schema = ArrayType(StructType([StructField(name, VariantType())]))
-    wrapped = F.concat(F.lit("["), claims, F.lit(",null]"))
-    parsed = F.from_json(wrapped, schema, {"allowSingleQuotes": "false"})
-    return F.when(F.size(parsed) == 2, parsed[0][name])
+    digest = F.sha2(claims, 256)
+    wrapped = F.concat(F.lit("["), claims, F.lit(f',{{{json.dumps(name)}:"'), digest, F.lit('"}]'))
+
+    def if_read_through(objects: Column) -> Column:
+        reached = F.get(objects, 1)[name].try_cast("string") == digest
+        return F.when(reached, objects[0][name])
+
+    return F.transform(F.array(F.from_json(wrapped, schema, _STRICT_JSON)), if_read_through)[0]
 
 
 def claim_text(value: Column) -> Column:
     """A claim's value as text; null if it is null, false, zero or empty."""
-    return F.when(~F.to_json(value).isin(_BLANK_VALUES), value.cast("string"))
+    text = value.cast("string")
+    # A variant drops the zeros after a point, but still differs in type from a 64-bit integer.
+    had_a_point = F.schema_of_variant(value).endswith(",0)") & text.try_cast("long").isNotNull()
+    spelt = F.when(had_a_point, F.concat(text, F.lit(".0"))).otherwise(text)
+    return F.when(~F.to_json(value).isin(_BLANK_VALUES), spelt)
