@@ -63,6 +63,18 @@ def test_relatives_namesakes_and_blank_names_are_not_matched(spark, split_hot_ke
     ]
 
 
+def test_three_accounts_match_but_a_shared_surname_or_role_mailbox_does_not(spark):
+    rows = [
+        *(customer(f"marta-{i}", f"m{i}", "Marta Kowalska", country="PL") for i in range(3)),
+        customer("mia", "p1", "Mia Berg", "berg@example.com"),
+        customer("tom", "p2", "Tom Berg", "berg@example.com"),
+        customer("anna", "p3", "Anna Berg", "info@clinic-a.example"),
+        customer("nina", "p4", "Nina Borg", "info@other-b.example"),
+    ]
+    found = duplicate_registrations(customers_of(spark, rows))
+    assert values(found, "user_id", "duplicate_of") == [(f"marta-{i}", "marta-0") for i in (1, 2)]
+
+
 def test_nothing_that_comparing_all_pairs_finds_is_missed(spark, sample_dir):
     all_pairs = run_sql(
         """SELECT DISTINCT b.user_id, a.user_id AS duplicate_of FROM crm_users a, crm_users b

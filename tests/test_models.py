@@ -164,3 +164,11 @@ def test_every_device_day_is_ranked_by_a_finite_score(spark, data_dir):
     ranks, scores = zip(*values(ranking, "rank_no", "anomaly_score"), strict=True)
     assert ranks == tuple(range(1, len(ranks) + 1))
     assert all(map(math.isfinite, scores)) and list(scores) == sorted(scores, reverse=True)
+
+
+def test_only_falls_of_the_battery_count_as_its_use(spark):
+    levels = {"charging": [10, 55, 100], "used twice": [90, 60, 255, 100, None, 80], "mute": [None]}
+    rows = [event("2024-01-01", user, battery=level) for user in levels for level in levels[user]]
+    days = rank_device_days(events_of(spark, rows))
+    drops = values(days, "user_id", "battery_drop_per_hour")
+    assert drops == [("charging", 0), ("mute", None), ("used twice", 50)]

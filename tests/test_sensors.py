@@ -45,6 +45,7 @@ def test_a_dropout_lasts_through_idle_hours_and_ends_with_a_reading(spark):
     rows = hour(0, None, 3) + hour(9, None, 2) + hour(10, 0.0, 1) + hour(10, None, 9)
     rows += hour(11, None, 4) + hour(12, 7.0, 1) + hour(13, None, 5)
     assert sorted(dropouts(events_of(spark, rows)).collect()) == [
-        ("a", "p1", "signal_level", START, START + 9 * HOUR, 2, 5, False),
-        ("a", "p1", "signal_level", START + 13 * HOUR, START + 13 * HOUR, 1, 5, True),
+        ("a", "p1", "signal_level", START, START + 9 * HOUR, 2, 5, False, True),
+        ("a", "p1", "signal_level", START + 11 * HOUR, START + 11 * HOUR, 1, 4, False, False),
+        ("a", "p1", "signal_level", START + 13 * HOUR, START + 13 * HOUR, 1, 5, True, True),
     ]

@@ -73,3 +73,25 @@ def name_similarity(plain: Column, other: Column) -> Column:
         F.least(*(F.levenshtein(*pair) for pair in forms)),
     )
     return 1 - edits / F.greatest(F.length(plain), F.length(other))
+
+
+def words_correspond(plain: Column, other: Column) -> Column:
+    """Whether every word of each plain name has a close one in the other.
+
+    A shared family name must not make up for a different given name. Words are close if they have
+    the same letters, or differ in one, or in a third of them at most.
+    """
+
+    def are_close(word: Column, partner: Column) -> Column:
+        edits = F.levenshtein(word, partner, threshold=_FEW_EDITS)
+        allowed = F.greatest(F.length(word), F.length(partner), F.lit(3)) / 3
+        letters, others = (F.sort_array(F.split(text, "")) for text in (word, partner))
+        return edits.between(0, allowed) | (letters == others)
+
+    def all_found(name: Column, among: Column) -> Column:
+        def has_partner(word: Column) -> Column:
+            return F.exists(F.split(among, " "), lambda partner: are_close(word, partner))
+
+        return F.forall(F.split(name, " "), has_partner)
+
+    return all_found(plain, other) & all_found(other, plain)

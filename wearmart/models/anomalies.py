@@ -12,9 +12,11 @@ from wearmart.functions.metrics import ERROR, LOW_BATTERY, active_hours_of_day
 from wearmart.functions.predicates import if_finite
 from wearmart.functions.time import day_of
 from wearmart.operators.sequences import Sequences
-from wearmart.schemas import PAIR
+from wearmart.schemas import EVENT_ORDER, PAIR
 from wearmart.scratch import materialize
 
+_DEVICE_DAY = [*PAIR, "event_day"]
+
 # Each feature with the column that counts the readings behind it.
 _FEATURES = {
     "avg_signal_level": "signal_readings",
@@ -54,7 +56,11 @@ def rank_device_days(events: DataFrame) -> DataFrame:
 def _device_days(events: DataFrame) -> DataFrame:
     signal, noise = if_finite(F.col("signal_level")), if_finite(F.col("noise_level"))
     battery = F.when(F.col("battery_level").between(0, 100), F.col("battery_level"))
-    return events.groupBy(*PAIR, day_of(F.col("event_ts")).alias("event_day")).agg(
+    dated = events.withColumn("event_day", day_of(F.col("event_ts")))
+    in_order = Sequences.of(dated, _DEVICE_DAY, EVENT_ORDER).last_before(level_before=battery)
+    # Only falls are use; a rise is charging.
+    fall = F.when(battery.isNotNull(), F.greatest(F.col("level_before") - battery, F.lit(0)))
+    return in_order.rows.groupBy(_DEVICE_DAY).agg(
         F.count("*").alias("event_count"),
         F.count(signal).alias("signal_readings"),
         F.count(noise).alias("noise_readings"),
@@ -62,7 +68,7 @@ def _device_days(events: DataFrame) -> DataFrame:
         F.avg(signal).alias("avg_signal_level"),
         F.avg(noise).alias("avg_noise_level"),
         (100 * F.avg((F.col("event_type") == ERROR).cast("int"))).alias("error_percent"),
-        ((F.max(battery) - F.min(battery)) / active_hours_of_day()).alias("battery_drop_per_hour"),
+        (F.sum(fall) / active_hours_of_day()).alias("battery_drop_per_hour"),
         (100 * F.avg((battery < LOW_BATTERY).cast("int"))).alias("low_battery_percent"),
     )
 

@@ -7,7 +7,13 @@ work stays linear even if a third of all customers give the same address.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearmart.functions.names import name_similarity, plain_name, spelling_keys, without_vowels
+from wearmart.functions.names import (
+    name_similarity,
+    plain_name,
+    spelling_keys,
+    without_vowels,
+    words_correspond,
+)
 from wearmart.functions.text import trimmed_lower, trimmed_upper
 from wearmart.operators.components import component_roots
 from wearmart.operators.skew import lookup, with_group_totals
@@ -18,8 +24,14 @@ from wearmart.session import estimated_bytes, tasks_for
 # How strongly each shared detail, next to a similar name, speaks for one person.
 EVIDENCE_WEIGHTS = {"mailbox": 1.0, "prosthesis": 0.95, "country": 0.8, "name": 0.6}
 
-# Details that many strangers share. They count only as far as the name is rare.
-_WEAK_EVIDENCE = ["country", "name"]
+# Details that strangers can share. They count only as far as the name is rare among their holders.
+_WEAK_EVIDENCE = ["mailbox", "country", "name"]
+
+# One person may well have this many accounts. More users of one name are namesakes.
+_MOST_OWN_ACCOUNTS = 5
+
+# Mailboxes that any organisation has, and that mean nothing without their domain.
+_ROLE_MAILBOXES = ["admin", "contact", "hello", "info", "mail", "office", "service", "support"]
 
 # About how many match keys a record becomes.
 _KEYS_PER_RECORD = 60
@@ -52,7 +64,7 @@ def duplicate_registrations(customers: DataFrame, min_score: float = 0.5) -> Dat
     mailbox or a prosthesis, also in their vowels. An address or a device alone proves nothing:
     families and clinics share them. Nor does a name alone, if the countries differ. ``score``, up
     to 1, is the names' similarity times the weight of the best ``evidence``; weak evidence is
-    divided among all namesakes.
+    divided among the users who share it if they are more than one person is likely to be.
     """
     records = _numbered_records(customers)
     details = records.select("record", F.struct("user_id", "client_name", "plain", "country"))
@@ -70,6 +82,7 @@ def duplicate_registrations(customers: DataFrame, min_score: float = 0.5) -> Dat
     return (
         matches.join(details.toDF("record", "own"), "record")
         .where((F.col("evidence") != "name") | ~live_apart)
+        .where(words_correspond(F.col("own.plain"), F.col("other.plain")))
         .withColumn("name_similarity", name_similarity(F.col("own.plain"), F.col("other.plain")))
         .groupBy("own.user_id", F.col("other.user_id").alias("duplicate_of"))
         .agg(F.max(finding).alias("best"))
@@ -86,12 +99,14 @@ def _numbered_records(customers: DataFrame) -> DataFrame:
     """
     tasks = tasks_for(customers.sparkSession, _KEYS_PER_RECORD * estimated_bytes(customers))
     in_order = customers.repartitionByRange(tasks, *PAIR).sortWithinPartitions(*PAIR)
+    address = trimmed_lower(F.col("email"))
+    mailbox = F.substring_index(address, "@", 1)
     records = in_order.select(
         F.monotonically_increasing_id().alias("record"),
         *PAIR,
         "client_name",
         plain_name(F.col("client_name")).alias("plain"),
-        F.substring_index(trimmed_lower(F.col("email")), "@", 1).alias("mailbox"),
+        F.when(mailbox.isin(_ROLE_MAILBOXES), address).otherwise(mailbox).alias("mailbox"),
         F.nullif(trimmed_upper(F.col("country")), F.lit("")).alias("country"),
     )
     return materialize(records, "customer-names").where(F.col("plain") != "")
@@ -102,7 +117,8 @@ def _matches(records: DataFrame) -> DataFrame:
     holders = materialize(_match_keys(records), "match-keys")
     evidence = F.lit(list(EVIDENCE_WEIGHTS))[F.col("clue")]
     weight = F.lit(list(EVIDENCE_WEIGHTS.values()))[F.col("clue")]
-    namesakes = F.when(evidence.isin(_WEAK_EVIDENCE), F.col("users") - 1).otherwise(1)
+    is_common = evidence.isin(_WEAK_EVIDENCE) & (F.col("users") > _MOST_OWN_ACCOUNTS)
+    namesakes = F.when(is_common, F.col("users") - 1).otherwise(1)
     return (
         with_group_totals(holders, ["key"], first=F.min("record"), users=F.count("*"))
         .where(F.col("record") != F.col("first"))

@@ -1,6 +1,7 @@
 """Checks for what files do not enforce: required values, keys, value ranges and completeness."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -82,29 +83,41 @@ def resent_copies(events: DataFrame) -> DataFrame:
     )
 
 
-def clock_faults(messages: DataFrame, tolerance_minutes: int = 1) -> DataFrame:
-    """The pairs whose clock put some of their valid, distinct messages into the wrong time.
+def clock_faults(
+    messages: DataFrame,
+    events: DataFrame,
+    tolerance_minutes: int = 1,
+    earliest_plausible: datetime = EARLIEST_PLAUSIBLE,
+) -> DataFrame:
+    """The pairs whose clock put valid, distinct messages or stored events into the wrong time.
 
-    A clock is ahead if a reading is stamped more than the tolerance after it arrived, and reset
-    if it shows a time before any device was in use. It ``is_still_wrong`` if no message arrived
-    after the last faulty one.
+    A clock is reset if it shows a time before the earliest plausible one. It is ahead if a reading
+    is stamped more than the tolerance after it arrived. Only messages have a time of arrival, so
+    only they show that, and date the faults. A clock ``is_still_wrong`` if the last message or the
+    last event to arrive is faulty.
     """
-    event_ts, received_at = F.col("event_ts"), F.col("received_at")
+    event_ts, received_at, event_id = F.col("event_ts"), F.col("received_at"), F.col("event_id")
     ahead = event_ts - received_at > minutes(tolerance_minutes)
-    reset = event_ts < time_literal(EARLIEST_PLAUSIBLE)
+    reset = event_ts < time_literal(earliest_plausible)
     fault_at = F.when(ahead | reset, received_at)
+
+    def last_is_faulty(arrival: Column) -> Column:
+        return F.coalesce(F.max(F.when(ahead | reset, arrival)) == F.max(arrival), F.lit(False))
+
     return (
-        messages.groupBy(*PAIR)
+        messages.unionByName(events, allowMissingColumns=True)
+        .groupBy(*PAIR)
         .agg(
-            F.count("*").alias("message_count"),
+            F.count(received_at).alias("message_count"),
+            F.count(event_id).alias("event_count"),
             F.count_if(ahead).alias("ahead_count"),
             F.max(F.when(ahead, micros_between(received_at, event_ts))).alias("greatest_lead_us"),
             F.count_if(reset).alias("reset_count"),
             F.min(fault_at).alias("first_fault_at"),
             F.max(fault_at).alias("last_fault_at"),
-            (F.max(fault_at) == F.max(received_at)).alias("is_still_wrong"),
+            (last_is_faulty(received_at) | last_is_faulty(event_id)).alias("is_still_wrong"),
         )
-        .where(F.col("last_fault_at").isNotNull())
+        .where(F.col("ahead_count") + F.col("reset_count") > 0)
     )
 
 

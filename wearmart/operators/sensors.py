@@ -28,7 +28,7 @@ def dropouts(events: DataFrame, min_events: int = 5) -> DataFrame:
 
     The mart shows such hours with a mean of 0, just like a true zero. A dropout is a longest run
     of the pair's active hours without a reading, and ``is_ongoing`` if no active hour follows.
-    Single readings go missing all the time, so a run needs ``min_events`` to count.
+    Single readings go missing all the time, so a run ``is_sustained`` only from ``min_events`` on.
     """
     by_time = Window.partitionBy(*PAIR).orderBy("first_ts")
     # The number of readings so far stays the same throughout a dropout, and so tells them apart.
@@ -58,8 +58,8 @@ def dropouts(events: DataFrame, min_events: int = 5) -> DataFrame:
             F.count("*").alias("hour_count"),
             F.sum("events").alias("event_count"),
             F.bool_or("is_last").alias("is_ongoing"),
+            (F.sum("events") >= min_events).alias("is_sustained"),
         )
-        .where(F.col("event_count") >= min_events)
         .drop("readings_so_far")
     )
 

@@ -97,16 +97,19 @@ FROM telemetry_events GROUP BY ALL"""
 
 def device_clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """The devices whose clock runs ahead or was reset, so that usage lands in the wrong hours."""
-    return clock_faults(valid_messages(FileSources(spark, data_dir).inbox()))
+    sources = FileSources(spark, data_dir)
+    return clock_faults(valid_messages(sources.inbox()), sources.events())
 
 
 DEVICE_CLOCK_FAULTS_SQL = f"""
 WITH marked AS (
-    SELECT *, event_ts > received_at + INTERVAL 1 MINUTE AS is_ahead,
+    SELECT *, coalesce(event_ts > received_at + INTERVAL 1 MINUTE, false) AS is_ahead,
         event_ts < '2024-01-01' AS is_reset, is_ahead OR is_reset AS is_wrong,
-        rank() OVER (PARTITION BY user_id, prosthesis_id ORDER BY received_at DESC) = 1 AS is_last
-    FROM {sql.VALID_MESSAGES})
-SELECT user_id, prosthesis_id, count(*) AS message_count, count(*) FILTER (is_ahead) AS ahead_count,
+        rank() OVER (PARTITION BY user_id, prosthesis_id, event_id IS NULL
+            ORDER BY received_at DESC, event_id DESC) = 1 AS is_last
+    FROM (FROM {sql.VALID_MESSAGES} UNION ALL BY NAME FROM telemetry_events))
+SELECT user_id, prosthesis_id, count(message_id) AS message_count, count(event_id) AS event_count,
+    count(*) FILTER (is_ahead) AS ahead_count,
     max(epoch_us(event_ts) - epoch_us(received_at)) FILTER (is_ahead) AS greatest_lead_us,
     count(*) FILTER (is_reset) AS reset_count,
     min(received_at) FILTER (is_wrong) AS first_fault_at,

@@ -122,9 +122,10 @@ islands AS (
         AS island
     FROM hours)
 SELECT user_id, prosthesis_id, sensor, min(first_ts) AS dropout_start, max(last_ts) AS dropout_end,
-    count(*) AS hour_count, sum(events)::BIGINT AS event_count, island = 0 AS is_ongoing
+    count(*) AS hour_count, sum(events)::BIGINT AS event_count, island = 0 AS is_ongoing,
+    event_count >= 5 AS is_sustained
 FROM islands WHERE is_dead
-GROUP BY user_id, prosthesis_id, sensor, island HAVING event_count >= 5"""
+GROUP BY user_id, prosthesis_id, sensor, island"""
 
 
 def signal_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
