@@ -23,7 +23,7 @@ from wearmart.streaming.monitoring import device_state
 @pytest.fixture
 def run(warehouse, odd_dir):
     def command(name, *options, sources=True):
-        tables = ["--warehouse", warehouse.root, "--grain", "month"]
+        tables = ["--warehouse", warehouse.root]
         main([name, *map(str, options), *tables, *(["--sources", odd_dir] if sources else [])])
 
     return command
@@ -82,10 +82,11 @@ def test_erasure_reaches_the_tables_derived_from_the_mart(run, warehouse, odd_di
     restore_staging(warehouse, FileSources(warehouse.spark, odd_dir).customer_snapshots())
     run("backfill")
     run("refresh-daily")
-    run("compact-mart", "--into", "monthly", sources=False)
-    derived = [daily_mart(warehouse), warehouse.hourly_table("monthly", schemas.MART)]
+    run("compact-mart", sources=False)
+    run("backfill", "--mart", "second")
+    derived = [daily_mart(warehouse), warehouse.hourly_table("second", schemas.MART)]
     users_before = [set(values(table.read(), "user_id")) for table in derived]
-    run("erase-departed", "--other-marts", "monthly")
+    run("erase-departed")
     for table, users in zip(derived, users_before, strict=True):
         assert users - set(values(table.read(), "user_id")) == {"u-gone", "7"}
 
@@ -120,8 +121,8 @@ def test_a_backlog_is_worked_off_in_batches(run, warehouse, tmp_path):
     for day in (1, 2):
         write_table(tmp_path / f"feed/{day}.parquet", [event(f"2024-01-0{day}")], schemas.EVENTS)
     run("stream", "devices", "--feed", tmp_path / "feed", "--files-per-batch", 1, "--once")
-    states = device_state(warehouse).all_versions()
-    assert [values(state.read(), "event_count") for state in states] == [[1], [2]]
+    changes = device_state(warehouse).changes().scan()
+    assert values(changes, "batch_no", "event_count") == [(1, 1), (2, 2)]
 
 
 def test_a_trained_model_scores_a_later_day(spark, run, tmp_path):

@@ -1,6 +1,7 @@
 """Jobs that correct the stored mart touch what they must, nothing else, and can be repeated."""
 
-from dataclasses import replace
+import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,11 +11,16 @@ from wearmart.operators.frames import inline_rows
 from wearmart.operators.quality import reconcile_mart
 from wearmart.periods import HourSet, Period
 from wearmart.plans import maintenance
-from wearmart.plans.customers import compact_staging
-from wearmart.plans.erasure import IncompleteErasure, erase_departed_users
+from wearmart.plans.customers import compact_staging, copy_customers, upsert_customers
+from wearmart.plans.erasure import ERASURE_REPORT, IncompleteErasure, erase_departed_users
 from wearmart.plans.intake import copy_events
 from wearmart.plans.refresh import stage_customers, stage_telemetry
-from wearmart.plans.reporting import read_report
+from wearmart.plans.reporting import (
+    fetch_document,
+    publish_all_reports,
+    publish_documents,
+    read_report,
+)
 from wearmart.plans.summaries import refresh_daily_mart
 from wearmart.schemas import REFRESH_RUNS
 from wearmart.sources.tables import Table
@@ -41,13 +47,14 @@ def customers(spark):
 
 @pytest.fixture
 def mart(warehouse, events, customers):
-    maintenance.backfill(warehouse.mart, events, customers)
+    maintenance.backfill(warehouse.mart, events, customers, Period(start=NINE))
     return warehouse.mart
 
 
 def rewritten_hours(mart, files_before):
     """The hours of day whose files are no longer the ones from before."""
-    return sorted({int(file.split("/")[2][-2:]) for file in data_files(mart.path) ^ files_before})
+    changed = data_files(mart.path) ^ files_before
+    return sorted({int(re.search(r"period_hour=\d+(\d\d)/", file)[1]) for file in changed})
 
 
 def test_a_second_backfill_adds_no_copies(mart, events, customers):
@@ -121,16 +128,18 @@ def test_deleting_needs_both_bounds_to_match(mart):
     assert values(mart.read(), "period_start") == [TEN, ELEVEN]
 
 
-def test_compaction_merges_files_and_serves_the_same_reports(warehouse, mart):
-    files = data_files(mart.path)
-    for _ in range(2):
-        monthly = maintenance.compact_by_month(warehouse, "monthly")
-    assert [file.split("/")[0] for file in data_files(monthly.path)] == ["period_month=202401"]
-    assert data_files(mart.path) == files
-    moved = replace(warehouse, mart_name="monthly")
-    assert read_report(moved, "a").collect() == read_report(warehouse, "a").collect()
-    with pytest.raises(ValueError, match="location of its own"):
-        maintenance.compact_by_month(moved, "monthly")
+def test_folding_merges_files_and_serves_the_same_reports(warehouse, mart):
+    files, report = data_files(mart.path), read_report(warehouse, "a").collect()
+    maintenance.fold_months(mart)
+    assert len(read_report(warehouse, "a").inputFiles()) == 1 and files < data_files(mart.path)
+    assert read_report(warehouse, "a").collect() == report
+
+
+def test_a_reading_from_the_last_second_of_the_calendar_is_repaired(spark, mart, events, customers):
+    late = events_of(spark, [event("9999-12-31 23:59:59"), event("0001-01-01"), event(NINE)])
+    maintenance.repair_late_hours(mart, events, late, customers)
+    counts = values(mart.read(users="a"), F.year("period_start"), "telemetry_events_count")
+    assert counts == [(1, 1), (2024, 1), (2024, 3), (9999, 1)]
 
 
 def test_reconciliation_finds_lost_multiplied_and_surplus_rows(mart, events):
@@ -164,14 +173,10 @@ def remaining(warehouse, mart, events, customers):
 
 
 def users_on_disk(spark, warehouse):
-    tables = [
-        warehouse.events,
-        warehouse.telemetry_staging,
-        warehouse.customer_staging,
-        warehouse.mart,
-    ]
+    files = map(str, Path(warehouse.root).rglob("*.parquet"))
     reader = spark.read.schema("user_id string").option("recursiveFileLookup", "true")
-    return values(reader.parquet(*(table.folder.path for table in tables)).distinct(), "user_id")
+    stored = reader.parquet(*(file for file in files if f"/{ERASURE_REPORT}/" not in file))
+    return values(stored.distinct(), "user_id")
 
 
 def test_erasure_reaches_every_file_and_spares_the_rest(spark, warehouse, remaining):
@@ -187,12 +192,30 @@ def test_erasure_reaches_every_file_and_spares_the_rest(spark, warehouse, remain
 def test_an_erasure_that_left_rows_fails_and_a_rerun_finishes_it(
     spark, warehouse, remaining, monkeypatch
 ):
-    monkeypatch.setattr(warehouse.mart, "erase", lambda users, located: None)
+    erase = Table.erase
+
+    def pass_over_the_mart(table, users, located):
+        if table.path != warehouse.mart.path:
+            erase(table, users, located)
+
+    monkeypatch.setattr(Table, "erase", pass_over_the_mart)
     with pytest.raises(IncompleteErasure):
         erase_departed_users(warehouse, remaining)
     monkeypatch.undo()
-    assert erase_departed_users(warehouse, remaining).collect() == [("b", 0, 1, 2)]
+    assert erase_departed_users(warehouse, remaining).collect() == [("b", 2, 1, 2)]
+    assert users_on_disk(spark, warehouse) == ["a"]
+    assert erase_departed_users(warehouse, remaining).isEmpty()
+
+
+def test_no_document_or_old_version_survives_an_erasure(spark, warehouse, customers, remaining):
+    maintenance.fold_months(warehouse.mart)
+    upsert_customers(warehouse, customers)
+    copy_customers(warehouse, remaining)
+    publish_all_reports(warehouse)
+    publish_documents(warehouse, customers, "json")
+    assert erase_departed_users(warehouse, remaining).collect() == [("b", 2, 1, 2)]
     assert users_on_disk(spark, warehouse) == ["a"]
+    assert [fetch_document(warehouse, user, "json").count() for user in "ab"] == [1, 0]
 
 
 def test_a_rerun_also_finishes_superseded_staging(spark, warehouse, remaining, monkeypatch):

@@ -4,14 +4,19 @@ import re
 
 import pytest
 
+from tests.support import at
 from wearmart.operators.enrich import build_mart
-from wearmart.operators.requests import check_requests, narrow_to_callers
+from wearmart.operators.frames import inline_rows
+from wearmart.operators.requests import check_requests
 from wearmart.operators.rollup import rollup_period
+from wearmart.operators.skew import hot_key_filter
 from wearmart.periods import Period
-from wearmart.plans.reporting import read_report
+from wearmart.plans.reporting import answer_requests, read_report, requested_rows
 from wearmart.queries.catalog import all_queries
 from wearmart.queries.workspace import backfilled_warehouse
+from wearmart.schemas import REPORT_REQUESTS
 from wearmart.sources.files import FileSources
+from wearmart.sources.warehouse import MART
 
 
 @pytest.fixture
@@ -45,20 +50,30 @@ def test_customers_are_never_forced_into_a_broadcast(spark, sample_dir, plan_of)
 
 
 def test_a_report_prunes_partitions_and_never_sorts_the_history(spark, odd_dir, plan_of):
-    warehouse = backfilled_warehouse(FileSources(spark, odd_dir), coarsest="day")
-    report = read_report(warehouse, "u-2", "2024-02-29", "2024-03-02")
-    listed_days = {re.search(r"period_day=(\d+)", file)[1] for file in report.inputFiles()}
-    assert listed_days == {"20240229", "20240301"}
+    warehouse = backfilled_warehouse(FileSources(spark, odd_dir))
+    report = read_report(warehouse, "u-2", "2024-03-01", "2024-03-02")
+    (file,) = report.inputFiles()
+    assert "period_month=202403/user_bucket=" in file
     plan = plan_of(report)
     assert re.search(r"PushedFilters: .*EqualTo\(user_id,u-2\)", plan)
     assert "TakeOrderedAndProject" in plan and shuffles(plan) == 0
 
 
-def test_a_few_callers_are_looked_up_by_the_scan(spark, odd_dir, plan_of):
-    sources = FileSources(spark, odd_dir)
-    mart, checked = backfilled_warehouse(sources).mart, check_requests(sources.report_requests())
-    plan = plan_of(narrow_to_callers(mart.read(), checked))
-    assert re.search(r"PushedFilters: .*In\(user_id", plan) and "Join" not in plan
+def test_a_batch_of_requests_reads_the_mart_once_by_caller_and_time(spark, odd_dir, plan_of):
+    warehouse = backfilled_warehouse(FileSources(spark, odd_dir))
+    # Made-up claims.
+    call = (1, at("2024-03-02"), '{"preferred_username": "u-2"}', at("2024-03-01"), None, None)
+    requests = inline_rows(spark, [call], REPORT_REQUESTS)
+    plan = plan_of(requested_rows(warehouse, check_requests(requests)))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(period_start.*user_id,u-2", plan)
+    answers = answer_requests(warehouse, requests)
+    assert not answers.isEmpty() and not any(MART in file for file in answers.inputFiles())
+
+
+def test_a_hot_user_is_picked_out_by_the_scan(spark, odd_dir, plan_of):
+    rows = backfilled_warehouse(FileSources(spark, odd_dir)).mart.read()
+    plan = plan_of(rows.where(hot_key_filter(rows, ["user_id"], min_rows=1)))
+    assert re.search(r"PushedFilters: .*(In|EqualTo)\(user_id", plan)
 
 
 @pytest.mark.parametrize(

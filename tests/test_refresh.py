@@ -12,7 +12,9 @@ from wearmart.operators.frames import inline_rows
 from wearmart.periods import Period
 from wearmart.plans.attempts import RetryPolicy, RunInProgress, exclusive_run
 from wearmart.plans.customers import restore_staging
+from wearmart.plans.maintenance import backfill
 from wearmart.plans.refresh import LOADS_PER_COMPACTION, refresh_hour, stage_customers
+from wearmart.rules import Rules
 from wearmart.schemas import CUSTOMER_STAGING
 from wearmart.sources.warehouse import MART, Warehouse
 
@@ -68,10 +70,28 @@ def test_staging_is_compacted_once_a_day_and_forgets_nobody(spark, warehouse, so
     assert values(warehouse.customer_staging.read(), "user_id") == ["a", "b", "gone"]
 
 
+def test_last_month_is_folded_once_late_readings_have_ceased(warehouse, sources):
+    for hour in (JANUARY, Period.hour("2024-02-07 00:00")):
+        refresh_hour(warehouse, sources, hour, AT_ONCE)
+    assert mart(warehouse) == [(1, "Ann", 1), (1, "Bo", 1)]
+    (file,) = warehouse.mart.read(users=["a"]).inputFiles()
+    assert "user_bucket" in file
+
+
+def test_the_rules_reach_the_stored_mart(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), rules=Rules(null_text="None", low_battery=30))
+    events = [event(hour.start, user, battery=20) for hour in (JANUARY, FEBRUARY) for user in "ab"]
+    sources = ListSources(spark, events, [customer("a")])
+    refresh_hour(warehouse, sources, JANUARY, AT_ONCE)
+    backfill(warehouse.mart, sources.events(FEBRUARY), sources.customers(), FEBRUARY)
+    stored = values(warehouse.mart.read(), "user_id", "crm_email", "battery_low_events")
+    assert stored == [("a", "None", 1)] * 2 + [("b", "", 1)] * 2
+
+
 def test_a_retry_clears_half_written_rows(warehouse, sources, monkeypatch):
     def stop_halfway(rows, hour):
         monkeypatch.undo()
-        warehouse.mart.append(rows.where("user_id = 'a'"))
+        warehouse.mart.replace(rows.where("user_id = 'a'"), hour)
         raise InterruptedError
 
     monkeypatch.setattr(warehouse.mart, "replace", stop_halfway)

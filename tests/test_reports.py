@@ -31,7 +31,7 @@ HOURS = 2600
 @pytest.fixture(scope="module")
 def busy(spark, tmp_path_factory):
     """A mart in which user a has two devices and more rows than a report holds."""
-    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("busy")), grain="month")
+    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("busy")))
     rows = [event(START + i * HOUR, "a", device) for i in range(HOURS) for device in ("p2", "p1")]
     backfill(warehouse.mart, events_of(spark, [*rows, event(START, "b")]), customers_of(spark, []))
     return warehouse
@@ -154,6 +154,28 @@ def test_each_request_gets_the_report_it_would_get_alone(spark, busy, split_hot_
     assert values(audit.where("truncated"), "request_id", "matching_rows") == [(0, 5200), (1, 5100)]
 
 
+def test_only_claims_that_are_one_json_object_name_a_user(spark):
+    # Made-up claims, most of them broken on purpose.
+    callers = {
+        '{"preferred_username":"u-2"},null] junk': None,
+        '{"preferred_username":"u-2"},{"preferred_username":"x"}]': None,
+        '{"preferred_username":"u-2"} {}': None,
+        '[{"preferred_username":"u-2"}]': None,
+        '{"preferred_username":NaN}': None,
+        '{"preferred_username":0.0}': None,
+        ' {"preferred_username":"u-2"}\n': "u-2",
+        '{"preferred_username":1.0}': "1.0",
+        '{"preferred_username":1.50}': "1.5",
+        '{"preferred_username":100}': "100",
+        '{"preferred_username":100.0}': "100.0",
+    }
+    calls = [(i, START, claims, None, None, None) for i, claims in enumerate(callers)]
+    checked = check_requests(inline_rows(spark, calls, REPORT_REQUESTS)).collect()
+    assert [(row.user_id, row.status) for row in checked] == [
+        (user, 200 if user else 401) for user in callers.values()
+    ]
+
+
 def test_empty_reports_are_still_documents(busy, tmp_path):
     for report_format in ("csv", "json"):
         reporting.export_report(busy, 'no "one"', str(tmp_path), report_format=report_format)
@@ -169,6 +191,7 @@ def test_an_export_never_replaces_a_file(busy, tmp_path):
     with pytest.raises(FileExistsError):
         reporting.export_report(busy, "b", str(tmp_path))
     assert [file.read_text() for file in tmp_path.iterdir()] == ["mine"]
+    assert reporting.export_report(busy, "b", str(tmp_path), name="again").endswith("/again.json")
 
 
 @settings(max_examples=3, deadline=None, database=None, suppress_health_check=list(HealthCheck))

@@ -9,8 +9,18 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tests.support import ListSources, at, customer, event, events_of, values, write_table
+from tests.support import (
+    ListSources,
+    at,
+    customer,
+    data_files,
+    event,
+    events_of,
+    values,
+    write_table,
+)
 from wearmart import schemas
+from wearmart.periods import ALL_TIME
 from wearmart.plans.customers import refused_changes
 from wearmart.plans.intake import inbox_quarantine
 from wearmart.plans.maintenance import backfill
@@ -110,6 +120,58 @@ def test_late_events_revise_their_row_and_no_other(warehouse, sources, deliver):
     ]
 
 
+@pytest.fixture
+def filled(warehouse, sources):
+    """Both hourly tables, built from three events of a and one of b at noon."""
+    sources.event_rows = [*(event(NOON, signal=s) for s in (1.0, 2.0, None)), event(NOON, "b")]
+    backfill(warehouse.mart, sources.events(ALL_TIME), sources.customers())
+    warehouse.telemetry_staging.replace(warehouse.mart.read())
+    return warehouse
+
+
+@pytest.mark.parametrize("name", [mart.MART_JOB, mart.STAGING_JOB])
+def test_a_late_event_does_not_wipe_a_stored_hour(filled, sources, deliver, name):
+    job, table = {
+        mart.MART_JOB: (partial(mart.maintain_mart, filled, sources=sources), filled.mart),
+        mart.STAGING_JOB: (partial(mart.stage_closed_hours, filled), filled.telemetry_staging),
+    }[name]
+    deliver(job, [event(NOON), event("2024-01-01 13:00", "c"), event("2024-01-01 16:00", "d")])
+    counts = ["user_id", "telemetry_events_count"]
+    assert values(table.read(), *counts) == [("a", 3), ("b", 1), ("c", 1)]
+    assert values(mart.held_back_usage(filled, name).read(), *counts) == [("a", 1)]
+
+
+@pytest.mark.parametrize("batches_per_compaction", [1, 24])
+def test_late_events_add_to_a_row_that_another_job_built(
+    filled, sources, deliver, monkeypatch, batches_per_compaction
+):
+    monkeypatch.setattr(mart, "CHANGES_PER_COMPACTION", batches_per_compaction)
+    files = data_files(filled.mart.path)
+    for signal, revised in [(9.0, ("a", 4, 4.0)), (0.0, ("a", 5, 3.0))]:
+        sources.event_rows.append(late := event(NOON, signal=signal))
+        deliver(partial(mart.correct_mart, filled, sources=sources), [late])
+        rows = values(filled.mart.read(), "user_id", "telemetry_events_count", "avg_signal_level")
+        assert rows == [revised, ("b", 1, 0.0)] and files < data_files(filled.mart.path)
+
+
+def test_a_row_whose_readings_are_gone_is_not_revised(spark, filled, sources):
+    sources.event_rows = sources.event_rows[2:]
+    job = partial(mart.correct_mart, filled, sources=sources)
+    with pytest.raises(StreamingQueryException, match="too few events for 1 stored rows"):
+        replay(events_of(spark, [event(NOON)]), "event_id", job)
+    assert values(filled.mart.read(), "telemetry_events_count") == [1, 3]
+
+
+def test_error_rates_see_customers_who_join_while_the_job_runs(spark, warehouse, sources, tmp_path):
+    (landed := tmp_path / "landed").mkdir()
+    feed = read_feed(spark, str(landed), schemas.EVENTS)
+    job = monitoring.watch_error_rates(warehouse, feed, sources)
+    sources.customer_rows = [customer("new", country="SE")]
+    write_table(landed / "0.parquet", [event(NOON, "new"), event("2024-01-02")], schemas.EVENTS)
+    drain(job)
+    assert values(monitoring.error_rates(warehouse).read(), "country") == ["SE"] * 4
+
+
 def test_a_delivery_repeated_in_a_later_batch_is_dropped(warehouse, deliver):
     def job(feed):
         return intake.ingest_messages(warehouse, feed)

@@ -6,19 +6,26 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 
-from tests.support import at, customer, customers_of, data_files, event, events_of, failing, values
+from tests.support import (
+    TASK_FAILURE,
+    at,
+    customer,
+    customers_of,
+    data_files,
+    event,
+    events_of,
+    failing,
+    values,
+)
 from wearmart.folders import Folder
 from wearmart.operators.rollup import rollup_hours
 from wearmart.periods import HOUR, HourSet, Period
-from wearmart.schemas import CUSTOMERS, HOURLY_KEY, HOURLY_USAGE, PAIR
+from wearmart.schemas import CUSTOMERS, HOURLY_USAGE, PAIR
 from wearmart.scratch import CHECKPOINT_DIR, materialize, scratch_path, scratch_scope
-from wearmart.sources.tables import BatchTable, Table, VersionedTable
-from wearmart.sources.time_table import GRAINS, grain_for
+from wearmart.sources.tables import BatchTable, KeyedTable, Table, VersionedTable
+from wearmart.sources.time_table import GRAINS, TimeTable
 
-TASK_FAILURE = (PySparkException, Py4JJavaError)
 TEN, ELEVEN, NEXT_MONTH = at("2024-01-31 10:00"), at("2024-01-31 11:00"), at("2024-02-01 00:00")
 
 
@@ -26,13 +33,18 @@ def usage(spark, *rows):
     return rollup_hours(events_of(spark, [event(ts, user) for ts, user in rows]))
 
 
+def usage_table(warehouse, grain):
+    path, order = warehouse.location("usage"), [*PAIR, "period_start"]
+    return TimeTable(warehouse.spark, path, HOURLY_USAGE, "period_start", order, grain)
+
+
 def stored(table):
     return values(table.read(), "period_start", "user_id")
 
 
 @pytest.fixture(params=GRAINS)
 def table(spark, warehouse, request):
-    table = warehouse.hourly_table("usage", HOURLY_USAGE, request.param)
+    table = usage_table(warehouse, request.param)
     table.replace(usage(spark, (TEN, "a"), (TEN, "b"), (ELEVEN, "a"), (NEXT_MONTH, "a")))
     return table
 
@@ -55,12 +67,6 @@ def test_a_new_hour_touches_no_existing_file(spark, table):
     assert before < data_files(table.path)
 
 
-def test_merging_keeps_the_other_rows_of_an_hour(spark, table):
-    table.merge(usage(spark, (TEN, "a"), (TEN, "a"), (TEN, "c")), HOURLY_KEY, HourSet((TEN,)))
-    counts = values(table.read(Period.hour(TEN)), "user_id", "telemetry_events_count")
-    assert counts == [("a", 2), ("b", 1), ("c", 1)]
-
-
 def test_scattered_hours_are_replaced_and_those_between_them_stay(spark, table):
     table.replace(usage(spark, (TEN, "c"), (ELEVEN, "stray")), HourSet((TEN, NEXT_MONTH)))
     assert stored(table) == [(TEN, "c"), (ELEVEN, "a")]
@@ -82,14 +88,6 @@ def test_an_absent_table_is_an_error_and_not_an_empty_one(warehouse):
         warehouse.mart.read()
 
 
-@pytest.mark.parametrize(
-    ("event_bytes", "coarsest", "grain"),
-    [(0, "month", "month"), (0, "day", "day"), (1 << 33, "month", "day"), (1 << 46, "day", "hour")],
-)
-def test_the_grain_follows_the_volume(event_bytes, coarsest, grain):
-    assert grain_for(event_bytes, coarsest) == grain
-
-
 def test_the_greatest_value_is_found_next_to_emptied_partitions(spark, table):
     table.append(usage(spark, *[(ELEVEN, "b")] * 3, *[(NEXT_MONTH, "b")] * 7))
     table.clear(Period.hour(NEXT_MONTH))
@@ -105,13 +103,13 @@ def test_a_failed_replacement_changes_nothing(spark, table):
 
 def test_a_table_keeps_its_grain_and_is_plain_parquet(spark, warehouse, table):
     table.clear(Period.hour(NEXT_MONTH))
-    assert warehouse.hourly_table("usage", HOURLY_USAGE, "day").grain == table.grain
+    assert usage_table(warehouse, "day").grain == table.grain
     assert values(spark.read.parquet(table.path), "period_month") == [202401] * 3
 
 
 def test_files_are_sorted_and_hold_disjoint_users(spark, warehouse):
     rows = [(TEN + i % 5 * HOUR, f"u{i * 37 % 200:03d}") for i in range(600)]
-    table = warehouse.hourly_table("usage", HOURLY_USAGE, "month")
+    table = usage_table(warehouse, "month")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
         table.replace(usage(spark, *rows))
@@ -166,6 +164,24 @@ def test_a_run_tidies_up_its_own_versions_only(spark, tmp_path):
     ]
 
 
+def test_publishing_again_and_again_keeps_two_versions(spark, warehouse):
+    for users in ("a", "b", "c", ""):
+        warehouse.publish("people", customers_of(spark, map(customer, users)))
+    assert len(list(Path(warehouse.location("people")).glob("version-*"))) == 2
+    assert warehouse.published("people").columns == CUSTOMERS.names
+
+
+def test_merged_rows_leave_other_files_alone_until_they_are_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("wearmart.sources.tables.CHANGES_PER_COMPACTION", 3)
+    table = KeyedTable(spark, tmp_path, CUSTOMERS, PAIR)
+    table.replace(customers_of(spark, [customer("a"), customer("b")]))
+    for name, version in [("Bea", 0), ("Bo", 0), ("Britt", 1)]:
+        files = data_files(tmp_path)
+        table.merge(customers_of(spark, [customer("b", name=name)]))
+        assert values(table.read(), "client_name") == ["Ann", name]
+        assert table.version() == version and files < data_files(tmp_path)
+
+
 def test_a_folder_never_discards_what_it_found(spark, tmp_path):
     (tmp_path / "found").touch()
     folder = Folder(spark, tmp_path)

@@ -14,9 +14,9 @@ from pyspark.sql import SparkSession
 
 from wearmart.functions.claims import USER_CLAIM
 from wearmart.periods import HOUR, Period, to_utc
+from wearmart.rules import Rules
 from wearmart.sources.databases import DatabaseSources, DatabaseTable
 from wearmart.sources.files import FileSources, Sources
-from wearmart.sources.time_table import GRAINS
 from wearmart.sources.warehouse import MART, StoredSources, Warehouse
 
 
@@ -36,8 +36,10 @@ def time_option(flag: str, meaning: str, required: bool = False) -> Option:
 
 WAREHOUSE = (
     Option("--warehouse", required=True, help="folder of the stored tables"),
-    Option("--grain", choices=GRAINS, default="hour", help="partition size of new tables"),
     Option("--mart", default=MART, help="name of the mart"),
+    Option("--null-text", default=Rules.null_text, help="spelling of a missing email or country"),
+    Option("--low-battery", type=int, default=Rules.low_battery, help="levels below this are low"),
+    Option("--report-limit", type=int, default=Rules.report_limit, help="most rows of a report"),
 )
 SOURCES = Option(
     "--sources",
@@ -65,7 +67,9 @@ class Run:
     @cached_property
     def warehouse(self) -> Warehouse:
         """The stored tables."""
-        return Warehouse(self.spark, self.options.warehouse, self.options.grain, self.options.mart)
+        given = self.options
+        rules = Rules(given.null_text, given.low_battery, given.report_limit)
+        return Warehouse(self.spark, given.warehouse, given.mart, rules)
 
     @property
     def files(self) -> FileSources:

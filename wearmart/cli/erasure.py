@@ -1,40 +1,15 @@
 """The command that erases former customers."""
 
-from wearmart.cli.commands import SOURCES, WAREHOUSE, Commands, Option, Run
+from wearmart.cli.commands import SOURCES, WAREHOUSE, Commands, Run
 from wearmart.plans.erasure import erase_departed_users
-from wearmart.plans.extract import event_extract
-from wearmart.plans.intake import distinct_events, inbox_quarantine
-from wearmart.plans.summaries import daily_mart
-from wearmart.schemas import MART
-from wearmart.streaming.intake import accepted_messages
-from wearmart.streaming.monitoring import low_battery_alerts, silence_alerts
 
 commands = Commands()
 
-# Tables that keep users' rows for good, but exist only where their job is in use.
-_OPTIONAL_TABLES = (
-    daily_mart,
-    distinct_events,
-    event_extract,
-    inbox_quarantine,
-    accepted_messages,
-    low_battery_alerts,
-    silence_alerts,
-)
 
-_OTHER_MARTS = Option(
-    "--other-marts", nargs="+", default=[], metavar="NAME", help="compacted copies of the mart"
-)
-
-
-@commands.add(*WAREHOUSE, SOURCES, _OTHER_MARTS, exclusive=True)
+@commands.add(*WAREHOUSE, SOURCES, exclusive=True)
 def erase_departed(run: Run) -> None:
     """Erase the users who are no longer in the customer table."""
-    warehouse, current = run.warehouse, run.sources.customers()
+    current = run.sources.customers()
     if current.isEmpty():
         raise SystemExit("the customer table is empty, so every user would be erased")
-    optional = (table_in(warehouse) for table_in in _OPTIONAL_TABLES)
-    copies = set(run.options.other_marts) - {warehouse.mart_name}
-    others = [table for table in optional if table.exists()]
-    others += [warehouse.hourly_table(name, MART) for name in copies]
-    erase_departed_users(warehouse, current, others)
+    erase_departed_users(run.warehouse, current)

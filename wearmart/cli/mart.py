@@ -9,14 +9,15 @@ from wearmart.cli.commands import (
     SOURCES,
     WAREHOUSE,
     Commands,
-    Option,
     Run,
     database_table,
 )
 from wearmart.operators.intake import valid_messages
 from wearmart.operators.quality import reconcile_mart
+from wearmart.periods import HourSet
 from wearmart.plans import maintenance, serving, summaries
 from wearmart.plans.refresh import refresh_hour
+from wearmart.streaming.mart import held_back_usage
 
 commands = Commands()
 
@@ -62,6 +63,14 @@ def repair_late(run: Run) -> None:
     maintenance.repair_late_hours(run.warehouse.mart, files.events(), late, files.customers())
 
 
+@commands.add(*WAREHOUSE, SOURCES, exclusive=True)
+def repair_held_back(run: Run) -> None:
+    """Rebuild the stored hours for which the mart's stream has seen further events."""
+    if hours := HourSet.of(held_back_usage(run.warehouse).read(), "period_start"):
+        events = run.sources.events(hours.span())
+        maintenance.rebuild_hours(run.warehouse.mart, events, run.sources.customers(), hours)
+
+
 @commands.add(*WAREHOUSE, SOURCES, exclusive=True)
 def restate(run: Run) -> None:
     """Carry current customer details into the stored mart."""
@@ -83,12 +92,10 @@ def reconcile(run: Run) -> None:
         raise SystemExit(f"{count} hours differ; see {run.warehouse.location(_DISCREPANCIES)}")
 
 
-@commands.add(
-    *WAREHOUSE, Option("--into", required=True, help="name of the table"), *RANGE, exclusive=True
-)
+@commands.add(*WAREHOUSE, *RANGE, exclusive=True)
 def compact_mart(run: Run) -> None:
-    """Rewrite the mart into a monthly table that is quick to read per user."""
-    maintenance.compact_by_month(run.warehouse, run.options.into, run.period)
+    """Fold whole months of the mart, by default all, so that they are quick to read per user."""
+    maintenance.fold_months(run.warehouse.mart, run.period)
 
 
 @commands.add(*WAREHOUSE, SOURCES, *RANGE, exclusive=True)

@@ -56,7 +56,7 @@ def _job(run: Run, feed: DataFrame) -> DataStreamWriter:
         case "corrections":
             return mart.correct_mart(warehouse, feed, run.sources)
         case "error-rates":
-            return monitoring.watch_error_rates(warehouse, feed, run.sources.customers(), lateness)
+            return monitoring.watch_error_rates(warehouse, feed, run.sources, lateness)
         case "devices":
             return monitoring.track_devices(warehouse, feed)
         case "batteries":

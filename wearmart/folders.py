@@ -1,6 +1,5 @@
 """The few file operations the tables need, on any file system Spark can write to."""
 
-from collections.abc import Iterator
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
@@ -15,7 +14,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
-        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._to_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
         self._made: set[str] = set()
 
@@ -27,16 +27,19 @@ class Folder:
         """Whether the entry exists."""
         return self._fs.exists(self._entry(name))
 
-    def names(self, below: str = "") -> Iterator[str]:
+    def is_folder(self, name: str) -> bool:
+        """Whether the entry is a folder."""
+        return self._fs.isDirectory(self._entry(name))
+
+    def names(self, below: str = "") -> list[str]:
         """The names in the folder or one of its subfolders, in any order; none if it is absent."""
-        if self.has(below):
-            entries = self._fs.listStatusIterator(self._entry(below))
-            while entries.hasNext():
-                yield entries.next().getPath().getName()
-
-    def size(self, name: str) -> int:
-        """The bytes in a file, or in everything below a folder; 0 if it is absent."""
-        return self._fs.getContentSummary(self._entry(name)).getLength() if self.has(name) else 0
+        if not self.has(below):
+            return []
+        # The listing crosses from the JVM as one text, and not with several calls for each entry.
+        entries = self._fs.listStatus(self._entry(below))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listed = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return [path.rpartition("/")[2] for path in listed.split("\0") if path]
 
     def modified_times(self) -> dict[str, datetime]:
         """When each entry was last written."""

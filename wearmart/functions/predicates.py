@@ -1,7 +1,7 @@
 """Small building blocks for filters."""
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -22,6 +22,12 @@ def is_one_of(number_sql: str, values: Iterable[int]) -> Column:
     return F.expr(f"{number_sql} IN ({listed})") if listed else F.lit(False)
 
 
+def is_among(column: Column, values: Collection[str | None]) -> Column:
+    """True where the column has one of the values, which may include null; never null itself."""
+    listed = column.isNotNull() & column.isin([value for value in values if value is not None])
+    return listed | column.isNull() if None in values else listed
+
+
 def is_finite(value: Column) -> Column:
     """True for a real measurement: not null, NaN or infinite."""
     return (value > float("-inf")) & (value < float("inf"))

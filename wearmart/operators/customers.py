@@ -10,11 +10,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearmart.functions.predicates import any_of
+from wearmart.operators.frames import latest_per_key
 from wearmart.operators.skew import lookup
 from wearmart.schemas import CUSTOMER_DETAILS, CUSTOMER_STAGING, PAIR, REQUIRED_CUSTOMER_COLUMNS
 from wearmart.scratch import materialize
 
 _RECORD = [*CUSTOMER_DETAILS, "updated_at"]
+_VERSION = ["updated_at", "load_id"]
 
 
 def with_default_updated_at(records: DataFrame, default: Column | None = None) -> DataFrame:
@@ -32,12 +34,7 @@ def to_staging(snapshots: DataFrame, null_text: str = "") -> DataFrame:
 
 def latest_versions(staged: DataFrame) -> DataFrame:
     """One row per pair: the greatest ``updated_at``, ties going to the later load."""
-    return _greatest_per_pair(staged, [*_RECORD, "load_id"], by=["updated_at", "load_id"])
-
-
-def upsert(table: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The table with the rows inserted, each in place of the one that has its key."""
-    return table.join(rows, list(key), "left_anti").unionByName(rows)
+    return latest_per_key(staged.select(*PAIR, *_RECORD, "load_id"), PAIR, _VERSION)
 
 
 def refused_batches(changes: DataFrame) -> DataFrame:
@@ -60,16 +57,16 @@ def with_refusal_reason(changes: DataFrame) -> DataFrame:
     return lookup(changes, refused_batches(changes), ["batch_id"])
 
 
-def apply_changes(customers: DataFrame, accepted: DataFrame) -> DataFrame:
-    """The customer table after the accepted batches, with the change that last wrote each row.
+def last_writes(accepted: DataFrame) -> DataFrame:
+    """The records that the accepted batches leave behind, each with the change that wrote it.
 
     A write replaces the whole record, so applying batches one by one comes to the same as
     taking each pair's write from its last batch.
     """
     writes = with_default_updated_at(accepted, F.col("received_at"))
     writes = writes.withColumnRenamed("change_id", "last_change_id")
-    last_writes = _greatest_per_pair(writes, [*_RECORD, "last_change_id"], by=["batch_id"])
-    return upsert(customers, last_writes, PAIR)
+    writes = writes.select(*PAIR, *_RECORD, "last_change_id", "batch_id")
+    return latest_per_key(writes, PAIR, ["batch_id"]).drop("batch_id")
 
 
 def snapshot_changes(snapshots: DataFrame) -> DataFrame:
@@ -108,12 +105,6 @@ def detail_history(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def _greatest_per_pair(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Each pair's greatest row, as an aggregate so that copies collapse before the shuffle."""
-    greatest = F.max_by(F.struct(*columns), F.struct(*by)).alias("greatest")
-    return rows.groupBy(*PAIR).agg(greatest).select(*PAIR, "greatest.*")
-
-
 def _compared_with_neighbours(snapshots: DataFrame, compared: Sequence[str]) -> DataFrame:
     """Say of each row whether its pair is in the loads next to it, and whether it changed.
 

@@ -35,3 +35,14 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 def union_all(*tables: DataFrame) -> DataFrame:
     """Stack tables by column name, keeping repeated rows."""
     return reduce(lambda stacked, table: stacked.unionByName(table), tables)
+
+
+def upsert(table: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The table with the rows inserted, each in place of the one that has its key."""
+    return table.join(rows, list(key), "left_anti").select(table.columns).unionByName(rows)
+
+
+def latest_per_key(rows: DataFrame, key: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Each key's greatest row, as an aggregate so that copies collapse before the shuffle."""
+    latest = F.max_by(F.struct(*rows.drop(*key).columns), F.struct(*by)).alias("latest")
+    return rows.groupBy(*key).agg(latest).select(*key, "latest.*")

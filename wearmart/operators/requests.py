@@ -5,7 +5,8 @@ which explodes for a busy user. But in report order the rows of any period are c
 each request is first reduced to a span of positions, and then fetches only that span.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import MAXYEAR, MINYEAR
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +17,9 @@ from wearmart.operators.documents import DEFAULT_FORMAT, FORMATS
 from wearmart.operators.reports import REPORT_LIMIT, with_positions
 from wearmart.operators.sequences import Sequences
 from wearmart.operators.skew import hot_key_filter
+from wearmart.periods import Period
 from wearmart.schemas import MART
-from wearmart.session import estimated_bytes, fits_broadcast, tasks_for
+from wearmart.session import estimated_bytes, tasks_for
 
 # HTTP statuses of a request.
 OK, NO_USER, BAD_FORMAT = 200, 401, 422
@@ -25,9 +27,6 @@ OK, NO_USER, BAD_FORMAT = 200, 401, 422
 # Rows are fetched in blocks of this many positions; a request wastes under two blocks.
 _BLOCK_ROWS = 128
 
-# Up to this many callers are looked up by a filter that the scan can use to skip data.
-_MAX_LISTED_CALLERS = 256
-
 
 def check_requests(requests: DataFrame, claim: str = USER_CLAIM) -> DataFrame:
     """Each request with its ``user_id``, taken from the claims alone, and its ``status``."""
@@ -57,17 +56,14 @@ def refusals(checked: DataFrame) -> DataFrame:
     )
 
 
-def narrow_to_callers(mart: DataFrame, checked: DataFrame) -> DataFrame:
-    """The mart without the rows of users who sent no request, if leaving them out is cheap.
+def widest_period(requests: DataFrame) -> Period:
+    """The shortest period that holds those of all requests. It is open where one of them is."""
 
-    Files are ordered by user, so a few callers cost a few lookups rather than a scan. With more
-    callers than can be broadcast, sorting out the others would cost more than it saves.
-    """
-    callers = checked.where(F.col("status") == OK).select("user_id")
-    listed = [row.user_id for row in callers.distinct().take(_MAX_LISTED_CALLERS + 1)]
-    if len(listed) <= _MAX_LISTED_CALLERS:
-        return mart.where(F.col("user_id").isin(listed))
-    return mart.join(callers, "user_id", "left_semi") if fits_broadcast(callers) else mart
+    def widest(bound: str, extreme: Callable[[Column], Column]) -> Column:
+        given = F.when(F.year(bound).between(MINYEAR, MAXYEAR), F.col(bound))
+        return F.when(F.count(given) == F.count("*"), extreme(given))
+
+    return Period(*requests.agg(widest("from_ts", F.min), widest("to_ts", F.max)).first())
 
 
 def locate_reports(checked: DataFrame, usage: DataFrame, limit: int = REPORT_LIMIT) -> DataFrame:

@@ -14,9 +14,12 @@ from wearmart.functions.metrics import (
     summed_partials,
     usage_metrics,
 )
-from wearmart.functions.time import bucket_start, day_of, hours, time_literal
+from wearmart.functions.time import bucket_start, day_of, hour_start, hours, time_literal
+from wearmart.operators.sequences import Sequences
+from wearmart.operators.skew import lookup
 from wearmart.periods import Period
 from wearmart.schemas import HOURLY_KEY, HOURLY_USAGE, PAIR
+from wearmart.scratch import materialize
 
 
 def rollup_period(events: DataFrame, period: Period, low_battery: int = LOW_BATTERY) -> DataFrame:
@@ -43,10 +46,24 @@ def rollup_hours(events: DataFrame, low_battery: int = LOW_BATTERY) -> DataFrame
     )
 
 
-def hourly_partials(events: DataFrame) -> DataFrame:
+def hourly_partials(events: DataFrame, low_battery: int = LOW_BATTERY) -> DataFrame:
     """Counts and sums per clock hour and pair, from which longer periods get true means."""
     hour = bucket_start("event_ts").alias("period_start")
-    return events.groupBy(hour, *PAIR).agg(*partial_metrics())
+    return events.groupBy(hour, *PAIR).agg(*partial_metrics(low_battery))
+
+
+def partials_of_first(
+    events: DataFrame, usage: DataFrame, low_battery: int = LOW_BATTERY
+) -> DataFrame:
+    """The partials behind hourly rows, whether or not more events have come since they were built.
+
+    Ids rise in order of arrival, so a row that counts n events was built from the first n.
+    """
+    placed = events.withColumn("period_start", hour_start(F.col("event_ts")))
+    wanted = materialize(lookup(placed, usage, HOURLY_KEY, "inner"), "events-behind")
+    in_order = Sequences.of(wanted, HOURLY_KEY, ["event_id"]).numbered("arrival").rows
+    first = in_order.where(F.col("arrival") <= F.col("telemetry_events_count"))
+    return first.groupBy(HOURLY_KEY).agg(*partial_metrics(low_battery))
 
 
 def combine_partials(partials: DataFrame) -> DataFrame:

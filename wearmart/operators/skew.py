@@ -9,8 +9,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from wearmart.functions.predicates import is_one_of
+from wearmart.functions.predicates import is_among, is_one_of
 from wearmart.session import estimated_bytes, fits_broadcast, shuffle_partitions
 
 # Session setting: a key with fewer rows than this is never worth splitting.
@@ -50,12 +51,15 @@ def hot_key_filter(
         return None
 
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
-    fingerprint = f"xxhash64(`{'`, `'.join(keys)}`)"
-    counts = rows.sample(fraction, seed=0).groupBy(F.expr(fingerprint)).count()
+    # A scan can skip data by the values of a single text column. Other keys go by their hash.
+    by_value = [rows.schema[key].dataType for key in keys] == [StringType()]
+    identity = f"`{keys[0]}`" if by_value else f"xxhash64(`{'`, `'.join(keys)}`)"
+    counts = rows.sample(fraction, seed=0).groupBy(F.expr(identity).alias("key")).count()
     per_task = counts.agg(F.sum("count")).scalar() / shuffle_partitions(rows.sparkSession)
     hot = counts.where(F.col("count") > F.greatest(per_task, F.lit(min_rows * fraction)))
-    fingerprints = [found for found, _ in hot.collect()]
-    return is_one_of(fingerprint, fingerprints) if fingerprints else None
+    if not (found := [key for key, _ in hot.collect()]):
+        return None
+    return is_among(F.expr(identity), found) if by_value else is_one_of(identity, found)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

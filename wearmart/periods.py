@@ -1,5 +1,6 @@
 """The stretches of time a job works on: one period, or a scattered set of clock hours."""
 
+from bisect import bisect_left
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time, timedelta
@@ -78,6 +79,12 @@ class Period:
         """Whether it runs forward and no bound cuts through a day."""
         return self._is_made_of(DAY)
 
+    @property
+    def is_whole_months(self) -> bool:
+        """Whether it runs forward and no bound cuts through a month."""
+        bounds = filter(None, (self.start, self.end))
+        return self.is_whole_days and all(bound.day == 1 for bound in bounds)
+
     @property
     def is_clock_hour(self) -> bool:
         """Whether it is exactly one clock hour."""
@@ -108,6 +115,17 @@ class Period:
         before = [] if self.start is None else [_just_before(self.start)]
         return before if self.end is None else [*before, self.end]
 
+    def during(self, other: Self) -> Self | None:
+        """The time that it shares with another period, if there is any."""
+        start = max(filter(None, (self.start, other.start)), default=None)
+        end = min(filter(None, (self.end, other.end)), default=None)
+        return None if start and end and start >= end else type(self)(start, end)
+
+    def outside(self) -> list[Self]:
+        """The time before and after it, as far as there is any."""
+        before = [] if self.start is None else [type(self)(end=self.start)]
+        return before if self.end is None else [*before, type(self)(start=self.end)]
+
     def _is_made_of(self, unit: timedelta) -> bool:
         bounds = [bound for bound in (self.start, self.end) if bound is not None]
         aligned = not any((bound - EPOCH) % unit for bound in bounds)
@@ -127,6 +145,9 @@ class HourSet:
 
     starts: tuple[datetime, ...]
 
+    # Hours are always dealt with one by one, however many there are.
+    is_whole_months = False
+
     @classmethod
     def of(cls, rows: DataFrame, column: str) -> Self:
         """The hours in which a time column has values."""
@@ -160,6 +181,17 @@ class HourSet:
         """The moments that border on it from outside."""
         return [moment for run in self._ranges_around(self._gaps()) for moment in run.neighbours()]
 
+    def during(self, period: Period) -> Self:
+        """Those of the hours that start in a period."""
+        low = bisect_left(self.starts, period.start) if period.start else 0
+        high = bisect_left(self.starts, period.end) if period.end else len(self)
+        return type(self)(self.starts[low:high])
+
+    def span(self) -> Period:
+        """The period from the first hour to the last. There must be one."""
+        (whole,) = self._ranges_around([])
+        return whole
+
     def _gaps(self) -> list[Period]:
         return [Period(a + HOUR, b) for a, b in pairwise(self.starts) if b - a > HOUR]
 
@@ -167,7 +199,9 @@ class HourSet:
         if not self.starts:
             return []
         starts = [self.starts[0], *sorted(gap.end for gap in gaps)]
-        ends = [*sorted(gap.start for gap in gaps), self.starts[-1] + HOUR]
+        # The last hour of the year 9999 has no end that Python could hold.
+        last_end = self.starts[-1] + HOUR if self.starts[-1] <= datetime.max - HOUR else None
+        ends = [*sorted(gap.start for gap in gaps), last_end]
         return [Period(start, end) for start, end in zip(starts, ends, strict=True)]
 
 

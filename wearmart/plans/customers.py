@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wearmart.operators.customers import (
-    apply_changes,
     detail_history,
+    last_writes,
     latest_versions,
     to_staging,
-    upsert,
     with_default_updated_at,
     with_refusal_reason,
 )
@@ -24,7 +23,7 @@ from wearmart.schemas import (
     required,
 )
 from wearmart.scratch import materialize, scratch_scope
-from wearmart.sources.tables import Table
+from wearmart.sources.tables import Table, single_partition
 from wearmart.sources.warehouse import Warehouse
 
 REFUSED_CHANGES = "crm_refused_changes"
@@ -40,8 +39,7 @@ def upsert_customers(warehouse: Warehouse, records: DataFrame) -> None:
         raise ValueError(f"every customer record needs {REQUIRED_CUSTOMER_COLUMNS}")
     if not repeated_keys(records, PAIR).isEmpty():
         raise ValueError("a batch may write each user and prosthesis only once")
-    rows = _as_stored(with_default_updated_at(records))
-    warehouse.customers.replace(upsert(warehouse.customers.read(), rows, PAIR))
+    warehouse.customers.merge(_as_stored(with_default_updated_at(records)))
 
 
 def copy_customers(warehouse: Warehouse, customers: DataFrame) -> None:
@@ -53,21 +51,20 @@ def apply_change_batches(warehouse: Warehouse, changes: DataFrame) -> None:
     """Upsert many batches of changes in order; the last write wins.
 
     A batch with a missing required value or a pair written twice is refused whole and kept with
-    its reason. The merged table is a new version, so a stop leaves the old one in use, and
-    applying the same changes again changes nothing.
+    its reason. The accepted writes take effect together or not at all, and applying the same
+    changes again changes nothing.
     """
     with scratch_scope(warehouse.spark):
         checked = materialize(with_refusal_reason(changes), "checked-changes")
         is_refused = F.col("reason").isNotNull()
         refused_changes(warehouse).append_new(checked.where(is_refused), ["change_id"])
-        merged = apply_changes(warehouse.customers.read(), checked.where(~is_refused))
-        warehouse.customers.replace(merged)
+        warehouse.customers.merge(last_writes(checked.where(~is_refused)))
 
 
 def refused_changes(warehouse: Warehouse) -> Table:
     """The changes of refused batches, each with the batch's ``reason``."""
     schema = StructType(CUSTOMER_CHANGES.fields + required(reason=TEXT))
-    return Table(warehouse.spark, warehouse.location(REFUSED_CHANGES), schema)
+    return Table(warehouse.spark, warehouse.location(REFUSED_CHANGES), schema, single_partition())
 
 
 def restore_staging(warehouse: Warehouse, snapshots: DataFrame) -> None:

@@ -1,47 +1,48 @@
-"""Erase users from the stored events, staging and mart."""
+"""Erase users from all stored tables."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wearmart.folders import Folder
 from wearmart.operators.frames import union_all
+from wearmart.plans.reporting import DOCUMENT_FILE_OPTIONS
 from wearmart.scratch import materialize
 from wearmart.session import for_each
+from wearmart.sources.discovery import tables_with
 from wearmart.sources.tables import Table
 from wearmart.sources.warehouse import Warehouse
 
 ERASURE_REPORT = "erasure_report"
 
+_FINISHED = "_FINISHED-"
+
 
 class IncompleteErasure(RuntimeError):
     """Rows of an erased user are still stored."""
 
 
-def erase_departed_users(
-    warehouse: Warehouse, customers: DataFrame, other_tables: Sequence[Table] = ()
-) -> DataFrame:
+def erase_departed_users(warehouse: Warehouse, customers: DataFrame) -> DataFrame:
     """Erase the users who are in customer staging but no longer in the customer table."""
     staged = warehouse.customer_staging.read().select("user_id").distinct()
     current = customers.select("user_id").distinct()
-    return erase_users(warehouse, staged.join(current, "user_id", "left_anti"), other_tables)
+    return erase_users(warehouse, staged.join(current, "user_id", "left_anti"))
 
 
-def erase_users(
-    warehouse: Warehouse, users: DataFrame, other_tables: Sequence[Table] = ()
-) -> DataFrame:
+def erase_users(warehouse: Warehouse, users: DataFrame) -> DataFrame:
     """Remove all rows of the users, check that none is left, and return how many there were.
 
-    That covers the events, both staging tables, the mart and any partitioned ``other_tables``.
+    That covers every table of the warehouse that has a ``user_id``, with its superseded versions.
     The current version of customer staging goes last, once all else is verified. It is how
     departed users are found, so after a stop or a failure a rerun finds them again and finishes.
+    Its report then includes what the earlier attempts removed.
     """
     warehouse.events.create()
     warehouse.create_reporting_tables()
     users = materialize(users.select("user_id").distinct(), "erased-users")
     staging = warehouse.customer_staging.create()
-    all_else = [warehouse.events, warehouse.telemetry_staging, warehouse.mart, *other_tables]
-    all_else += [v for v in warehouse.customer_staging.all_versions() if v.path != staging.path]
+    all_else = [table for table in _tables_of_users(warehouse) if table.path != staging.path]
 
     def locate(table: Table) -> tuple[str, DataFrame]:
         return table.path, materialize(table.locate(users), "located-users")
@@ -56,14 +57,32 @@ def erase_users(
         users,
         events_removed=located[warehouse.events.path],
         snapshot_rows_removed=located[staging.path],
-        mart_rows_removed=located[warehouse.mart.path],
+        mart_rows_removed=warehouse.mart.read().groupBy("user_id").count().join(users, "user_id"),
     )
+    reports = Folder(warehouse.spark, warehouse.location(ERASURE_REPORT))
+    last = warehouse.published_version(ERASURE_REPORT)
+    if last is not None and not reports.has(f"{_FINISHED}{last}"):
+        removed = _greatest_per_user(removed.union(warehouse.published(ERASURE_REPORT)))
     report = warehouse.publish(ERASURE_REPORT, removed)
     erase(all_else)
     erase([staging])
+    reports.make_marker(f"{_FINISHED}{warehouse.published_version(ERASURE_REPORT)}")
     return report
 
 
+def _tables_of_users(warehouse: Warehouse) -> list[Table]:
+    """The main tables in their own layouts, then whatever other jobs have stored."""
+    hourly, staging = [warehouse.telemetry_staging, warehouse.mart], warehouse.customer_staging
+    tables = [warehouse.events, *staging.all_versions()]
+    tables += [part for table in hourly for part in table.stored_tables()]
+    skipped = {table.folder.path for table in (warehouse.events, staging, *hourly)}
+    skipped.add(warehouse.location(ERASURE_REPORT))
+    layout = {"order": ["user_id"], "write_options": DOCUMENT_FILE_OPTIONS}
+    for root in (warehouse.root, *warehouse.locations.values()):
+        tables += tables_with(warehouse.spark, root, "user_id", skipped, **layout)
+    return list({table.path: table for table in reversed(tables)}.values())
+
+
 def _rows_per_user(users: DataFrame, **located: DataFrame) -> DataFrame:
     """One column per table with the number of rows each user has in it."""
     for column, found in located.items():
@@ -72,3 +91,8 @@ def _rows_per_user(users: DataFrame, **located: DataFrame) -> DataFrame:
         )
     totals = (F.coalesce(F.sum(column), F.lit(0)).alias(column) for column in located)
     return users.groupBy("user_id").agg(*totals)
+
+
+def _greatest_per_user(counts: DataFrame) -> DataFrame:
+    greatest = (F.max(column).alias(column) for column in counts.drop("user_id").columns)
+    return counts.groupBy("user_id").agg(*greatest)

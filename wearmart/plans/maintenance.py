@@ -1,4 +1,4 @@
-"""Keep the stored mart right: backfill, repair, catch up, restate, delete and compact.
+"""Keep the stored mart right: backfill, repair, catch up, restate, delete and fold.
 
 Each job handles all its hours in one pass and replaces what is stored for them, so a rerun
 after a stop, or for no reason, is harmless.
@@ -7,25 +7,25 @@ after a stop, or for no reason, is harmless.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearmart.operators.enrich import build_mart, mart_details, with_customer_as_of
+from wearmart.operators.enrich import mart_details, to_mart, with_customer_as_of
 from wearmart.operators.frames import union_all
 from wearmart.operators.rollup import rollup_hours
 from wearmart.operators.run_log import built_hours
 from wearmart.periods import ALL_TIME, HourSet, Period, Times
-from wearmart.schemas import CRM_COLUMNS, HOURLY_KEY, MART, PAIR, READING_COLUMNS
+from wearmart.schemas import CRM_COLUMNS, CUSTOMER_DETAILS, HOURLY_KEY, MART, PAIR, READING_COLUMNS
 from wearmart.scratch import materialize
-from wearmart.session import fits_broadcast
-from wearmart.sources.time_table import TimeTable
-from wearmart.sources.warehouse import Warehouse
+from wearmart.sources.hourly_table import HourlyTable
 
 
-def rebuild_hours(mart: TimeTable, events: DataFrame, customers: DataFrame, hours: Times) -> None:
+def rebuild_hours(
+    mart: HourlyTable, events: DataFrame, customers: DataFrame, hours: Times
+) -> None:
     """Replace whole hours of the mart with the rollup of their events."""
-    mart.replace(build_mart(events.where(hours.may_hold("event_ts")), customers), hours)
+    mart.replace(to_mart(_usage(mart, events, hours), customers, mart.rules.null_text), hours)
 
 
 def backfill(
-    mart: TimeTable, events: DataFrame, customers: DataFrame, period: Period = ALL_TIME
+    mart: HourlyTable, events: DataFrame, customers: DataFrame, period: Period = ALL_TIME
 ) -> None:
     """Build or rebuild a range of hours. Stored hours in it that have no events are cleared."""
     _require_whole_hours(period)
@@ -33,21 +33,21 @@ def backfill(
 
 
 def repair_late_hours(
-    mart: TimeTable, events: DataFrame, late: DataFrame, customers: DataFrame
+    mart: HourlyTable, events: DataFrame, late: DataFrame, customers: DataFrame
 ) -> HourSet:
     """Rebuild the hours that late readings fall in, and return those hours.
 
     ``late`` holds the readings that are not in ``events``. Stored means cannot absorb further
     readings, so the hours are rolled up afresh from both.
     """
+    late = materialize(late.select(READING_COLUMNS), "late-readings")
     hours = HourSet.of(late, "event_ts")
-    readings = union_all(events.select(READING_COLUMNS), late.select(READING_COLUMNS))
-    rebuild_hours(mart, readings, customers, hours)
+    rebuild_hours(mart, union_all(events.select(READING_COLUMNS), late), customers, hours)
     return hours
 
 
 def catch_up(
-    mart: TimeTable,
+    mart: HourlyTable,
     events: DataFrame,
     customers: DataFrame,
     runs: DataFrame,
@@ -62,7 +62,7 @@ def catch_up(
 
 
 def restore_from_run_log(
-    mart: TimeTable, events: DataFrame, snapshots: DataFrame, runs: DataFrame
+    mart: HourlyTable, events: DataFrame, snapshots: DataFrame, runs: DataFrame
 ) -> DataFrame:
     """Rebuild every hour the log shows as built, with the customer loads its last run could see.
 
@@ -70,34 +70,30 @@ def restore_from_run_log(
     """
     built = materialize(built_hours(runs), "built-hours")
     hours = HourSet.of(built, "period_start")
-    usage = rollup_hours(events.where(hours.may_hold("event_ts"))).join(built, "period_start")
-    mart.replace(with_customer_as_of(usage, snapshots, "built_at", "loaded_at"), hours)
+    usage = _usage(mart, events, hours).join(built, "period_start")
+    spelt = snapshots.fillna(mart.rules.null_text, CUSTOMER_DETAILS)
+    mart.replace(with_customer_as_of(usage, spelt, "built_at", "loaded_at"), hours)
     return mart.read().join(built, "period_start")
 
 
-def restate_customers(mart: TimeTable, customers: DataFrame) -> DataFrame:
+def restate_customers(mart: HourlyTable, customers: DataFrame) -> DataFrame:
     """Carry current customer details into stored rows, and return the rows that changed.
 
-    Metrics are not recomputed, and partitions without a changed row are not rewritten.
+    Metrics are not recomputed, and hours without a changed row are not rewritten.
     """
     details = F.struct(*CRM_COLUMNS)
-    current = mart_details(customers).select(*PAIR, details.alias("current"))
+    current = mart_details(customers, mart.rules.null_text).select(*PAIR, details.alias("current"))
     outdated = mart.read().join(current, PAIR).where(details != F.col("current"))
     outdated = materialize(outdated.select(HOURLY_KEY), "outdated-rows")
     hours = HourSet.of(outdated, "period_start")
     if hours:
         changed = materialize(current.join(outdated.select(PAIR).distinct(), PAIR), "changed")
-        restated = (
-            mart.scan(mart.stored_partitions(hours))
-            .join(changed, PAIR, "left")
-            .withColumns({name: F.coalesce(f"current.{name}", name) for name in CRM_COLUMNS})
-        )
-        # A broadcast join leaves the rows where they were read, already in their layout.
-        mart.overwrite_partitions(restated, shuffle=not fits_broadcast(changed))
+        newer = {name: F.coalesce(f"current.{name}", name) for name in CRM_COLUMNS}
+        mart.replace(mart.read(hours).join(changed, PAIR, "left").withColumns(newer), hours)
     return mart.read(hours).join(outdated, HOURLY_KEY, "left_semi").select(MART.names)
 
 
-def delete_window(table: TimeTable, window: Period) -> None:
+def delete_window(table: HourlyTable, window: Period) -> None:
     """Remove the hourly rows whose two bounds both equal the window.
 
     Every stored row spans one clock hour, so any other window matches none.
@@ -106,18 +102,19 @@ def delete_window(table: TimeTable, window: Period) -> None:
         table.clear(window)
 
 
-def compact_by_month(warehouse: Warehouse, name: str, period: Period = ALL_TIME) -> TimeTable:
-    """Rewrite the mart, or a period of it, into a monthly table called ``name``.
+def fold_months(mart: HourlyTable, months: Period = ALL_TIME) -> None:
+    """Rewrite whole months as a few large files per bucket of users.
 
-    Each month becomes a few large files with disjoint ranges of users, so one user's report
-    opens one file per month. The mart is only read and stays usable whatever happens; reports
-    move over by taking ``name`` as the mart's name.
+    No row changes, and the mart stays usable whatever happens. Afterwards a user's report opens
+    one bucket of each such month rather than all its hours.
     """
-    if warehouse.location(name) == warehouse.location(warehouse.mart_name):
-        raise ValueError("the compacted table needs a location of its own")
-    monthly = warehouse.hourly_table(name, MART, grain="month")
-    monthly.replace(warehouse.mart.read(period), period)
-    return monthly
+    if not months.is_whole_months:
+        raise ValueError(f"the mart is folded by whole months, got {months}")
+    mart.replace(mart.read(months), months)
+
+
+def _usage(mart: HourlyTable, events: DataFrame, hours: Times) -> DataFrame:
+    return rollup_hours(events.where(hours.may_hold("event_ts")), mart.rules.low_battery)
 
 
 def _require_whole_hours(period: Period) -> None:

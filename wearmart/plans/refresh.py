@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from wearmart.operators.customers import to_staging
 from wearmart.operators.enrich import to_mart
 from wearmart.operators.rollup import rollup_period
-from wearmart.periods import Period
+from wearmart.periods import DAY, Period
 from wearmart.plans.attempts import DEFAULT_RETRY, RetryPolicy, exclusive_run
 from wearmart.plans.customers import compact_staging, current_staged_customers
+from wearmart.plans.maintenance import fold_months
 from wearmart.session import in_parallel
 from wearmart.sources.files import Sources
 from wearmart.sources.warehouse import Warehouse
@@ -16,6 +17,9 @@ from wearmart.sources.warehouse import Warehouse
 # With one load an hour, customer staging is compacted once a day.
 LOADS_PER_COMPACTION = 24
 
+# A month is folded in the first hour of this day of the next one.
+FOLDING_DAY = 7
+
 
 def refresh_hour(
     warehouse: Warehouse, sources: Sources, hour: Period, retry: RetryPolicy = DEFAULT_RETRY
@@ -24,7 +28,8 @@ def refresh_hour(
 
     Each step is safe to repeat, so a failed one is simply tried again, and so can the whole run
     be. Only one run works on a warehouse at a time. Now and then a run ends by compacting customer
-    staging, so that the next ones do not have to read ever more snapshots.
+    staging, so that the next ones do not have to read ever more snapshots. Once a month, when
+    late readings have ceased, it also folds the month before, which keeps reports quick.
     """
     _require_clock_hour(hour)
 
@@ -39,9 +44,10 @@ def refresh_hour(
         in_parallel(warehouse.spark, load_customers, load_telemetry)
         retry.run("mart build", lambda: build_mart_hour(warehouse, hour))
         retry.run("staging compaction", lambda: _compact_staging_if_due(warehouse))
+        retry.run("month folding", lambda: _fold_month_if_due(warehouse, hour))
 
 
-def stage_customers(warehouse: Warehouse, customers: DataFrame, null_text: str = "") -> None:
+def stage_customers(warehouse: Warehouse, customers: DataFrame) -> None:
     """Append a full customer snapshot to staging as the newest load.
 
     Earlier loads are not rewritten, so customers deleted at the source keep enriching their
@@ -49,14 +55,15 @@ def stage_customers(warehouse: Warehouse, customers: DataFrame, null_text: str =
     """
     staging = warehouse.customer_staging.create()
     load_id = F.lit((staging.greatest("load_id") or 0) + 1).cast("long")
-    staging.append(to_staging(customers.withColumn("load_id", load_id), null_text))
+    staging.append(to_staging(customers.withColumn("load_id", load_id), warehouse.rules.null_text))
 
 
 def stage_telemetry(warehouse: Warehouse, events: DataFrame, hour: Period) -> None:
     """Roll up one hour of events and replace that hour in staging, even with nothing."""
     _require_clock_hour(hour)
+    usage = rollup_period(events, hour, warehouse.rules.low_battery)
     # The rollup leaves the pairs evenly spread, and nobody looks up single users in staging.
-    warehouse.telemetry_staging.replace(rollup_period(events, hour), hour, shuffle=False)
+    warehouse.telemetry_staging.replace(usage, hour, shuffle=False)
 
 
 def build_mart_hour(warehouse: Warehouse, hour: Period) -> None:
@@ -72,6 +79,12 @@ def _compact_staging_if_due(warehouse: Warehouse) -> None:
         compact_staging(warehouse)
 
 
+def _fold_month_if_due(warehouse: Warehouse, hour: Period) -> None:
+    if (hour.start.day, hour.start.hour) == (FOLDING_DAY, 0):
+        this_month = hour.start.replace(day=1)
+        fold_months(warehouse.mart, Period((this_month - DAY).replace(day=1), this_month))
+
+
 def _require_clock_hour(period: Period) -> None:
     if not period.is_clock_hour:
         raise ValueError(f"the hourly tables hold whole clock hours only, got {period}")

@@ -13,11 +13,12 @@ from wearmart.operators.documents import DEFAULT_FORMAT, render_documents, requi
 from wearmart.operators.frames import one_row
 from wearmart.operators.reports import all_reports, report_for
 from wearmart.operators.requests import (
+    OK,
     check_requests,
     fetch_reports,
     locate_reports,
-    narrow_to_callers,
     refusals,
+    widest_period,
 )
 from wearmart.periods import ALL_TIME, Moment, Period
 from wearmart.schemas import LONG, TEXT, required
@@ -38,6 +39,9 @@ DOCUMENT_FILE_OPTIONS = {
     "parquet.enable.dictionary#body": "false",
 }
 
+# Up to this many callers are looked up by a filter that the scan can use to skip data.
+_MAX_LISTED_CALLERS = 256
+
 _DOCUMENTS = StructType(required(user_id=TEXT, row_count=LONG, body=TEXT))
 
 
@@ -50,7 +54,8 @@ def read_report(
     bound raises ``ValueError``; reversed bounds give no rows.
     """
     period = Period.between(start, end)
-    return report_for(warehouse.mart.read(period), user_id, period)
+    own_rows = warehouse.mart.read(period, [user_id] if user_id else [])
+    return report_for(own_rows, user_id, period, warehouse.rules.report_limit)
 
 
 def export_report(
@@ -60,25 +65,30 @@ def export_report(
     start: Moment | None = None,
     end: Moment | None = None,
     report_format: str = DEFAULT_FORMAT,
+    name: str = "report",
 ) -> str:
-    """Write a user's report to a folder as ``report.json`` or ``report.csv``; return its path."""
+    """Write a user's report to a folder as ``<name>.json`` or ``<name>.csv``; return its path.
+
+    An existing file is never replaced, so a second export to one folder needs another name.
+    """
     require_format(report_format)
     rows = read_report(warehouse, user_id, start, end)
     owner = one_row(warehouse.spark, user_id=user_id)
     document = render_documents(owner, rows, ["user_id"], F.lit(report_format))
-    return write_document(document, folder, f"report.{report_format}")
+    return write_document(document, folder, f"{name}.{report_format}")
 
 
 def publish_all_reports(warehouse: Warehouse, period: Period = ALL_TIME) -> DataFrame:
     """Store every user's report for a period as one table, and return it."""
-    return warehouse.publish(USER_REPORTS, all_reports(warehouse.mart.read(period), period))
+    rows = all_reports(warehouse.mart.read(period), period, warehouse.rules.report_limit)
+    return warehouse.publish(USER_REPORTS, rows)
 
 
 def publish_documents(warehouse: Warehouse, customers: DataFrame, report_format: str) -> DataFrame:
     """Store every customer's report as a ready document, idle customers included; return them."""
     require_format(report_format)
     owners = customers.select("user_id").where(F.col("user_id") != "").distinct()
-    rows = all_reports(warehouse.mart.read())
+    rows = all_reports(warehouse.mart.read(), limit=warehouse.rules.report_limit)
     table = _document_table(warehouse, report_format)
     table.replace(render_documents(owners, rows, ["user_id"], F.lit(report_format)), shuffle=False)
     return table.read()
@@ -104,16 +114,29 @@ def answer_requests(
     """The report rows of each acceptable request. The others are stored with their reason."""
     checked = materialize(check_requests(requests, claim), "checked-requests")
     warehouse.publish(REFUSED_REQUESTS, refusals(checked))
-    mart = narrow_to_callers(warehouse.mart.read(), checked)
-    return fetch_reports(materialize(locate_reports(checked, mart), "located-requests"), mart)
+    rows = materialize(requested_rows(warehouse, checked), "requested-rows")
+    located = locate_reports(checked, rows, warehouse.rules.report_limit)
+    return fetch_reports(materialize(located, "located-requests"), rows)
+
+
+def requested_rows(warehouse: Warehouse, checked: DataFrame) -> DataFrame:
+    """The callers' mart rows within the widest bounds of their acceptable requests.
+
+    A few callers cost a few lookups in their buckets, and many a single scan.
+    """
+    accepted = checked.where(F.col("status") == OK)
+    period, callers = widest_period(accepted), accepted.select("user_id").distinct()
+    listed = [row.user_id for row in callers.take(_MAX_LISTED_CALLERS + 1)]
+    if len(listed) <= _MAX_LISTED_CALLERS:
+        return warehouse.mart.read(period, listed)
+    return warehouse.mart.read(period).join(materialize(callers, "callers"), "user_id", "left_semi")
 
 
 def _document_table(warehouse: Warehouse, report_format: str) -> VersionedTable:
     """The buckets are the partitions that gathered the documents, so these are never shuffled."""
     buckets = shuffle_partitions(warehouse.spark)
-    return VersionedTable(
-        warehouse.spark,
-        warehouse.location(f"report_documents_{report_format}"),
+    return warehouse.versioned(
+        f"report_documents_{report_format}",
         _DOCUMENTS,
         partitions={"bucket_count": F.lit(buckets), "user_bucket": _user_bucket(buckets)},
         order=["user_id"],

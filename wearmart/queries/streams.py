@@ -42,7 +42,7 @@ STREAM_MART_UPKEEP_SQL = f"FROM {sql.MART} WHERE period_end <= {_WATERMARK}"
 def stream_late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the events as they arrived, out of time order, and return the revised mart."""
     sources = FileSources(spark, data_dir)
-    warehouse = new_warehouse(sources, coarsest="day")
+    warehouse = new_warehouse(sources)
     replay(sources.events(), "event_id", partial(mart.correct_mart, warehouse, sources=sources))
     return warehouse.mart.read()
 
@@ -121,9 +121,9 @@ def stream_sliding_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the events in time order, and return each country's error rate per sliding hour."""
     sources = FileSources(spark, data_dir)
     warehouse = new_warehouse(sources)
-    job = partial(monitoring.watch_error_rates, warehouse, customers=sources.customers())
+    job = partial(monitoring.watch_error_rates, warehouse, sources=sources)
     replay(sources.events(), "event_ts", job, has_state=True)
-    return monitoring.error_rates(warehouse)
+    return monitoring.error_rates(warehouse).read()
 
 
 STREAM_SLIDING_ERRORS_SQL = f"""

@@ -3,21 +3,16 @@
 from wearmart.plans.maintenance import backfill
 from wearmart.scratch import scratch_path
 from wearmart.sources.files import FileSources
-from wearmart.sources.time_table import Grain, grain_for
 from wearmart.sources.warehouse import Warehouse
 
 
-def new_warehouse(sources: FileSources, coarsest: Grain = "month") -> Warehouse:
-    """An empty warehouse in shared scratch space, at the grain that suits the volume of events.
+def new_warehouse(sources: FileSources) -> Warehouse:
+    """An empty warehouse in shared scratch space."""
+    return Warehouse(sources.spark, scratch_path(sources.spark, "warehouse"))
 
-    A query that corrects stored rows asks for a finer grain, so that it rewrites little else.
-    """
-    root = scratch_path(sources.spark, "warehouse")
-    return Warehouse(sources.spark, root, grain_for(sources.event_bytes(), coarsest))
 
-
-def backfilled_warehouse(sources: FileSources, coarsest: Grain = "month") -> Warehouse:
+def backfilled_warehouse(sources: FileSources) -> Warehouse:
     """A new warehouse whose mart covers all events."""
-    warehouse = new_warehouse(sources, coarsest)
+    warehouse = new_warehouse(sources)
     backfill(warehouse.mart, sources.events(), sources.customers())
     return warehouse

@@ -2,9 +2,8 @@
 
 import math
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from contextvars import copy_context
 from functools import partial
 from typing import Any
@@ -19,6 +18,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Beyond 2,000 partitions Spark averages the sizes of shuffle blocks, which would hide skew.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Lets each task drop the rows beyond a report's cap before they are shuffled.
+    "spark.sql.optimizer.windowGroupLimitThreshold": "5000",
     # A job runs dozens of plans, again and again; the default cache would recompile them each time.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Each start of a stream would otherwise get a class loader of its own, and miss that cache.
@@ -73,17 +74,6 @@ def run_with(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
         rows.sparkSession.catalog.dropTempView(view)
 
 
-@contextmanager
-def shuffling_into(spark: SparkSession, partitions: int) -> Iterator[None]:
-    """Change the session's shuffle partitions for a block."""
-    usual = spark.conf.get(SHUFFLE_PARTITIONS)
-    spark.conf.set(SHUFFLE_PARTITIONS, partitions)
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, usual)
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks a shuffle is spread over before adaptive execution merges any."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

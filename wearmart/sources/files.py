@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wearmart import schemas
-from wearmart.folders import Folder
 from wearmart.periods import ALL_TIME, Period
 
 
@@ -32,10 +31,6 @@ class FileSources:
         """The readings of a period."""
         return self._read("telemetry_events", schemas.EVENTS).where(period.holds("event_ts"))
 
-    def event_bytes(self) -> int:
-        """The size of the event files."""
-        return Folder(self.spark, self.folder).size("telemetry_events.parquet")
-
     def inbox(self) -> DataFrame:
         """Unchecked deliveries from the upload gateway."""
         return self._read("telemetry_inbox", schemas.INBOX)

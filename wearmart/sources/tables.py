@@ -12,12 +12,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wearmart.folders import Folder
-from wearmart.operators.frames import no_rows
+from wearmart.operators.frames import latest_per_key, no_rows, upsert
 from wearmart.operators.skew import lookup
 from wearmart.schemas import LONG, optional
-from wearmart.session import fits_broadcast, for_each, session_with
+from wearmart.session import for_each, session_with
 
-_COMPLETE = "_COMPLETE"
+# The marker of a folder whose rows are all written.
+COMPLETE = "_COMPLETE"
+
+# The partition column of tables that need none but for being overwritten in place.
+PART = "table_part"
+
+# Small changes are kept beside a table until there are this many.
+CHANGES_PER_COMPACTION = 24
 
 # Only the V2 Parquet reader can take a minimum or maximum from the files' statistics.
 _ANSWER_FROM_FOOTERS = {
@@ -31,6 +38,11 @@ def partition_number(partition: str) -> int:
     return int(partition.rpartition("=")[2])
 
 
+def single_partition() -> dict[str, Column]:
+    """The layout that puts all rows into one partition."""
+    return {PART: F.lit(0)}
+
+
 class Table:
     """A folder of Parquet files with a declared schema.
 
@@ -99,6 +111,12 @@ class Table:
         attempt = {"mapreduce.job.application.attempt.id": str(1 + secrets.randbelow(2**30))}
         self._writer(rows, shuffle).options(**attempt).mode("append").parquet(self.path)
 
+    def fill(self, rows: DataFrame, shuffle: bool = True) -> None:
+        """Write the first rows. A single partition shows its schema even if there are none."""
+        self.append(rows, shuffle)
+        if PART in self.partitions and not self.folder.has(f"{PART}=0"):
+            self._empty(f"{PART}=0")
+
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose key is not stored yet, so that a rerun adds nothing."""
         self.create()
@@ -122,8 +140,7 @@ class Table:
         affected = self._partitions_of(located)
         if affected:
             remaining = lookup(self.scan(affected), keys, keys.columns, "left_anti")
-            # A broadcast join leaves the rows where they were read, already in their layout.
-            self._rewrite(affected, remaining, shuffle=not fits_broadcast(keys))
+            self._rewrite(affected, remaining)
 
     def _writer(self, rows: DataFrame, shuffle: bool) -> DataFrameWriter:
         rows = rows.select(self.schema.names).withColumns(self.partitions)
@@ -179,8 +196,18 @@ class BatchTable(Table):
         return self.scan().drop("batch_no")
 
     def write_batch(self, rows: DataFrame, batch_no: int) -> None:
-        """Store the rows of one batch."""
+        """Store the rows of one batch, which may be none."""
         self.overwrite_partitions(rows.withColumn("batch_no", F.lit(batch_no)))
+        if not self.has_batch(batch_no):
+            self.folder.make_folder(f"batch_no={batch_no}")
+
+    def has_batch(self, batch_no: int) -> bool:
+        """Whether a batch has been stored."""
+        return self.folder.has(f"batch_no={batch_no}")
+
+    def batch(self, batch_no: int) -> DataFrame:
+        """The rows of a stored batch."""
+        return self.scan([f"batch_no={batch_no}"]).drop("batch_no")
 
 
 class VersionedTable:
@@ -191,11 +218,13 @@ class VersionedTable:
     takes them. ``layout`` is passed on to the :class:`Table` of each version.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, **layout) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str | Folder, schema: StructType, **layout
+    ) -> None:
         self.spark = spark
-        self.folder = Folder(spark, path)
+        self.folder = path if isinstance(path, Folder) else Folder(spark, path)
         self.schema = schema
-        self._layout = layout
+        self._layout = {"partitions": single_partition(), **layout}
 
     def create(self) -> Table:
         """Create the table, empty, if it is absent, and return its current version."""
@@ -230,8 +259,8 @@ class VersionedTable:
         name = f"version-{number:012d}-{secrets.token_hex(4)}"
         self.folder.make_folder(name)
         if rows is not None:
-            self._table(name).append(rows, shuffle)
-        self.folder.make_marker(f"{name}/{_COMPLETE}")
+            self._table(name).fill(rows, shuffle)
+        self.folder.make_marker(f"{name}/{COMPLETE}")
         return name
 
     def _names(self) -> list[str]:
@@ -239,7 +268,38 @@ class VersionedTable:
 
     def _current(self) -> str | None:
         newest_first = reversed(self._names())
-        return next((name for name in newest_first if self.folder.has(f"{name}/{_COMPLETE}")), None)
+        return next((name for name in newest_first if self.folder.has(f"{name}/{COMPLETE}")), None)
 
     def _table(self, name: str) -> Table:
         return Table(self.spark, self.folder.child(name), self.schema, **self._layout)
+
+
+class KeyedTable(VersionedTable):
+    """A table with one row per key, in which a few rows can change without rewriting the others.
+
+    Changed rows are added beside the current version and take precedence over its rows. Now and
+    then they are merged into a new version.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: list[str]) -> None:
+        super().__init__(spark, path, schema)
+        self.key = key
+
+    def read(self) -> DataFrame:
+        """The current row of each key."""
+        if self.version() is None or not self.changes().greatest("batch_no"):
+            return super().read()
+        latest = latest_per_key(self.changes().scan(), self.key, ["batch_no"])
+        return upsert(super().read(), latest.drop("batch_no"), self.key)
+
+    def merge(self, rows: DataFrame) -> None:
+        """Insert rows of distinct keys, each in place of any stored row with its key."""
+        changes = self.changes()
+        number = (changes.greatest("batch_no") or 0) + 1
+        changes.write_batch(rows, number)
+        if number >= CHANGES_PER_COMPACTION:
+            self.replace(self.read())
+
+    def changes(self) -> BatchTable:
+        """The rows merged since the current version was written."""
+        return BatchTable(self.spark, f"{self.create().path}/_layers/changes", self.schema)

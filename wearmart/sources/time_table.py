@@ -25,29 +25,19 @@ class _Level(NamedTuple):
     of_time: CalendarKey
 
 
-_LEVELS: dict[Grain, _Level] = {
+LEVELS: dict[Grain, _Level] = {
     "month": _Level(month_key, lambda moment: int(f"{moment:%Y%m}")),
     "day": _Level(day_key, lambda moment: int(f"{moment:%Y%m%d}")),
     "hour": _Level(hour_key, lambda moment: int(f"{moment:%Y%m%d%H}")),
 }
-GRAINS = list(_LEVELS)
-
-# From this much event data on, a partition of a month's rollup fills a file of useful size.
-_MIN_EVENT_BYTES: dict[Grain, int] = {"month": 0, "day": 2 << 30, "hour": 64 << 30}
-
-
-def grain_for(event_bytes: int, coarsest: Grain = "month") -> Grain:
-    """The finest grain that does not scatter this much event data over tiny files."""
-    filled = [grain for grain in GRAINS if event_bytes >= _MIN_EVENT_BYTES[grain]]
-    return max(coarsest, *filled, key=GRAINS.index)
+GRAINS = list(LEVELS)
 
 
 class TimeTable(Table):
     """A table with one folder per month, divided further by day and hour down to its ``grain``.
 
-    The grain is what a correction has to rewrite. ``hour`` suits volumes where an hour fills
-    files of its own, ``day`` avoids tiny files below that, and ``month`` suits history that is
-    only read. An existing table keeps the grain it was created with.
+    The grain is what a correction has to rewrite, so it is the hour for all but summaries and
+    tables that are only added to. An existing table keeps the grain it was created with.
 
     Work on some times lists only the folders of those times, so it costs the same however much
     history the table holds.
@@ -68,7 +58,7 @@ class TimeTable(Table):
         self.grain = next((found for found in GRAINS if folder.has(_GRAIN_MARKER + found)), grain)
         self.time_column = time_column
         grains = GRAINS[: GRAINS.index(self.grain) + 1]
-        self._levels = {f"period_{level}": _LEVELS[level] for level in grains}
+        self._levels = {f"period_{level}": LEVELS[level] for level in grains}
         time = F.col(time_column).cast("timestamp_ntz")
         partitions = {name: level.of_column(time) for name, level in self._levels.items()}
         super().__init__(spark, path, schema, partitions, order)
@@ -80,7 +70,8 @@ class TimeTable(Table):
 
     def read(self, within: Times = ALL_TIME) -> DataFrame:
         """The rows whose time lies ``within``."""
-        nearby = self.scan(self.stored_partitions(within)).where(within.may_hold(self.time_column))
+        folders = self._folders(within, down_to_partitions=False)
+        nearby = self.scan(folders).where(within.may_hold(self.time_column))
         return nearby.where(within.holds(self.time_column)).select(self.schema.names)
 
     def append_new(self, rows: DataFrame, key: Sequence[str], within: Times = ALL_TIME) -> None:
@@ -106,23 +97,20 @@ class TimeTable(Table):
         else:
             self.append(fresh, shuffle)
 
-    def merge(self, rows: DataFrame, key: Sequence[str], within: Times) -> None:
-        """Insert the rows that lie ``within``, each in place of any stored row with its key."""
-        self.create()
-        fresh = self._those_within(rows, within)
-        others = self.scan(self.stored_partitions(within)).join(fresh, list(key), "left_anti")
-        self.overwrite_partitions(others.select(self.schema.names).union(fresh))
-
     def clear(self, within: Times) -> None:
         """Remove the rows whose time lies ``within``."""
         if self.stored_partitions(within):
             self.replace(no_rows(self.spark, self.schema), within)
 
     def stored_partitions(self, within: Times = ALL_TIME) -> list[str]:
-        """The partition folders that overlap the times, found level by level."""
+        """The partition folders that overlap the times, in order."""
+        return self._folders(within, down_to_partitions=True)
+
+    def _folders(self, within: Times, down_to_partitions: bool) -> list[str]:
+        """Go down level by level, if asked to only into the folders that the times cut through."""
         if not self.exists():
             raise FileNotFoundError(f"there is no table at {self.path}")
-        parents = [""]
+        whole, parents, borders = [], [""], within.neighbours()
         for column, level in self._levels.items():
             children = {
                 partition_number(name): f"{parent}/{name}".lstrip("/")
@@ -130,15 +118,18 @@ class TimeTable(Table):
                 for name in self.folder.names(parent)
                 if name.startswith(f"{column}=")
             }
-            parents = [children[key] for key in sorted(within.overlapped(children, level.of_time))]
-        return parents
+            keys = within.overlapped(children, level.of_time)
+            deeper = keys if down_to_partitions else keys & set(map(level.of_time, borders))
+            whole += [children[key] for key in sorted(keys - deeper)]
+            parents = [children[key] for key in sorted(deeper)]
+        return whole + parents
 
     def _those_within(self, rows: DataFrame, times: Times) -> DataFrame:
         return rows.where(times.holds(self.time_column)).select(self.schema.names)
 
     def _covered_and_cut(self, times: Times) -> tuple[list[str], list[str]]:
         """The stored partitions that lie wholly within the times, and those that do in part."""
-        cut_keys = set(map(_LEVELS[self.grain].of_time, times.neighbours()))
+        cut_keys = set(map(LEVELS[self.grain].of_time, times.neighbours()))
         stored = self.stored_partitions(times)
         cut = [partition for partition in stored if partition_number(partition) in cut_keys]
         return sorted(set(stored) - set(cut)), cut

@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wearmart import schemas
+from wearmart.folders import Folder
 from wearmart.periods import ALL_TIME, Period
+from wearmart.rules import Rules
 from wearmart.schemas import PAIR
-from wearmart.sources.tables import VersionedTable
-from wearmart.sources.time_table import Grain, TimeTable
+from wearmart.sources.hourly_table import HourlyTable
+from wearmart.sources.tables import PART, KeyedTable, VersionedTable
+from wearmart.sources.time_table import TimeTable
 
 # Table names.
 EVENTS = "telemetry_events"
@@ -24,20 +27,17 @@ MART = "report_mart_user_telemetry_hourly"
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Tables kept in folders of their name below ``root``, unless ``locations`` names another.
-
-    ``grain`` applies to the time-partitioned tables that do not exist yet.
-    """
+    """Tables kept in folders of their name below ``root``, unless ``locations`` names another."""
 
     spark: SparkSession
     root: str
-    grain: Grain = "hour"
     mart_name: str = MART
+    rules: Rules = Rules()
     locations: Mapping[str, str] = field(default_factory=dict)
 
     def location(self, name: str) -> str:
         """The folder of a table."""
-        return self.locations.get(name, f"{self.root}/{name}")
+        return self.locations.get(name, f"{self.root.rstrip('/')}/{name}")
 
     @cached_property
     def events(self) -> TimeTable:
@@ -45,9 +45,9 @@ class Warehouse:
         return self.event_table(EVENTS)
 
     @cached_property
-    def customers(self) -> VersionedTable:
+    def customers(self) -> KeyedTable:
         """Current customer records, one per pair."""
-        return VersionedTable(self.spark, self.location(CUSTOMERS), schemas.STORED_CUSTOMERS)
+        return KeyedTable(self.spark, self.location(CUSTOMERS), schemas.STORED_CUSTOMERS, PAIR)
 
     @cached_property
     def customer_staging(self) -> VersionedTable:
@@ -60,25 +60,23 @@ class Warehouse:
         )
 
     @cached_property
-    def telemetry_staging(self) -> TimeTable:
+    def telemetry_staging(self) -> HourlyTable:
         """Hourly usage without customer details."""
         return self.hourly_table(TELEMETRY_STAGING, schemas.HOURLY_USAGE)
 
     @cached_property
-    def mart(self) -> TimeTable:
+    def mart(self) -> HourlyTable:
         """Hourly usage with customer details, from which reports are served."""
         return self.hourly_table(self.mart_name, schemas.MART)
 
-    def hourly_table(self, name: str, schema: StructType, grain: Grain | None = None) -> TimeTable:
-        """A table of hourly rows, ordered so that one user's rows lie together."""
-        order = [*PAIR, "period_start"]
-        path = self.location(name)
-        return TimeTable(self.spark, path, schema, "period_start", order, grain or self.grain)
+    def hourly_table(self, name: str, schema: StructType) -> HourlyTable:
+        """A table of hourly rows."""
+        return HourlyTable(self.spark, self.location(name), schema, self.rules)
 
     def event_table(self, name: str, schema: StructType = schemas.STORED_EVENTS) -> TimeTable:
         """A table of events, ordered by time for the jobs that read an hour of it."""
         order = ["event_ts", "event_id"]
-        return TimeTable(self.spark, self.location(name), schema, "event_ts", order, self.grain)
+        return TimeTable(self.spark, self.location(name), schema, "event_ts", order)
 
     def create_reporting_tables(self) -> None:
         """Create both staging tables and the mart if they are absent."""
@@ -86,18 +84,31 @@ class Warehouse:
         self.telemetry_staging.create()
         self.mart.create()
 
+    def versioned(self, name: str, schema: StructType, **layout) -> VersionedTable:
+        """A table that is replaced whole. Versions written through this warehouse get tidied up."""
+        folder = self._folders.setdefault(name, Folder(self.spark, self.location(name)))
+        return VersionedTable(self.spark, folder, schema, **layout)
+
     def publish(self, name: str, rows: DataFrame, **layout) -> DataFrame:
         """Store a job's whole result as the new version of a table, and read it back."""
-        table = VersionedTable(self.spark, self.location(name), rows.schema, **layout)
+        table = self.versioned(name, rows.schema, **layout)
         table.replace(rows)
         return table.read()
 
+    def published_version(self, name: str) -> int | None:
+        """The number of the current version of a published table, if there is one."""
+        return self.versioned(name, StructType()).version()
+
     def published(self, name: str) -> DataFrame:
         """The current version of a table stored by :meth:`publish`, with its partition columns."""
-        table = VersionedTable(self.spark, self.location(name), StructType())
-        if table.version() is None:
+        if self.published_version(name) is None:
             raise FileNotFoundError(f"nothing is published at {self.location(name)}")
-        return self.spark.read.parquet(table.create().path)
+        current = self.versioned(name, StructType()).create()
+        return self.spark.read.parquet(current.path).drop(PART)
+
+    @cached_property
+    def _folders(self) -> dict[str, Folder]:
+        return {}
 
 
 @dataclass(frozen=True)

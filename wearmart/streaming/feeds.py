@@ -1,7 +1,6 @@
 """Streams of files, and replaying a stored table as such a stream."""
 
 from collections.abc import Callable
-from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from wearmart.folders import Folder
 from wearmart.scratch import scratch_path, scratch_scope
-from wearmart.session import estimated_bytes, shuffling_into, tasks_for
+from wearmart.session import SHUFFLE_PARTITIONS, estimated_bytes, session_with, tasks_for
 from wearmart.sources.warehouse import Warehouse
 
 # A replay cuts a large table into pieces of this size, which bounds the state a batch builds up.
@@ -39,12 +38,6 @@ def progress_folder(warehouse: Warehouse, job: str) -> str:
     return warehouse.location(f"_streams/{job}")
 
 
-def checkpointed(stream: DataFrame, warehouse: Warehouse, job: str) -> DataStreamWriter:
-    """A writer that saves its progress in the warehouse, under the job's name."""
-    checkpoint = f"{progress_folder(warehouse, job)}/checkpoint"
-    return stream.writeStream.option("checkpointLocation", checkpoint)
-
-
 def for_each_batch(
     stream: DataFrame, warehouse: Warehouse, job: str, write: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
@@ -54,7 +47,8 @@ def for_each_batch(
         with scratch_scope(warehouse.spark):
             write(batch, batch_no)
 
-    return checkpointed(stream, warehouse, job).foreachBatch(write_in_scope)
+    checkpoint = f"{progress_folder(warehouse, job)}/checkpoint"
+    return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_in_scope)
 
 
 def drain(job: DataStreamWriter) -> None:
@@ -79,12 +73,22 @@ def replay(
     feed = Folder(spark, scratch_path(spark, "replay"))
     divided = rows.withColumn("piece", _piece_number(rows, order_by, pieces))
     divided.write.partitionBy("piece").parquet(feed.child("waiting"))
-    stream = read_feed(spark, feed.make_folder("landed"), rows.schema)
-    with shuffling_into(spark, tasks_for(spark, size // pieces)) if has_state else nullcontext():
-        for piece in range(pieces):
-            if feed.has(f"waiting/piece={piece}"):
-                feed.move(f"waiting/piece={piece}", f"landed/{piece}")
-            drain(job(stream))
+    session = _with_state_stores(spark, tasks_for(spark, size // pieces)) if has_state else spark
+    stream = read_feed(session, feed.make_folder("landed"), rows.schema)
+    for piece in range(pieces):
+        if feed.has(f"waiting/piece={piece}"):
+            feed.move(f"waiting/piece={piece}", f"landed/{piece}")
+        drain(job(stream))
+
+
+def _with_state_stores(spark: SparkSession, count: int) -> SparkSession:
+    """A session whose streams have so many state stores, and report to the caller's listeners."""
+    if count == int(spark.conf.get(SHUFFLE_PARTITIONS)):
+        return spark
+    session = session_with(spark, {SHUFFLE_PARTITIONS: str(count)})
+    for listener in spark.streams._jsqm.listListeners():
+        session.streams._jsqm.addListener(listener)
+    return session
 
 
 def _piece_number(rows: DataFrame, order_by: str, pieces: int) -> Column:

@@ -42,7 +42,7 @@ def accepted_messages(warehouse: Warehouse) -> TimeTable:
     """Uploaded messages that have all required values, by their time of arrival."""
     path = warehouse.location(ACCEPTED_MESSAGES)
     order = ["received_at", "message_id"]
-    return TimeTable(warehouse.spark, path, INBOX, "received_at", order, warehouse.grain)
+    return TimeTable(warehouse.spark, path, INBOX, "received_at", order)
 
 
 def maintain_customers(warehouse: Warehouse, changes: DataFrame) -> DataStreamWriter:

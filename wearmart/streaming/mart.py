@@ -1,86 +1,138 @@
-"""Keep the hourly tables current from a stream of events."""
+"""Keep the hourly tables current from a stream of events, whatever they hold already."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from wearmart.functions.metrics import summed_partials
 from wearmart.operators.enrich import to_mart
-from wearmart.operators.rollup import combine_partials, hourly_partials
+from wearmart.operators.frames import latest_per_key, no_rows, union_all
+from wearmart.operators.rollup import combine_partials, hourly_partials, partials_of_first
 from wearmart.periods import HourSet
-from wearmart.schemas import HOURLY_KEY, HOURLY_PARTIALS, LONG, required
+from wearmart.schemas import HOURLY_KEY, HOURLY_PARTIALS, HOURLY_USAGE, LONG, required
 from wearmart.scratch import materialize
-from wearmart.session import in_parallel
 from wearmart.sources.files import Sources
+from wearmart.sources.hourly_table import HourlyTable
+from wearmart.sources.tables import CHANGES_PER_COMPACTION, BatchTable
 from wearmart.sources.time_table import TimeTable
 from wearmart.sources.warehouse import Warehouse
 from wearmart.streaming.feeds import for_each_batch, progress_folder
 from wearmart.streaming.windows import DEFAULT_LATENESS, closed_hours
 
+STAGING_JOB, MART_JOB = "stage_closed_hours", "maintain_mart"
+
 _BATCH_PARTIALS = StructType(HOURLY_PARTIALS.fields + required(batch_no=LONG))
+_COUNTED_KEY = [*HOURLY_KEY, "telemetry_events_count"]
+
+
+class UnknownReadings(RuntimeError):
+    """A stored row is to be revised, but the readings behind its means cannot be found."""
 
 
 def stage_closed_hours(
     warehouse: Warehouse, events: DataFrame, lateness: str = DEFAULT_LATENESS
 ) -> DataStreamWriter:
-    """Add each hour to telemetry staging once it is closed.
-
-    An hour closes for all pairs in the same micro-batch, so a batch holds whole hours and a
-    replay of it simply replaces them.
-    """
-
-    def write(batch: DataFrame, _: int) -> None:
-        usage = materialize(batch, "closed-hours")
-        if hours := HourSet.of(usage, "period_start"):
-            warehouse.telemetry_staging.replace(usage, hours)
-
-    warehouse.telemetry_staging.create()
-    return for_each_batch(closed_hours(events, lateness), warehouse, "stage_closed_hours", write)
+    """Add each hour to telemetry staging once it is closed; see :func:`held_back_usage`."""
+    table = warehouse.telemetry_staging
+    return _add_closed_hours(warehouse, STAGING_JOB, events, lateness, table, lambda usage: usage)
 
 
 def maintain_mart(
     warehouse: Warehouse, events: DataFrame, sources: Sources, lateness: str = DEFAULT_LATENESS
 ) -> DataStreamWriter:
-    """Write each hour to the mart once it is closed, with the customers as they are then."""
+    """Add each hour to the mart once it is closed, with the customers as they are then.
 
-    def write(batch: DataFrame, _: int) -> None:
-        usage = materialize(batch, "closed-hours")
-        if hours := HourSet.of(usage, "period_start"):
-            warehouse.mart.replace(to_mart(usage, sources.customers()), hours)
+    An hour that the mart already holds is never replaced; see :func:`held_back_usage`.
+    """
 
-    warehouse.mart.create()
-    return for_each_batch(closed_hours(events, lateness), warehouse, "maintain_mart", write)
+    def enrich(usage: DataFrame) -> DataFrame:
+        return to_mart(usage, sources.customers(), warehouse.rules.null_text)
+
+    return _add_closed_hours(warehouse, MART_JOB, events, lateness, warehouse.mart, enrich)
+
+
+def held_back_usage(warehouse: Warehouse, job: str = MART_JOB) -> BatchTable:
+    """What a stream saw of hours that another job had stored before.
+
+    It may be a single late event of a full hour, so such hours have to be rebuilt from all events.
+    """
+    return BatchTable(warehouse.spark, f"{progress_folder(warehouse, job)}/held_back", HOURLY_USAGE)
 
 
 def correct_mart(warehouse: Warehouse, events: DataFrame, sources: Sources) -> DataStreamWriter:
     """Keep the mart exact however late events come, by revising the rows they belong to.
 
-    No hour ever closes, so Spark's state store would grow without end. Instead each batch adds
-    its counts and sums to a time-partitioned table, and only the partitions of the hours it
-    touches are read back. The stream must be the only source of the rows it revises.
+    No hour ever closes, so Spark's state store would grow without end. Instead each batch stores
+    the new counts and sums of the rows it touches. A row that another job wrote starts from its
+    events in the source; without them the batch fails and changes nothing. The stream must bring
+    only events that the mart does not count yet.
     """
-    job = "correct_mart"
-    path = f"{progress_folder(warehouse, job)}/partials"
-    grain = warehouse.mart.grain
-    partials = TimeTable(warehouse.spark, path, _BATCH_PARTIALS, "period_start", HOURLY_KEY, grain)
+    job, mart, rules = "correct_mart", warehouse.mart, warehouse.rules
+    path = f"{progress_folder(warehouse, job)}/totals"
+    totals = TimeTable(warehouse.spark, path, _BATCH_PARTIALS, "period_start", HOURLY_KEY, "day")
 
     def write(batch: DataFrame, batch_no: int) -> None:
-        numbered = hourly_partials(batch).withColumn("batch_no", F.lit(batch_no).cast("long"))
-        added = materialize(numbered, "partials")
-        hours = HourSet.of(added, "period_start")
-        stored = partials.read(hours)
-        replayed = stored.where(F.col("batch_no") == batch_no)
-        earlier = stored.where(F.col("batch_no") < batch_no).join(added, HOURLY_KEY, "left_semi")
-
-        def record() -> None:
-            partials.append(added.join(replayed, HOURLY_KEY, "left_anti"))
+        added = materialize(hourly_partials(batch, rules.low_battery), "partials")
+        hours, is_this_batch = HourSet.of(added, "period_start"), F.col("batch_no") == batch_no
+        # Totals are stored before the mart is revised, so a replay finds them and adds nothing.
+        known = totals.read(hours)
+        added = added.join(known.where(is_this_batch), HOURLY_KEY, "left_anti")
+        stored = mart.read(hours).join(added, HOURLY_KEY, "left_semi").select(_COUNTED_KEY)
+        before = _partials_behind(stored, known, sources, rules.low_battery)
+        summed = union_all(added, before).groupBy(HOURLY_KEY).agg(*summed_partials())
+        totals.append(summed.withColumn("batch_no", F.lit(batch_no).cast("long")))
+        revised = combine_partials(totals.read(hours).where(is_this_batch))
+        mart.revise(to_mart(revised, sources.customers(), rules.null_text), hours)
+        if (batch_no + 1) % CHANGES_PER_COMPACTION == 0:
+            settled = mart.settle()
+            totals.replace(latest_per_key(totals.read(settled), HOURLY_KEY, ["batch_no"]), settled)
+
+    totals.create()
+    mart.create()
+    return for_each_batch(events, warehouse, job, write)
 
-        def revise() -> None:
-            revised = to_mart(combine_partials(earlier.unionByName(added)), sources.customers())
-            warehouse.mart.merge(materialize(revised, "revised"), HOURLY_KEY, hours)
 
-        in_parallel(warehouse.spark, record, revise)
+def _add_closed_hours(
+    warehouse: Warehouse,
+    job: str,
+    events: DataFrame,
+    lateness: str,
+    table: HourlyTable,
+    finish: Callable[[DataFrame], DataFrame],
+) -> DataStreamWriter:
+    """An hour closes once, for all pairs in one micro-batch, so only a replay meets it again."""
+    held_back = held_back_usage(warehouse, job)
 
-    partials.create()
-    warehouse.mart.create()
-    return for_each_batch(events, warehouse, job, write)
+    def write(batch: DataFrame, batch_no: int) -> None:
+        usage = materialize(batch, "closed-hours")
+        if not (hours := HourSet.of(usage, "period_start")):
+            return
+        # The first attempt decides which hours are taken; a replay would see its own as well.
+        if not held_back.has_batch(batch_no):
+            taken = HourSet.of(table.read(hours), "period_start")
+            held_back.write_batch(usage.where(taken.holds("period_start")), batch_no)
+        table.replace(finish(usage), hours - HourSet.of(held_back.batch(batch_no), "period_start"))
+
+    table.create()
+    held_back.create()
+    closed = closed_hours(events, lateness, warehouse.rules.low_battery)
+    return for_each_batch(closed, warehouse, job, write)
+
+
+def _partials_behind(
+    stored: DataFrame, known: DataFrame, sources: Sources, low_battery: int
+) -> DataFrame:
+    """The counts and sums behind stored rows: the stream's where they match, else the source's."""
+    own = latest_per_key(known, HOURLY_KEY, ["batch_no"])
+    matched = materialize(stored.join(own, _COUNTED_KEY, "left"), "matched")
+    foreign = matched.where(F.col("batch_no").isNull()).select(_COUNTED_KEY)
+    recovered = no_rows(stored.sparkSession, HOURLY_PARTIALS)
+    if hours := HourSet.of(foreign, "period_start"):
+        events = sources.events(hours.span()).where(hours.may_hold("event_ts"))
+        recovered = materialize(partials_of_first(events, foreign, low_battery), "recovered")
+        if lacking := foreign.join(recovered, _COUNTED_KEY, "left_anti").count():
+            raise UnknownReadings(f"the source has too few events for {lacking} stored rows")
+    return union_all(matched.where(F.col("batch_no").isNotNull()).drop("batch_no"), recovered)

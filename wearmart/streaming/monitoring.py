@@ -18,15 +18,18 @@ from wearmart.operators.alerts import (
     open_spans,
     silences,
 )
-from wearmart.operators.customers import upsert
 from wearmart.operators.enrich import with_customer
 from wearmart.schemas import LOW_BATTERY_ALERTS, PAIR, SILENCE_ALERTS, TEXT, TIME, required
 from wearmart.scratch import materialize
 from wearmart.sources.files import Sources
-from wearmart.sources.tables import BatchTable, VersionedTable
+from wearmart.sources.tables import BatchTable, KeyedTable, VersionedTable
 from wearmart.sources.warehouse import Warehouse
-from wearmart.streaming.feeds import checkpointed, for_each_batch, progress_folder
-from wearmart.streaming.windows import DEFAULT_LATENESS, sliding_error_rates
+from wearmart.streaming.feeds import for_each_batch, progress_folder
+from wearmart.streaming.windows import (
+    DEFAULT_LATENESS,
+    error_rates_by_country,
+    sliding_error_counts,
+)
 
 DEVICE_STATE = "device_state"
 ERROR_RATES = "error_rates"
@@ -52,29 +55,34 @@ def track_devices(warehouse: Warehouse, events: DataFrame) -> DataStreamWriter:
     table = device_state(warehouse)
 
     def write(batch: DataFrame, _: int) -> None:
-        table.replace(upsert(table.read(), materialize(batch, "changed-states"), PAIR))
+        table.merge(batch)
 
     writer = for_each_batch(device_states(events), warehouse, "track_devices", write)
     return writer.outputMode("update")
 
 
-def device_state(warehouse: Warehouse) -> VersionedTable:
+def device_state(warehouse: Warehouse) -> KeyedTable:
     """The table that :func:`track_devices` keeps."""
-    return VersionedTable(warehouse.spark, warehouse.location(DEVICE_STATE), schemas.DEVICE_STATE)
+    return KeyedTable(warehouse.spark, warehouse.location(DEVICE_STATE), schemas.DEVICE_STATE, PAIR)
 
 
 def watch_error_rates(
-    warehouse: Warehouse, events: DataFrame, customers: DataFrame, lateness: str = DEFAULT_LATENESS
+    warehouse: Warehouse, events: DataFrame, sources: Sources, lateness: str = DEFAULT_LATENESS
 ) -> DataStreamWriter:
-    """Append each closed sliding window's error rate per country, exactly once."""
-    rates = sliding_error_rates(events, customers, lateness)
-    writer = checkpointed(rates, warehouse, "watch_error_rates")
-    return writer.format("parquet").option("path", warehouse.location(ERROR_RATES))
+    """Append each sliding window's error rate per country, by the customers as it closes."""
+    table = error_rates(warehouse)
+
+    def write(batch: DataFrame, batch_no: int) -> None:
+        table.write_batch(error_rates_by_country(batch, sources.customers()), batch_no)
+
+    table.create()
+    counts = sliding_error_counts(events, lateness)
+    return for_each_batch(counts, warehouse, "watch_error_rates", write)
 
 
-def error_rates(warehouse: Warehouse) -> DataFrame:
-    """The rows that :func:`watch_error_rates` has committed."""
-    return warehouse.spark.read.schema(schemas.ERROR_RATES).parquet(warehouse.location(ERROR_RATES))
+def error_rates(warehouse: Warehouse) -> BatchTable:
+    """The table that :func:`watch_error_rates` appends to."""
+    return BatchTable(warehouse.spark, warehouse.location(ERROR_RATES), schemas.ERROR_RATES)
 
 
 def watch_batteries(warehouse: Warehouse, events: DataFrame, sources: Sources) -> DataStreamWriter:

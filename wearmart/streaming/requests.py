@@ -12,11 +12,10 @@ from wearmart.operators.requests import (
     check_requests,
     fetch_reports,
     locate_reports,
-    narrow_to_callers,
     refusals,
 )
 from wearmart.operators.skew import lookup
-from wearmart.plans.reporting import DOCUMENT_FILE_OPTIONS
+from wearmart.plans.reporting import DOCUMENT_FILE_OPTIONS, requested_rows
 from wearmart.schemas import INT, LONG, TEXT, TIME, optional, required
 from wearmart.scratch import materialize
 from wearmart.session import in_parallel
@@ -71,11 +70,11 @@ def refused_requests(warehouse: Warehouse) -> BatchTable:
 
 
 def _answer(warehouse: Warehouse, accepted: DataFrame, batch_no: int) -> None:
-    mart = narrow_to_callers(warehouse.mart.read(), accepted)
+    mart = materialize(requested_rows(warehouse, accepted), "requested-rows")
     content = ["user_id", "report_format", "skipped_rows", "returned_rows"]
     document_id = F.sha2(F.to_json(F.struct(F.lit(batch_no), *content)), 256)
-    located = locate_reports(accepted, mart).withColumn("document_id", document_id)
-    answers = materialize(located, "answers")
+    located = locate_reports(accepted, mart, warehouse.rules.report_limit)
+    answers = materialize(located.withColumn("document_id", document_id), "answers")
     wanted = answers.select("document_id", *content).distinct()
     _documents(warehouse).write_batch(_render(wanted, mart), batch_no)
     _answers(warehouse).write_batch(answers, batch_no)

@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wearmart.functions.metrics import ERROR, usage_metrics
+from wearmart.functions.metrics import ERROR, LOW_BATTERY, usage_metrics
 from wearmart.functions.time import micros_between, time_literal
 from wearmart.operators.enrich import with_country
 from wearmart.operators.rollup import with_period_end
@@ -21,43 +21,52 @@ DEFAULT_LATENESS = "2 hours"
 _CLOCK_LEAD_MICROS = timedelta(days=5 * 146_097) // timedelta(microseconds=1)
 
 
-def closed_hours(events: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+def closed_hours(
+    events: DataFrame, lateness: str = DEFAULT_LATENESS, low_battery: int = LOW_BATTERY
+) -> DataFrame:
     """Hourly usage rows. State is kept for open hours only, and later events are dropped."""
     return (
-        _per_pair(events, "1 hour", lateness, usage_metrics())
+        _per_pair(events, "1 hour", lateness, usage_metrics(low_battery))
         .withColumn("period_start", _wall_time(F.col("window.start")))
         .transform(with_period_end)
         .select(HOURLY_USAGE.names)
     )
 
 
-def sliding_error_rates(
-    events: DataFrame, customers: DataFrame, lateness: str = DEFAULT_LATENESS
-) -> DataFrame:
-    """The error rate per country over windows of an hour that start every 15 minutes.
+def sliding_error_counts(events: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+    """Each pair's events and errors over windows of an hour that start every 15 minutes.
 
-    Events are counted per pair and quarter first. Only those counts are joined to the customers
-    and spread over four windows, so a flooding device weighs no more than a quiet one.
+    Events are counted per quarter first. Only those counts are spread over four windows, so a
+    flooding device weighs no more than a quiet one.
     """
     counts = [
         F.count("*").alias("event_count"),
         F.count_if(F.col("event_type") == ERROR).alias("errors_count"),
     ]
     return (
-        with_country(_per_pair(events, "15 minutes", lateness, counts), customers)
-        .groupBy(F.window("window", "1 hour", "15 minutes").alias("hour"), "country")
-        .agg(F.sum("event_count").alias("event_count"), F.sum("errors_count").alias("errors_count"))
-        .select(
-            _wall_time(F.col("hour.start")).alias("window_start"),
-            _wall_time(F.col("hour.end")).alias("window_end"),
-            "country",
-            "event_count",
-            "errors_count",
-            (F.col("errors_count") / F.col("event_count")).alias("error_rate"),
-        )
+        _per_pair(events, "15 minutes", lateness, counts)
+        .groupBy(F.window("window", "1 hour", "15 minutes").alias("hour"), *PAIR)
+        .agg(*_summed_counts())
+        .withColumn("window_start", _wall_time(F.col("hour.start")))
+        .withColumn("window_end", _wall_time(F.col("hour.end")))
+        .drop("hour")
+    )
+
+
+def error_rates_by_country(counts: DataFrame, customers: DataFrame) -> DataFrame:
+    """Total the pairs' counts of whole windows by country."""
+    return (
+        with_country(counts, customers)
+        .groupBy("window_start", "window_end", "country")
+        .agg(*_summed_counts())
+        .withColumn("error_rate", F.col("errors_count") / F.col("event_count"))
     )
 
 
+def _summed_counts() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("event_count", "errors_count")]
+
+
 def _per_pair(
     events: DataFrame, length: str, lateness: str, aggregates: Sequence[Column]
 ) -> DataFrame:
