@@ -16,7 +16,7 @@ from tests.llm.support import (
     stored_rows,
     with_clashing,
 )
-from wearmart.llm.quality import assess_quality, keep_quality
+from wearmart.llm.quality import QualityRules, assess_quality, keep_quality
 from wearmart.llm.queries import quality_verdicts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -63,6 +63,14 @@ def test_each_fault_gets_its_reason(spark):
     assert [row.doc_id for row in rows if row.base_failed] == [0, 4]
 
 
+def test_calibration_finds_padded_text_and_is_not_misled_by_copies(spark):
+    clean = [prose(60 + 2 * number, number) for number in range(600)]
+    padded = "*** ".join(prose(300, "padded").split())
+    docs = numbered(spark, [padded, *clean, *[f"{prose(250, 1)} {noise(200)}"] * 600]).coalesce(1)
+    assert assess_quality(docs, QualityRules()).first().kept
+    assert [row.doc_id for row in assess_quality(docs).where("NOT kept").collect()] == [0]
+
+
 def test_odd_rows_are_counted_as_by_the_plain_rules(spark):
     rows = [*ODD_ROWS, (8, "a <b>\n\n \n \na <b>\na <b>\r\n" + "x\x0b" * 6 + "\x1c", "a")]
     docs = with_clashing(documents(spark, rows), "measures kept")
@@ -77,9 +85,10 @@ def test_odd_rows_are_counted_as_by_the_plain_rules(spark):
     assert keep_quality(docs.limit(0)).collect() == []
 
 
-def test_the_bands_reject_no_good_document_of_the_sample(spark, sample_dir):
+def test_the_bands_reject_only_bad_documents_of_the_sample(spark, sample_dir):
     verdicts = {row.doc_id: row for row in quality_verdicts(spark, sample_dir).collect()}
     for row in stored_rows(sample_dir):
         assert verdicts[row["doc_id"]][1:6] == plain_counts(row["text"])
-    good = [verdicts[row["doc_id"]] for row in stored_rows(sample_dir, "labels") if row["quality"]]
-    assert all(row.kept or row.base_failed for row in good)
+    by_bands = {row.doc_id for row in verdicts.values() if not (row.kept or row.base_failed)}
+    labels = stored_rows(sample_dir, "labels")
+    assert {row["quality"] for row in labels if row["doc_id"] in by_bands} == {0}

@@ -2,17 +2,18 @@
 
 Repetitive text shrinks far more than prose under Zstandard, and encoded or random data far less.
 Short texts compress worse than long ones, so the accepted band depends on the length. Fixed
-chunks are tested as well, since the two faults can cancel out in a whole document. Nothing is
-shuffled, and a verdict depends on the document's own text alone.
+chunks are tested as well, since the two faults can cancel out in a whole document. The lower
+limits can be calibrated to a corpus, which takes one more scan. No text is shuffled.
 """
 
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
+from statistics import median
 
 import numpy as np
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearmart.llm.batches import map_rows
@@ -37,6 +38,13 @@ _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 _WINDOW_WORDS = 5
 _LEVEL = 3
 
+# Calibration works on classes of half an octave in length, from 256 bytes on, and on ratios in
+# thousandths. A class needs this many documents, and is smoothed with this many on either side.
+_LENGTH_CLASSES = range(16, 63)
+_RATIO_STEPS = 1000
+_MIN_DOCUMENTS = 30
+_NEIGHBOURS = 2
+
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _RATIOS = ("compression_ratio", "least_ratio", "greatest_ratio", "odd_chunk_share")
 _MEASURES = ", ".join([*(f"{n} long" for n in _COUNTS), *(f"{n} double" for n in _RATIOS)])
@@ -53,7 +61,38 @@ class QualityRules:
     max_odd_chunk_share: float = 0.3
 
 
-def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+def calibrate(
+    docs: DataFrame, rules: QualityRules = QualityRules(), fence: float = 2.0
+) -> QualityRules:
+    """The rules with each length's lower limit raised to what is usual among all these documents.
+
+    That is ``fence`` interquartile ranges below the lower quartile. Each limit is the median of
+    those of neighbouring lengths, so a large group of copies cannot set it. Scripts differ in how
+    they compress, so calibrate each on its own.
+    """
+    gauge, length = _Gauge(rules), F.length(utf8("text"))
+    cells = docs.where(length >= 2 ** (_LENGTH_CLASSES.start / 2)).select(
+        F.round(2 * F.log2(length)).alias("length_class"),
+        F.round(_RATIO_STEPS * map_rows(gauge.ratio, "double", utf8("text"))).alias("ratio"),
+    )
+    histogram = np.array(cells.groupBy(cells.columns).count().collect()).reshape(-1, 3)
+
+    def least_usual(length_class: int) -> float:
+        _, ratios, counts = histogram[histogram[:, 0] == length_class].T
+        if counts.sum() < _MIN_DOCUMENTS:
+            return 0.0
+        low, high = np.quantile(ratios, [0.25, 0.75], weights=counts, method="inverted_cdf")
+        return float(low - fence * (high - low)) / _RATIO_STEPS
+
+    bands = [band for band in rules.bands if band[0] < 2 ** (_LENGTH_CLASSES.start / 2)]
+    for at in _LENGTH_CLASSES:
+        least, greatest = gauge.band(size := round(2 ** (at / 2)))
+        nearby = map(least_usual, range(at - _NEIGHBOURS, at + _NEIGHBOURS + 1))
+        bands.append((size, max(least, median(nearby)), greatest))
+    return replace(rules, bands=tuple(bands))
+
+
+def assess_quality(docs: DataFrame, rules: QualityRules | None = None) -> DataFrame:
     """Add each document's measures, ``base_failed``, ``kept`` and the ``reason`` if it is not.
 
     - ``n_words``, and ``word_chars``, the code points in them;
@@ -62,9 +101,11 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     - ``n_repeat_words``: words in a five-word window that occurs more than once;
     - ``compression_ratio``, and ``odd_chunk_share``, the share of chunks outside their band.
 
-    A null or empty text has counts of 0 and no ratio, and fails for want of words. Every row is
-    judged by itself, so null and repeated ids make no difference.
+    Unless rules are given, they are calibrated to these documents. A null or empty text has counts
+    of 0 and no ratio, and fails for want of words. Ids are not read, and equal texts get equal
+    verdicts.
     """
+    rules = rules or calibrate(docs)
     measured = pack(docs, measures=map_rows(_Gauge(rules).measure, _MEASURES, utf8("text")))
     found = F.col("measures")
     too_short = found.n_words < rules.min_words
@@ -76,14 +117,18 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
         .when(found.compression_ratio > found.greatest_ratio, "incompressible")
         .when(found.odd_chunk_share > rules.max_odd_chunk_share, "odd_chunks")
     )
-    shown: dict[str, Column] = {
-        name: found[name] for name in (*_COUNTS, "compression_ratio", "odd_chunk_share")
-    }
-    base_failed = too_short | repeats_words
-    return unpack(measured, **shown, base_failed=base_failed, kept=reason.isNull(), reason=reason)
+    return unpack(
+        measured,
+        **{name: found[name] for name in _COUNTS},
+        base_failed=too_short | repeats_words,
+        kept=reason.isNull(),
+        reason=reason,
+        compression_ratio=found.compression_ratio,
+        odd_chunk_share=found.odd_chunk_share,
+    )
 
 
-def keep_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+def keep_quality(docs: DataFrame, rules: QualityRules | None = None) -> DataFrame:
     """The rows that :func:`assess_quality` keeps, with all their columns unchanged."""
     return unpack(assess_quality(pack(docs, text=F.col("text")), rules).where("kept"))
 
@@ -95,7 +140,7 @@ class _Gauge:
         lengths, self._least, self._greatest = np.array(sorted(rules.bands)).T
         self._log_lengths = np.log(lengths)
         self._chunk_bytes = rules.chunk_bytes
-        self._chunk_band = self._band(rules.chunk_bytes)
+        self._chunk_band = self.band(rules.chunk_bytes)
 
     @cached_property
     def _compressor(self) -> zstandard.ZstdCompressor:
@@ -114,12 +159,14 @@ class _Gauge:
         )
         if not text:
             return (*counts, None, None, None, 0.0)
-        return (*counts, self._ratio(text), *self._band(len(text)), self._odd_chunk_share(text))
+        return (*counts, self.ratio(text), *self.band(len(text)), self._odd_chunk_share(text))
 
-    def _ratio(self, text: bytes) -> float:
+    def ratio(self, text: bytes) -> float:
+        """The compressed size over the plain size, which must not be 0."""
         return len(self._compressor.compress(text)) / len(text)
 
-    def _band(self, length: int) -> tuple[float, float]:
+    def band(self, length: int) -> tuple[float, float]:
+        """The least and greatest ratio accepted at a length."""
         at, known = np.log(length), self._log_lengths
         return np.interp(at, known, self._least), np.interp(at, known, self._greatest)
 
@@ -129,7 +176,7 @@ class _Gauge:
         if len(text) <= size:
             return 0.0
         starts = [*range(0, len(text) - size, size), len(text) - size]
-        ratios = (self._ratio(text[start : start + size]) for start in starts)
+        ratios = (self.ratio(text[start : start + size]) for start in starts)
         return sum(not least <= ratio <= greatest for ratio in ratios) / len(starts)
 
 
