@@ -97,7 +97,7 @@ def test_without_documents_all_labelers_count_alike(untrained):
     assert set(untrained.reliabilities.values()) == {0.8}
 
 
-def test_the_sample_keeps_its_base_spans_and_gains_the_mistyped_cards(spark, sample_dir):
+def test_the_sample_keeps_its_base_spans_and_gains_its_access_keys(spark, sample_dir):
     texts = {row["doc_id"]: row["text"] for row in stored_rows(sample_dir)}
     rows = personal_data(spark, sample_dir).collect()
     assert len(rows) == len(texts)
@@ -106,6 +106,5 @@ def test_the_sample_keeps_its_base_spans_and_gains_the_mistyped_cards(spark, sam
         base = [f"{kind}:{start}:{end}" for kind, start, end in base_spans(text)]
         assert row.base_sha256 == hashlib.sha256(",".join(base).encode()).hexdigest()
         assert list(row[1:5]) == [sum(s.startswith(kind) for s in base) for kind in BASE_RULES]
-        cards = (f"card:{m.start()}:{m.end()}" for m in re.finditer(r"(?<=\D )\d{16}(?= \D)", text))
-        assert {*base, *cards} <= set(row.spans.split(","))
-        assert re.search("[0-9]", text) or not row.spans
+        keys = [f"secret:{m.start(1)}:{m.end(1)}" for m in re.finditer(r'token = "(\w+)"', text)]
+        assert row.spans == ",".join(base + keys)

@@ -75,7 +75,6 @@ def _is_iban(span: Column) -> Column:
 _MAILBOX = "[A-Za-z0-9._%+-]"
 _AT, _DOT = r" ?[\[(]at[\])] ?", r"(?:\.| ?[\[(]dot[\])] ?)"
 _NAME = r"[A-Z]\p{Ll}++"
-_SECRET_CUES = "token secret password passwd key apikey bearer credential credentials"
 
 KINDS = (
     Kind(
@@ -91,7 +90,7 @@ KINDS = (
         "ip",
         cues="ip address host client login",
         base=r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
-        further=r"(?<![\w:])(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}(?![\w:])",
+        further=r"(?<![\w:])(?=\w{0,3}[0-9])(?:\p{XDigit}{1,4}:){7}\p{XDigit}{1,4}(?![\w:])",
         check=_parts_fit_a_byte,
         form=r"^(?:(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])(?:\.|$)){4}$|^\w{4}:",
         harmless=rf"^{one_of(known.LOCAL_ADDRESSES)}",
@@ -102,7 +101,7 @@ KINDS = (
         base=r"[0-9](?:[\x20-]?[0-9])++",
         plausible=r"^[0-9](?:[\x20-]?[0-9]){12,18}$",
         check=_is_card_number,
-        form=r"^\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}$|^3[47]\d{2}([ -]?)\d{6}\2\d{5}$",
+        form=r"^\d{4}([ -])\d{4}\1\d{4}\1\d{4}$|^3[47]\d{2}([ -])\d{6}\2\d{5}$",
         listed=rf"^{one_of(known.CARD_PREFIXES)}",
         harmless=r"^([0-9])(?:[ -]?\1)++$",
     ),
@@ -131,7 +130,7 @@ KINDS = (
     ),
     Kind(
         "secret",
-        cues=_SECRET_CUES,
+        cues="token secret password passwd key apikey bearer credential credentials",
         further=r"(?<![\w-])[\w-]{20,}+",
         plausible=rf"^(?=.*[0-9])(?=.*[A-Za-z])|^{one_of(known.KEY_PREFIXES)}",
         listed=rf"^{one_of(known.KEY_PREFIXES)}",
