@@ -3,13 +3,22 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wearmart.session import scan_tasks
+
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of ``documents``, ``pages`` or ``labels``, with all the columns it has."""
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    """One of ``documents``, ``pages`` or ``labels``, with all the columns it has.
+
+    Work on texts costs far more than moving them, so a table too small to give every core a part
+    is dealt out first.
+    """
+    table = spark.read.parquet(f"{folder}/{name}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    leaves_cores_idle = scan_tasks(table) < cores and len(table.inputFiles()) < cores
+    return table.repartition(cores) if leaves_cores_idle else table
 
 
 def or_empty(text: Column | str) -> Column:

@@ -30,7 +30,7 @@ def permute(index: Column, size: int, key: Column) -> Column:
 
     def walk_inside(value: Column) -> Column:
         # A walk meets no spare cell twice, so it is back after as many steps as there are of them.
-        steps = F.array_repeat(F.lit(0), high * low - size)
+        steps = F.array_repeat(value, high * low - size)
         return F.when(value < size, value).otherwise(F.aggregate(steps, value, walk_on))
 
     return let(encrypt(index.cast("long")), walk_inside)

@@ -3,6 +3,7 @@
 import io
 import operator
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator, Mapping
@@ -195,7 +196,8 @@ class WarcWriter(ds.DataSourceArrowWriter):
 
 
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path if ":/" in path else os.path.abspath(path))
+    uri = re.sub("^s3a:", "s3:", path) if ":/" in path else os.path.abspath(path)
+    return fs.FileSystem.from_uri(uri)
 
 
 def _archives(path: str) -> list[fs.FileInfo]:
