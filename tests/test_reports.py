@@ -191,7 +191,7 @@ def test_an_export_never_replaces_a_file(busy, tmp_path):
     with pytest.raises(FileExistsError):
         reporting.export_report(busy, "b", str(tmp_path))
     assert [file.read_text() for file in tmp_path.iterdir()] == ["mine"]
-    assert reporting.export_report(busy, "b", str(tmp_path), name="again").endswith("/again.json")
+    assert reporting.export_report(busy, "b", str(tmp_path), name="new").endswith("/new.json")
 
 
 @settings(max_examples=3, deadline=None, database=None, suppress_health_check=list(HealthCheck))
