@@ -4,12 +4,15 @@ Each stage takes all that the one before kept. Its result is stored in the folde
 ``spark.checkpoint.dir`` names, so a lost executor costs only tasks of the current stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearmart.llm import bpe, mixing, pii, quality, simhash
 from wearmart.llm.corpus import pack, read_table, unpack
-from wearmart.scratch import materialize
+from wearmart.scratch import materialize, scratch_scope
+from wearmart.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,3 +60,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from a shell, and clear away the stages' results afterwards."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("corpus", help="folder that holds documents.parquet")
+    parser.add_argument("out", help="new folder for the tokens")
+    given, spark = parser.parse_args(), build_session()
+    with scratch_scope(spark):
+        run(spark, given.corpus).write.parquet(given.out)
+
+
+if __name__ == "__main__":
+    main()
