@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
             "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
         ),
         "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+        # Without checksum files beside them, tables take half as many files to write.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.sql.ui.explainMode": "simple",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

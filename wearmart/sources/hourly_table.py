@@ -155,7 +155,8 @@ class _Edition:
         """The rows as they were written whole."""
         bucket = F.crc32("user_id") % self._buckets
         levels = {"period_month": month_key(F.col(_TIME)), "user_bucket": bucket}
-        return Table(self._spark, f"{self._path}/_layers/by_user", self._schema, levels, _ORDER)
+        path = f"{self._path}/_layers/by_user"
+        return Table(self._spark, path, self._schema, levels, _ORDER, small_partitions=True)
 
     @cached_property
     def hours(self) -> TimeTable:

@@ -48,7 +48,8 @@ class Table:
 
     ``partitions`` maps each level of subfolders to the integer expression that names it. With
     an ``order``, a write is range-partitioned and sorted: files come out even in size whatever
-    the skew, and their statistics let a reader skip all but a few.
+    the skew, and their statistics let a reader skip all but a few. Drawing the ranges computes the
+    rows twice, though. So ``small_partitions`` of a few files each are only evened out and sorted.
     """
 
     def __init__(
@@ -59,6 +60,7 @@ class Table:
         partitions: Mapping[str, Column] | None = None,
         order: Sequence[str] = (),
         write_options: Mapping[str, str] | None = None,
+        small_partitions: bool = False,
     ) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
@@ -67,6 +69,7 @@ class Table:
         self.partitions = dict(partitions or {})
         self.order = list(order)
         self.write_options = dict(write_options or {})
+        self.small_partitions = small_partitions
 
     def exists(self) -> bool:
         """Whether the table has been created."""
@@ -146,7 +149,10 @@ class Table:
         rows = rows.select(self.schema.names).withColumns(self.partitions)
         if self.order:
             layout = [*self.partitions, *self.order]
-            rows = rows.repartitionByRange(*layout) if shuffle else rows
+            if shuffle and self.small_partitions:
+                rows = rows.hint("rebalance", *self.partitions)
+            elif shuffle:
+                rows = rows.repartitionByRange(*layout)
             rows = rows.sortWithinPartitions(*layout)
         return rows.write.options(**self.write_options).partitionBy(list(self.partitions))
 

@@ -61,7 +61,8 @@ class TimeTable(Table):
         self._levels = {f"period_{level}": LEVELS[level] for level in grains}
         time = F.col(time_column).cast("timestamp_ntz")
         partitions = {name: level.of_column(time) for name, level in self._levels.items()}
-        super().__init__(spark, path, schema, partitions, order)
+        by_hour = self.grain == "hour"
+        super().__init__(spark, path, schema, partitions, order, small_partitions=by_hour)
 
     def create(self) -> None:
         """Create the table, empty, if it is absent, and record its grain."""
