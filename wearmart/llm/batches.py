@@ -14,25 +14,32 @@ _SLICE_ROWS = 256
 
 
 def map_rows(
-    compute: Callable[..., Any], result_type: str, *columns: Column, once: bool = False
+    compute: Callable[..., Any], result_type: str, *columns: Column, bulky: bool = False
 ) -> Column:
     """The result of ``compute`` on each row's values. It returns a struct as a tuple.
 
-    An array of integers reaches it as a numpy array, without its null elements. ``once`` keeps
-    the optimizer from copying a costly call into each expression that uses its result.
+    An array of integers reaches it as a numpy array, without its null elements. Calls share a
+    Python worker where they can. One with a ``bulky`` result has its own, returns it slice by
+    slice, and is never copied by the optimizer into each expression that uses it.
     """
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
-    def on_batch(*arrays: pa.Array) -> pa.Array:
-        results = [pa.array([], arrow_type)]
-        for start in range(0, len(arrays[0]), _SLICE_ROWS):
+    def slices(arrays: tuple[pa.Array, ...]) -> Iterator[pa.Array]:
+        for start in range(0, len(arrays[0]) or 1, _SLICE_ROWS):
             values = (_values(array.slice(start, _SLICE_ROWS)) for array in arrays)
-            results.append(pa.array(list(map(compute, *values)), arrow_type))
-        return pa.concat_arrays(results)
+            yield pa.array(list(map(compute, *values)), arrow_type)
 
-    function = F.arrow_udf(on_batch, spark_type)
-    return (function.asNondeterministic() if once else function)(*columns)
+    def by_batch(*arrays: pa.Array) -> pa.Array:
+        return pa.concat_arrays(slices(arrays))
+
+    def by_slice(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield from slices(batch if isinstance(batch, tuple) else (batch,))
+
+    if bulky:
+        return F.arrow_udf(by_slice, spark_type).asNondeterministic()(*columns)
+    return F.arrow_udf(by_batch, spark_type)(*columns)
 
 
 def in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -29,7 +29,7 @@ def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
 
     Where the text spells a special token, it gets that token's id.
     """
-    return map_rows(partial(_encode, Encoder(vocabulary)), "array<int>", utf8(text), once=True)
+    return map_rows(partial(_encode, Encoder(vocabulary)), "array<int>", utf8(text), bulky=True)
 
 
 def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:

@@ -30,19 +30,14 @@ class Encoder:
     """
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        ids, merges = vocabulary.ids, vocabulary.merges
-        self.lookahead = sufficient_lookahead(merges)
-        self._byte_ids = [ids[bytes([byte])] for byte in range(256)]
-        self._rank = {(ids[left], ids[right]): rank for rank, (left, right) in enumerate(merges)}
-        self._made = [ids[left + right] for left, right in merges]
-        self._length = {token_id: len(token) for token, token_id in ids.items()}
-        self._window = 2 * max(self.lookahead, *self._length.values())
+        self._merger = _Merger(vocabulary)
+        self.lookahead = self._merger.lookahead
         self._special_ids = dict(vocabulary.special_ids)
         longest_first = sorted(self._special_ids, key=len, reverse=True)
         self._special = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
         self._unsure = max(map(len, longest_first), default=1) - 1
         self._splitter = PieceSplitter()
-        self._tokens_of = _Memory(self._whole_piece)
+        self._tokens_of = _Memory(self._merger.whole_piece)
 
     def run(self, chunks: Iterable[str]) -> Iterator[bytes]:
         """The stable tokens after each chunk, packed. Chunks may be cut anywhere."""
@@ -68,7 +63,7 @@ class Encoder:
         """The tokens of whole pieces, the first of which continues the bytes ``begun``."""
         if not begun:
             return b"".join(map(self._tokens_of.__getitem__, pieces))
-        return self._whole_piece(begun + pieces[0].encode()) + self._closed(b"", pieces[1:])
+        return self._merger.whole_piece(begun + pieces[0].encode()) + self._closed(b"", pieces[1:])
 
     def _open_ended(self, begun: bytes, text: str) -> tuple[bytes, bytes, str]:
         """For text that goes on: the stable tokens, and the bytes and characters still to come."""
@@ -78,14 +73,47 @@ class Encoder:
         tokens, rest = b"", "".join(undecided)
         if pieces:
             tokens, begun = self._closed(begun, pieces), b""
-        stable, begun = self._stable_tokens(begun + rest[:-_RESUMING_CHARACTERS].encode())
+        stable, begun = self._merger.stable_tokens(begun + rest[:-_RESUMING_CHARACTERS].encode())
         return tokens + _packed(stable), begun, rest[-_RESUMING_CHARACTERS:]
 
-    def _whole_piece(self, piece: bytes) -> bytes:
-        stable, rest = self._stable_tokens(piece)
+
+class Decoder:
+    """Emits each character once its last byte arrives. Its state is up to three waiting bytes."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        special = {token.encode(): token_id for token, token_id in vocabulary.special_ids.items()}
+        tokens = chain(vocabulary.ids.items(), special.items())
+        self._spelling = {token_id: token for token, token_id in tokens}
+
+    def run(self, chunks: Iterable[np.ndarray]) -> Iterator[str]:
+        """The complete characters after each chunk of ids."""
+        waiting = b""
+        for ids in chunks:
+            data = waiting + b"".join(map(self._spelling.get, ids.tolist(), repeat(b"")))
+            text, used = codecs.utf_8_decode(data, "replace", False)
+            waiting = data[used:]
+            yield text
+        yield waiting.decode(errors="replace")
+
+
+class _Merger:
+    """Applies the merge list within one piece, never to more than a window of it."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        ids, merges = vocabulary.ids, vocabulary.merges
+        self.lookahead = sufficient_lookahead(merges)
+        self._byte_ids = [ids[bytes([byte])] for byte in range(256)]
+        self._rank = {(ids[left], ids[right]): rank for rank, (left, right) in enumerate(merges)}
+        self._made = [ids[left + right] for left, right in merges]
+        self._length = {token_id: len(token) for token, token_id in ids.items()}
+        self._window = 2 * max(self.lookahead, *self._length.values())
+
+    def whole_piece(self, piece: bytes) -> bytes:
+        """The packed tokens of a piece that has ended."""
+        stable, rest = self.stable_tokens(piece)
         return _packed(stable + self._merged(rest))
 
-    def _stable_tokens(self, piece: bytes) -> tuple[list[int], bytes]:
+    def stable_tokens(self, piece: bytes) -> tuple[list[int], bytes]:
         """Slide a window over the piece, taking the tokens that have the lookahead behind them."""
         stable, done = [], 0
         while len(piece) - done > self._window:
@@ -113,25 +141,6 @@ class Encoder:
         return tokens
 
 
-class Decoder:
-    """Emits each character once its last byte arrives. Its state is up to three waiting bytes."""
-
-    def __init__(self, vocabulary: Vocabulary) -> None:
-        special = {token.encode(): token_id for token, token_id in vocabulary.special_ids.items()}
-        tokens = chain(vocabulary.ids.items(), special.items())
-        self._spelling = {token_id: token for token, token_id in tokens}
-
-    def run(self, chunks: Iterable[np.ndarray]) -> Iterator[str]:
-        """The complete characters after each chunk of ids."""
-        waiting = b""
-        for ids in chunks:
-            data = waiting + b"".join(map(self._spelling.get, ids.tolist(), repeat(b"")))
-            text, used = codecs.utf_8_decode(data, "replace", False)
-            waiting = data[used:]
-            yield text
-        yield waiting.decode(errors="replace")
-
-
 class _Memory(dict):
     """The tokens of short pieces met before. It starts afresh when it is full."""
 
