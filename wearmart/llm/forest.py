@@ -7,7 +7,11 @@ LINKS = "node long, other long"
 
 
 class Forest:
-    """Disjoint sets over an array of 64-bit nodes, which are addressed by position."""
+    """Disjoint sets over an array of 64-bit nodes, which are addressed by position.
+
+    Each set is linked to its first node. Pass the nodes sorted, so that a task which is run again
+    gives the same links: a mix of two different forests need not span anything.
+    """
 
     def __init__(self, nodes: np.ndarray) -> None:
         self._nodes = nodes

@@ -101,7 +101,7 @@ def close_fingerprints(
         _small_buckets(fingerprints, ring, settings.bucket_limit)
         .repartition(*_BUCKET)
         .groupBy(_BUCKET)
-        .agg(F.collect_list("fingerprint").alias("members"))
+        .agg(F.sort_array(F.collect_list("fingerprint")).alias("members"))
         .where(F.size("members") > 1)
     )
     return buckets.select("start", "members").mapInArrow(ring.link_members, LINKS)
