@@ -2,12 +2,22 @@
 
 import math
 from collections import Counter
+from statistics import pstdev
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import ODD_ROWS, documents, in_order, plan_of, prose, with_clashing
+from tests.llm.support import (
+    ODD_ROWS,
+    documents,
+    in_order,
+    plan_of,
+    prose,
+    stored_rows,
+    with_clashing,
+)
 from wearmart.llm.mixing import MixTarget, Temperature, mix_sources, solve_exponent
+from wearmart.llm.queries import source_mixture
 
 SIZES = {9000: 1, 900: 1, 100: 1}
 COUNTS = {"large": 900, "medium": 90, None: 10}
@@ -77,3 +87,13 @@ def test_the_natural_mix_of_odd_rows_draws_each_once(spark):
 def test_no_tokens_give_no_rows(docs):
     assert mix_sources(docs.limit(0)).collect() == []
     assert mix_sources(docs, tokens=F.lit(None)).collect() == []
+
+
+def test_the_sample_keeps_its_size_and_gets_evener_sources(spark, sample_dir):
+    before, after = Counter(), Counter()
+    for row in stored_rows(sample_dir):
+        before[row["source"]] += len(row["text"].split())
+    for row in source_mixture(spark, sample_dir).collect():
+        after[row.source] += row.n_tokens
+    assert after.total() == pytest.approx(before.total(), rel=0.02)
+    assert pstdev(after.values()) < 0.6 * pstdev(before.values())

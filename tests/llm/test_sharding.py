@@ -1,5 +1,6 @@
 """The Feistel permutation, and the shards that it gives."""
 
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -7,7 +8,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import ODD_ROWS, documents, in_order, numbered, plan_of, with_clashing
+from tests.llm.support import (
+    ODD_ROWS,
+    documents,
+    in_order,
+    numbered,
+    plan_of,
+    stored_rows,
+    with_clashing,
+)
+from wearmart.llm.queries import shuffled_shards
 from wearmart.llm.sharding import assign_shards, shuffled_position, write_shards
 
 
@@ -63,3 +73,13 @@ def test_files_hold_each_shard_in_slot_order(spark, tmp_path, many_ranges):
         files = sorted((tmp_path / f"out/shard={shard}").glob("*.parquet"))
         slots = [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()]
         assert len(files) > 1 and slots == list(range(30))
+
+
+def test_the_manifest_lists_every_document_in_even_shards(spark, sample_dir):
+    rows = shuffled_shards(spark, sample_dir).collect()
+    texts = {row["doc_id"]: row["text"].encode() for row in stored_rows(sample_dir)}
+    assert sorted(row[:3] for row in rows) == sorted(
+        (doc_id, len(text) + 1, zlib.crc32(text)) for doc_id, text in texts.items()
+    )
+    places = sorted((row.slot, row.shard) for row in rows)
+    assert places == [divmod(position, 16) for position in range(len(texts))]
