@@ -23,13 +23,15 @@ from wearmart.operators.enrich import with_country, with_customer
 from wearmart.operators.frames import one_row
 from wearmart.operators.rollup import daily_partials, hourly_partials
 from wearmart.periods import DAY, EARLIEST_PLAUSIBLE, Period
+from wearmart.rules import Rules
 from wearmart.schemas import CRM_COLUMNS, PAIR
 
 
-def daily_usage(events: DataFrame, customers: DataFrame) -> DataFrame:
+def daily_usage(events: DataFrame, customers: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """The mart's daily companion, with the reading counts that let days be combined exactly."""
-    days = events.groupBy(_event_day(), *PAIR).agg(*partial_metrics(), _active_hours())
-    return with_customer(days, customers).select(
+    metrics = partial_metrics(rules.low_battery)
+    days = events.groupBy(_event_day(), *PAIR).agg(*metrics, _active_hours())
+    return with_customer(days, customers, rules.null_text).select(
         "event_day",
         *PAIR,
         *CRM_COLUMNS,

@@ -19,7 +19,7 @@ def refresh_daily_mart(
 ) -> TimeTable:
     """Replace whole days in the daily mart, and return that table."""
     table = daily_mart(warehouse)
-    table.replace(daily_usage(_events_of(events, days), customers), days)
+    table.replace(daily_usage(_events_of(events, days), customers, warehouse.rules), days)
     return table
 
 

@@ -109,17 +109,16 @@ class Table:
         Rows that are evenly spread over tasks, each with few partitions, need no ``shuffle``.
         """
         self.create()
+        if PART in self.partitions:
+            # Spark would sort all rows by the one partition, and write no schema if there are none.
+            path, options = self.folder.child(f"{PART}=0"), self.write_options
+            Table(self.spark, path, self.schema, None, self.order, options).append(rows, shuffle)
+            return
         # With the default attempt id, the commit would also publish whatever finished task
         # output an earlier, killed application left in the table's work folder.
         attempt = {"mapreduce.job.application.attempt.id": str(1 + secrets.randbelow(2**30))}
         self._writer(rows, shuffle).options(**attempt).mode("append").parquet(self.path)
 
-    def fill(self, rows: DataFrame, shuffle: bool = True) -> None:
-        """Write the first rows. A single partition shows its schema even if there are none."""
-        self.append(rows, shuffle)
-        if PART in self.partitions and not self.folder.has(f"{PART}=0"):
-            self._empty(f"{PART}=0")
-
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose key is not stored yet, so that a rerun adds nothing."""
         self.create()
@@ -265,7 +264,7 @@ class VersionedTable:
         name = f"version-{number:012d}-{secrets.token_hex(4)}"
         self.folder.make_folder(name)
         if rows is not None:
-            self._table(name).fill(rows, shuffle)
+            self._table(name).append(rows, shuffle)
         self.folder.make_marker(f"{name}/{COMPLETE}")
         return name
 

@@ -91,7 +91,7 @@ def watch_batteries(warehouse: Warehouse, events: DataFrame, sources: Sources) -
     def examine(batch: DataFrame, memory: DataFrame) -> _Findings:
         fresh = batch.withColumn("is_new", F.lit(True))
         known = fresh.unionByName(memory, allowMissingColumns=True)
-        drops = battery_drops(known).where(F.col("is_new"))
+        drops = battery_drops(known, warehouse.rules.low_battery).where(F.col("is_new"))
         return _Findings(with_customer(drops, sources.customers()), last_battery_readings(known))
 
     readings = events.select(*PAIR, "event_ts", "event_id", "battery_level")
