@@ -200,8 +200,6 @@ def _small_buckets(fingerprints: DataFrame, ring: _Ring, limit: int) -> DataFram
         settled.append(lookup(rows, crowded, _BUCKET, "left_anti"))
         parts = F.array(*(long_array(ring.key_masks(mask)) for mask in masks))
         finer = F.map_from_arrays(long_array(masks), parts)[F.col("mask")]
-        rows = (
-            materialize(lookup(rows, crowded, _BUCKET, "left_semi"), "crowds")
-            .withColumn("mask", F.explode(finer))
-            .withColumn("key", key)
-        )
+        divided = lookup(rows, crowded, _BUCKET, "left_semi").withColumn("mask", F.explode(finer))
+        # Different divisions can arrive at the same bucket, where a fingerprint must count once.
+        rows = materialize(divided.withColumn("key", key).distinct(), "divided")
