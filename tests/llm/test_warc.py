@@ -5,6 +5,7 @@ import hashlib
 import random
 import re
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import pytest
@@ -68,8 +69,9 @@ def test_odd_pages_make_the_round_trip(spark, tmp_path, split_hot_keys):
     assert b"WARC-Record-ID: " + response_id in stored
 
 
-def test_no_pages_give_no_records(spark, tmp_path):
-    warc.write_pages(inline_rows(spark, [], PAGES), str(tmp_path / "new"))
+def test_no_pages_give_no_records_also_from_another_thread(spark, tmp_path):
+    with ThreadPoolExecutor(1) as pool:
+        pool.submit(warc.write_pages, inline_rows(spark, [], PAGES), str(tmp_path / "new")).result()
     assert warc.list_pages(spark, str(tmp_path / "new")).collect() == []
 
 

@@ -21,6 +21,8 @@ def register(spark: SparkSession) -> None:
     """Give the session the format ``warc``, and switch on the filter pushdown that it needs."""
     spark.conf.set(_FILTER_PUSHDOWN, "true")
     spark.dataSource.register(WarcSource)
+    # Spark looks formats up in the thread's active session, and a new thread has none.
+    spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
 
 
 def read_warc(
