@@ -72,7 +72,7 @@ def test_a_batch_of_requests_reads_the_mart_once_by_caller_and_time(spark, odd_d
 
 def test_a_hot_user_is_picked_out_by_the_scan(spark, odd_dir, plan_of):
     rows = backfilled_warehouse(FileSources(spark, odd_dir)).mart.read()
-    plan = plan_of(rows.where(hot_key_filter(rows, ["user_id"], min_rows=1)))
+    plan = plan_of(rows.where(hot_key_filter(rows, ["user_id"], crowd=20)))
     assert re.search(r"PushedFilters: .*(In|EqualTo)\(user_id", plan)
 
 

@@ -24,7 +24,7 @@ _SAMPLED_ROWS_PER_HOT_KEY = 500
 # An input smaller than this many bytes per row of the smallest hot key is not even sampled.
 _SMALL_ROW_BYTES = 4
 
-_LEAST_FAIR_SHARE = 100
+_LEAST_CROWD = 100
 
 
 def min_hot_rows(spark: SparkSession) -> int:
@@ -32,21 +32,22 @@ def min_hot_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_MIN_ROWS, str(_DEFAULT_MIN_ROWS)))
 
 
-def fair_share(rows: DataFrame) -> int:
-    """The rows of one shuffle task if all got the same. Counts them, so they should be stored."""
-    return max(_LEAST_FAIR_SHARE, rows.count() // shuffle_partitions(rows.sparkSession))
+def crowd_size(rows: DataFrame) -> int:
+    """A quarter of a shuffle task's fair share of the rows. Counts them, so they should be stored.
+
+    Where many keys are nearly hot, splitting those from this size on keeps several from adding up.
+    """
+    return max(_LEAST_CROWD, rows.count() // (4 * shuffle_partitions(rows.sparkSession)))
 
 
-def hot_key_filter(
-    rows: DataFrame, keys: Sequence[str], min_rows: int | None = None
-) -> Column | None:
+def hot_key_filter(rows: DataFrame, keys: Sequence[str], crowd: int | None = None) -> Column | None:
     """A filter for the keys with more rows than one shuffle task's fair share, if there are any.
 
     There are fewer such keys than shuffle partitions. Anything with one row per hot key is
-    therefore small enough to broadcast, however large the data. A key with under ``min_rows``,
-    by default the session's setting, is never hot.
+    therefore small enough to broadcast, however large the data. Given a :func:`crowd_size`, all
+    keys of that size are hot, and there are at most four times as many.
     """
-    min_rows = min_rows or min_hot_rows(rows.sparkSession)
+    min_rows = crowd or min_hot_rows(rows.sparkSession)
     if estimated_bytes(rows) < _SMALL_ROW_BYTES * min_rows:
         return None
 
@@ -56,7 +57,8 @@ def hot_key_filter(
     identity = f"`{keys[0]}`" if by_value else f"xxhash64(`{'`, `'.join(keys)}`)"
     counts = rows.sample(fraction, seed=0).groupBy(F.expr(identity).alias("key")).count()
     per_task = counts.agg(F.sum("count")).scalar() / shuffle_partitions(rows.sparkSession)
-    hot = counts.where(F.col("count") > F.greatest(per_task, F.lit(min_rows * fraction)))
+    hot = counts.where(F.col("count") > min_rows * fraction)
+    hot = hot if crowd else hot.where(F.col("count") > per_task)
     if not (found := [key for key, _ in hot.collect()]):
         return None
     return is_among(F.expr(identity), found) if by_value else is_one_of(identity, found)
@@ -81,10 +83,10 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 
 def with_group_totals(
-    rows: DataFrame, keys: Sequence[str], min_rows: int | None = None, /, **aggregates: Column
+    rows: DataFrame, keys: Sequence[str], crowd: int | None = None, /, **aggregates: Column
 ) -> DataFrame:
     """Add aggregates over each row's whole group. Null keys equal each other."""
-    group, is_hot = Window.partitionBy(*keys), hot_key_filter(rows, keys, min_rows)
+    group, is_hot = Window.partitionBy(*keys), hot_key_filter(rows, keys, crowd)
     if is_hot is None:
         return totals_by_window(rows, group, aggregates)
     hot = totals_by_broadcast(rows.where(is_hot), keys, aggregates)
