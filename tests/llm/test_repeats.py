@@ -55,17 +55,35 @@ def test_paragraphs_cluster_as_when_all_pairs_are_compared(spark, split_hot_keys
     ]
 
 
-def test_a_bucket_of_many_tiles_loses_no_link(spark, monkeypatch):
-    monkeypatch.setattr(matching, "BLOCK_PARAGRAPHS", 4)
-    starts = random.Random(0).sample(range(150), 70)
-    sets = {start: set(range(start, start + 27)) for start in starts}
-    members = [(1, unit, starts[0]) for unit in sets]
+def one_bucket(spark, sets):
+    """The tables of a bucket whose members have these shingles, with the first as its pivot."""
+    members = [(1, unit, 0) for unit in range(len(sets))]
     buckets = inline_rows(spark, members, StructType(required(band=LONG, unit=LONG, pivot=LONG)))
     schema = StructType(required(unit=LONG, shingles=ArrayType(LONG)))
-    shingles = inline_rows(spark, [(unit, list(held)) for unit, held in sets.items()], schema)
-    links = set(map(frozenset, matching.similar_paragraphs(buckets, shingles, 0.8).collect()))
-    by_links = least_reachable(sets, lambda a, b: frozenset((a, b)) in links)
-    assert by_links == least_reachable(sets, lambda a, b: alike(sets[a], sets[b]))
+    return buckets, inline_rows(spark, enumerate(map(list, sets)), schema)
+
+
+def test_a_crowded_bucket_loses_no_link(spark, monkeypatch):
+    monkeypatch.setattr(matching, "BLOCK_PARAGRAPHS", 4)
+    chance = random.Random(0)
+    sets = [set(range(start, start + 27)) for start in [60, *chance.sample(range(150), 70)]]
+    # Short parts of the pivot, which can be like each other with no shingle that it lacks.
+    for own in range(1000, 1040):
+        start = chance.randrange(60, 72)
+        sets.append({own, *range(start, start + chance.randint(6, 15))})
+    found = matching.similar_paragraphs(*one_bucket(spark, sets), 0.8)
+    links, units = set(map(frozenset, found.collect())), range(len(sets))
+    by_links = least_reachable(units, lambda a, b: frozenset((a, b)) in links)
+    assert by_links == least_reachable(units, lambda a, b: alike(sets[a], sets[b]))
+
+
+def test_copies_that_each_have_an_edit_of_their_own_never_meet(spark):
+    original = set(range(36))
+    edited = (original - set(range(i % 31, i % 31 + 5)) for i in range(600))
+    sets = [kept | set(range(100 + 5 * i, 105 + 5 * i)) for i, kept in enumerate(edited)]
+    checked = matching._against_pivots(*one_bucket(spark, [original, *sets]), 0.8)
+    groups = [row.group for row in matching._unsettled_groups(checked).collect()]
+    assert len(groups) == len(set(groups)) == 5 * 600
 
 
 def test_a_passage_is_found_wherever_it_is_pasted(spark):

@@ -19,7 +19,7 @@ from wearmart.llm.corpus import document_key, pack, unpack, with_current_length
 from wearmart.llm.repeats.matching import colliding_paragraphs, similar_paragraphs, with_shingles
 from wearmart.llm.repeats.units import RepeatSettings, cut_units
 from wearmart.operators.components import component_roots
-from wearmart.operators.skew import fair_share, lookup, with_group_totals
+from wearmart.operators.skew import crowd_size, lookup, with_group_totals
 from wearmart.scratch import materialize
 
 _WORD_AND_SPACE = re.compile(r"\S+\s*", re.ASCII)
@@ -34,7 +34,7 @@ def find_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings()) -
     place = F.struct("doc", "first", "end")
     units = materialize(cut_units(docs, settings), "units")
     places = {"original": F.min(place), "latest": F.max(place)}
-    copies = with_group_totals(units.drop("bands"), ["unit"], fair_share(units), **places)
+    copies = with_group_totals(units.drop("bands"), ["unit"], crowd_size(units), **places)
     exact = copies.where("original != latest").select("doc", "first", "end", "original")
 
     # From here on, a paragraph's earliest occurrence stands for all its exact copies.
@@ -46,7 +46,7 @@ def find_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings()) -
     links = similar_paragraphs(buckets, shingles, settings.similarity)
     rooted = lookup(earliest, component_roots(links).toDF("unit", "root"), ["unit"])
     rooted = materialize(rooted.withColumn("root", F.coalesce("root", "unit")), "clusters")
-    clusters = with_group_totals(rooted, ["root"], fair_share(rooted), **places)
+    clusters = with_group_totals(rooted, ["root"], crowd_size(rooted), **places)
     return exact.union(clusters.where("original != latest").select(exact.columns))
 
 

@@ -1,15 +1,16 @@
 """Link the paragraphs that collide in a band and pass the exact Jaccard check.
 
 A bucket's members are first checked against one of them, its pivot. That settles pairs and groups
-of true near copies, however large, in linear work. Members unlike the pivot must still meet all
-others; they do so in tiles of bounded size, so that no link is lost and no task is swamped.
+of true near copies, however large, in linear work. A member unlike the pivot can still be like
+another member, but only if the two share a shingle that the pivot lacks, or if the other is short.
+Those groups are compared in tiles of bounded size, so no link is lost and no task is swamped.
 """
 
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearmart.llm.batches import map_rows
@@ -17,7 +18,7 @@ from wearmart.llm.corpus import document_key, utf8
 from wearmart.llm.forest import LINKS, Forest
 from wearmart.llm.hashing import distinct
 from wearmart.llm.repeats.units import RepeatSettings, shingle_hashes
-from wearmart.operators.skew import fair_share, lookup, with_group_totals
+from wearmart.operators.skew import crowd_size, lookup, with_group_totals
 from wearmart.scratch import materialize
 
 # A tile is two blocks. A block holds about this many paragraphs, or fewer if they are long.
@@ -33,12 +34,12 @@ def colliding_paragraphs(units: DataFrame, settings: RepeatSettings) -> DataFram
     """
     paragraphs = units.where(F.col("bands").isNotNull())
     banded = paragraphs.select("unit", F.explode("bands").alias("band"))
-    share = fair_share(paragraphs) * settings.banding()[0]
+    crowd = crowd_size(paragraphs) * settings.banding()[0]
     extremes = {"least": F.min("unit"), "greatest": F.max("unit")}
-    mixed = with_group_totals(banded, ["band"], share, **extremes).where("least != greatest")
+    mixed = with_group_totals(banded, ["band"], crowd, **extremes).where("least != greatest")
     members = materialize(mixed.groupBy("band", "unit").count(), "members", free_shuffles=True)
     pivot = F.max_by("unit", F.struct("count", "unit"))
-    buckets = with_group_totals(members, ["band"], fair_share(members), pivot=pivot)
+    buckets = with_group_totals(members, ["band"], crowd_size(members), pivot=pivot)
     return materialize(buckets.drop("count"), "buckets")
 
 
@@ -54,21 +55,13 @@ def with_shingles(docs: DataFrame, places: DataFrame, settings: RepeatSettings)
 
 
 def similar_paragraphs(buckets: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
-    """Links ``node``, ``other`` with the same components as all similar colliding pairs have."""
-    pairs = buckets.select("unit", "pivot").where("unit != pivot").distinct()
-    own = materialize(pairs.join(shingles, "unit"), "pairs")
-    both = lookup(own, shingles.toDF("pivot", "theirs"), ["pivot"], "inner")
-    like_pivot = _jaccard(F.col("shingles"), F.col("theirs")) >= similarity
-    weight = F.least(F.ceil(F.size("shingles") / _USUAL_WORDS), F.lit(BLOCK_PARAGRAPHS))
-    checked = materialize(
-        both.select("unit", "pivot", like_pivot.alias("alike"), weight.alias("weight")), "checked"
-    )
-    beside_pivot = materialize(buckets.join(checked, ["unit", "pivot"]), "beside-pivot")
+    """Verified links ``node``, ``other`` that connect all similar paragraphs of each bucket."""
+    checked = materialize(_against_pivots(buckets, shingles, similarity), "checked")
     in_tiles = (
-        _tiles(beside_pivot)
+        _tiles(materialize(_unsettled_groups(checked), "unsettled"))
         .join(shingles, "unit")
-        .groupBy("band", "low", "high")
-        .applyInArrow(lambda tile: _link_tile(tile, similarity), LINKS)
+        .groupBy("group", "low", "high")
+        .applyInArrow(lambda tile: _link_tile(tile.sort_by("unit"), similarity), LINKS)
     )
     return in_tiles.union(checked.where("alike").select("unit", "pivot"))
 
@@ -80,16 +73,51 @@ def _shingle_sets(settings: RepeatSettings, text: bytes, places: list[dict]) ->
     return [(place["unit"], found) for place, found in zip(places, sets, strict=True)]
 
 
-def _jaccard(left: Column, right: Column) -> Column:
-    union = F.size(F.array_union(left, right))
-    return (F.size(left) + F.size(right) - union) / union
+def _against_pivots(buckets: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
+    """Whether each ``unit`` is ``alike`` its ``pivot``, and what else it could be like.
+
+    Its ``extras`` are shingles that the pivot lacks. A similar paragraph misses only a few of its
+    shingles, so if it has any of the extras, it has one of the first few. If it has none, it shares
+    no more than the pivot does, and so must be no larger than the unit's ``reach``.
+    """
+    pairs = buckets.select("unit", "pivot").where("unit != pivot").distinct()
+    own = materialize(pairs.join(shingles, "unit"), "pairs")
+    both = lookup(own, shingles.toDF("pivot", "theirs"), ["pivot"], "inner")
+    size, extra = F.size("shingles"), F.size("extras")
+    return both.withColumn("extras", F.array_except("shingles", "theirs")).select(
+        "unit",
+        "pivot",
+        size.alias("size"),
+        ((size - extra) / (F.size("theirs") + extra) >= similarity).alias("alike"),
+        F.slice(F.sort_array("extras"), 1, F.ceil(size * (1 - similarity)) + 1).alias("extras"),
+        F.round((size - extra) / similarity - extra, 6).alias("reach"),
+    )
+
+
+def _unsettled_groups(checked: DataFrame) -> DataFrame:
+    """Each ``group`` of paragraphs that may hold links besides those to its pivot.
+
+    Few paragraphs around a pivot stay together, which is cheaper than dividing them.
+    """
+    size, reach = F.col("size"), F.when(~F.col("alike"), F.col("reach"))
+    totals = {"members": F.count("*"), "smallest": F.min(size), "furthest": F.max(reach)}
+    by_size = (reach >= F.col("smallest")) | (size <= F.col("furthest"))
+    divided = F.array_compact(F.array_append("extras", F.when(by_size, F.col("pivot"))))
+    parts = F.when(F.col("members") > BLOCK_PARAGRAPHS, divided).otherwise(F.array("pivot"))
+    weight = F.least(F.ceil(size / _USUAL_WORDS), F.lit(BLOCK_PARAGRAPHS))
+    return (
+        with_group_totals(checked, ["pivot"], crowd_size(checked), **totals)
+        .where(F.col("furthest").isNotNull())
+        .withColumn("part", F.explode(parts))
+        .select(F.xxhash64("pivot", "part").alias("group"), "unit", "alike", weight.alias("weight"))
+    )
 
 
 def _tiles(members: DataFrame) -> DataFrame:
-    """Deal each bucket into blocks, and pair every block of unlike members with all the others."""
+    """Deal each group into blocks, and pair every block of unlike members with all the others."""
     alike, weight = F.col("alike"), F.col("weight")
     loads = {"inner": F.sum(F.when(alike, weight)), "outer": F.sum(F.when(~alike, weight))}
-    sized = with_group_totals(members, ["band"], fair_share(members), size=F.count("*"), **loads)
+    sized = with_group_totals(members, ["group"], crowd_size(members), size=F.count("*"), **loads)
     outer = F.ceil(F.col("outer") / BLOCK_PARAGRAPHS)
     inner = F.coalesce(F.ceil(F.col("inner") / BLOCK_PARAGRAPHS), F.lit(0))
     block, partner = F.col("block"), F.col("partner")
@@ -101,8 +129,8 @@ def _tiles(members: DataFrame) -> DataFrame:
         .withColumn("partner", F.explode(partners))
         # A tile compares within its blocks too, so only a lone block needs a tile of its own.
         .where((partner != block) | (outer + inner == 1))
-        .select("band", "unit", F.least(block, partner), F.greatest(block, partner))
-        .toDF("band", "unit", "low", "high")
+        .select("group", "unit", F.least(block, partner), F.greatest(block, partner))
+        .toDF("group", "unit", "low", "high")
     )
 
 
