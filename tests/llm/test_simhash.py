@@ -8,14 +8,17 @@ import xxhash
 from pyspark.sql.types import StructType
 
 from tests.llm.support import (
+    DOCUMENTS,
     ODD_ROWS,
     documents,
     in_order,
     least_reachable,
+    plan_of,
     prose,
     stored_rows,
     with_clashing,
 )
+from tests.support import write_table
 from wearmart.llm.queries import near_duplicate_groups
 from wearmart.llm.simhash import (
     SimHashSettings,
@@ -36,11 +39,14 @@ def plain_simhash(text):
     return int("0" + "".join(str(int(2 * bits.count("1") > len(hashes))) for bits in columns), 2)
 
 
-def test_the_sample_gives_what_comparing_all_pairs_gives(spark, sample_dir):
-    prints = {row["doc_id"]: plain_simhash(row["text"]) for row in stored_rows(sample_dir)}
+def test_the_sample_gives_what_comparing_all_pairs_gives(spark, sample_dir, tmp_path):
+    rows = [(row["doc_id"], row["text"], None) for row in stored_rows(sample_dir)]
+    rows += [(-1 - doc_id, f"{text} more", None) for doc_id, text, _ in rows[:60]]
+    write_table(tmp_path / "documents.parquet", rows, DOCUMENTS)
+    prints = {doc_id: plain_simhash(text) for doc_id, text, _ in rows}
     least = least_reachable(prints, lambda a, b: (prints[a] ^ prints[b]).bit_count() <= 2)
     assert len(set(least.values())) < len(set(prints.values())) < len(prints)
-    assert sorted(near_duplicate_groups(spark, sample_dir).collect()) == [
+    assert sorted(near_duplicate_groups(spark, str(tmp_path)).collect()) == [
         (doc_id, f"{prints[doc_id]:016x}", least[doc_id]) for doc_id in sorted(prints)
     ]
 
@@ -74,6 +80,7 @@ def test_exactly_one_row_of_each_group_stays(spark, split_hot_keys):
     docs = with_clashing(documents(spark, ODD_ROWS + copies), "doc first copy content fingerprint")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
+    assert len(re.findall(r"Exchange hashpartitioning\((cast\()?doc#", plan_of(kept))) == 2
     assert in_order(row[:3] for row in kept.collect()) == in_order(
         [ODD_ROWS[0], *ODD_ROWS[5:10], copies[0]]
     )

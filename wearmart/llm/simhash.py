@@ -64,7 +64,8 @@ def near_duplicates(docs: DataFrame, settings: SimHashSettings = SimHashSettings
     others. Rows link by their texts alone, so a repeated id joins nothing, and a null id names no
     component unless all of its ids are null. No other column is read.
     """
-    return _grouped(docs, settings).select(
+    members, firsts = _components(docs, settings)
+    return lookup(members, firsts, ["root"], "inner").select(
         "doc.doc_id",
         F.lower(F.lpad(F.hex("fingerprint"), _BITS // 4, "0")).alias("fingerprint"),
         F.col("first.doc_id").alias("component_id"),
@@ -78,15 +79,17 @@ def drop_near_duplicates(
 
     Between rows of one id, the choice is fixed by their content.
     """
-    firsts = _grouped(docs, settings).where(F.col("doc") == F.col("first")).select("doc")
+    _, firsts = _components(docs, settings)
+    # A key of exactly the stored type lets the join reuse the window's shuffle of the texts.
+    key = document_key().cast(firsts.schema["first"].dataType)
     by_content = Window.partitionBy("doc").orderBy("content")
     single = (
-        pack(docs, doc=document_key())
+        pack(docs, doc=key)
         .withColumn("content", F.xxhash64(F.col("row").dropFields("text").cast("string")))
         .withColumn("copy", F.row_number().over(by_content))
         .where(F.col("copy") == 1)
     )
-    return unpack(single.join(firsts, "doc", "left_semi"))
+    return unpack(single.join(firsts.select(F.col("first").alias("doc")), "doc", "left_semi"))
 
 
 def close_fingerprints(
@@ -119,8 +122,8 @@ def _fingerprint(text: bytes, width: int) -> int:
     return int.from_bytes(np.packbits(2 * ones > len(hashes)).tobytes(), signed=True)
 
 
-def _grouped(docs: DataFrame, settings: SimHashSettings) -> DataFrame:
-    """Each row's key ``doc`` and ``fingerprint``, and the ``first`` key of its component."""
+def _components(docs: DataFrame, settings: SimHashSettings) -> tuple[DataFrame, DataFrame]:
+    """Each row's key ``doc``, ``fingerprint`` and ``root``; and each root's ``first`` key."""
     fingerprint = simhash("text", settings.shingle_words).alias("fingerprint")
     prints = materialize(docs.select(document_key().alias("doc"), fingerprint), "simhashes")
     classes = materialize(prints.groupBy("fingerprint").agg(F.min("doc").alias("first")), "classes")
@@ -131,7 +134,7 @@ def _grouped(docs: DataFrame, settings: SimHashSettings) -> DataFrame:
         return found.withColumn("root", F.coalesce("root", "fingerprint"))
 
     firsts = rooted(classes).groupBy("root").agg(F.min("first").alias("first"))
-    return lookup(rooted(prints), materialize(firsts, "firsts"), ["root"], "inner")
+    return rooted(prints), materialize(firsts, "firsts")
 
 
 @dataclass(frozen=True)
