@@ -14,13 +14,17 @@ _SLICE_ROWS = 256
 
 
 def map_rows(
-    compute: Callable[..., Any], result_type: str, *columns: Column, bulky: bool = False
+    compute: Callable[..., Any],
+    result_type: str,
+    *columns: Column,
+    once: bool = False,
+    sliced: bool = False,
 ) -> Column:
     """The result of ``compute`` on each row's values. It returns a struct as a tuple.
 
-    An array of integers reaches it as a numpy array, without its null elements. Calls share a
-    Python worker where they can. One with a ``bulky`` result has its own, returns it slice by
-    slice, and is never copied by the optimizer into each expression that uses it.
+    An array of integers reaches it as a numpy array, without its null elements. ``once`` keeps
+    the optimizer from copying a costly call into each expression that uses its result. A
+    ``sliced`` call has a Python worker of its own, and returns its results a few rows at a time.
     """
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
@@ -37,9 +41,8 @@ def map_rows(
         for batch in batches:
             yield from slices(batch if isinstance(batch, tuple) else (batch,))
 
-    if bulky:
-        return F.arrow_udf(by_slice, spark_type).asNondeterministic()(*columns)
-    return F.arrow_udf(by_batch, spark_type)(*columns)
+    function = F.arrow_udf(by_slice if sliced else by_batch, spark_type)
+    return (function.asNondeterministic() if once else function)(*columns)
 
 
 def in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

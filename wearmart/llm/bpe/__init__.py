@@ -18,18 +18,20 @@ from wearmart.llm.corpus import utf8
 _CHUNK = 1 << 14
 
 
-def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode_documents(docs: DataFrame, vocabulary: Vocabulary, sliced: bool = True) -> DataFrame:
     """Add each document's ``token_ids`` and ``n_tokens``. Every row is kept, whatever its id."""
-    encoded = docs.withColumn("token_ids", encode("text", vocabulary))
+    encoded = docs.withColumn("token_ids", encode("text", vocabulary, sliced))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
-def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
+def encode(text: Column | str, vocabulary: Vocabulary, sliced: bool = True) -> Column:
     """The token ids of a text; none for a null or empty one.
 
-    Where the text spells a special token, it gets that token's id.
+    Where the text spells a special token, it gets that token's id. If another Python step takes
+    the ids, turn ``sliced`` off: executors then need less memory.
     """
-    return map_rows(partial(_encode, Encoder(vocabulary)), "array<int>", utf8(text), bulky=True)
+    to_ids = partial(_encode, Encoder(vocabulary))
+    return map_rows(to_ids, "array<int>", utf8(text), once=True, sliced=sliced)
 
 
 def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:

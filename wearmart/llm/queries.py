@@ -31,7 +31,7 @@ def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of BPE tokens, with digests of their ids and of their decoded text."""
     vocabulary = bpe.Vocabulary.load()
-    encoded = bpe.encode_documents(read_table(spark, sf_dir, "documents"), vocabulary)
+    encoded = bpe.encode_documents(read_table(spark, sf_dir, "documents"), vocabulary, sliced=False)
     return encoded.select(
         "doc_id",
         "n_tokens",
