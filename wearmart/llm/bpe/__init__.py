@@ -4,6 +4,7 @@ The ids equal those of the ``tokenizers`` library without added special tokens.
 shuffled, and beyond the row itself a task's memory does not depend on the length of a text.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -18,20 +19,18 @@ from wearmart.llm.corpus import utf8
 _CHUNK = 1 << 14
 
 
-def encode_documents(docs: DataFrame, vocabulary: Vocabulary, sliced: bool = True) -> DataFrame:
+def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add each document's ``token_ids`` and ``n_tokens``. Every row is kept, whatever its id."""
-    encoded = docs.withColumn("token_ids", encode("text", vocabulary, sliced))
+    encoded = docs.withColumn("token_ids", encode("text", vocabulary))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
-def encode(text: Column | str, vocabulary: Vocabulary, sliced: bool = True) -> Column:
+def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
     """The token ids of a text; none for a null or empty one.
 
-    Where the text spells a special token, it gets that token's id. If another Python step takes
-    the ids, turn ``sliced`` off: executors then need less memory.
+    Where the text spells a special token, it gets that token's id.
     """
-    to_ids = partial(_encode, Encoder(vocabulary))
-    return map_rows(to_ids, "array<int>", utf8(text), once=True, sliced=sliced)
+    return map_rows(partial(_encode, Encoder(vocabulary)), "array<int>", utf8(text), bulky=True)
 
 
 def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -43,6 +42,25 @@ def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
     return map_rows(partial(_decode, Decoder(vocabulary)), "string", known)
 
 
+def round_trip(
+    text: Column | str,
+    vocabulary: Vocabulary,
+    summarise: Callable[[np.ndarray, str], tuple],
+    summary_type: str,
+) -> Column:
+    """A summary of a text's token ids and of their decoded text; null counts as empty.
+
+    The ids never leave the worker, which takes far less memory than ``decode`` after ``encode``.
+    """
+    encoder, decoder = Encoder(vocabulary), Decoder(vocabulary)
+
+    def there_and_back(data: bytes) -> tuple:
+        ids = _encode(encoder, data)
+        return summarise(ids, _decode(decoder, ids))
+
+    return map_rows(there_and_back, summary_type, utf8(text))
+
+
 def _encode(encoder: Encoder, data: bytes) -> np.ndarray:
     text = data.decode(errors="replace")
     chunks = (text[start : start + _CHUNK] for start in range(0, len(text), _CHUNK))

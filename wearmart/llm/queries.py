@@ -30,14 +30,9 @@ def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of BPE tokens, with digests of their ids and of their decoded text."""
-    vocabulary = bpe.Vocabulary.load()
-    encoded = bpe.encode_documents(read_table(spark, sf_dir, "documents"), vocabulary, sliced=False)
-    return encoded.select(
-        "doc_id",
-        "n_tokens",
-        map_rows(_digest_of_ids, "string", F.col("token_ids")).alias("ids_sha256"),
-        F.sha2(bpe.decode("token_ids", vocabulary), 256).alias("decoded_sha256"),
-    )
+    columns = "n_tokens long, ids_sha256 string, decoded_sha256 string"
+    trip = bpe.round_trip("text", bpe.Vocabulary.load(), _digests, columns).alias("trip")
+    return read_table(spark, sf_dir, "documents").select("doc_id", trip).select("doc_id", "trip.*")
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -119,5 +114,6 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
-def _digest_of_ids(ids: np.ndarray) -> str:
-    return hashlib.sha256(ids.astype("<u4").tobytes()).hexdigest()
+def _digests(ids: np.ndarray, decoded: str) -> tuple:
+    digested = (ids.astype("<u4").tobytes(), decoded.encode())
+    return len(ids), *(hashlib.sha256(data).hexdigest() for data in digested)
