@@ -38,8 +38,8 @@ def all_reports(run: Run) -> None:
 
 @commands.add(*WAREHOUSE, SOURCES, _FORMAT)
 def documents(run: Run) -> None:
-    """Store every customer's report as a ready document."""
-    reporting.publish_documents(run.warehouse, run.sources.customers(), run.options.format)
+    """Bring every customer's ready document up to date, and withdraw former customers'."""
+    reporting.republish_documents(run.warehouse, run.sources.customers(), run.options.format)
 
 
 @commands.add(*WAREHOUSE, SOURCE_FILES, CLAIM, OUT)

@@ -11,14 +11,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from wearmart.functions.csv_text import quote_if_needed
-from wearmart.schemas import MART, TEXT
+from wearmart.schemas import CRM_COLUMNS, MART, TEXT, optional
 
 JSON, CSV = "json", "csv"
 FORMATS = (JSON, CSV)
 DEFAULT_FORMAT = JSON
 
+# What a publication does with a user's document.
+ADDED, REPLACED, KEPT, WITHDRAWN = "added", "replaced", "kept", "withdrawn"
+
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss"}
 
 
@@ -54,6 +58,38 @@ def render_documents(
     )
 
 
+def document_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The ``action`` that leads from each user's earlier document to their later one.
+
+    Documents are compared by digest, so no body is shuffled.
+    """
+    old = earlier.select("user_id", F.sha2("body", 256).alias("old"))
+    new = later.select("user_id", F.sha2("body", 256).alias("new"))
+    action = (
+        F.when(F.col("old").isNull(), ADDED)
+        .when(F.col("new").isNull(), WITHDRAWN)
+        .when(F.col("old") != F.col("new"), REPLACED)
+        .otherwise(KEPT)
+    )
+    return old.join(new, "user_id", "full").select("user_id", action.alias("action"))
+
+
+def summarise_json(documents: DataFrame) -> DataFrame:
+    """The rows and events in each JSON document, and the hour and customer of its first row."""
+    count = "telemetry_events_count"
+    item = StructType([MART[name] for name in ("period_start", *CRM_COLUMNS, count)])
+    parsed = F.from_json("body", StructType(optional(items=ArrayType(item))), _JSON_OPTIONS)
+    events = F.aggregate("items", F.lit(0).cast("long"), lambda total, row: total + row[count])
+    first = F.get("items", 0)
+    return documents.select("user_id", parsed["items"].alias("items")).select(
+        "user_id",
+        F.array_size("items").cast("long").alias("row_count"),
+        events.alias("event_count"),
+        first["period_start"].alias("newest_period"),
+        *(first[name].alias(name) for name in CRM_COLUMNS),
+    )
+
+
 def _csv_record() -> Column:
     fields = [
         quote_if_needed(F.col(field.name))

@@ -11,7 +11,7 @@ from wearmart.operators.enrich import mart_details, to_mart, with_customer_as_of
 from wearmart.operators.frames import union_all
 from wearmart.operators.rollup import rollup_hours
 from wearmart.operators.run_log import built_hours
-from wearmart.periods import ALL_TIME, HourSet, Period, Times
+from wearmart.periods import ALL_TIME, HourSet, Moment, Period, Times
 from wearmart.schemas import CRM_COLUMNS, CUSTOMER_DETAILS, HOURLY_KEY, MART, PAIR, READING_COLUMNS
 from wearmart.scratch import materialize
 from wearmart.sources.hourly_table import HourlyTable
@@ -32,6 +32,18 @@ def backfill(
     rebuild_hours(mart, events, customers, period)
 
 
+def roll_forward(mart: HourlyTable, events: DataFrame, customers: DataFrame, start: Moment) -> None:
+    """Build the hours from ``start`` on, and give all rows the current customers, in one step.
+
+    Earlier rows keep their metrics to the last digit. Those of former customers lose their details.
+    """
+    later = Period.between(start)
+    _require_whole_hours(later)
+    earlier = mart.read(Period(end=later.start)).drop(*CRM_COLUMNS)
+    usage = union_all(earlier, _usage(mart, events, later))
+    mart.replace(to_mart(usage, customers, mart.rules.null_text))
+
+
 def repair_late_hours(
     mart: HourlyTable, events: DataFrame, late: DataFrame, customers: DataFrame
 ) -> HourSet:

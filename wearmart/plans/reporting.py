@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wearmart.functions.claims import USER_CLAIM
-from wearmart.operators.documents import DEFAULT_FORMAT, render_documents, require_format
+from wearmart.operators.documents import (
+    DEFAULT_FORMAT,
+    KEPT,
+    document_changes,
+    render_documents,
+    require_format,
+)
 from wearmart.operators.frames import one_row
 from wearmart.operators.reports import all_reports, report_for
 from wearmart.operators.requests import (
@@ -25,7 +31,7 @@ from wearmart.schemas import LONG, TEXT, required
 from wearmart.scratch import materialize
 from wearmart.session import shuffle_partitions
 from wearmart.sources.exports import write_document
-from wearmart.sources.tables import VersionedTable
+from wearmart.sources.tables import Table, VersionedTable
 from wearmart.sources.warehouse import Warehouse
 
 USER_REPORTS = "user_reports"
@@ -39,9 +45,6 @@ DOCUMENT_FILE_OPTIONS = {
     "parquet.enable.dictionary#body": "false",
 }
 
-# Up to this many callers are looked up by a filter that the scan can use to skip data.
-_MAX_LISTED_CALLERS = 256
-
 _DOCUMENTS = StructType(required(user_id=TEXT, row_count=LONG, body=TEXT))
 
 
@@ -86,12 +89,38 @@ def publish_all_reports(warehouse: Warehouse, period: Period = ALL_TIME) -> Data
 
 def publish_documents(warehouse: Warehouse, customers: DataFrame, report_format: str) -> DataFrame:
     """Store every customer's report as a ready document, idle customers included; return them."""
+    republish_documents(warehouse, customers, report_format)
+    return published_documents(warehouse, report_format)
+
+
+def republish_documents(
+    warehouse: Warehouse, customers: DataFrame, report_format: str
+) -> DataFrame:
+    """Bring the published documents up to date, and return the ``action`` taken for each user.
+
+    Readers change over to the new documents all at once, so a stopped run leaves the old ones in
+    use. If none differs, nothing stored changes. Documents of former customers are then erased
+    from the superseded versions, which a rerun after a stop finishes.
+    """
     require_format(report_format)
     owners = customers.select("user_id").where(F.col("user_id") != "").distinct()
     rows = all_reports(warehouse.mart.read(), limit=warehouse.rules.report_limit)
+    documents = render_documents(owners, rows, ["user_id"], F.lit(report_format))
     table = _document_table(warehouse, report_format)
-    table.replace(render_documents(owners, rows, ["user_id"], F.lit(report_format)), shuffle=False)
-    return table.read()
+    draft = table.draft(documents, shuffle=False)
+    actions = materialize(document_changes(table.read(), draft.read()), "document-changes")
+    if table.version() is not None and actions.where(F.col("action") != KEPT).isEmpty():
+        table.abandon(draft)
+    else:
+        table.adopt(draft)
+    _erase_withdrawn(table)
+    return actions
+
+
+def published_documents(warehouse: Warehouse, report_format: str) -> DataFrame:
+    """All current documents of a format; none before the first publication."""
+    require_format(report_format)
+    return _document_table(warehouse, report_format).read()
 
 
 def fetch_document(warehouse: Warehouse, user_id: str, report_format: str) -> DataFrame:
@@ -120,29 +149,37 @@ def answer_requests(
 
 
 def requested_rows(warehouse: Warehouse, checked: DataFrame) -> DataFrame:
-    """The callers' mart rows within the widest bounds of their acceptable requests.
-
-    A few callers cost a few lookups in their buckets, and many a single scan.
-    """
+    """The callers' mart rows within the widest bounds of their acceptable requests."""
     accepted = checked.where(F.col("status") == OK)
-    period, callers = widest_period(accepted), accepted.select("user_id").distinct()
-    listed = [row.user_id for row in callers.take(_MAX_LISTED_CALLERS + 1)]
-    if len(listed) <= _MAX_LISTED_CALLERS:
-        return warehouse.mart.read(period, listed)
-    return warehouse.mart.read(period).join(materialize(callers, "callers"), "user_id", "left_semi")
+    return warehouse.mart.read_users(accepted, widest_period(accepted))
 
 
 def _document_table(warehouse: Warehouse, report_format: str) -> VersionedTable:
     """The buckets are the partitions that gathered the documents, so these are never shuffled."""
-    buckets = shuffle_partitions(warehouse.spark)
     return warehouse.versioned(
         f"report_documents_{report_format}",
         _DOCUMENTS,
-        partitions={"bucket_count": F.lit(buckets), "user_bucket": _user_bucket(buckets)},
+        partitions=_bucket_levels(shuffle_partitions(warehouse.spark)),
         order=["user_id"],
         write_options=DOCUMENT_FILE_OPTIONS,
     )
 
 
+def _erase_withdrawn(documents: VersionedTable) -> None:
+    """Erase from all other versions the users who have no document in the current one."""
+    spark, current = documents.spark, documents.create()
+    for version in documents.all_versions():
+        if version.path != current.path and (buckets := version.greatest("bucket_count")):
+            levels, options = _bucket_levels(buckets), DOCUMENT_FILE_OPTIONS
+            stored = Table(spark, version.path, _DOCUMENTS, levels, write_options=options)
+            withdrawn = stored.read().select("user_id").join(current.read(), "user_id", "left_anti")
+            withdrawn = materialize(withdrawn, "withdrawn")
+            stored.erase(withdrawn, stored.locate(withdrawn))
+
+
+def _bucket_levels(buckets: int) -> dict[str, Column]:
+    return {"bucket_count": F.lit(buckets), "user_bucket": _user_bucket(buckets)}
+
+
 def _user_bucket(buckets: int) -> Column:
     return F.pmod(F.hash("user_id"), F.lit(buckets))

@@ -31,6 +31,9 @@ from wearmart.sources.time_table import LEVELS, TimeTable
 USER_BUCKETS = "spark.wearmart.userBuckets"
 _DEFAULT_BUCKETS = "16"
 
+# Up to this many users are looked up by a filter that the scan can use to skip data.
+_MAX_LISTED_USERS = 256
+
 _EDITIONS = "_editions"
 _TIME = "period_start"
 _ORDER = [*PAIR, _TIME]
@@ -66,6 +69,14 @@ class HourlyTable:
         rows = union_all(*parts) if parts else no_rows(self.spark, self.schema)
         return rows if users is None else rows.where(F.col("user_id").isin(list(users)))
 
+    def read_users(self, users: DataFrame, within: Times = ALL_TIME) -> DataFrame:
+        """The rows of the users in a table: from their buckets for few, by one scan for many."""
+        users = users.select("user_id").distinct()
+        listed = [row.user_id for row in users.take(_MAX_LISTED_USERS + 1)]
+        if len(listed) <= _MAX_LISTED_USERS:
+            return self.read(within, listed)
+        return self.read(within).join(materialize(users, "users"), "user_id", "left_semi")
+
     def replace(self, rows: DataFrame, within: Times = ALL_TIME, shuffle: bool = True) -> None:
         """Make the table hold exactly the given rows in some whole hours, even if that is none.
 
@@ -94,11 +105,15 @@ class HourlyTable:
             numbered = same_rows.withColumn("revision_no", F.lit((last or 0) + 1).cast("long"))
             edition.revisions.append(numbered.where(times.holds(_TIME)))
 
-    def settle(self) -> HourSet:
-        """Rewrite the hours that have revisions, so that reads need no join; return those hours."""
+    def revised_hours(self) -> HourSet:
+        """The hours that have revisions."""
         revised = [no_rows(self.spark, self.schema)]
         revised += [edition.revised(times) for edition, times in self._spans(ALL_TIME)]
-        hours = HourSet.of(union_all(*(rows for rows in revised if rows is not None)), _TIME)
+        return HourSet.of(union_all(*(rows for rows in revised if rows is not None)), _TIME)
+
+    def settle(self) -> HourSet:
+        """Rewrite the hours that have revisions, so that reads need no join; return those hours."""
+        hours = self.revised_hours()
         self.replace(self.read(hours), hours)
         return hours
 

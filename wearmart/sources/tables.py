@@ -233,7 +233,8 @@ class VersionedTable:
 
     def create(self) -> Table:
         """Create the table, empty, if it is absent, and return its current version."""
-        return self._table(self._current() or self._add_version(None, 0))
+        current = self._current()
+        return self._table(current) if current else self.adopt(self._new_version(0))
 
     def version(self) -> int | None:
         """The number of the current version, if there is one."""
@@ -247,26 +248,39 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, version: int | None = None, shuffle: bool = True) -> None:
         """Make the rows the current version. They may be computed from the previous one."""
-        superseded, current = self._current(), self.version()
+        self.adopt(self.draft(rows, version, shuffle))
+
+    def draft(self, rows: DataFrame, version: int | None = None, shuffle: bool = True) -> Table:
+        """Store the rows as the next version, which readers do not see unless it is adopted."""
+        current = self.version()
         following = 0 if current is None else current + 1
         if version is not None and version < following:
             raise ValueError(f"version {version} is not after the current version {current}")
-        added = self._add_version(rows, following if version is None else version, shuffle)
+        draft = self._new_version(following if version is None else version)
+        draft.append(rows, shuffle)
+        return draft
+
+    def adopt(self, draft: Table) -> Table:
+        """Make a draft the current version, all at once, and return it."""
+        superseded, added = self._current(), _name_of(draft)
+        self.folder.make_marker(f"{added}/{COMPLETE}")
         # A long-running job tidies up after itself, sparing the version readers may still hold.
         for name in filter(self.folder.made, set(self._names()) - {superseded, added}):
             self.folder.discard(name)
+        return draft
+
+    def abandon(self, draft: Table) -> None:
+        """Remove a draft that this run wrote and does not need."""
+        self.folder.discard(_name_of(draft))
 
     def all_versions(self) -> list[Table]:
         """Every version still stored, oldest first, whether or not it was completed."""
         return [self._table(name) for name in self._names()]
 
-    def _add_version(self, rows: DataFrame | None, number: int, shuffle: bool = True) -> str:
+    def _new_version(self, number: int) -> Table:
         name = f"version-{number:012d}-{secrets.token_hex(4)}"
         self.folder.make_folder(name)
-        if rows is not None:
-            self._table(name).append(rows, shuffle)
-        self.folder.make_marker(f"{name}/{COMPLETE}")
-        return name
+        return self._table(name)
 
     def _names(self) -> list[str]:
         return sorted(name for name in self.folder.names() if name.startswith("version-"))
@@ -308,3 +322,7 @@ class KeyedTable(VersionedTable):
     def changes(self) -> BatchTable:
         """The rows merged since the current version was written."""
         return BatchTable(self.spark, f"{self.create().path}/_layers/changes", self.schema)
+
+
+def _name_of(version: Table) -> str:
+    return version.path.rpartition("/")[2]
