@@ -6,14 +6,24 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wearmart.queries import audits, customers, devices, intake, mart, reports, streams, usage
+from wearmart.queries import (
+    audits,
+    customers,
+    devices,
+    intake,
+    mart,
+    reports,
+    serving,
+    streams,
+    usage,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 
 def all_queries() -> dict[str, Query]:
     """Every ready-made query, under its own name."""
-    return queries_of(mart, customers, intake, audits, reports, usage, devices, streams)
+    return queries_of(mart, customers, intake, audits, reports, serving, usage, devices, streams)
 
 
 def queries_of(*modules: ModuleType) -> dict[str, Query]:

@@ -1,14 +1,15 @@
 """The warehouse that a ready-made query works in."""
 
 from wearmart.plans.maintenance import backfill
+from wearmart.rules import Rules
 from wearmart.scratch import scratch_path
 from wearmart.sources.files import FileSources
 from wearmart.sources.warehouse import Warehouse
 
 
-def new_warehouse(sources: FileSources) -> Warehouse:
+def new_warehouse(sources: FileSources, rules: Rules = Rules()) -> Warehouse:
     """An empty warehouse in shared scratch space."""
-    return Warehouse(sources.spark, scratch_path(sources.spark, "warehouse"))
+    return Warehouse(sources.spark, scratch_path(sources.spark, "warehouse"), rules=rules)
 
 
 def backfilled_warehouse(sources: FileSources) -> Warehouse:
