@@ -13,6 +13,7 @@ from tests.support import (
     ListSources,
     at,
     customer,
+    customers_of,
     data_files,
     event,
     events_of,
@@ -20,12 +21,12 @@ from tests.support import (
     write_table,
 )
 from wearmart import schemas
-from wearmart.periods import ALL_TIME
-from wearmart.plans.customers import refused_changes
-from wearmart.plans.intake import inbox_quarantine
+from wearmart.periods import ALL_TIME, Period
+from wearmart.plans.customers import copy_customers, refused_changes
+from wearmart.plans.intake import copy_events, inbox_quarantine
 from wearmart.plans.maintenance import backfill
 from wearmart.session import SHUFFLE_PARTITIONS, session_with
-from wearmart.streaming import intake, mart, monitoring, requests
+from wearmart.streaming import intake, mart, monitoring, requests, takeover
 from wearmart.streaming.feeds import drain, progress_folder, read_feed, replay
 
 NOON = at("2024-01-01 12:00")
@@ -253,3 +254,77 @@ def test_each_request_is_answered_once_in_its_format(spark, warehouse, sources,
     assert served == [(0, '{"user_id":"'), (1, '{"user_id":"'), (2, "period_start")]
     refused = requests.refused_requests(warehouse).read()
     assert values(refused, "request_id", "reason") == [(3, "unknown format")]
+
+
+def upload(message_id, ts, user="a", signal=None):
+    return (message_id, NOON, at(ts), user, "p1", "movement", signal, None, None)
+
+
+def customer_write(change_id, batch_id, user, name):
+    return (change_id, batch_id, NOON, *customer(user, name=name))
+
+
+@pytest.fixture
+def take_over(spark, warehouse, tmp_path, deliver):
+    """Fill a warehouse, and give a function that delivers a piece of both of its streams."""
+    rows = [event("2024-01-01 09:10", signal=signal) for signal in (10.0, None, 20.0)]
+    rows += [event("2024-01-01 09:20", "b"), event("2023-12-31 08:00"), event(NOON, "c")]
+    events, customers = events_of(spark, rows), customers_of(spark, [customer("a"), customer("b")])
+    backfill(warehouse.mart, events, customers)
+    copy_events(warehouse, events)
+    copy_customers(warehouse, customers)
+    landed, numbers = tmp_path / "writes", count()
+    landed.mkdir()
+
+    def job(inbox):
+        changes = read_feed(spark, str(landed), schemas.CUSTOMER_CHANGES)
+        return takeover.maintain_warehouse(warehouse, inbox, changes)
+
+    def run(uploads, writes):
+        write_table(landed / f"{next(numbers)}.parquet", writes, schemas.CUSTOMER_CHANGES)
+        deliver(job, uploads, schemas.INBOX)
+
+    return run
+
+
+def test_a_takeover_revises_affected_rows_once_and_loses_none(warehouse, take_over, monkeypatch):
+    def rows():
+        columns = ["crm_client_name", "telemetry_events_count", "avg_signal_level"]
+        return values(warehouse.mart.read(), "user_id", F.hour("period_start"), *columns)
+
+    backfilled = data_files(warehouse.mart.path)
+    late = upload(1, "2024-01-01 09:50", signal=60.0)
+    uploads = [late, late, upload(2, NOON, user=None)]
+    refused = [customer_write(2, 2, "b", "Bo"), customer_write(3, 2, "b", "Bob")]
+    writes = [customer_write(1, 1, "a", "Anna"), *refused]
+    take_over(uploads, writes)
+    unaffected = ("b", 9, "Ann", 1, 0)
+    of_a = [("a", 8, "Anna", 1, 0), ("a", 9, "Anna", 4, 30)]
+    assert rows() == [*of_a, unaffected, ("c", 12, "", 1, 0)]
+    assert backfilled < data_files(warehouse.mart.path)
+
+    monkeypatch.setattr(takeover, "CHANGES_PER_COMPACTION", 2)
+    take_over([], [customer_write(4, 3, "a", "Anne"), customer_write(5, 3, "c", "Cy")])
+    assert not warehouse.mart.revised_hours()
+    folded = data_files(warehouse.mart.path)
+    take_over(uploads, writes)
+    of_a = [("a", 8, "Anne", 1, 0), ("a", 9, "Anne", 4, 30)]
+    assert rows() == [*of_a, unaffected, ("c", 12, "Cy", 1, 0)]
+    assert data_files(warehouse.mart.path) == folded
+
+    event_ids = values(warehouse.events.read(), "event_id")
+    assert len(event_ids) == len(set(event_ids)) == 7
+    assert values(inbox_quarantine(warehouse).read(), "missing_column") == ["user_id"]
+    assert values(refused_changes(warehouse).read(), "reason") == ["repeated_key"] * 2
+
+
+def test_a_takeover_waits_for_the_events_behind_the_mart(spark, warehouse, take_over):
+    piece = [upload(1, NOON, "c")]
+    warehouse.events.clear(Period.hour(NOON))
+    with pytest.raises(StreamingQueryException, match="too few events for 1 hours"):
+        take_over(piece, [])
+    assert warehouse.events.read().count() == 5
+
+    copy_events(warehouse, events_of(spark, [event(NOON, "c")]), Period.hour(NOON))
+    take_over(piece, [])
+    assert values(warehouse.mart.read(users=["c"]), "telemetry_events_count") == [2]

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wearmart import schemas
 from wearmart.cli.commands import CLAIM, SOURCES, WAREHOUSE, Commands, Option, Run
-from wearmart.streaming import intake, mart, monitoring, requests
+from wearmart.streaming import intake, mart, monitoring, requests, takeover
 from wearmart.streaming.feeds import drain, read_feed
 from wearmart.streaming.windows import DEFAULT_LATENESS
 
@@ -22,6 +22,7 @@ FEEDS = {
     "silences": schemas.EVENTS,
     "inbox": schemas.INBOX,
     "customers": schemas.CUSTOMER_CHANGES,
+    "warehouse": schemas.INBOX,
     "requests": schemas.REPORT_REQUESTS,
 }
 
@@ -31,6 +32,7 @@ FEEDS = {
     *WAREHOUSE,
     SOURCES,
     Option("--feed", required=True, help="folder in which Parquet files land"),
+    Option("--customer-feed", help="for the warehouse job, where customer writes land"),
     Option("--files-per-batch", type=int, help="most files that one micro-batch takes"),
     Option("--lateness", default=DEFAULT_LATENESS, help="how long a window waits for late events"),
     Option("--once", action="store_true", help="stop when the landed files are done"),
@@ -67,6 +69,15 @@ def _job(run: Run, feed: DataFrame) -> DataStreamWriter:
             return intake.ingest_messages(warehouse, feed)
         case "customers":
             return intake.maintain_customers(warehouse, feed)
+        case "warehouse":
+            return takeover.maintain_warehouse(warehouse, feed, _customer_feed(run))
         case "requests":
             return requests.serve_requests(warehouse, feed, run.options.claim)
     raise ValueError(f"there is no streaming job {run.options.job!r}")
+
+
+def _customer_feed(run: Run) -> DataFrame:
+    folder = run.options.customer_feed
+    if folder is None:
+        raise SystemExit("the warehouse job needs --customer-feed")
+    return read_feed(run.spark, folder, schemas.CUSTOMER_CHANGES, run.options.files_per_batch)

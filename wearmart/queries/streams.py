@@ -5,12 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from wearmart.plans.customers import copy_customers
-from wearmart.plans.intake import inbox_quarantine
+from wearmart.plans.intake import copy_events, inbox_quarantine
 from wearmart.queries import sql_parts as sql
 from wearmart.queries.workspace import backfilled_warehouse, new_warehouse
 from wearmart.sources.files import FileSources
-from wearmart.streaming import intake, mart, monitoring, requests
-from wearmart.streaming.feeds import replay
+from wearmart.streaming import intake, mart, monitoring, requests, takeover
+from wearmart.streaming.feeds import replay, replay_together
 
 _WATERMARK = "(SELECT max(event_ts) - INTERVAL 2 HOUR FROM telemetry_events)"
 
@@ -79,6 +79,22 @@ def stream_crm_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_CRM_UPSERT_SQL = f"FROM {sql.UPSERTED_CUSTOMERS}"
 
 
+def stream_warehouse_takeover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the uploads and customer writes into a backfilled warehouse, and return its mart."""
+    sources = FileSources(spark, data_dir)
+    warehouse = backfilled_warehouse(sources)
+    copy_events(warehouse, sources.events())
+    copy_customers(warehouse, sources.customers())
+    feeds = [(sources.inbox(), "received_at"), (sources.customer_changes(), "batch_id")]
+    replay_together(feeds, partial(takeover.maintain_warehouse, warehouse))
+    return warehouse.mart.read()
+
+
+STREAM_WAREHOUSE_TAKEOVER_SQL = f"""
+WITH readings AS (FROM telemetry_events UNION ALL BY NAME FROM {sql.VALID_MESSAGES})
+FROM {sql.mart("readings", sql.UPSERTED_CUSTOMERS)}"""
+
+
 def stream_device_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the events as they arrived, and return each device's latest known state."""
     sources = FileSources(spark, data_dir)

@@ -1,6 +1,6 @@
 """Streams of files, and replaying a stored table as such a stream."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,17 +68,30 @@ def replay(
     again from its checkpoint for the next, as a scheduler would run it. A job that ``has_state``
     gets no more state stores than a piece needs, as each is saved after every batch.
     """
-    spark, size = rows.sparkSession, estimated_bytes(rows)
+    replay_together([(rows, order_by)], job, has_state)
+
+
+def replay_together(
+    tables: Sequence[tuple[DataFrame, str]],
+    job: Callable[..., DataStreamWriter],
+    has_state: bool = False,
+) -> None:
+    """Like :func:`replay`, for a job that takes a stream of each table, cut by its own column."""
+    spark, size = tables[0][0].sparkSession, sum(estimated_bytes(rows) for rows, _ in tables)
     pieces = max(_MIN_PIECES, size // _PIECE_BYTES)
-    feed = Folder(spark, scratch_path(spark, "replay"))
-    divided = rows.withColumn("piece", _piece_number(rows, order_by, pieces))
-    divided.write.partitionBy("piece").parquet(feed.child("waiting"))
     session = _with_state_stores(spark, tasks_for(spark, size // pieces)) if has_state else spark
-    stream = read_feed(session, feed.make_folder("landed"), rows.schema)
+    feeds, streams = [], []
+    for rows, order_by in tables:
+        feed = Folder(spark, scratch_path(spark, "replay"))
+        divided = rows.withColumn("piece", _piece_number(rows, order_by, pieces))
+        divided.write.partitionBy("piece").parquet(feed.child("waiting"))
+        feeds.append(feed)
+        streams.append(read_feed(session, feed.make_folder("landed"), rows.schema))
     for piece in range(pieces):
-        if feed.has(f"waiting/piece={piece}"):
-            feed.move(f"waiting/piece={piece}", f"landed/{piece}")
-        drain(job(stream))
+        for feed in feeds:
+            if feed.has(f"waiting/piece={piece}"):
+                feed.move(f"waiting/piece={piece}", f"landed/{piece}")
+        drain(job(*streams))
 
 
 def _with_state_stores(spark: SparkSession, count: int) -> SparkSession:
