@@ -19,11 +19,12 @@ from pyspark.sql.types import StructType
 
 from wearmart.folders import Folder
 from wearmart.functions.time import month_key
-from wearmart.operators.frames import latest_per_key, no_rows, union_all, upsert
+from wearmart.operators.frames import no_rows, union_all, upsert
 from wearmart.periods import ALL_TIME, HourSet, Period, Times
 from wearmart.rules import Rules
-from wearmart.schemas import HOURLY_KEY, LONG, PAIR, required
+from wearmart.schemas import HOURLY_KEY, PAIR
 from wearmart.scratch import materialize
+from wearmart.sources.revisions import Revisions
 from wearmart.sources.tables import COMPLETE, Table, partition_number
 from wearmart.sources.time_table import LEVELS, TimeTable
 
@@ -100,15 +101,12 @@ class HourlyTable:
         """Put rows in place of those with their keys, by adding files and rewriting none."""
         self.create()
         for edition, times, same_rows in self._spans_to_write(rows, within):
-            edition.revisions.create()
-            (last,) = edition.revisions.read(times).agg(F.max("revision_no")).first()
-            numbered = same_rows.withColumn("revision_no", F.lit((last or 0) + 1).cast("long"))
-            edition.revisions.append(numbered.where(times.holds(_TIME)))
+            edition.revisions.add(same_rows.where(times.holds(_TIME)))
 
     def revised_hours(self) -> HourSet:
         """The hours that have revisions."""
         revised = [no_rows(self.spark, self.schema)]
-        revised += [edition.revised(times) for edition, times in self._spans(ALL_TIME)]
+        revised += [edition.revisions.latest(times) for edition, times in self._spans(ALL_TIME)]
         return HourSet.of(union_all(*(rows for rows in revised if rows is not None)), _TIME)
 
     def settle(self) -> HourSet:
@@ -179,10 +177,9 @@ class _Edition:
         return TimeTable(self._spark, self._path, self._schema, _TIME, _ORDER)
 
     @cached_property
-    def revisions(self) -> TimeTable:
+    def revisions(self) -> Revisions:
         """Single rows written since their hour."""
-        schema = StructType(self._schema.fields + required(revision_no=LONG))
-        return TimeTable(self._spark, f"{self._path}/_layers/revisions", schema, _TIME, _ORDER)
+        return Revisions(self._spark, f"{self._path}/_layers/revisions", self._schema)
 
     def parts(self) -> list[Table]:
         """The three layers."""
@@ -195,16 +192,9 @@ class _Edition:
             replaced = HourSet(tuple(map(_hour_of, self.hours.stored_partitions(times))))
             whole = self.by_user.scan(folders).where(times.may_hold(_TIME) & times.holds(_TIME))
             rows = rows.union(whole.where(~replaced.holds(_TIME)).select(self._schema.names))
-        revised = self.revised(times)
+        revised = self.revisions.latest(times)
         return rows if revised is None else upsert(rows, revised, HOURLY_KEY)
 
-    def revised(self, times: Times) -> DataFrame | None:
-        """The latest revision of each revised row, if there may be any."""
-        if not (self.revisions.exists() and self.revisions.stored_partitions(times)):
-            return None
-        latest = latest_per_key(self.revisions.read(times), HOURLY_KEY, ["revision_no"])
-        return latest.select(self._schema.names)
-
     def leave_to_hour_folders(self, times: Times) -> None:
         """Let nothing but the hour folders count at these times, also where they got no rows."""
         present = set(map(partition_number, self.hours.stored_partitions(times)))
@@ -216,8 +206,7 @@ class _Edition:
                 self.hours.folder.make_folder(
                     f"period_month={month}/period_day={day}/period_hour={hour}"
                 )
-        if self.revisions.exists():
-            self.revisions.clear(times)
+        self.revisions.cancel(times)
 
     def _stored_months(self, times: Times) -> list[int]:
         names = self.by_user.folder.names() if self._buckets else []
