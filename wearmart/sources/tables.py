@@ -15,7 +15,7 @@ from wearmart.folders import Folder
 from wearmart.operators.frames import latest_per_key, no_rows, upsert
 from wearmart.operators.skew import lookup
 from wearmart.schemas import LONG, optional
-from wearmart.session import for_each, session_with
+from wearmart.session import for_each, run_with, session_with
 
 # The marker of a folder whose rows are all written.
 COMPLETE = "_COMPLETE"
@@ -32,6 +32,9 @@ _ANSWER_FROM_FOOTERS = {
     "spark.sql.parquet.aggregatePushdown": "true",
 }
 
+# Spark merges tasks by their bytes, which would leave one task to open hundreds of small files.
+_USE_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
+
 
 def partition_number(partition: str) -> int:
     """The number that names a partition folder, or the innermost of nested ones."""
@@ -149,7 +152,7 @@ class Table:
         if self.order:
             layout = [*self.partitions, *self.order]
             if shuffle and self.small_partitions:
-                rows = rows.hint("rebalance", *self.partitions)
+                rows = run_with(rows, _USE_ALL_CORES).hint("rebalance", *self.partitions)
             elif shuffle:
                 rows = rows.repartitionByRange(*layout)
             rows = rows.sortWithinPartitions(*layout)
