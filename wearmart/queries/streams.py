@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wearmart.plans.customers import copy_customers
 from wearmart.plans.intake import copy_events, inbox_quarantine
+from wearmart.plans.maintenance import backfill
 from wearmart.queries import sql_parts as sql
 from wearmart.queries.workspace import backfilled_warehouse, new_warehouse
+from wearmart.session import in_parallel
 from wearmart.sources.files import FileSources
 from wearmart.streaming import intake, mart, monitoring, requests, takeover
 from wearmart.streaming.feeds import replay, replay_together
@@ -82,9 +84,13 @@ STREAM_CRM_UPSERT_SQL = f"FROM {sql.UPSERTED_CUSTOMERS}"
 def stream_warehouse_takeover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the uploads and customer writes into a backfilled warehouse, and return its mart."""
     sources = FileSources(spark, data_dir)
-    warehouse = backfilled_warehouse(sources)
-    copy_events(warehouse, sources.events())
-    copy_customers(warehouse, sources.customers())
+    warehouse = new_warehouse(sources)
+    in_parallel(
+        spark,
+        lambda: backfill(warehouse.mart, sources.events(), sources.customers()),
+        lambda: copy_events(warehouse, sources.events()),
+        lambda: copy_customers(warehouse, sources.customers()),
+    )
     feeds = [(sources.inbox(), "received_at"), (sources.customer_changes(), "batch_id")]
     replay_together(feeds, partial(takeover.maintain_warehouse, warehouse))
     return warehouse.mart.read()

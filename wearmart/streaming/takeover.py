@@ -98,7 +98,8 @@ def _take_writes(warehouse: Warehouse, writes: DataFrame) -> DataFrame:
 
 
 def _part(batch: DataFrame, name: str) -> DataFrame:
-    return batch.where(F.col(name).isNotNull()).select(f"{name}.*")
+    """One stream's rows, stored so that the many steps that use them do not reread both feeds."""
+    return materialize(batch.where(F.col(name).isNotNull()).select(f"{name}.*"), name)
 
 
 def _not_applied(writes: DataFrame, last_applied: VersionedTable) -> DataFrame:
