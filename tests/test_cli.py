@@ -113,7 +113,14 @@ def test_a_stream_can_run_once_over_what_has_landed(spark, run, warehouse, odd_d
 @pytest.mark.parametrize("job", FEEDS)
 def test_every_stream_starts_before_anything_has_landed(run, tmp_path, job):
     (tmp_path / "feed").mkdir()
-    run("stream", job, "--feed", tmp_path / "feed", "--once")
+    second_feed = ["--customer-feed", tmp_path / "feed"] if job == "warehouse" else []
+    run("stream", job, "--feed", tmp_path / "feed", *second_feed, "--once")
+
+
+def test_the_warehouse_stream_needs_both_feeds(run, tmp_path):
+    (tmp_path / "feed").mkdir()
+    with pytest.raises(SystemExit, match="--customer-feed"):
+        run("stream", "warehouse", "--feed", tmp_path / "feed", "--once")
 
 
 def test_a_backlog_is_worked_off_in_batches(run, warehouse, tmp_path):
