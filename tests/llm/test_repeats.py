@@ -49,12 +49,23 @@ def test_paragraphs_cluster_as_when_all_pairs_are_compared(spark, split_hot_keys
     sets = list(map(shingles_of, texts))
     least = least_reachable(range(150), lambda a, b: alike(sets[a], sets[b]))
     docs = numbered(spark, [f"Title\n{text}\nEnd" for text in texts])
+    rests = ["" if text in texts[:number] else "Title\nEnd" for number, text in enumerate(texts)]
     assert [row.text for row in sorted(remove_repeats(docs, PARAGRAPHS_ONLY).collect())] == [
-        f"Title\n{text}\nEnd" if least[number] == number else "Title\nEnd"
+        f"Title\n{text}\nEnd" if least[number] == number else rests[number]
         for number, text in enumerate(texts)
     ]
 
 
+def test_short_documents_and_short_lines_are_repeats_too(spark):
+    whole = ["Hello", "a b c d", "d c b a", " \n", f"  {prose(16, 1)}", "one two\nthree four\nfive"]
+    line, longer = prose(5, "line"), prose(20, "longer")
+    firsts = [*whole, f"First\n{line}\n{longer} old"]
+    later = [*whole, f"Same\n{line}", f"Alike\n{longer} new"]
+    rows = sorted(remove_repeats(numbered(spark, [*firsts, *later, "", ""])).collect())
+    assert [row.text for row in rows] == [*firsts, *[""] * len(whole), "Same\n", "Alike\n", "", ""]
+    assert [row.has_repeat for row in rows] == [True] * len(firsts + later) + [False] * 2
+
+
 def one_bucket(spark, sets):
     """The tables of a bucket whose members have these shingles, with the first as its pivot."""
     members = [(1, unit, 0) for unit in range(len(sets))]

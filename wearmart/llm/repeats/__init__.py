@@ -93,6 +93,9 @@ def _cut_out(data: bytes | None, word_ranges: np.ndarray | None) -> tuple[str |
     depth = np.zeros(len(starts), np.int64)
     np.add.at(depth, word_ranges[0::2], 1)
     np.add.at(depth, word_ranges[1::2], -1)
-    edges = starts[np.diff(depth.cumsum() > 0, prepend=False)].tolist()
+    is_cut = depth.cumsum() > 0
+    if is_cut[:-1].all():
+        return "", [(0, len(text))]
+    edges = starts[np.diff(is_cut, prepend=False)].tolist()
     kept = (text[start:end] for start, end in batched([0, *edges, len(text)], 2))
     return "".join(kept), list(batched(edges, 2))

@@ -1,4 +1,4 @@
-"""Cut documents into the units that are compared: paragraphs, and excerpts chosen by content."""
+"""Cut documents into the units that are compared: whole texts, paragraphs and excerpts."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -6,6 +6,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from wearmart.llm.batches import in_slices
@@ -17,7 +18,7 @@ from wearmart.llm.hashing import distinct, hash_each, hash_together, hash_window
 class RepeatSettings:
     """What counts as a repeat.
 
-    A paragraph is a line of at least ``min_paragraph_words``. Two are alike if their sets of word
+    A paragraph is any line that holds a shingle of ``shingle_words``. Two are alike if their
     shingles have a Jaccard ``similarity`` at least this great. The bands are tuned so that such a
     pair collides with probability ``recall`` or more, from at most ``max_hashes`` minimum hashes.
     A verbatim passage of ``passage_words`` is always found, wherever the lines break.
@@ -27,12 +28,11 @@ class RepeatSettings:
     similarity: float = 0.8
     recall: float = 0.99
     max_hashes: int = 64
-    min_paragraph_words: int = 25
     passage_words: int = 50
 
     def __post_init__(self) -> None:
-        if self.shingle_words > min(self.min_paragraph_words, self.passage_words // 2):
-            raise ValueError("paragraphs and half a passage must each hold a shingle")
+        if self.shingle_words > self.passage_words // 2:
+            raise ValueError("half a passage must hold a shingle")
 
     def banding(self) -> tuple[int, int]:
         """The bands and the hashes in each. Longer bands let fewer unlike paragraphs collide."""
@@ -85,21 +85,26 @@ class _Cutter:
         sums = np.cumulative_sum(shingles, include_initial=True)
         overhang = self._settings.shingle_words - 1
 
-        def units(first: np.ndarray, end: np.ndarray, bands: pa.Array) -> pa.RecordBatch:
+        def units(
+            first: np.ndarray, end: np.ndarray, bands: pa.Array | None = None
+        ) -> pa.RecordBatch:
             doc = np.searchsorted(doc_bounds, first, side="right") - 1
-            columns = {
-                "doc": docs["doc"].take(doc),
-                "first": (first - doc_bounds[doc]).astype(np.int32),
-                "end": (end - doc_bounds[doc]).astype(np.int32),
-                "unit": (sums[end - overhang] - sums[first]).view(np.int64),
-            }
-            return pa.record_batch(columns | {"bands": bands})
-
-        is_paragraph = np.diff(line_bounds) >= self._settings.min_paragraph_words
+            start, hashes = doc_bounds[doc], sums[end - overhang] - sums[first]
+            return _unit_rows(docs["doc"].take(doc), first - start, end - start, hashes, bands)
+
+        is_paragraph = np.diff(line_bounds) > overhang
         first, end = line_bounds[:-1][is_paragraph], line_bounds[1:][is_paragraph]
         yield units(first, end, self._band_keys(shingles, first, end - overhang))
         first = self._excerpt_starts(shingles, doc_bounds)
-        yield units(first, first + self._excerpt_words, pa.nulls(len(first), pa.list_(pa.int64())))
+        yield units(first, first + self._excerpt_words)
+
+        sizes = np.diff(doc_bounds)
+        yield units(doc_bounds[:-1][sizes > overhang], doc_bounds[1:][sizes > overhang])
+        # A text too short for a shingle goes by the hash of its words.
+        has_text = pc.binary_length(docs["text"]).to_numpy() > 0
+        short = np.flatnonzero(has_text & (sizes <= overhang))
+        hashes = hash_each([words[doc].tobytes() for doc in short])
+        yield _unit_rows(docs["doc"].take(short), np.zeros_like(short), sizes[short], hashes)
 
     def _band_keys(self, shingles: np.ndarray, first: np.ndarray, end: np.ndarray) -> pa.Array:
         """For each range of shingles, a hash of every band of its MinHash signature."""
@@ -133,6 +138,18 @@ class _Cutter:
         return distinct(np.concatenate([chosen[needed], *ends]))
 
 
+def _unit_rows(
+    doc: pa.Array,
+    first: np.ndarray,
+    end: np.ndarray,
+    unit: np.ndarray,
+    bands: pa.Array | None = None,
+) -> pa.RecordBatch:
+    place = {"doc": doc, "first": first.astype(np.int32), "end": end.astype(np.int32)}
+    bands = pa.nulls(len(doc), pa.list_(pa.int64())) if bands is None else bands
+    return pa.record_batch(place | {"unit": unit.view(np.int64), "bands": bands})
+
+
 def _sliding(values: np.ndarray, width: int, extreme: np.ufunc) -> np.ndarray:
     """The least or greatest of each ``width`` consecutive values."""
     covered = 1
