@@ -6,6 +6,8 @@ import re
 import textwrap
 from collections import Counter
 
+import pytest
+
 from tests.llm.support import (
     ODD_ROWS,
     documents,
@@ -71,6 +73,18 @@ def test_calibration_finds_padded_text_and_is_not_misled_by_copies(spark):
     assert [row.doc_id for row in assess_quality(docs).where("NOT kept").collect()] == [0]
 
 
+@pytest.mark.parametrize(("step", "copies"), [(1, 0), (40, 0), (40, 600)])
+def test_padded_text_is_found_at_a_rare_length_and_in_a_small_table(spark, step, copies):
+    # Made-up junk: invented prose with symbols after every word.
+    padded = ["*** ".join(prose(count, "padded").split()) for count in (300, 20_000)]
+    clean = [prose(60 + 2 * number, number) for number in range(0, 600, step)]
+    clean += [prose(8000, "long"), prose(60_000, "longer"), *[prose(1500, "copy")] * copies]
+    docs = numbered(spark, padded + clean).coalesce(1)
+    assert assess_quality(docs, QualityRules()).where("NOT kept").isEmpty()
+    rejected = assess_quality(docs).where("NOT kept").select("doc_id", "reason")
+    assert rejected.collect() == [(0, "repetitive"), (1, "repetitive")]
+
+
 def test_odd_rows_are_counted_as_by_the_plain_rules(spark):
     rows = [*ODD_ROWS, (8, "a <b>\n\n \n \na <b>\na <b>\r\n" + "x\x0b" * 6 + "\x1c", "a")]
     docs = with_clashing(documents(spark, rows), "measures kept")

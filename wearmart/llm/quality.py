@@ -7,8 +7,9 @@ limits can be calibrated to a corpus, which takes one more scan. No text is shuf
 """
 
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
 from statistics import median
 
 import numpy as np
@@ -39,16 +40,22 @@ _WINDOW_WORDS = 5
 _LEVEL = 3
 
 # Calibration works on classes of half an octave in length, from 256 bytes on, and on ratios in
-# thousandths. A class needs this many documents, and is smoothed with this many on either side.
+# thousandths. A class needs this many documents for quartiles of its own, and is smoothed with this
+# many classes on either side.
 _LENGTH_CLASSES = range(16, 63)
 _RATIO_STEPS = 1000
 _MIN_DOCUMENTS = 30
 _NEIGHBOURS = 2
 
+# A few documents can agree by chance, so quartiles around the curve are at least this share apart.
+_LEAST_SPREAD = 0.02
+
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _RATIOS = ("compression_ratio", "least_ratio", "greatest_ratio", "odd_chunk_share")
 _MEASURES = ", ".join([*(f"{n} long" for n in _COUNTS), *(f"{n} double" for n in _RATIOS)])
 
+_quantile = partial(np.quantile, method="inverted_cdf")
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -66,9 +73,10 @@ def calibrate(
 ) -> QualityRules:
     """The rules with each length's lower limit raised to what is usual among all these documents.
 
-    That is ``fence`` interquartile ranges below the lower quartile. Each limit is the median of
-    those of neighbouring lengths, so a large group of copies cannot set it. Scripts differ in how
-    they compress, so calibrate each on its own.
+    That is ``fence`` interquartile ranges below the lower quartile. A length with few documents or
+    none takes it from one curve through the documents of all lengths. A limit's distance from that
+    curve is the median of those of neighbouring lengths, so a large group of copies cannot set it.
+    Scripts differ in how they compress, so calibrate each on its own.
     """
     gauge, length = _Gauge(rules), F.length(utf8("text"))
     cells = docs.where(length >= 2 ** (_LENGTH_CLASSES.start / 2)).select(
@@ -76,19 +84,23 @@ def calibrate(
         F.round(_RATIO_STEPS * map_rows(gauge.ratio, "double", utf8("text"))).alias("ratio"),
     )
     histogram = np.array(cells.groupBy(cells.columns).count().collect()).reshape(-1, 3)
+    if not len(histogram):
+        return rules
+    by_curve = _limit_curve(histogram, gauge, fence)
 
     def least_usual(length_class: int) -> float:
         _, ratios, counts = histogram[histogram[:, 0] == length_class].T
         if counts.sum() < _MIN_DOCUMENTS:
-            return 0.0
-        low, high = np.quantile(ratios, [0.25, 0.75], weights=counts, method="inverted_cdf")
+            return by_curve(length_class)
+        low, high = _quantile(ratios, [0.25, 0.75], weights=counts)
         return float(low - fence * (high - low)) / _RATIO_STEPS
 
     bands = [band for band in rules.bands if band[0] < 2 ** (_LENGTH_CLASSES.start / 2)]
     for at in _LENGTH_CLASSES:
         least, greatest = gauge.band(size := round(2 ** (at / 2)))
-        nearby = map(least_usual, range(at - _NEIGHBOURS, at + _NEIGHBOURS + 1))
-        bands.append((size, max(least, median(nearby)), greatest))
+        nearby = range(at - _NEIGHBOURS, at + _NEIGHBOURS + 1)
+        offset = median(least_usual(near) - by_curve(near) for near in nearby)
+        bands.append((size, max(least, by_curve(at) + offset), greatest))
     return replace(rules, bands=tuple(bands))
 
 
@@ -180,6 +192,41 @@ class _Gauge:
         return sum(not least <= ratio <= greatest for ratio in ratios) / len(starts)
 
 
+def _limit_curve(histogram: np.ndarray, gauge: _Gauge, fence: float) -> Callable[[int], float]:
+    """The lower limit for any length class, from rows of length class, ratio and count.
+
+    The usual ratio is a line in one over the root of the length, so it levels off for long texts.
+    Its slope is the median of those between the classes (Theil-Sen), and no steeper than the
+    band's upper limit. A class weighs by its different ratios, so copies add no weight to it.
+    """
+
+    def shortness(length_class: np.ndarray | int) -> np.ndarray:
+        return 2 ** (-np.maximum(length_class, _LENGTH_CLASSES.start) / 4)
+
+    ratios, counts = histogram[:, 1] / _RATIO_STEPS, histogram[:, 2]
+    classes, member, cells = np.unique(histogram[:, 0], return_inverse=True, return_counts=True)
+    votes, places = np.minimum(cells, _MIN_DOCUMENTS), shortness(classes)
+    weights = counts * (votes / np.bincount(member, counts))[member]
+    within = (member == number for number in range(len(classes)))
+    medians = np.array([_quantile(ratios[own], 0.5, weights=counts[own]) for own in within])
+
+    shortest, longest = _LENGTH_CLASSES[0], _LENGTH_CLASSES[-1]
+    top, bottom = (gauge.band(2 ** (at / 2))[1] for at in (shortest, longest))
+    slope, steepest = 0.0, (top - bottom) / shortness(shortest)
+    if len(classes) > 1:
+        one, other = np.triu_indices(len(classes), 1)
+        slopes = (medians[one] - medians[other]) / (places[one] - places[other])
+        slope = np.clip(_quantile(slopes, 0.5, weights=votes[one] * votes[other]), 0, steepest)
+    level = _quantile(medians - slope * places, 0.5, weights=votes)
+
+    def usual(length_class: np.ndarray | int) -> np.ndarray:
+        return np.maximum(level + slope * shortness(length_class), 1 / _RATIO_STEPS)
+
+    low, high = _quantile(ratios / usual(classes)[member], [0.25, 0.75], weights=weights)
+    share = low - fence * max(high - low, _LEAST_SPREAD)
+    return lambda length_class: float(share * usual(length_class))
+
+
 def _words_in_repeats(words: list[bytes]) -> int:
     windows = list(zip(*(words[offset:] for offset in range(_WINDOW_WORDS)), strict=False))
     if len(set(windows)) == len(windows):
