@@ -1,6 +1,7 @@
 """Linked and duplicate accounts. All people and addresses are made up."""
 
 import random
+from itertools import cycle
 
 from tests.support import customer, customers_of, run_sql, values
 from wearmart.operators.identity import account_groups, duplicate_registrations
@@ -75,6 +76,24 @@ def test_three_accounts_match_but_a_shared_surname_or_role_mailbox_does_not(spar
     assert values(found, "user_id", "duplicate_of") == [(f"marta-{i}", "marta-0") for i in (1, 2)]
 
 
+def test_accounts_of_one_name_and_address_match_however_many_they_are(spark, split_hot_keys):
+    sizes = {"five": 5, "six": 6, "many": 200}
+    rows = [
+        customer(f"{group}-{i:03d}", f"{group}{i}", "Nina Berg", spelt(f" {group}@example.com"))
+        for group, size in sizes.items()
+        for i, spelt in zip(range(size), cycle([str.strip, str.upper]))
+    ]
+    rows.append(customer("a-relative", "r", "Anna Berg", "six@example.com"))
+    rows += [customer(f"jo-{i}", f"j{i}", "Jo Smith", f"jo@host{i}.example") for i in range(6)]
+    rows += [customer(f"li-{i}", f"l{i}", "Li Wang", "unknown") for i in range(6)]
+    found = duplicate_registrations(customers_of(spark, rows))
+    assert values(found, "user_id", "duplicate_of", "score") == sorted(
+        (f"{group}-{i:03d}", f"{group}-000", 1.0)
+        for group, size in sizes.items()
+        for i in range(1, size)
+    )
+
+
 def test_nothing_that_comparing_all_pairs_finds_is_missed(spark, sample_dir):
     all_pairs = run_sql(
         """SELECT DISTINCT b.user_id, a.user_id AS duplicate_of FROM crm_users a, crm_users b

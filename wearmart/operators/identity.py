@@ -21,8 +21,9 @@ from wearmart.schemas import PAIR
 from wearmart.scratch import materialize
 from wearmart.session import estimated_bytes, tasks_for
 
-# How strongly each shared detail, next to a similar name, speaks for one person.
-EVIDENCE_WEIGHTS = {"mailbox": 1.0, "prosthesis": 0.95, "country": 0.8, "name": 0.6}
+# How strongly each shared detail, next to a similar name, speaks for one person. An email is a
+# whole address, and a mailbox its part before the @.
+EVIDENCE_WEIGHTS = {"email": 1.0, "mailbox": 1.0, "prosthesis": 0.95, "country": 0.8, "name": 0.6}
 
 # Details that strangers can share. They count only as far as the name is rare among their holders.
 _WEAK_EVIDENCE = ["mailbox", "country", "name"]
@@ -34,7 +35,7 @@ _MOST_OWN_ACCOUNTS = 5
 _ROLE_MAILBOXES = ["admin", "contact", "hello", "info", "mail", "office", "service", "support"]
 
 # About how many match keys a record becomes.
-_KEYS_PER_RECORD = 60
+_KEYS_PER_RECORD = 90
 
 
 def account_groups(customers: DataFrame) -> DataFrame:
@@ -64,7 +65,8 @@ def duplicate_registrations(customers: DataFrame, min_score: float = 0.5) -> Dat
     mailbox or a prosthesis, also in their vowels. An address or a device alone proves nothing:
     families and clinics share them. Nor does a name alone, if the countries differ. ``score``, up
     to 1, is the names' similarity times the weight of the best ``evidence``; weak evidence is
-    divided among the users who share it if they are more than one person is likely to be.
+    divided among the users who share it if they are more than one person is likely to be. A whole
+    email address or a prosthesis counts in full, however many accounts of that name have it.
     """
     records = _numbered_records(customers)
     details = records.select("record", F.struct("user_id", "client_name", "plain", "country"))
@@ -106,6 +108,7 @@ def _numbered_records(customers: DataFrame) -> DataFrame:
         *PAIR,
         "client_name",
         plain_name(F.col("client_name")).alias("plain"),
+        F.when(address.like("_%@_%"), address).alias("email"),
         F.when(mailbox.isin(_ROLE_MAILBOXES), address).otherwise(mailbox).alias("mailbox"),
         F.nullif(trimmed_upper(F.col("country")), F.lit("")).alias("country"),
     )
@@ -134,15 +137,19 @@ def _match_keys(records: DataFrame) -> DataFrame:
     A key stands for a detail together with a near spelling of the name.
     """
     plain = F.col("plain")
-    clues = {
-        "mailbox": (F.col("mailbox"), without_vowels(plain)),
-        "prosthesis": (F.col("prosthesis_id"), without_vowels(plain)),
-        "country": (F.col("country"), plain),
-        "name": (F.lit("any"), plain),
-    }
+    clues = [
+        # With its vowels too, or an earlier relative with the same consonants would hide a group.
+        ("email", F.col("email"), plain),
+        ("email", F.col("email"), without_vowels(plain)),
+        ("mailbox", F.col("mailbox"), without_vowels(plain)),
+        ("prosthesis", F.col("prosthesis_id"), without_vowels(plain)),
+        ("country", F.col("country"), plain),
+        ("name", F.lit("any"), plain),
+    ]
+    numbers = {evidence: F.lit(number) for number, evidence in enumerate(EVIDENCE_WEIGHTS)}
     clue_rows = (
-        F.struct(F.lit(clue).alias("clue"), detail.alias("detail"), name.alias("name"))
-        for clue, (detail, name) in enumerate(clues[evidence] for evidence in EVIDENCE_WEIGHTS)
+        F.struct(numbers[evidence].alias("clue"), detail.alias("detail"), name.alias("name"))
+        for evidence, detail, name in clues
     )
     return (
         records.select("record", F.xxhash64("user_id").alias("user"), F.inline(F.array(*clue_rows)))
