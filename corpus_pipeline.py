@@ -5,7 +5,9 @@ Each stage takes all that the one before kept. Its result is stored in the folde
 """
 
 import argparse
+import hashlib
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,8 +43,19 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by its ``token_ids`` and ``n_tokens``; none for a null text."""
-    return bpe.encode_documents(docs, bpe.Vocabulary.load()).drop("text")
+    """Replace each row's text by its ``token_ids`` and ``n_tokens``; none for a null text.
+
+    The ids are decoded again, and ``decoded_sha256`` is the digest of the text that they give.
+    """
+
+    def summarise(ids: np.ndarray, decoded: str) -> tuple:
+        return ids, len(ids), hashlib.sha256(decoded.encode()).hexdigest()
+
+    columns = "token_ids array<int>, n_tokens long, decoded_sha256 string"
+    trip = bpe.round_trip("text", bpe.Vocabulary.load(), summarise, columns, bulky=True)
+    packed = pack(docs, trip=trip)
+    results = {name: F.col("trip")[name] for name in packed.schema["trip"].dataType.names}
+    return unpack(packed, **results).drop("text")
 
 
 STAGES = [

@@ -44,6 +44,16 @@ def test_every_stage_takes_effect(spark, tmp_path, library):
     assert all(library.decode(row.token_ids) == texts[row.doc_id] for row in rows)
 
 
+def test_the_last_stage_decodes_what_it_encodes(spark, library):
+    docs = with_clashing(documents(spark, ODD_ROWS), "trip")
+    rows = corpus_pipeline.encode_tokens(spark, docs, "").collect()
+    for row, (doc_id, text, _) in zip(rows, ODD_ROWS, strict=True):
+        ids = library.encode(text or "", add_special_tokens=False).ids
+        assert (row.doc_id, row.token_ids, row.n_tokens) == (doc_id, ids, len(ids))
+        assert row.decoded_sha256 == hashlib.sha256(library.decode(ids, False).encode()).hexdigest()
+        assert row.trip == "mine" and "text" not in row
+
+
 def test_no_documents_give_no_tokens(spark, tmp_path):
     write_table(tmp_path / "documents.parquet", [], DOCUMENTS)
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

@@ -47,10 +47,12 @@ def round_trip(
     vocabulary: Vocabulary,
     summarise: Callable[[np.ndarray, str], tuple],
     summary_type: str,
+    bulky: bool = False,
 ) -> Column:
     """A summary of a text's token ids and of their decoded text; null counts as empty.
 
-    The ids never leave the worker, which takes far less memory than ``decode`` after ``encode``.
+    One worker does both, which takes far less memory than ``decode`` after ``encode``. A summary
+    that holds the ids themselves is ``bulky``.
     """
     encoder, decoder = Encoder(vocabulary), Decoder(vocabulary)
 
@@ -58,7 +60,7 @@ def round_trip(
         ids = _encode(encoder, data)
         return summarise(ids, _decode(decoder, ids))
 
-    return map_rows(there_and_back, summary_type, utf8(text))
+    return map_rows(there_and_back, summary_type, utf8(text), bulky=bulky)
 
 
 def _encode(encoder: Encoder, data: bytes) -> np.ndarray:
