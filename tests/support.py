@@ -1,5 +1,6 @@
 """Build small inputs and compare results."""
 
+import re
 from datetime import datetime
 from itertools import count
 from pathlib import Path
@@ -83,6 +84,13 @@ def values(rows, *columns):
     return [row[0] for row in found] if len(columns) == 1 else found
 
 
+def shuffle_keys(rows):
+    """The columns of each shuffle that is planned for the rows."""
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    shuffles = re.findall(r"\bExchange (.*)", plan)
+    return [re.findall(r"(\w+)#\d+", shuffle) for shuffle in shuffles]
+
+
 def data_files(path):
     """The Parquet files below a folder."""
     return {str(file.relative_to(path)) for file in Path(path).rglob("*.parquet")}

@@ -3,9 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import customer, customers_of, data_files, event, events_of, values
+from tests.support import customer, customers_of, data_files, event, events_of, shuffle_keys, values
+from wearmart.operators.enrich import build_mart
 from wearmart.periods import ALL_TIME, Period
 from wearmart.plans.maintenance import backfill
+from wearmart.schemas import PAIR
 
 
 @pytest.mark.parametrize("day", ["2024-01-01", "1969-12-31"])
@@ -34,3 +36,20 @@ def test_rewriting_an_hour_cancels_its_revisions_and_no_others(spark, warehouse,
     assert len(mart.settle()) == 2
     assert names() == {10: "revised again", 12: "revised"}
     assert not any("revision_no=" in file for file in mart.read().inputFiles())
+
+
+def test_many_revisions_share_one_shuffle_with_a_join_by_pair(spark, warehouse, split_hot_keys):
+    def events(users):
+        return events_of(spark, [event("2024-01-01", user) for user in users])
+
+    mart, customers = warehouse.mart, customers_of(spark, [customer(user) for user in "abcd"])
+    backfill(mart, events("abc"), customers)
+    mart.revise(build_mart(events("aaabbd"), customers), ALL_TIME)
+    mart.revise(build_mart(events("aa"), customers), ALL_TIME)
+    joined = mart.read().join(customers, PAIR)
+    assert shuffle_keys(joined) == [PAIR, PAIR]
+    counts = values(joined, "user_id", "telemetry_events_count")
+    assert counts == [("a", 2), ("b", 2), ("c", 1), ("d", 1)]
+
+    many = customers_of(spark, [customer(f"u{number}") for number in range(300)])
+    assert shuffle_keys(mart.read_pairs(many)) == [PAIR, PAIR]

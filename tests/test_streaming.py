@@ -328,3 +328,18 @@ def test_a_takeover_waits_for_the_events_behind_the_mart(spark, warehouse, take_
     copy_events(warehouse, events_of(spark, [event(NOON, "c")]), Period.hour(NOON))
     take_over(piece, [])
     assert values(warehouse.mart.read(users=["c"]), "telemetry_events_count") == [2]
+
+
+def test_a_takeover_gives_a_row_both_its_upload_and_one_of_many_writes(
+    warehouse, take_over, split_hot_keys
+):
+    others = [customer_write(number, 1, f"u{number}", "Uma") for number in range(300)]
+    take_over([upload(1, "2024-01-01 09:50", signal=60.0)], [])
+    take_over([upload(2, "2024-01-01 09:55")], [*others, customer_write(300, 1, "a", "Anna")])
+    columns = ["user_id", "crm_client_name", "telemetry_events_count", "avg_signal_level"]
+    assert values(warehouse.mart.read(), *columns) == [
+        ("a", "Anna", 1, 0),
+        ("a", "Anna", 5, 30),
+        ("b", "Ann", 1, 0),
+        ("c", "", 1, 0),
+    ]

@@ -19,11 +19,12 @@ from pyspark.sql.types import StructType
 
 from wearmart.folders import Folder
 from wearmart.functions.time import month_key
-from wearmart.operators.frames import no_rows, union_all, upsert
+from wearmart.operators.frames import no_rows, union_all
 from wearmart.periods import ALL_TIME, HourSet, Period, Times
 from wearmart.rules import Rules
 from wearmart.schemas import HOURLY_KEY, PAIR
 from wearmart.scratch import materialize
+from wearmart.session import fits_broadcast
 from wearmart.sources.revisions import Revisions
 from wearmart.sources.tables import COMPLETE, Table, partition_number
 from wearmart.sources.time_table import LEVELS, TimeTable
@@ -78,6 +79,12 @@ class HourlyTable:
             return self.read(within, listed)
         return self.read(within).join(materialize(users, "users"), "user_id", "left_semi")
 
+    def read_pairs(self, pairs: DataFrame) -> DataFrame:
+        """The rows of the distinct pairs in a stored table, joined to its other columns."""
+        # Picking out many users first would cost a shuffle, with a large account in one task.
+        are_few = fits_broadcast(pairs) or pairs.count() <= _MAX_LISTED_USERS
+        return (self.read_users(pairs) if are_few else self.read()).join(pairs, PAIR)
+
     def replace(self, rows: DataFrame, within: Times = ALL_TIME, shuffle: bool = True) -> None:
         """Make the table hold exactly the given rows in some whole hours, even if that is none.
 
@@ -97,11 +104,14 @@ class HourlyTable:
             edition.hours.clear(times)
             edition.leave_to_hour_folders(times)
 
-    def revise(self, rows: DataFrame, within: Times) -> None:
-        """Put rows in place of those with their keys, by adding files and rewriting none."""
+    def revise(self, rows: DataFrame, within: Times, shuffle: bool = True) -> None:
+        """Put rows in place of those with their keys, by adding files and rewriting none.
+
+        Rows that are evenly spread over tasks need no ``shuffle``; each task adds a file per month.
+        """
         self.create()
         for edition, times, same_rows in self._spans_to_write(rows, within):
-            edition.revisions.add(same_rows.where(times.holds(_TIME)))
+            edition.revisions.add(same_rows.where(times.holds(_TIME)), shuffle)
 
     def revised_hours(self) -> HourSet:
         """The hours that have revisions."""
@@ -192,8 +202,7 @@ class _Edition:
             replaced = HourSet(tuple(map(_hour_of, self.hours.stored_partitions(times))))
             whole = self.by_user.scan(folders).where(times.may_hold(_TIME) & times.holds(_TIME))
             rows = rows.union(whole.where(~replaced.holds(_TIME)).select(self._schema.names))
-        revised = self.revisions.latest(times)
-        return rows if revised is None else upsert(rows, revised, HOURLY_KEY)
+        return self.revisions.laid_over(rows, times)
 
     def leave_to_hour_folders(self, times: Times) -> None:
         """Let nothing but the hour folders count at these times, also where they got no rows."""

@@ -3,14 +3,15 @@
 from collections import defaultdict
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wearmart.functions.time import month_key
-from wearmart.operators.frames import latest_per_key
+from wearmart.operators.frames import latest_per_key, upsert
 from wearmart.periods import ALL_TIME, EPOCH, HOUR, HourSet, Times
 from wearmart.schemas import HOURLY_KEY, LONG, PAIR, required
+from wearmart.session import fits_broadcast
 from wearmart.sources.tables import Table, partition_number
 from wearmart.sources.time_table import LEVELS
 
@@ -33,16 +34,36 @@ class Revisions(Table):
         super().__init__(spark, path, numbered, levels, [*PAIR, _TIME], small_partitions=True)
         self._columns = schema.names
 
-    def add(self, rows: DataFrame) -> None:
+    def add(self, rows: DataFrame, shuffle: bool = True) -> None:
         """Store rows of distinct keys as the newest revision."""
         number = (self.greatest(_NUMBER) or 0) + 1
-        self.append(rows.withColumn(_NUMBER, F.lit(number).cast("long")))
+        self.append(rows.withColumn(_NUMBER, F.lit(number).cast("long")), shuffle)
 
     def latest(self, times: Times) -> DataFrame | None:
         """The latest revision of each row revised at these times, if there may be any."""
         if (rows := self._in_force(times)) is None:
             return None
-        return latest_per_key(rows, HOURLY_KEY, [_NUMBER]).select(self._columns)
+        return self._latest_of(rows)
+
+    def laid_over(self, stored: DataFrame, times: Times) -> DataFrame:
+        """The stored rows of some times, with the latest revision in place of each revised one.
+
+        A few revisions are broadcast to the stored rows. Many meet them in one shuffle by pair,
+        which a join to customers can share. A pair has only a row per hour and revision.
+        """
+        if (revised := self._in_force(times)) is None:
+            return stored
+        if fits_broadcast(revised):
+            return upsert(stored, self._latest_of(revised), HOURLY_KEY)
+        newest_first = Window.partitionBy(*PAIR, _TIME).orderBy(F.desc_nulls_last(_NUMBER))
+        newer = F.max(_NUMBER).over(newest_first.rowsBetween(Window.unboundedPreceding, -1))
+        return (
+            stored.unionByName(revised, allowMissingColumns=True)
+            .repartition(*PAIR)
+            .withColumn("replaced_by", newer)
+            .where(F.col("replaced_by").isNull())
+            .select(self._columns)
+        )
 
     def cancel(self, times: Times) -> None:
         """Let the revisions made so far no longer count in some whole hours."""
@@ -55,6 +76,9 @@ class Revisions(Table):
             for start in hours.starts:
                 self.folder.make_marker(f"{_SUPERSEDED}{number}_{(start - EPOCH) // HOUR}")
 
+    def _latest_of(self, revised: DataFrame) -> DataFrame:
+        return latest_per_key(revised, HOURLY_KEY, [_NUMBER]).select(self._columns)
+
     def _in_force(self, times: Times) -> DataFrame | None:
         names = self.folder.names()
         retired = max(map(int, _after(_RETIRED, names)), default=0)

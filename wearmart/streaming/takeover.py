@@ -11,10 +11,9 @@ from pyspark.sql.types import StructType
 
 from wearmart.functions.time import bucket_start
 from wearmart.operators.enrich import mart_details, to_mart
-from wearmart.operators.frames import upsert
 from wearmart.operators.intake import valid_messages
 from wearmart.operators.rollup import rollup_hours
-from wearmart.periods import HourSet, Period
+from wearmart.periods import ALL_TIME, HourSet, Period
 from wearmart.plans.customers import apply_change_batches
 from wearmart.plans.intake import load_inbox
 from wearmart.plans.maintenance import fold_months
@@ -54,14 +53,14 @@ def maintain_warehouse(
         if batch_no == 0:
             _require_sources_of_mart(warehouse)
         uploads, writes = _part(batch, "upload"), _not_applied(_part(batch, "write"), last_applied)
-        recounted, outdated = in_parallel(
+        # Writes change no count in the mart, and uploads look at nothing else of it.
+        recounted, _ = in_parallel(
             warehouse.spark,
             lambda: _take_uploads(warehouse, uploads),
             lambda: _take_writes(warehouse, writes),
         )
-        usage = upsert(outdated, recounted, HOURLY_KEY)
-        revised = materialize(to_mart(usage, sources.customers(), mart.rules.null_text), "revised")
-        mart.revise(revised, HourSet.of(revised, "period_start"))
+        revised = to_mart(recounted, sources.customers(), mart.rules.null_text)
+        mart.revise(revised, HourSet.of(recounted, "period_start"), shuffle=False)
         if not writes.isEmpty():
             last_applied.replace(writes.agg(F.max("batch_id").alias("batch_id")))
         if (batch_no + 1) % CHANGES_PER_COMPACTION == 0:
@@ -85,16 +84,18 @@ def _take_uploads(warehouse: Warehouse, uploads: DataFrame) -> DataFrame:
     return materialize(usage.join(stored, [*HOURLY_KEY, _COUNT], "left_anti"), "recounted")
 
 
-def _take_writes(warehouse: Warehouse, writes: DataFrame) -> DataFrame:
-    """Store the writes, and return the usage of their pairs' mart rows that show other details."""
+def _take_writes(warehouse: Warehouse, writes: DataFrame) -> None:
+    """Store the writes, and revise those of their pairs' mart rows that show other details."""
     if not writes.isEmpty():
         apply_change_batches(warehouse, writes)
     details = F.struct(*CRM_COLUMNS)
     written = warehouse.customers.read().join(writes.select(PAIR).distinct(), PAIR, "left_semi")
     current = mart_details(written, warehouse.rules.null_text).select(*PAIR, details.alias("now"))
     current = materialize(current, "written")
-    outdated = warehouse.mart.read_users(current).join(current, PAIR).where(details != F.col("now"))
-    return materialize(outdated.select(HOURLY_USAGE.names), "outdated")
+    if not current.isEmpty():
+        outdated = warehouse.mart.read_pairs(current).where(details != F.col("now"))
+        restated = outdated.select(*HOURLY_USAGE.names, "now.*")
+        warehouse.mart.revise(restated, ALL_TIME, shuffle=False)
 
 
 def _part(batch: DataFrame, name: str) -> DataFrame:
