@@ -4,6 +4,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests import odd_tables
 from tests.support import AS_IF_LARGE, SOURCE_TABLES, write_table
@@ -82,6 +83,19 @@ def no_waiting_between_retries(monkeypatch):
     monkeypatch.setattr("wearmart.plans.attempts.sleep", lambda seconds: None)
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """The rows handed to Parquet writers, listed under the name of the folder they went to."""
+    seen, parquet = {}, DataFrameWriter.parquet
+
+    def recording(writer, path, *args, **kwargs):
+        seen.setdefault(Path(path).name, []).append(writer._df)
+        parquet(writer, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return seen
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from wearmart.folders import Folder
 from wearmart.scratch import scratch_path, scratch_scope
-from wearmart.session import SHUFFLE_PARTITIONS, estimated_bytes, session_with, tasks_for
+from wearmart.session import SHUFFLE_PARTITIONS, estimated_bytes, run_with, session_with, tasks_for
 from wearmart.sources.warehouse import Warehouse
 
 # A replay cuts a large table into pieces of this size, which bounds the state a batch builds up.
@@ -84,7 +84,7 @@ def replay_together(
     for rows, order_by in tables:
         feed = Folder(spark, scratch_path(spark, "replay"))
         divided = rows.withColumn("piece", _piece_number(rows, order_by, pieces))
-        divided.write.partitionBy("piece").parquet(feed.child("waiting"))
+        _write_pieces(divided, pieces, feed.child("waiting"))
         feeds.append(feed)
         streams.append(read_feed(session, feed.make_folder("landed"), rows.schema))
     for piece in range(pieces):
@@ -94,6 +94,13 @@ def replay_together(
         drain(job(*streams))
 
 
+def _write_pieces(divided: DataFrame, pieces: int, path: str) -> None:
+    """Write a folder per piece, passing each row straight on to its file."""
+    # Unless it may open more files than there are pieces, a task first sorts all its rows by piece.
+    unsorted = run_with(divided, {"spark.sql.maxConcurrentOutputFileWriters": str(pieces + 1)})
+    unsorted.write.partitionBy("piece").parquet(path)
+
+
 def _with_state_stores(spark: SparkSession, count: int) -> SparkSession:
     """A session whose streams have so many state stores, and report to the caller's listeners."""
     if count == int(spark.conf.get(SHUFFLE_PARTITIONS)):
