@@ -3,7 +3,7 @@
 import uuid
 from functools import partial
 
-from tests.support import ListSources, event, events_of, values
+from tests.support import ListSources, at, event, events_of, values
 from wearmart.streaming import monitoring
 from wearmart.streaming.feeds import replay
 
@@ -26,3 +26,11 @@ def test_battery_readings_are_cut_into_pieces_without_a_sort(spark, warehouse, w
     alerts = monitoring.low_battery_alerts(warehouse).read()
     assert values(alerts, "previous_level", "battery_level") == [(None, 14), (15, 9), (80, 3)]
     assert not is_sorted_when_written(*written["waiting"])
+
+
+def test_silences_are_found_across_pieces_cut_without_a_sort(spark, warehouse, written):
+    events = events_of(spark, [event(f"2024-01-{day}") for day in (21, 10, 16, 11, 20, 15)])
+    replay(events.coalesce(1), "event_ts", partial(monitoring.watch_silences, warehouse))
+    alerts = monitoring.silence_alerts(warehouse).read()
+    assert values(alerts, "last_event_ts") == [at("2024-01-11"), at("2024-01-16")]
+    assert not is_sorted_when_written(*written["waiting"])
