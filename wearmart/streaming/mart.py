@@ -12,7 +12,7 @@ from wearmart.operators.enrich import to_mart
 from wearmart.operators.frames import latest_per_key, no_rows, union_all
 from wearmart.operators.rollup import combine_partials, hourly_partials, partials_of_first
 from wearmart.periods import HourSet
-from wearmart.schemas import HOURLY_KEY, HOURLY_PARTIALS, HOURLY_USAGE, LONG, required
+from wearmart.schemas import HOURLY_KEY, HOURLY_PARTIALS, HOURLY_USAGE, LONG, PAIR, required
 from wearmart.scratch import materialize
 from wearmart.sources.files import Sources
 from wearmart.sources.hourly_table import HourlyTable
@@ -25,7 +25,8 @@ from wearmart.streaming.windows import DEFAULT_LATENESS, closed_hours
 STAGING_JOB, MART_JOB = "stage_closed_hours", "maintain_mart"
 
 _BATCH_PARTIALS = StructType(HOURLY_PARTIALS.fields + required(batch_no=LONG))
-_COUNTED_KEY = [*HOURLY_KEY, "telemetry_events_count"]
+_COUNT = "telemetry_events_count"
+_COUNTED_KEY = [*HOURLY_KEY, _COUNT]
 
 
 class UnknownReadings(RuntimeError):
@@ -79,13 +80,17 @@ def correct_mart(warehouse: Warehouse, events: DataFrame, sources: Sources) -> D
         hours, is_this_batch = HourSet.of(added, "period_start"), F.col("batch_no") == batch_no
         # Totals are stored before the mart is revised, so a replay finds them and adds nothing.
         known = totals.read(hours)
-        added = added.join(known.where(is_this_batch), HOURLY_KEY, "left_anti")
+        if not (replayed := known.where(is_this_batch)).isEmpty():
+            added = added.join(replayed, HOURLY_KEY, "left_anti")
         stored = mart.read(hours).join(added, HOURLY_KEY, "left_semi").select(_COUNTED_KEY)
         before = _partials_behind(stored, known, sources, rules.low_battery)
-        summed = union_all(added, before).groupBy(HOURLY_KEY).agg(*summed_partials())
-        totals.append(summed.withColumn("batch_no", F.lit(batch_no).cast("long")))
-        revised = combine_partials(totals.read(hours).where(is_this_batch))
-        mart.revise(to_mart(revised, sources.customers(), rules.null_text), hours)
+        # One shuffle serves both the sums and the layout of the totals.
+        in_order = union_all(added, before).repartitionByRange(*HOURLY_KEY)
+        summed = in_order.groupBy(HOURLY_KEY).agg(*summed_partials())
+        totals.append(summed.withColumn("batch_no", F.lit(batch_no).cast("long")), shuffle=False)
+        # Another serves the means, the join to the customers and the write.
+        revised = combine_partials(totals.read(hours).where(is_this_batch).repartition(*PAIR))
+        mart.revise(to_mart(revised, sources.customers(), rules.null_text), hours, shuffle=False)
         if (batch_no + 1) % CHANGES_PER_COMPACTION == 0:
             settled = mart.settle()
             totals.replace(latest_per_key(totals.read(settled), HOURLY_KEY, ["batch_no"]), settled)
@@ -127,12 +132,15 @@ def _partials_behind(
 ) -> DataFrame:
     """The counts and sums behind stored rows: the stream's where they match, else the source's."""
     own = latest_per_key(known, HOURLY_KEY, ["batch_no"])
-    matched = materialize(stored.join(own, _COUNTED_KEY, "left"), "matched")
-    foreign = matched.where(F.col("batch_no").isNull()).select(_COUNTED_KEY)
+    # The counts are compared afterwards, since joining by them would shuffle both sides again.
+    counted = stored.withColumnRenamed(_COUNT, "stored_count")
+    matched = materialize(counted.join(own, HOURLY_KEY, "left"), "matched")
+    is_own = F.col(_COUNT).eqNullSafe(F.col("stored_count"))
+    foreign = matched.where(~is_own).select(*HOURLY_KEY, F.col("stored_count").alias(_COUNT))
     recovered = no_rows(stored.sparkSession, HOURLY_PARTIALS)
     if hours := HourSet.of(foreign, "period_start"):
         events = sources.events(hours.span()).where(hours.may_hold("event_ts"))
         recovered = materialize(partials_of_first(events, foreign, low_battery), "recovered")
         if lacking := foreign.join(recovered, _COUNTED_KEY, "left_anti").count():
             raise UnknownReadings(f"the source has too few events for {lacking} stored rows")
-    return union_all(matched.where(F.col("batch_no").isNotNull()).drop("batch_no"), recovered)
+    return union_all(matched.where(is_own).select(HOURLY_PARTIALS.names), recovered)
