@@ -3,9 +3,11 @@
 import uuid
 from functools import partial
 
+from pyspark.sql import functions as F
+
 from tests.support import ListSources, at, event, events_of, values
 from wearmart.streaming import monitoring
-from wearmart.streaming.feeds import replay
+from wearmart.streaming.feeds import for_each_batch, replay
 
 
 def is_sorted_when_written(pieces):
@@ -34,3 +36,19 @@ def test_silences_are_found_across_pieces_cut_without_a_sort(spark, warehouse, w
     alerts = monitoring.silence_alerts(warehouse).read()
     assert values(alerts, "last_event_ts") == [at("2024-01-11"), at("2024-01-16")]
     assert not is_sorted_when_written(*written["waiting"])
+
+
+def test_a_large_piece_is_read_by_many_small_tasks(spark, warehouse, monkeypatch):
+    task_bytes, rows_per_task = 64 << 10, []
+    monkeypatch.setattr("wearmart.session._TASK_BYTES", task_bytes)
+    split_size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+
+    def count_rows(batch, _):
+        rows_per_task.extend(values(batch.groupBy(F.spark_partition_id()).count(), "count"))
+
+    # A hash does not compress, so each row takes at least eight bytes.
+    rows = spark.range(0, 120_000, 1, 1).withColumn("filler", F.xxhash64("id"))
+    replay(rows, "id", lambda feed: for_each_batch(feed, warehouse, "count_rows", count_rows))
+    assert sum(rows_per_task) == 120_000
+    assert max(rows_per_task) <= 2 * task_bytes // 8
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == split_size

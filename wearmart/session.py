@@ -89,6 +89,11 @@ def tasks_for(spark: SparkSession, size_bytes: int) -> int:
     return min(wanted, shuffle_partitions(spark))
 
 
+def task_bytes(spark: SparkSession) -> int:
+    """How much of the files a task should read if it has to hold all those rows in memory."""
+    return min(_TASK_BYTES, spark._jconf.filesMaxPartitionBytes())
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The size Spark expects of the rows, from the files and columns behind them. Runs no job."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -9,7 +9,14 @@ from pyspark.sql.types import StructType
 
 from wearmart.folders import Folder
 from wearmart.scratch import scratch_path, scratch_scope
-from wearmart.session import SHUFFLE_PARTITIONS, estimated_bytes, run_with, session_with, tasks_for
+from wearmart.session import (
+    SHUFFLE_PARTITIONS,
+    estimated_bytes,
+    run_with,
+    session_with,
+    task_bytes,
+    tasks_for,
+)
 from wearmart.sources.warehouse import Warehouse
 
 # A replay cuts a large table into pieces of this size, which bounds the state a batch builds up.
@@ -79,7 +86,7 @@ def replay_together(
     """Like :func:`replay`, for a job that takes a stream of each table, cut by its own column."""
     spark, size = tables[0][0].sparkSession, sum(estimated_bytes(rows) for rows, _ in tables)
     pieces = max(_MIN_PIECES, size // _PIECE_BYTES)
-    session = _with_state_stores(spark, tasks_for(spark, size // pieces)) if has_state else spark
+    session = _stream_session(spark, tasks_for(spark, size // pieces) if has_state else None)
     feeds, streams = [], []
     for rows, order_by in tables:
         feed = Folder(spark, scratch_path(spark, "replay"))
@@ -98,14 +105,19 @@ def _write_pieces(divided: DataFrame, pieces: int, path: str) -> None:
     """Write a folder per piece, passing each row straight on to its file."""
     # Unless it may open more files than there are pieces, a task first sorts all its rows by piece.
     unsorted = run_with(divided, {"spark.sql.maxConcurrentOutputFileWriters": str(pieces + 1)})
-    unsorted.write.partitionBy("piece").parquet(path)
+    # A file can be shared among the tasks of a batch only between its row groups.
+    row_group_bytes = task_bytes(divided.sparkSession) // 2
+    unsorted.write.option("parquet.block.size", row_group_bytes).partitionBy("piece").parquet(path)
 
 
-def _with_state_stores(spark: SparkSession, count: int) -> SparkSession:
-    """A session whose streams have so many state stores, and report to the caller's listeners."""
-    if count == int(spark.conf.get(SHUFFLE_PARTITIONS)):
-        return spark
-    session = session_with(spark, {SHUFFLE_PARTITIONS: str(count)})
+def _stream_session(spark: SparkSession, state_stores: int | None) -> SparkSession:
+    """A session whose streams read in small tasks, and report to the caller's listeners.
+
+    To find each key's latest row a task sorts all it reads, so a larger batch needs more tasks.
+    """
+    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": str(task_bytes(spark))})
+    if state_stores is not None:
+        session.conf.set(SHUFFLE_PARTITIONS, state_stores)
     for listener in spark.streams._jsqm.listListeners():
         session.streams._jsqm.addListener(listener)
     return session
