@@ -1,6 +1,7 @@
 """The Spark session and the source tables shared by all tests."""
 
 import os
+import re
 from pathlib import Path
 
 import pytest
@@ -85,11 +86,12 @@ def no_waiting_between_retries(monkeypatch):
 
 @pytest.fixture
 def written(monkeypatch):
-    """The rows handed to Parquet writers, listed under the name of the folder they went to."""
+    """The rows handed to Parquet writers, listed under their folder's name or scratch label."""
     seen, parquet = {}, DataFrameWriter.parquet
 
     def recording(writer, path, *args, **kwargs):
-        seen.setdefault(Path(path).name, []).append(writer._df)
+        name = re.sub(r"-[0-9a-f]{32}$", "", Path(path).name)
+        seen.setdefault(name, []).append(writer._df)
         parquet(writer, path, *args, **kwargs)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", recording)

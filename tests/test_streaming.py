@@ -26,6 +26,7 @@ from wearmart.plans.customers import copy_customers, refused_changes
 from wearmart.plans.intake import copy_events, inbox_quarantine
 from wearmart.plans.maintenance import backfill
 from wearmart.session import SHUFFLE_PARTITIONS, session_with
+from wearmart.sources.time_table import TimeTable
 from wearmart.streaming import intake, mart, monitoring, requests, takeover
 from wearmart.streaming.feeds import drain, progress_folder, read_feed, replay
 
@@ -343,3 +344,45 @@ def test_a_takeover_gives_a_row_both_its_upload_and_one_of_many_writes(
         ("b", "Ann", 1, 0),
         ("c", "", 1, 0),
     ]
+
+
+def test_a_takeover_rereads_the_mart_only_for_messages_it_had_stored(warehouse, take_over, written):
+    def reads_mart(rows):
+        return any(warehouse.mart.path in file for file in rows.inputFiles())
+
+    first, second = upload(1, "2024-01-01 09:50"), upload(2, "2024-01-01 09:55", "b")
+    take_over([first, first, upload(3, None), upload(4, NOON, user=None)], [])
+    attempt, replayed = written["recounted"]
+    assert not reads_mart(attempt) and reads_mart(replayed)
+
+    take_over([first, second], [])
+    columns = ["user_id", "telemetry_events_count"]
+    assert values(warehouse.mart.read(), *columns) == [("a", 1), ("a", 4), ("b", 2), ("c", 1)]
+    *_, revisions = warehouse.mart.stored_tables()
+    assert values(revisions.read(), *columns) == [("a", 4), ("b", 2)]
+    assert values(inbox_quarantine(warehouse).read(), "message_id") == [3, 4]
+
+
+@pytest.mark.parametrize("grain", ["hour", "day"])
+def test_a_takeover_counts_events_from_footers_if_they_are_stored_by_hour(
+    spark, warehouse, sources, grain, monkeypatch
+):
+    path = warehouse.location("telemetry_events")
+    TimeTable(spark, path, schemas.STORED_EVENTS, "event_ts", [], grain).create()
+    events = events_of(spark, [event(NOON), event(NOON, "b"), event("2024-03-10 02:30")])
+    backfill(warehouse.mart, events, sources.customers())
+    copy_events(warehouse, events)
+    copy_customers(warehouse, sources.customers())
+    plans, count_rows = [], type(events).count
+
+    def explained_count(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return count_rows(rows)
+
+    monkeypatch.setattr(type(events), "count", explained_count)
+    takeover._require_sources_of_mart(warehouse)
+    assert any("PushedAggregation: [COUNT(*)]" in plan for plan in plans) == (grain == "hour")
+
+    copy_events(warehouse, events.where("user_id = 'b'"))
+    with pytest.raises(mart.UnknownReadings, match="too few events for 2 hours"):
+        takeover._require_sources_of_mart(warehouse)

@@ -53,7 +53,7 @@ def extract(run: Run) -> None:
 def load_inbox(run: Run) -> None:
     """Append the uploaded readings to the stored event table."""
     warehouse = run.warehouse
-    hours = intake.load_inbox(warehouse, run.files.inbox())
+    hours = intake.load_inbox(warehouse, run.files.inbox()).hours
     if run.options.repair:
         stored_customers = StoredSources(warehouse).customers()
         rebuild_hours(warehouse.mart, warehouse.events.read(hours), stored_customers, hours)

@@ -154,6 +154,16 @@ class HourSet:
         found = rows.select(bucket_start(column)).distinct().collect()
         return cls(tuple(sorted(row[0] for row in found)))
 
+    @classmethod
+    def of_each(cls, rows: DataFrame, *columns: str) -> list[Self]:
+        """The hours in which each of several time columns has values, found in one pass."""
+        times = rows.unpivot([], list(columns), "name", "time")
+        found = times.select("name", bucket_start("time")).distinct().collect()
+        return [
+            cls(tuple(sorted(start for name, start in found if name == column)))
+            for column in columns
+        ]
+
     def __len__(self) -> int:
         return len(self.starts)
 

@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +35,13 @@ RESENT_EVENTS = "telemetry_events_resent"
 DISTINCT_EVENTS = "telemetry_events_distinct"
 
 
+class LoadedHours(NamedTuple):
+    """The hours of some uploads, and those of them in which a message had been stored before."""
+
+    hours: HourSet
+    redelivered: HourSet
+
+
 def copy_events(warehouse: Warehouse, events: DataFrame, period: Period = ALL_TIME) -> None:
     """Make a period of the stored event table a copy of the source's."""
     warehouse.events.replace(_without_message(events), period)
@@ -49,25 +57,30 @@ def seed_events(warehouse: Warehouse, customers: DataFrame, anchor: Moment | Non
     warehouse.events.append(_without_message(events), shuffle=False)
 
 
-def load_inbox(warehouse: Warehouse, inbox: DataFrame) -> HourSet:
+def load_inbox(warehouse: Warehouse, inbox: DataFrame) -> LoadedHours:
     """Append each valid uploaded message to the event table once, and quarantine the rest.
 
     Stored events remember their message. A rerun, even after a half-finished one, therefore
     appends only what is missing, and needs only the hours of the messages to find that out.
     Those hours, which the mart now has to rebuild, are returned.
     """
+    hours, received = HourSet.of_each(inbox, "event_ts", "received_at")
 
     def accept() -> HourSet:
-        greatest_id, hours = _greatest_event_id(warehouse), HourSet.of(inbox, "event_ts")
-        fresh = valid_messages(inbox).join(warehouse.events.read(hours), "message_id", "left_anti")
+        greatest_id, fresh = _greatest_event_id(warehouse), valid_messages(inbox)
+        delivered = inbox.select("message_id", "event_ts").distinct()
+        known = delivered.join(warehouse.events.read(hours), "message_id", "left_semi")
+        known = materialize(known, "known-messages")
+        if redelivered := HourSet.of(known, "event_ts"):
+            fresh = fresh.join(known, "message_id", "left_anti")
         warehouse.events.append(with_unique_ids(fresh, "event_id", ["message_id"], greatest_id))
-        return hours
+        return redelivered
 
     def quarantine() -> None:
-        quarantine_messages(warehouse, inbox, HourSet.of(inbox, "received_at"))
+        quarantine_messages(warehouse, inbox, received)
 
-    hours, _ = in_parallel(warehouse.spark, accept, quarantine)
-    return hours
+    redelivered, _ = in_parallel(warehouse.spark, accept, quarantine)
+    return LoadedHours(hours, redelivered)
 
 
 def quarantine_messages(warehouse: Warehouse, inbox: DataFrame, received: HourSet) -> None:

@@ -106,6 +106,12 @@ class Table:
         stored = session.read.schema(self.schema).parquet(self.path)
         return stored.agg(F.max(column)).first()[0]
 
+    def partition_sizes(self) -> DataFrame:
+        """The ``count`` of rows in each partition, from file footers alone."""
+        session = session_with(self.spark, _ANSWER_FROM_FOOTERS)
+        stored = session.read.schema(self.scan([]).schema).parquet(self.path)
+        return stored.groupBy(*self.partitions).count()
+
     def append(self, rows: DataFrame, shuffle: bool = True) -> None:
         """Add rows as new files, leaving the existing ones alone.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from wearmart.functions.time import bucket_start
+from wearmart.functions.time import bucket_start, hour_key
 from wearmart.operators.enrich import mart_details, to_mart
 from wearmart.operators.intake import valid_messages
 from wearmart.operators.rollup import rollup_hours
@@ -54,14 +54,14 @@ def maintain_warehouse(
             _require_sources_of_mart(warehouse)
         uploads, writes = _part(batch, "upload"), _not_applied(_part(batch, "write"), last_applied)
         # Writes change no count in the mart, and uploads look at nothing else of it.
-        recounted, _ = in_parallel(
+        recounted, has_writes = in_parallel(
             warehouse.spark,
             lambda: _take_uploads(warehouse, uploads),
             lambda: _take_writes(warehouse, writes),
         )
         revised = to_mart(recounted, sources.customers(), mart.rules.null_text)
         mart.revise(revised, HourSet.of(recounted, "period_start"), shuffle=False)
-        if not writes.isEmpty():
+        if has_writes:
             last_applied.replace(writes.agg(F.max("batch_id").alias("batch_id")))
         if (batch_no + 1) % CHANGES_PER_COMPACTION == 0:
             _fold_revised_months(mart)
@@ -74,20 +74,27 @@ def maintain_warehouse(
 
 def _take_uploads(warehouse: Warehouse, uploads: DataFrame) -> DataFrame:
     """Store the uploads, and return the new usage of the mart rows that do not count them yet."""
-    hours = load_inbox(warehouse, uploads)
+    hours, redelivered = load_inbox(warehouse, uploads)
     keys = valid_messages(uploads).select(bucket_start("event_ts").alias("period_start"), *PAIR)
     touched = materialize(keys.distinct(), "touched")
     usage = rollup_hours(warehouse.events.read(hours), warehouse.rules.low_battery)
     usage = usage.join(touched, HOURLY_KEY, "left_semi")
-    stored = warehouse.mart.read(hours).join(touched, HOURLY_KEY, "left_semi")
-    # Events are only ever added, so a row with the right count has the right metrics.
-    return materialize(usage.join(stored, [*HOURLY_KEY, _COUNT], "left_anti"), "recounted")
+    # The mart can only have counted a message that was stored before.
+    if redelivered:
+        stored = warehouse.mart.read(redelivered).join(touched, HOURLY_KEY, "left_semi")
+        # Events are only ever added, so a row with the right count has the right metrics.
+        usage = usage.join(stored, [*HOURLY_KEY, _COUNT], "left_anti")
+    return materialize(usage, "recounted")
 
 
-def _take_writes(warehouse: Warehouse, writes: DataFrame) -> None:
-    """Store the writes, and revise those of their pairs' mart rows that show other details."""
-    if not writes.isEmpty():
-        apply_change_batches(warehouse, writes)
+def _take_writes(warehouse: Warehouse, writes: DataFrame) -> bool:
+    """Store the writes, and revise those of their pairs' mart rows that show other details.
+
+    Returns whether there were any writes.
+    """
+    if writes.isEmpty():
+        return False
+    apply_change_batches(warehouse, writes)
     details = F.struct(*CRM_COLUMNS)
     written = warehouse.customers.read().join(writes.select(PAIR).distinct(), PAIR, "left_semi")
     current = mart_details(written, warehouse.rules.null_text).select(*PAIR, details.alias("now"))
@@ -96,6 +103,7 @@ def _take_writes(warehouse: Warehouse, writes: DataFrame) -> None:
         outdated = warehouse.mart.read_pairs(current).where(details != F.col("now"))
         restated = outdated.select(*HOURLY_USAGE.names, "now.*")
         warehouse.mart.revise(restated, ALL_TIME, shuffle=False)
+    return True
 
 
 def _part(batch: DataFrame, name: str) -> DataFrame:
@@ -118,8 +126,14 @@ def _require_sources_of_mart(warehouse: Warehouse) -> None:
     """Rows are recomputed from the stored tables, and would lose whatever those lack."""
     sources = StoredSources(warehouse)
     sources.customers()
-    stored = sources.events().groupBy(bucket_start("event_ts").alias("period_start")).count()
+    events = sources.events()
+    if warehouse.events.grain == "hour":
+        stored = warehouse.events.partition_sizes()
+    else:
+        stored = events.groupBy(hour_key(F.col("event_ts")).alias("period_hour")).count()
     counted = warehouse.mart.read().groupBy("period_start").agg(F.sum(_COUNT).alias(_COUNT))
-    compared = counted.join(stored, "period_start", "left").fillna(0, ["count"])
+    counted = counted.withColumn("period_hour", hour_key(F.col("period_start")))
+    # A join runs in the session of its left side, which is the one that answers from footers.
+    compared = stored.join(counted, "period_hour", "right").fillna(0, ["count"])
     if lacking := compared.where(F.col("count") < F.col(_COUNT)).count():
         raise UnknownReadings(f"the event table has too few events for {lacking} hours of the mart")
