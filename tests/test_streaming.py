@@ -223,6 +223,38 @@ def test_a_battery_that_stays_low_alerts_once(warehouse, sources, deliver):
     ]
 
 
+def test_battery_alerts_and_memory_come_from_one_pass(warehouse, sources, deliver, written):
+    job = partial(monitoring.watch_batteries, warehouse, sources=sources)
+    deliver(job, [event(NOON, battery=level) for level in (40, 9, 8)])
+    plans = [rows._jdf.queryExecution().analyzed() for each in written.values() for rows in each]
+    # A micro-batch shows in a plan as an RDD.
+    assert sum("LogicalRDD" in plan.toString() for plan in plans) == 1
+    assert values(monitoring.low_battery_alerts(warehouse).read(), "battery_level") == [9]
+
+
+@pytest.mark.parametrize("hot", [False, True])
+def test_the_last_battery_level_is_kept_through_ties_copies_and_nulls(
+    warehouse, sources, deliver, request, hot
+):
+    if hot:
+        request.getfixturevalue("split_hot_keys")
+    job = partial(monitoring.watch_batteries, warehouse, sources=sources)
+    schema, twice = schemas.EVENTS.toNullable(), event(NOON, "b", battery=7)
+    first = [event(NOON, battery=level) for level in (90, 30, None)]
+    first += [event("2024-01-01 08:00", battery=60), twice, twice]
+    first += [event(NOON, None, battery=50), event(None, "c", battery=20)]
+    deliver(job, first, schema)
+    deliver(job, [], schema)
+    deliver(job, [event("2024-01-02", user, battery=5) for user in ("a", "b", "c", None)], schema)
+    alerts = monitoring.low_battery_alerts(warehouse).read()
+    assert values(alerts, "user_id", "previous_level", "battery_level") == [
+        (None, 50, 5),
+        ("a", 30, 5),
+        ("b", None, 7),
+        ("c", 20, 5),
+    ]
+
+
 def test_a_silence_alerts_once_as_soon_as_another_device_shows_it_is_due(warehouse, deliver):
     def job(feed):
         return monitoring.watch_silences(warehouse, feed)

stream_low_battery_alerts: find alerts and last levels in one pass

Symptom: Each batch of readings was read three times: to look for flooding devices, for the alerts, and for the levels to remember.
Evidence: On 7 million events, the third pass read and sorted all 7.0 million again to keep at most 24,395 rows a batch.
Fix: battery_drops can also keep each device's latest readings, from the window it already computes. That small result is stored once and gives both the alerts and the remembered levels.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 807 -> 692 s, shuffle 1.56 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 6.85 -> 5.86 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 310 -> 310 MB; at 6 GB of input CPU 3277 -> 2518 s, shuffle 9.61 -> 9.11 GB, spill 0.00 -> 0.00 GB, read 41.16 -> 35.19 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 858 -> 801 s, shuffle 1.88 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 6.93 -> 5.99 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 344 -> 344 MB.

@@ -22,14 +22,26 @@ def device_states(events: DataFrame) -> DataFrame:
     )
 
 
-def battery_drops(events: DataFrame, low_battery: int = LOW_BATTERY) -> DataFrame:
-    """The low battery readings whose ``previous_level`` was not low, or that have none."""
+def battery_drops(
+    events: DataFrame, low_battery: int = LOW_BATTERY, with_latest: bool = False
+) -> DataFrame:
+    """The low battery readings whose ``previous_level`` was not low, or that have none.
+
+    ``with_latest`` also keeps the readings of each pair's latest instant, and adds ``is_drop`` to
+    tell the drops apart. :func:`last_battery_readings` then needs no second pass over the events.
+    """
     level = F.col("battery_level")
     was_low = F.coalesce(F.col("previous_level") < low_battery, F.lit(False))
+    is_drop = (level < low_battery) & ~was_low
+    readings = Sequences.of(events.where(level.isNotNull()), PAIR, EVENT_ORDER)
+    if not with_latest:
+        return readings.last_before(previous_level=level).rows.where(is_drop)
     return (
-        Sequences.of(events.where(level.isNotNull()), PAIR, EVENT_ORDER)
+        readings.totals(latest_ts=F.max("event_ts"))
         .last_before(previous_level=level)
-        .rows.where((level < low_battery) & ~was_low)
+        .rows.where(is_drop | F.col("event_ts").eqNullSafe(F.col("latest_ts")))
+        .withColumn("is_drop", is_drop)
+        .drop("latest_ts")
     )
 
 

@@ -91,8 +91,12 @@ def watch_batteries(warehouse: Warehouse, events: DataFrame, sources: Sources) -
     def examine(batch: DataFrame, memory: DataFrame) -> _Findings:
         fresh = batch.withColumn("is_new", F.lit(True))
         known = fresh.unionByName(memory, allowMissingColumns=True)
-        drops = battery_drops(known, warehouse.rules.low_battery).where(F.col("is_new"))
-        return _Findings(with_customer(drops, sources.customers()), last_battery_readings(known))
+        found = battery_drops(known, warehouse.rules.low_battery, with_latest=True)
+        # Joining before the rows are stored shares the shuffle that put them in order.
+        found = with_customer(found, sources.customers())
+        found = materialize(found.select(*LOW_BATTERY_ALERTS.names, "is_drop", "is_new"), "drops")
+        drops = found.where(F.col("is_drop") & F.col("is_new"))
+        return _Findings(drops, last_battery_readings(found))
 
     readings = events.select(*PAIR, "event_ts", "event_id", "battery_level")
     alerts = low_battery_alerts(warehouse)
