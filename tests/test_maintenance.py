@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import at, customer, customers_of, data_files, event, events_of, values
 from wearmart.operators.frames import inline_rows
 from wearmart.operators.quality import reconcile_mart
-from wearmart.periods import HourSet, Period
+from wearmart.periods import ALL_TIME, HourSet, Period
 from wearmart.plans import maintenance
 from wearmart.plans.customers import compact_staging, copy_customers, upsert_customers
 from wearmart.plans.erasure import ERASURE_REPORT, IncompleteErasure, erase_departed_users
@@ -232,3 +232,25 @@ def test_a_rerun_also_finishes_superseded_staging(spark, warehouse, remaining, m
     monkeypatch.undo()
     erase_departed_users(warehouse, remaining)
     assert users_on_disk(spark, warehouse) == ["a"]
+
+
+@pytest.mark.parametrize("folds", [0, 2])
+def test_the_erasure_report_reuses_the_located_rows(warehouse, remaining, written, folds):
+    for months in [ALL_TIME, Period.between("2024-01-01", "2024-02-01")][:folds]:
+        maintenance.fold_months(warehouse.mart, months)
+    assert erase_departed_users(warehouse, remaining).collect() == [("b", 2, 1, 2)]
+    (report,) = (rows for rows in written["table_part=0"] if "mart_rows_removed" in rows.columns)
+    assert not any(warehouse.mart.path in file for file in report.inputFiles())
+    # Events, telemetry staging, two versions of customer staging, the mart's hours and each fold.
+    assert len(written["located-users"]) == 5 + folds
+
+
+@pytest.mark.parametrize(("change", "current_rows"), [("delete", 1), ("revise", 2)])
+def test_the_erasure_report_leaves_out_hidden_mart_rows(warehouse, remaining, change, current_rows):
+    mart = warehouse.mart
+    maintenance.fold_months(mart)
+    if change == "delete":
+        maintenance.delete_window(mart, Period.hour(TEN))
+    else:
+        mart.revise(mart.read(), ALL_TIME)
+    assert erase_departed_users(warehouse, remaining).collect() == [("b", 2, 1, current_rows)]

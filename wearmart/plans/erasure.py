@@ -57,7 +57,7 @@ def erase_users(warehouse: Warehouse, users: DataFrame) -> DataFrame:
         users,
         events_removed=located[warehouse.events.path],
         snapshot_rows_removed=located[staging.path],
-        mart_rows_removed=warehouse.mart.read().groupBy("user_id").count().join(users, "user_id"),
+        mart_rows_removed=warehouse.mart.count_located(users, located),
     )
     reports = Folder(warehouse.spark, warehouse.location(ERASURE_REPORT))
     last = warehouse.published_version(ERASURE_REPORT)

@@ -9,7 +9,7 @@ never touches a file of another hour, and a report opens one bucket per month pl
 import secrets
 import zlib
 from calendar import monthrange
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import datetime
 from functools import cached_property
 
@@ -22,7 +22,7 @@ from wearmart.functions.time import month_key
 from wearmart.operators.frames import no_rows, union_all
 from wearmart.periods import ALL_TIME, HourSet, Period, Times
 from wearmart.rules import Rules
-from wearmart.schemas import HOURLY_KEY, PAIR
+from wearmart.schemas import HOURLY_KEY, LONG, PAIR, TEXT, required
 from wearmart.scratch import materialize
 from wearmart.session import fits_broadcast
 from wearmart.sources.revisions import Revisions
@@ -40,6 +40,7 @@ _EDITIONS = "_editions"
 _TIME = "period_start"
 _ORDER = [*PAIR, _TIME]
 _OPEN = "open"
+_COUNTS = StructType(required(user_id=TEXT, count=LONG))
 
 
 class HourlyTable:
@@ -129,7 +130,15 @@ class HourlyTable:
         """Everything that holds rows of this table on disk, superseded or not."""
         editions = [self._before_editions, *map(self._edition, self.folder.names(_EDITIONS))]
         parts = [part for edition in editions for part in edition.parts()]
-        return [part for part in parts if part.exists()]
+        return [part for part in parts if any("=" in name for name in part.folder.names())]
+
+    def count_located(self, users: DataFrame, located: Mapping[str, DataFrame]) -> DataFrame:
+        """Rows whose ``count`` adds up to each user's current rows.
+
+        ``located`` holds, by path, what :meth:`Table.locate` found in the :meth:`stored_tables`.
+        """
+        spans = self._spans(ALL_TIME)
+        return union_all(*(edition.count_located(span, users, located) for edition, span in spans))
 
     def _spans(self, within: Times) -> list[tuple["_Edition", Times]]:
         """The times, divided among the editions that are current for them."""
@@ -204,6 +213,21 @@ class _Edition:
             rows = rows.union(whole.where(~replaced.holds(_TIME)).select(self._schema.names))
         return self.revisions.laid_over(rows, times)
 
+    def count_located(
+        self, months: Period, users: DataFrame, located: Mapping[str, DataFrame]
+    ) -> DataFrame:
+        """Count the users' current rows, reading them again only if one layer may hide another."""
+        whole = set(self._stored_months(months))
+        hourly = {partition_number(hour) // 10_000 for hour in self.hours.stored_partitions(months)}
+        if whole & hourly or self.revisions.latest(months) is not None:
+            return self.read(months, None).groupBy("user_id").count().join(users, "user_id")
+        counts = [no_rows(self._spark, _COUNTS)]
+        for layer, stored in ((self.by_user, whole), (self.hours, hourly)):
+            if stored:
+                current = located[layer.path].where(F.col("period_month").isin(stored))
+                counts.append(current.select(_COUNTS.names))
+        return union_all(*counts)
+
     def leave_to_hour_folders(self, times: Times) -> None:
         """Let nothing but the hour folders count at these times, also where they got no rows."""
         present = set(map(partition_number, self.hours.stored_partitions(times)))
